@@ -1,0 +1,48 @@
+"""Each detector's accuracy by the hour, from the stream of its verdicts.
+
+A redelivered verdict must count once however late it comes. ``dropDuplicates`` would have to hold
+every verdict in the executors' state for ever. Verdicts are logged by hour instead, and a batch
+recomputes just the hours that it touches.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowwarden.functions.times import utc_hour
+from flowwarden.operators.verdicts import judged
+from flowwarden.sources import storage
+from flowwarden.sources.tables import replace_partitions
+from flowwarden.streaming.runner import CATCH_UP, Schedule, run_stream
+
+
+def hourly_accuracy(verdicts: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> DataFrame:
+    """Keep the table ``hours`` in the folder up to date, and return it."""
+    spark = verdicts.sparkSession
+    log, hours = f"{folder}/verdicts", f"{folder}/hours"
+    by_hour = judged(verdicts).withColumn("hour", F.unix_seconds(utc_hour("scored_at")))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        with storage.cached(batch):
+            touched = [row.hour for row in batch.select("hour").distinct().collect()]
+            if not touched:
+                return
+            replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), log, "hour", "batch_id")
+        reader = batch.sparkSession.read.schema(by_hour.schema).option("basePath", log)
+        logged = reader.parquet(*(f"{log}/hour={hour}" for hour in touched))
+        replace_partitions(_accuracy(logged.drop("batch_id").distinct()), hours, "hour")
+
+    storage.make_folder(spark, hours)
+    run_stream(by_hour.writeStream.foreachBatch(upsert), f"{folder}/checkpoint", schedule)
+    return spark.read.schema(_accuracy(by_hour).schema).parquet(hours).drop("hour")
+
+
+def _accuracy(verdicts: DataFrame) -> DataFrame:
+    return verdicts.groupBy("hour", "model_id").agg(
+        F.timestamp_seconds("hour").alias("hour_start"),
+        F.count("*").alias("verdicts"),
+        F.expr("count_if(prediction > binary_label) AS false_alarms"),
+        F.expr("count_if(prediction < binary_label) AS misses"),
+        F.expr("count_if(prediction = binary_label) / count(*) AS accuracy"),
+    )

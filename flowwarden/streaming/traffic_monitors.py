@@ -1,0 +1,187 @@
+"""Live views of a topic's traffic.
+
+Each monitor keeps its tables and checkpoint in one folder, runs by its schedule, and then returns
+the current view. State is held for each label or slot of time, never for each message. Late
+messages always count unless a ``lateness`` is given, which lets Spark forget older slots.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowwarden.functions.labels import is_attack, is_benign
+from flowwarden.functions.numbers import percent
+from flowwarden.functions.times import MICROS_PER_SECOND, has_sent_time
+from flowwarden.operators.messages import decode
+from flowwarden.operators.ordering import Running, with_running
+from flowwarden.schema import INGEST_TS, LABEL, fields_of
+from flowwarden.sources.storage import cached
+from flowwarden.sources.tables import from_rows
+from flowwarden.streaming.batch_table import BatchTable
+from flowwarden.streaming.runner import CATCH_UP, Schedule, run_stream
+
+WINDOW_SECONDS = 60
+SLIDE_SECONDS = 10
+SILENCE_SECONDS = 15
+HEAVY_PORT_PERCENT = 1
+PORT_COUNTERS = 1000
+
+
+def label_counts(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> DataFrame:
+    """Keep the table ``summary`` at the count, share and last arrival of every label."""
+    summary = f"{folder}/summary"
+    traffic_type = F.when(is_benign(), "Benign").when(is_attack(), "Attack").otherwise("Unlabelled")
+
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        with cached(counts):
+            counts.withColumn("total", F.lit(counts.agg(F.sum("flows")).first()[0] or 0)).select(
+                "label",
+                traffic_type.alias("traffic_type"),
+                "flows",
+                percent("flows", "total").alias("percent_of_all"),
+                "last_seen",
+            ).write.mode("overwrite").parquet(summary)
+
+    counts = (
+        decode(messages, [LABEL])
+        .groupBy("label")
+        .agg(F.count("*").alias("flows"), F.max("broker_ts").alias("last_seen"))
+    )
+    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
+    run_stream(writer, f"{folder}/checkpoint", schedule)
+    return messages.sparkSession.read.parquet(summary)
+
+
+def attack_windows(
+    messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP, lateness: str | None = None
+) -> DataFrame:
+    """Each attack type's flows and share in a sliding window of sent time.
+
+    The stream counts a message once, in its slide; a window is the sum of its slides.
+    """
+    sent = decode(messages, [LABEL, INGEST_TS]).where(has_sent_time())
+    timed = sent.select("label", F.timestamp_seconds(F.floor("ingest_ts")).alias("sent_at"))
+    counts = (
+        _forgetting(timed, "sent_at", lateness)
+        .groupBy(F.window("sent_at", f"{SLIDE_SECONDS} seconds"), "label")
+        .count()
+        .selectExpr("unix_seconds(window.start) AS slide", "label", "count AS flows")
+    )
+    slides = _keep_updated(counts, ["slide", "label"], folder, schedule)
+
+    starts = f"sequence(slide - {WINDOW_SECONDS - SLIDE_SECONDS}, slide, {SLIDE_SECONDS})"
+    parts = slides.withColumn("window_start_s", F.explode(F.expr(starts)))
+    totals = parts.groupBy("window_start_s").agg(F.sum("flows").alias("window_flows"))
+    return (
+        parts.where(is_attack())
+        .groupBy("window_start_s", F.col("label").alias("attack_type"))
+        .agg(F.sum("flows").alias("flows"))
+        .join(totals, "window_start_s")
+        .selectExpr("*", "flows / window_flows AS share")
+    )
+
+
+def delivery_sessions(
+    messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP, lateness: str | None = None
+) -> DataFrame:
+    """The spells in which each partition received data without a long silence.
+
+    Spark's session windows would send all of a partition's messages to one task. The stream instead
+    sums up slots as long as the allowed silence, within which no session can end, and sessions are
+    chained from the slots. A late message that bridges two sessions simply fills a slot.
+    """
+    partition = ["topic", "partition_no"]
+    counts = (
+        _forgetting(messages, "broker_ts", lateness)
+        .groupBy(*partition, F.window("broker_ts", f"{SILENCE_SECONDS} seconds"))
+        .agg(
+            F.min("broker_ts").alias("first_ts"),
+            F.max("broker_ts").alias("last_ts"),
+            F.count("*").alias("messages"),
+            F.zeroifnull(F.sum(F.length("payload"))).alias("payload_bytes"),
+            F.min("offset_no").alias("first_offset"),
+            F.max("offset_no").alias("last_offset"),
+        )
+        .selectExpr("* EXCEPT (window)", "unix_seconds(window.start) AS slot")
+    )
+    slots = _keep_updated(counts, [*partition, "slot"], folder, schedule)
+
+    previous = slots.selectExpr(*partition, f"slot + {SILENCE_SECONDS} AS slot", "last_ts AS heard")
+    silence = F.unix_micros("first_ts") - F.unix_micros("heard")
+    opened = F.when(silence <= SILENCE_SECONDS * MICROS_PER_SECOND, None).otherwise(F.col("first_ts"))
+    linked = slots.join(previous, [*partition, "slot"], "left")
+    return (
+        with_running(linked, ["slot"], partition, session_start=Running("max", opened))
+        .groupBy(*partition, "session_start")
+        .agg(
+            F.max("last_ts").alias("session_end"),
+            F.sum("messages").alias("messages"),
+            F.sum("payload_bytes").alias("payload_bytes"),
+            F.min("first_offset").alias("first_offset"),
+            F.max("last_offset").alias("last_offset"),
+        )
+    )
+
+
+def heavy_ports(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> DataFrame:
+    """Keep the table ``heavy`` at the ports that draw at least one percent of the traffic.
+
+    A Misra-Gries summary of fixed size is carried from batch to batch, so a sweep over any number
+    of ports cannot grow the state. A count is too low by less than a thousandth of all flows.
+    """
+    summaries, heavy = BatchTable(f"{folder}/summaries"), f"{folder}/heavy"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id:
+            batch = batch.unionByName(summaries.read_batch(spark, batch_id - 1))
+        with cached(batch.groupBy("destination_port").agg(F.sum("flows").alias("flows"))) as counts:
+            total = counts.agg(F.sum("flows")).first()[0] or 0
+            counters = _shrink(counts)
+        # The row without a port holds the flows that no counter accounts for any more.
+        forgotten = total - sum(counters.values())
+        summary = [*counters.items(), (None, forgotten)]
+        summaries.write(_port_rows(spark, summary, "flows bigint"), batch_id)
+        most_missed = forgotten // (PORT_COUNTERS + 1)
+        report = [
+            (port, flows, total)
+            for port, flows in counters.items()
+            if (flows + most_missed) * 100 >= total * HEAVY_PORT_PERCENT
+        ]
+        rows = _port_rows(spark, report, "estimated_flows bigint, total_flows bigint")
+        rows.write.mode("overwrite").parquet(heavy)
+
+    ports = (
+        decode(messages, fields_of("destination_port"))
+        .where("destination_port IS NOT NULL")
+        .selectExpr("destination_port", "1L AS flows")
+    )
+    run_stream(ports.writeStream.foreachBatch(update), f"{folder}/checkpoint", schedule)
+    return messages.sparkSession.read.parquet(heavy)
+
+
+def _shrink(counts: DataFrame) -> dict[int, int]:
+    """Lower all counts by the same amount, just enough for the rest to fit the counters."""
+    ports = counts.where("destination_port IS NOT NULL")
+    leaders = ports.orderBy(F.desc("flows")).limit(PORT_COUNTERS + 1).collect()
+    cut = leaders[-1].flows if len(leaders) > PORT_COUNTERS else 0
+    return {port: flows - cut for port, flows in leaders if flows > cut}
+
+
+def _port_rows(spark: SparkSession, rows: list[tuple], figures: str) -> DataFrame:
+    return from_rows(spark, rows, f"destination_port bigint, {figures}").coalesce(1)
+
+
+def _forgetting(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
+    return rows if lateness is None else rows.withWatermark(time, lateness)
+
+
+def _keep_updated(counts: DataFrame, keys: list[str], folder: str, schedule: Schedule) -> DataFrame:
+    """Write a streaming aggregate's changes to ``updates``, and return its current rows."""
+    spark, checkpoint = counts.sparkSession, f"{folder}/checkpoint"
+    updates = BatchTable(f"{folder}/updates")
+    updates.require_checkpoint(spark, checkpoint)
+    writer = counts.writeStream.outputMode("update").foreachBatch(updates.write)
+    run_stream(writer, checkpoint, schedule)
+    return updates.read_latest(spark, keys)
