@@ -1,4 +1,4 @@
-"""Local names inside a column expression."""
+"""Ways to keep Spark from evaluating a costly expression more than once."""
 
 from __future__ import annotations
 
@@ -8,6 +8,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def once(value: Column) -> Column:
+    """The value as a column of its own that later filters and projections can only refer to.
+
+    The optimizer copies an ordinary column's definition into every filter on it, but never looks
+    through a generator. That also keeps the code generated for wide rows short enough for the JVM
+    to compile it.
+    """
+    return F.explode(F.array(value))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and hand it to ``body``.
 

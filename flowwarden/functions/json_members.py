@@ -23,6 +23,9 @@ STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"
 
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 _STRING_OR_NON_FINITE = r'(?s)"((?:[^"\\]++|\\.)*+)"|(NaN|-?Infinity)(?!\s*+:)'
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# A quote after a word character can only close a string, and with a colon behind it, a key.
+_SIMPLE_VALUE = rf'":(?<=\w":) ?(?:{_JSON_NUMBER}|(")[\w .:+-]*+")(?=[,}}])'
 _KIND_BY_FIRST_CHARACTER = {
     ":": "string",
     "[": "array",
@@ -60,6 +63,14 @@ def _last_of_each_key(entries: Column) -> Column:
     return let(entries["key"], without_earlier_copies)
 
 
+def blank_values(text: Column) -> Column:
+    """The text with simple numbers as ``0`` and simple strings as ``"0"``.
+
+    Its keys, the kinds of their values and whether it is valid JSON all stay as they were.
+    """
+    return F.regexp_replace(text, _SIMPLE_VALUE, r'":$1\0$1')
+
+
 def value_kind(token: Column) -> Column:
     """One of null, string, array, object, boolean and number."""
     kind = F.when(token.isNull(), "null")

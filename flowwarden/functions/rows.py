@@ -10,12 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flowwarden.functions.binding import once
 from flowwarden.schema import FEATURE_COLUMNS, quoted
 
 
 def feature_array(features: Sequence[str] = FEATURE_COLUMNS) -> Column:
+    """The ``features`` as one array of doubles, for use in a ``select``."""
     values = ", ".join(f"double({quoted(name)})" for name in features)
-    return F.expr(f"array({values})").alias("features")
+    return once(F.expr(f"array({values})")).alias("features")
 
 
 def is_complete(features: str = "features") -> Column:
@@ -50,6 +52,5 @@ def fingerprint(columns: Sequence[str]) -> Column:
     """
     names = [quoted(name) for name in columns]
     parts = ", ".join([*names, *(f"isnull({name})" for name in names)])
-    return F.expr(
-        f"named_struct('high', xxhash64(1L, {parts}), 'low', xxhash64(2L, {parts}))"
-    ).alias("fingerprint")
+    halves = f"named_struct('high', xxhash64(1L, {parts}), 'low', xxhash64(2L, {parts}))"
+    return once(F.expr(halves)).alias("fingerprint")

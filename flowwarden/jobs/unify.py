@@ -102,8 +102,7 @@ class MergedTable:
         ranges = id_ranges(pending, next_flow_id)
         outcome = "CASE WHEN NOT regular_file THEN 'rejected' WHEN flows > 0 THEN 'loaded' ELSE 'empty' END"
         files = (
-            pending.layouts()
-            .join(ranges, "file_id", "left")
+            pending.layouts.join(ranges, "file_id", "left")
             .selectExpr(
                 "source_file",
                 "arrived_at",

@@ -27,17 +27,17 @@ def score_anomalies(examples: DataFrame, benign_percent: int = 99) -> DataFrame:
     Without benign examples there is nothing to compare with, and score and flag are null.
     """
     finite = examples.where(is_all_finite())
-    scaled = finite.selectExpr(
-        "record_id", "binary_label", "transform(features, x -> signum(x) * log1p(abs(x))) AS scaled"
-    )
-    distance = _distance_from(scaled.where("binary_label = 0").select("scaled"))
-    scores = materialize(scaled.select("record_id", "binary_label", distance.alias("anomaly_score")))
+    distance = _distance_from(finite.where("binary_label = 0")).alias("anomaly_score")
+    scores = materialize(finite.select("record_id", "binary_label", distance))
     cut_off = exact_percentile(scores.where("binary_label = 0"), "anomaly_score", benign_percent)
     return scores.withColumn("flagged", F.col("anomaly_score") > F.lit(cut_off))
 
 
 def _distance_from(benign: DataFrame) -> Column:
-    pairs = comoments(benign).toArrow().to_pandas()
+    def signed_log(values: np.ndarray) -> np.ndarray:
+        return np.copysign(np.log1p(np.abs(values)), values)
+
+    pairs = comoments(benign.select("features"), signed_log).toArrow().to_pandas()
     if pairs.empty:
         return F.lit(None).cast("double")
     width = pairs["b"].max() + 1
@@ -47,12 +47,13 @@ def _distance_from(benign: DataFrame) -> Column:
     whitening = np.linalg.inv(np.linalg.cholesky(covariance + _RIDGE * np.eye(width)))
 
     @F.arrow_udf("double")
-    def distance(scaled: pa.Array) -> pa.Array:
-        deviations = np.ascontiguousarray((scaled.flatten().to_numpy().reshape(-1, width) - mean).T)
-        squared = np.zeros(len(scaled))
-        # Plain sums instead of a matrix product, whose last digits depend on a row's place.
-        for at, weights in enumerate(whitening, 1):
-            squared += sum(w * d for w, d in zip(weights[:at], deviations[:at], strict=True)) ** 2
+    def distance(features: pa.Array) -> pa.Array:
+        deviations = signed_log(features.flatten().to_numpy().reshape(-1, width)) - mean
+        squared = np.zeros(len(features))
+        # Sums along each row instead of a matrix product, whose last digits depend on the row's
+        # place in the batch: equal flows must get equal scores.
+        for weights in whitening:
+            squared += np.einsum("ij,j->i", deviations, weights) ** 2
         return pa.array(np.sqrt(squared))
 
-    return distance("scaled")
+    return distance("features")

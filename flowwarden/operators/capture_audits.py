@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions import numbers
+from flowwarden.functions.binding import once
 from flowwarden.functions.headers import occurrences
 from flowwarden.functions.labels import normalize_label
 from flowwarden.functions.rows import name_at, string_array
@@ -27,7 +28,7 @@ _REPAIR_CAUSES = (
 def header_names(captures: Captures) -> DataFrame:
     """Every header field with the column name that it becomes."""
     name = F.col("column_name")
-    fields = captures.layouts().select("*", F.posexplode("names").alias("field_no", "column_name"))
+    fields = captures.layouts.select("*", F.posexplode("names").alias("field_no", "column_name"))
     return fields.select(
         "file_id",
         "field_no",
@@ -49,7 +50,7 @@ def infer_types(captures: Captures) -> DataFrame:
         .groupBy("file_id", "field_no")
         .agg(F.count("*").alias("filled"), F.max(numbers.type_rank(F.col("text"))).alias("rank"))
     )
-    regular = captures.layouts().where("regular_file")
+    regular = captures.layouts.where("regular_file")
     columns = regular.select("file_id", F.posexplode("names").alias("field_no", "column_name"))
     widest = F.max("rank").over(Window.partitionBy("column_name"))
     return columns.join(seen, ["file_id", "field_no"], "left").select(
@@ -65,14 +66,15 @@ def widened_features(captures: Captures) -> tuple[Field, ...]:
     """The features, with double for each whole one that holds a number no bigint can take."""
     whole = [at for at, feature in enumerate(captures.features) if feature.sql_type == "bigint"]
 
-    def needs_double(at):
-        text = F.try_element_at("_fields", F.col("slots")[at])
-        return numbers.parse_count(text).isNull() & numbers.is_number(text)
+    def needs_double(at: Column) -> Column:
+        text = F.try_element_at("fields", F.col("slots")[at])
+        no_bigint = text.try_cast("bigint").isNull() & numbers.parse_count(text).isNull()
+        return no_bigint & numbers.is_number(text)
 
     positions = F.expr(f"array({', '.join(map(str, whole))})").cast("array<int>")
     misfits = (
         captures.labelled_records()
-        .withColumn("_fields", F.explode(F.array(F.split("line_text", ","))))
+        .withColumn("fields", once(F.split("line_text", ",")))
         .select(F.explode(F.filter(positions, needs_double)).alias("at"))
     )
     widened = misfits.agg(F.collect_set("at")).first()[0]
@@ -84,7 +86,7 @@ def widened_features(captures: Captures) -> tuple[Field, ...]:
 
 def load_accounting(captures: Captures) -> DataFrame:
     """For each file, how many of its lines are skipped, rejected, dropped and kept."""
-    layouts = captures.layouts()
+    layouts = captures.layouts
     fate = (
         F.when(~is_record(), "skipped_lines")
         .when(~F.col("regular_file"), "rejected_records")

@@ -9,17 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions import numbers
+from flowwarden.functions.binding import once
 from flowwarden.functions.headers import column_names
 from flowwarden.functions.labels import normalize_label
 from flowwarden.functions.rows import name_at, string_array
 from flowwarden.operators.ordering import Running, with_running
 from flowwarden.schema import FEATURES, LABEL, RATE_COLUMNS, Field, columns_of, quoted
 
+_DECIMAL = r"-?+\d++\.?+\d*+"
+_PLAIN = rf"^{_DECIMAL}\z"
+_PLAIN_BUT_FOR_ONE = rf"^(?:{_DECIMAL},)*+[^,]*+(?:,{_DECIMAL})*+\z"
+
 
 @dataclass(frozen=True)
 class Captures:
@@ -41,6 +47,7 @@ class Captures:
     def source_names(self) -> list[str]:
         return [field.source_name for field in self.fields]
 
+    @cached_property
     def layouts(self) -> DataFrame:
         """Each file with its column ``names``, its ``slots`` and whether it is a ``regular_file``.
 
@@ -56,14 +63,13 @@ class Captures:
             F.col("file_name").alias("source_file"),
             "header_text",
             "arrived_at",
-            # As a generator's output, the names are not computed again inside later filters.
-            F.explode(F.array(column_names(F.col("header_text")))).alias("names"),
+            once(column_names(F.col("header_text"))).alias("names"),
         )
         return named.withColumn("slots", slots).withColumn("regular_file", regular.eqNullSafe(True))
 
     def records(self) -> DataFrame:
         """The data lines of the regular files, with their file's ``source_file`` and ``slots``."""
-        layouts = self.layouts().where("regular_file")
+        layouts = self.layouts.where("regular_file")
         return (
             self.lines.join(layouts, "file_id")
             .where(is_record())
@@ -72,14 +78,27 @@ class Captures:
 
     def labelled_records(self) -> DataFrame:
         """The records that cleaning keeps, with their ``raw_label``."""
-        return self.records().withColumn("raw_label", self.field("label")).where("raw_label != ''")
+        records = self.records().withColumn("raw_label", once(self.field("label")))
+        return records.where("raw_label != ''")
 
     def slot(self, column: str) -> Column:
         return F.col("slots")[columns_of(self.fields).index(column)]
 
     def field(self, column: str) -> Column:
         """The text of one field of a record; empty if the line ends before it."""
-        return F.split_part("line_text", F.lit(","), self.slot(column))
+        padded = f"concat(line_text, '{',' * len(self.fields)}')"
+        slot = f"slots[{columns_of(self.fields).index(column)}]"
+        return F.expr(f"substring_index(substring_index({padded}, ',', {slot}), ',', -1)")
+
+    def cut(self, records: DataFrame) -> DataFrame:
+        """Add the ``fields`` of each record, and whether its features are ``all_plain`` decimals.
+
+        Nearly all records are plain, and one match of the line spares them one match per field.
+        """
+        plain = F.col("line_text").rlike(_PLAIN_BUT_FOR_ONE) & ~self.field("label").rlike(_PLAIN)
+        return records.select(
+            "*", plain.alias("all_plain"), once(F.split("line_text", ",")).alias("fields")
+        )
 
 
 def is_record() -> Column:
@@ -120,7 +139,12 @@ def clean_flows(captures: Captures, ranges: DataFrame | None = None) -> DataFram
     def parsed(sql_type: str, parse) -> Column:
         places = [at for at, field in enumerate(captures.features) if field.sql_type == sql_type]
         slots = F.expr(f"array({', '.join(f'slots[{at}]' for at in places)})").cast("array<int>")
-        return F.transform(slots, lambda slot: parse(F.try_element_at("_fields", slot)))
+
+        def value(slot: Column) -> Column:
+            text = F.try_element_at("fields", slot)
+            return F.coalesce(F.when(F.col("all_plain"), text.try_cast(sql_type)), parse(text))
+
+        return F.transform(slots, value)
 
     values, taken = [], {"bigint": 0, "double": 0}
     for feature in captures.features:
@@ -132,7 +156,7 @@ def clean_flows(captures: Captures, ranges: DataFrame | None = None) -> DataFram
 
     ranges = id_ranges(captures) if ranges is None else ranges
     records = captures.labelled_records().join(ranges.select("file_id", "id_shift"), "file_id")
-    typed = records.withColumn("_fields", F.split("line_text", ",")).withColumns(
+    typed = captures.cut(records).withColumns(
         {
             "_bigints": parsed("bigint", numbers.parse_count),
             "_doubles": parsed("double", numbers.parse_number),
@@ -146,23 +170,22 @@ def validate_records(captures: Captures) -> DataFrame:
     """Every record with the ``reason`` why it does not fit the schema, null if it does."""
     width = len(captures.fields)
     label_slot = captures.slot("label")
-    field_count, bad_slots = F.size("_fields"), F.col("_bad_slots")
+    field_count, bad_slots = F.size("fields"), F.col("_bad_slots")
 
     def is_bad(slot: Column) -> Column:
-        text = F.try_element_at("_fields", slot)
+        text = F.try_element_at("fields", slot)
         return (slot != label_slot) & (text != "") & ~numbers.is_number(text)
 
     reason = (
         F.when(field_count < width, "too_few_fields")
         .when(field_count > width, "too_many_fields")
         .when(F.size(bad_slots) > 0, "not_a_number")
-        .when(F.try_element_at("_fields", label_slot) == "", "missing_label")
+        .when(F.try_element_at("fields", label_slot) == "", "missing_label")
     )
     leftmost_bad = F.array_position("slots", F.array_min(bad_slots)).cast("int") - 1
     return (
-        captures.records()
-        .withColumn("_fields", F.split("line_text", ","))
-        .withColumn("_bad_slots", F.filter("slots", is_bad))
+        captures.cut(captures.records())
+        .withColumn("_bad_slots", F.filter(F.expr("if(all_plain, array(), slots)"), is_bad))
         .select(
             "file_id",
             "line_no",

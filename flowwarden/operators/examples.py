@@ -66,16 +66,16 @@ def assemble(
 
     A flow with a null or NaN feature is set aside, or fails the job if ``strict``.
     """
-    if not strict:
-        require_numeric(flows.schema, features)
-        return with_features(flows.dropna(subset=[quoted(name) for name in features]), features)
-    failure = F.raise_error(F.format_string("Record %s has a null or NaN feature", "record_id"))
-    return with_features(flows, features).where(F.when(is_complete(), True).otherwise(failure))
+    usable = is_complete()
+    if strict:
+        failure = F.raise_error(F.format_string("Record %s has a null or NaN feature", "record_id"))
+        usable = F.when(usable, True).otherwise(failure)
+    return with_features(flows, features).where(usable)
 
 
 def count_set_aside(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> int:
     """The number of flows that :func:`assemble` leaves out."""
-    return flows.count() - assemble(flows, features).count()
+    return with_features(flows, features).where(~is_complete()).count()
 
 
 def split(store: DataFrame, seed: int = draws.SEED) -> DataFrame:

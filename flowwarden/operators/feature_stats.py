@@ -17,7 +17,6 @@ from flowwarden.functions.numbers import is_finite
 from flowwarden.functions.rows import feature_array, is_all_finite, name_at
 from flowwarden.operators.examples import with_features
 from flowwarden.operators.moments import comoments
-from flowwarden.operators.ordering import Running, with_running
 from flowwarden.schema import FEATURE_COLUMNS, quoted
 from flowwarden.sources.tables import numbers_below
 
@@ -31,7 +30,7 @@ def validity_audit(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS)
     whole = {field.name for field in flows.schema if isinstance(field.dataType, IntegralType)}
     wholes = ", ".join(quoted(name) if name in whole else "0L" for name in features)
     counts = (
-        _values(flows, features, F.expr(f"array({wholes}) AS wholes"))
+        feature_values(flows, features, F.expr(f"array({wholes}) AS wholes"))
         .withColumn("finite", F.when(is_finite("value"), F.col("value")))
         .groupBy("feature_no")
         .agg(
@@ -62,7 +61,7 @@ def profile_by_class(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS
     """Range, mean and spread of each feature's finite values in each binary class."""
     finite = F.when(is_finite("value"), F.col("value"))
     profile = (
-        _values(flows, features, binary_label())
+        feature_values(flows, features, binary_label())
         .groupBy("feature_no", "binary_label")
         .agg(
             F.count(finite).alias("finite_values"),
@@ -72,7 +71,7 @@ def profile_by_class(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS
             F.stddev_samp(finite).alias("std_value"),
         )
     )
-    return _named(profile, features)
+    return with_feature_name(profile, features)
 
 
 def bin_edges(
@@ -81,7 +80,7 @@ def bin_edges(
     """Estimated edges that cut each feature's finite values into equally filled bins."""
     quantiles = [edge / bins for edge in range(1, bins)]
     edges = (
-        _values(flows, features)
+        feature_values(flows, features)
         .where(is_finite("value"))
         .groupBy("feature_no")
         .agg(
@@ -91,7 +90,7 @@ def bin_edges(
         .selectExpr("feature_no", "posexplode(edges) AS (at, edge_value)", "finite_values")
         .selectExpr("feature_no", "at + 1 AS edge_no", "edge_value", "finite_values")
     )
-    return _named(edges, features)
+    return with_feature_name(edges, features)
 
 
 def correlation(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -112,52 +111,12 @@ def correlation(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) ->
     )
 
 
-def best_thresholds(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """For each feature, the value above which the shares of attacks and benign flows differ most.
-
-    Every distinct value is tried. Shares are compared as exact cross products, and of equally good
-    thresholds the smallest wins.
-    """
-    histogram = (
-        _values(flows, features, binary_label())
-        .where(is_finite("value"))
-        .groupBy("feature_no", "value")
-        .agg(
-            F.expr("count_if(binary_label = 1) AS attacks"),
-            F.expr("count_if(binary_label = 0) AS benign"),
-        )
-    )
-    candidates = with_running(
-        histogram,
-        ["value"],
-        ["feature_no"],
-        attacks_up_to=Running("sum", "attacks"),
-        benign_up_to=Running("sum", "benign"),
-        all_attacks=Running("sum", "attacks", "all"),
-        all_benign=Running("sum", "benign", "all"),
-    ).where("all_attacks > 0 AND all_benign > 0")
-    best = candidates.groupBy("feature_no", "all_attacks", "all_benign").agg(
-        F.expr(
-            """min(struct(
-                   -abs(CAST(attacks_up_to AS decimal(17)) * all_benign
-                        - CAST(benign_up_to AS decimal(17)) * all_attacks) AS shortfall,
-                   value, attacks_up_to, benign_up_to)) AS best"""
-        )
-    )
-    rules = best.selectExpr(
-        "feature_no",
-        "best.value AS threshold",
-        "double(-best.shortfall) / (double(all_attacks) * all_benign) AS separation",
-        "all_attacks - best.attacks_up_to AS attacks_above",
-        "all_benign - best.benign_up_to AS benign_above",
-    )
-    return _named(rules, features)
-
-
-def _values(flows: DataFrame, features: Sequence[str], *keep: Column) -> DataFrame:
+def feature_values(flows: DataFrame, features: Sequence[str], *keep: Column) -> DataFrame:
+    """One row of ``feature_no`` and ``value`` for each feature of each flow."""
     vectors = flows.select(*keep, feature_array(features))
     return vectors.selectExpr("*", "posexplode_outer(features) AS (feature_no, value)")
 
 
-def _named(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+def with_feature_name(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Replace ``feature_no`` by a leading column ``feature``."""
     return rows.select(name_at(features, "feature_no").alias("feature"), "*").drop("feature_no")

@@ -9,16 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions import json_members
+from flowwarden.functions.binding import once
 from flowwarden.functions.rows import string_array
 from flowwarden.functions.times import epoch_seconds
 from flowwarden.schema import MESSAGE_FIELDS, REPLAY_FIELDS, Field, flow_fields_like, quoted
-from flowwarden.sources.storage import materialize
 
 _FAULT = "_parse_fault"
 _STRICT = {**json_members.STANDARD_JSON, "columnNameOfCorruptRecord": _FAULT}
 _WITH_NON_FINITE = {**_STRICT, "allowNonNumericNumbers": "true"}
-# If the first closing brace ends the text, nothing can follow the object.
-_ENDS_AT_FIRST_BRACE = r"^[^}]*+\}[ \t\r\n]*+\z"
 
 
 def encode(numbered: DataFrame) -> DataFrame:
@@ -49,11 +47,14 @@ def decode(messages: DataFrame, fields: Sequence[Field] = MESSAGE_FIELDS) -> Dat
     schema = ", ".join([*types, f"{_FAULT} string"])
     text, strict, plain = F.col("_text"), F.col("_strict"), F.col("_plain")
     audit = F.col("_audit")
+    # If the first closing brace ends the text, nothing can follow the object.
+    after_first_brace = F.btrim(F.get(F.split(text, r"\}", 2), 1), F.lit(" \t\r\n"))
+    is_plain = strict[_FAULT].isNull() & after_first_brace.eqNullSafe("")
 
     parsed = (
-        messages.withColumn("_text", payload_text())
+        messages.withColumn("_text", F.col("payload").cast("string"))
         .withColumn("_strict", F.from_json(text, schema, _STRICT))
-        .withColumn("_plain", strict[_FAULT].isNull() & text.rlike(_ENDS_AT_FIRST_BRACE))
+        .withColumn("_plain", is_plain)
         .withColumn("_members", F.when(~plain, json_members.members(text)))
         .withColumn("_audit", _audit(F.col("_members"), fields))
     )
@@ -61,12 +62,11 @@ def decode(messages: DataFrame, fields: Sequence[Field] = MESSAGE_FIELDS) -> Dat
         F.from_json(_corrected(text, audit), schema, _WITH_NON_FINITE)
     )
     mistyped = F.when(plain, F.array()).otherwise(F.filter(audit, lambda f: f["mistyped"])["key"])
-    # Spark pushes no filter through a generator, so later filters cannot repeat the parsing.
-    once = F.inline(F.array(F.struct(values.alias("_values"), mistyped.alias("mistyped_keys"))))
-    return parsed.select(*messages.columns, once).selectExpr(
+    decoded = once(F.struct(values.alias("fields"), mistyped.alias("mistyped_keys")))
+    return parsed.select(*messages.columns, decoded.alias("_decoded")).selectExpr(
         *messages.columns,
-        *(f"_values.{quoted(field.source_name)} AS {quoted(field.column)}" for field in fields),
-        "mistyped_keys",
+        *(f"_decoded.fields.{quoted(f.source_name)} AS {quoted(f.column)}" for f in fields),
+        "_decoded.mistyped_keys",
     )
 
 
@@ -113,17 +113,19 @@ def fault_reason() -> Column:
 def schema_drift(messages: DataFrame, fields: Sequence[Field] = MESSAGE_FIELDS) -> DataFrame:
     """Count the readable messages by key and kind of value, and those that lack a declared key."""
     declared = string_array([field.source_name for field in fields])
+    # Without their values, messages come in few shapes. Each shape is taken apart only once.
+    shapes = messages.groupBy(json_members.blank_values(payload_text()).alias("shape")).count()
     kinds = F.transform_values(
-        json_members.members(payload_text()), lambda _, token: json_members.value_kind(token)
+        json_members.members(F.col("shape")), lambda _, token: json_members.value_kind(token)
     )
-    # Messages come in few shapes, so shapes are counted first and taken apart afterwards.
-    shapes = materialize(messages.groupBy(F.map_entries(kinds).alias("shape")).count())
     missing = F.transform(
-        F.array_except(declared, F.col("shape.key")),
+        F.array_except(declared, F.map_keys("kinds")),
         lambda key: F.struct(key.alias("key"), F.lit("missing").alias("value")),
     )
+    keys = F.inline(F.concat(F.map_entries("kinds"), missing)).alias("json_key", "value_kind")
     return (
-        shapes.select(F.inline(F.concat("shape", missing)).alias("json_key", "value_kind"), "count")
+        shapes.select(once(kinds).alias("kinds"), "count")
+        .select(keys, "count")
         .groupBy("json_key", "value_kind")
         .agg(
             F.array_contains(declared, F.col("json_key")).alias("declared"),

@@ -6,7 +6,7 @@ rows as a matrix instead and passes on one summary for each pair, which Spark th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +16,20 @@ from pyspark.sql import functions as F
 _SUMMARY = "a int, b int, n long, mean_a double, mean_b double, aa double, bb double, ab double"
 
 
-def comoments(vectors: DataFrame) -> DataFrame:
+def comoments(
+    vectors: DataFrame, rescale: Callable[[np.ndarray], np.ndarray] = np.asarray
+) -> DataFrame:
     """Summarise a single column of equally long, finite arrays for each pair of places ``a <= b``.
 
     ``n`` counts the rows; ``aa``, ``bb`` and ``ab`` are the sums of products of the deviations from
     ``mean_a`` and ``mean_b``. They are exactly 0 for a constant. Without rows the result is empty.
+    ``rescale`` is applied to the values first.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin, rows, mean, products = None, 0, 0.0, 0.0
         for batch in filter(len, batches):
-            values = batch.column(0).flatten().to_numpy().reshape(len(batch), -1)
+            values = rescale(batch.column(0).flatten().to_numpy().reshape(len(batch), -1))
             # Measuring from the first row keeps a constant at exactly zero.
             origin = values[0].copy() if origin is None else origin
             values = values - origin

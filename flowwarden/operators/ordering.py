@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from flowwarden.sources.storage import materialize
@@ -22,7 +22,7 @@ BLOCK_BITS = 12
 _SKETCH_ACCURACY = 2000
 
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
-_MERGES = {"sum": lambda a, b: F.coalesce(a + b, a, b), "min": F.least, "max": F.greatest}
+_LAST_ROW = {"before": -1, "so_far": Window.currentRow, "all": Window.unboundedFollowing}
 
 
 @dataclass(frozen=True)
@@ -37,6 +37,24 @@ class Running:
     column: Column | str
     over: Literal["so_far", "before", "all"] = "so_far"
 
+    def within_range(self, rows: WindowSpec) -> Column:
+        frame = rows.rowsBetween(Window.unboundedPreceding, _LAST_ROW[self.over])
+        return _AGGREGATES[self.aggregate](self.column).over(frame)
+
+    def carry(self, ranges: WindowSpec) -> Column:
+        """The aggregate of the earlier ranges, or of all ranges, in a grouping by range."""
+        aggregate = _AGGREGATES[self.aggregate]
+        last = _LAST_ROW["all" if self.over == "all" else "before"]
+        frame = ranges.rowsBetween(Window.unboundedPreceding, last)
+        return aggregate(aggregate(self.column)).over(frame)
+
+    def merge(self, carry: Column, own: Column) -> Column:
+        if self.over == "all":
+            return carry
+        if self.aggregate == "sum":
+            return F.coalesce(carry + own, carry, own)
+        return F.least(carry, own) if self.aggregate == "min" else F.greatest(carry, own)
+
 
 def with_running(
     rows: DataFrame,
@@ -56,26 +74,20 @@ def with_running(
             {"_group": group, "_range": F.spark_partition_id()}
         )
     )
-    across = Window.partitionBy("_group").orderBy("_range")
-    within = Window.partitionBy("_group", "_range").orderBy(*order_by)
-
-    summaries, carried, results = [], [], []
-    for name, measure in measures.items():
-        aggregate, carry = _AGGREGATES[measure.aggregate], f"_carried_{name}"
-        last_range = Window.unboundedFollowing if measure.over == "all" else -1
-        other_ranges = across.rowsBetween(Window.unboundedPreceding, last_range)
-        summaries.append(aggregate(measure.column).alias(carry))
-        carried.append(aggregate(carry).over(other_ranges).alias(carry))
-        result = F.col(carry)
-        if measure.over != "all":
-            last_row = Window.currentRow if measure.over == "so_far" else -1
-            own_range = within.rowsBetween(Window.unboundedPreceding, last_row)
-            result = _MERGES[measure.aggregate](result, aggregate(measure.column).over(own_range))
-        results.append(result.alias(name))
-
     keys = ["_group", "_range"]
-    carries = ranges.groupBy(*keys).agg(*summaries).select(*keys, *carried)
-    return ranges.join(carries, keys).select(*rows.columns, *results)
+    within = Window.partitionBy(*keys).orderBy(*order_by)
+    results = {name: measure.within_range(within) for name, measure in measures.items()}
+    if ranges.rdd.getNumPartitions() > 1:
+        across = Window.partitionBy("_group").orderBy("_range")
+        carries = ranges.groupBy(*keys).agg(
+            *(measure.carry(across).alias(f"_{name}_carry") for name, measure in measures.items())
+        )
+        ranges = ranges.join(carries, keys)
+        results = {
+            name: measure.merge(F.col(f"_{name}_carry"), results[name])
+            for name, measure in measures.items()
+        }
+    return ranges.select(*rows.columns, *(value.alias(name) for name, value in results.items()))
 
 
 def block_of(key: str) -> Column:

@@ -14,7 +14,8 @@ from flowwarden.schema import columns_of, flow_fields_like, quoted
 
 def repeat_audit(store: DataFrame) -> DataFrame:
     """For each source file, how many of its stored rows repeat another one."""
-    flows = store.groupBy("source_file", fingerprint(_flow_columns(store))).agg(
+    copies = store.select("source_file", "processing_ts", fingerprint(_flow_columns(store)))
+    flows = copies.groupBy("source_file", "fingerprint").agg(
         F.count("*").alias("copies"),
         (F.min("processing_ts") != F.max("processing_ts")).alias("in_several_batches"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.jobs.training import prepare_training_table
 from flowwarden.operators import examples, feature_stats
+from flowwarden.operators.thresholds import best_thresholds
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.tables import read_table, spread
 
@@ -50,7 +51,7 @@ def feature_bin_edges_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def single_feature_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best single threshold on each feature, as a baseline that a forest has to beat."""
-    return feature_stats.best_thresholds(_spread_store(spark, data_dir))
+    return best_thresholds(_spread_store(spark, data_dir))
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

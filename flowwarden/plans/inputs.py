@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.operators.captures import Captures
-from flowwarden.sources.tables import read_table, spread, table_path
+from flowwarden.sources.tables import leaves_cores_idle, read_table, spread, table_path
 from flowwarden.sources.topics import FLOW_TOPIC, FolderTopic
 
 
@@ -28,3 +28,11 @@ def topic(data_dir: str, name: str | None = FLOW_TOPIC) -> FolderTopic:
 def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow topic's messages, shared among all cores for work on every payload."""
     return spread(topic(data_dir).read(spark), "partition_no", "offset_no")
+
+
+def message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flow topic as a stream, likewise shared among all cores."""
+    stream = topic(data_dir).read_stream(spark)
+    if leaves_cores_idle(topic(data_dir).read(spark)):
+        return stream.repartition(spark.sparkContext.defaultParallelism, "offset_no")
+    return stream

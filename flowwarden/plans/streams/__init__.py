@@ -8,6 +8,7 @@ from flowwarden.jobs.training import load_or_train
 from flowwarden.learning.saved_forest import SavedForest
 from flowwarden.operators.messages import decode
 from flowwarden.plans import inputs
+from flowwarden.plans.inputs import message_stream
 from flowwarden.schema import LABEL, SOURCE_FILE, flow_fields_like
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.tables import read_table, stream_table, table_path
@@ -45,7 +46,7 @@ def stream_flows_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "store")
     fields = flow_fields_like(read_table(spark, data_dir, "unified_flows").schema)
     store, checkpoint = f"{folder}/flows", f"{folder}/checkpoint"
-    consumer.consume(_messages(spark, data_dir), store, checkpoint, fields=fields)
+    consumer.consume(message_stream(spark, data_dir), store, checkpoint, fields=fields)
     return spark.read.parquet(store).drop("processing_ts")
 
 
@@ -53,7 +54,7 @@ def stream_message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound messages and quarantine the faulty ones; return those with their reason."""
     folder = scratch_folder(spark, "store")
     store, quarantine = f"{folder}/flows", f"{folder}/quarantine"
-    consumer.consume(_messages(spark, data_dir), store, f"{folder}/checkpoint", quarantine)
+    consumer.consume(message_stream(spark, data_dir), store, f"{folder}/checkpoint", quarantine)
     return BatchTable(quarantine).read(spark).drop("batch_id")
 
 
@@ -62,19 +63,19 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "store")
     report = consumer.ProgressReport(spark, inputs.topic(data_dir), f"{folder}/progress")
     store, checkpoint = f"{folder}/flows", f"{folder}/checkpoint"
-    consumer.consume(_messages(spark, data_dir), store, checkpoint, on_progress=report)
+    consumer.consume(message_stream(spark, data_dir), store, checkpoint, on_progress=report)
     return report.read()
 
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count, share and last arrival of every label."""
-    return traffic_monitors.label_counts(_messages(spark, data_dir), scratch_folder(spark, "labels"))
+    return traffic_monitors.label_counts(message_stream(spark, data_dir), scratch_folder(spark, "labels"))
 
 
 def stream_attack_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attack type's volume over a minute of sent time that slides by ten seconds."""
     folder = scratch_folder(spark, "attack-windows")
-    return traffic_monitors.attack_windows(_messages(spark, data_dir), folder)
+    return traffic_monitors.attack_windows(message_stream(spark, data_dir), folder)
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_heavy_ports_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports that draw at least one percent of the live traffic."""
-    return traffic_monitors.heavy_ports(_messages(spark, data_dir), scratch_folder(spark, "ports"))
+    return traffic_monitors.heavy_ports(message_stream(spark, data_dir), scratch_folder(spark, "ports"))
 
 
 def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,15 +98,11 @@ def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every live flow that the saved forest takes for an attack."""
     forest = SavedForest(read_table(spark, data_dir, "forest_nodes"))
-    return scoring.raise_alerts(_messages(spark, data_dir), forest, scratch_folder(spark, "alerts"))
+    return scoring.raise_alerts(message_stream(spark, data_dir), forest, scratch_folder(spark, "alerts"))
 
 
 def train_reload_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on ``flow_store``, save and reload the detector, and classify the topic with it."""
     folder = scratch_folder(spark, "live-detector")
     detector = load_or_train(read_table(spark, data_dir, "flow_store"), f"{folder}/model")
-    return scoring.classify(_messages(spark, data_dir), detector, folder)
-
-
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.topic(data_dir).read_stream(spark)
+    return scoring.classify(message_stream(spark, data_dir), detector, folder)

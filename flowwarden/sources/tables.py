@@ -44,16 +44,20 @@ def stream_table(
     return reader.option("recursiveFileLookup", "true").parquet(location)
 
 
+def leaves_cores_idle(scan: DataFrame) -> bool:
+    """Whether a table has too few files and splits to occupy the cluster. A large one never has."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return len(scan.inputFiles()) < cores and scan.select().rdd.getNumPartitions() <= cores
+
+
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a small table among all cores before costly work on each row.
+    """Share a small table among all cores before costly work on each row; leave a large one be.
 
-    A few files with a few row groups would leave most cores idle. A table with enough files or
-    splits of its own is returned as it is, so a large input is never shuffled for this. The rows
-    are sorted by their key, which makes a recomputed partition equal to the lost one.
+    The rows are sorted by their key, which makes a recomputed partition equal to the lost one.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.select(*keys).rdd.getNumPartitions() > cores:
+    if not leaves_cores_idle(scan):
         return scan
+    cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores, *keys).sortWithinPartitions(*keys)
 
 

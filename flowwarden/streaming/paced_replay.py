@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.operators.messages import encode
-from flowwarden.operators.replay import chunk_limit, number_flows
+from flowwarden.operators.ordering import BLOCK_BITS
+from flowwarden.operators.replay import CHUNKS, chunk_limit, number_flows
 from flowwarden.sources import storage
 from flowwarden.sources.topics import Topic
 from flowwarden.streaming.runner import Schedule, run_stream
@@ -58,7 +59,11 @@ def _queue(flows: DataFrame, location: str, skip: int, limit: int | None) -> Dat
     if not storage.is_written(spark, location):
         numbered = number_flows(flows, skip, limit)
         sliced = numbered.withColumn("slice", F.shiftright("dataset_row_index", _SLICE_BITS))
-        ordered = sliced.repartition("slice").sortWithinPartitions("slice", "dataset_row_index")
+        # Files hold runs of positions, short enough that every batch has one for each core.
+        files = CHUNKS * spark.sparkContext.defaultParallelism
+        file_rows = min(max(chunk_limit(flows.count(), files), 1 << BLOCK_BITS), 1 << _SLICE_BITS)
+        runs = sliced.repartition(F.expr(f"dataset_row_index DIV {file_rows}"))
+        ordered = runs.sortWithinPartitions("slice", "dataset_row_index")
         ordered.write.partitionBy("slice").mode("overwrite").parquet(location)
     schema = flows.selectExpr("*", "0L AS dataset_row_index", "0L AS slice").schema
     return spark.read.schema(schema).parquet(location)
