@@ -15,8 +15,9 @@ from flowwarden.jobs.end_to_end import build_detector
 from flowwarden.jobs.replay import replay, resume_replay
 from flowwarden.jobs.scoring import score_store
 from flowwarden.learning.forest import STANDARD_FOREST, Detector, ForestSettings
-from flowwarden.learning.saved_forest import SavedForest, export_nodes
-from flowwarden.operators import capture_audits, delivery, metrics, run_reports
+from flowwarden.learning.node_table import export_nodes
+from flowwarden.learning.saved_forest import SavedForest
+from flowwarden.operators import delivery, metrics, run_reports, traffic
 from flowwarden.operators.captures import Captures
 from flowwarden.operators.examples import NULL_LABEL_POLICIES
 from flowwarden.plans.catalog import QUERIES
@@ -24,8 +25,9 @@ from flowwarden.schema import FLOW_FIELDS, Field, flow_fields_like
 from flowwarden.session import build_session
 from flowwarden.sources import storage
 from flowwarden.sources.capture_files import read_capture_files
+from flowwarden.sources.keyed_flows import read_keyed_flows
 from flowwarden.sources.results import read_results
-from flowwarden.sources.tables import read_flows, stream_table
+from flowwarden.sources.tables import overwrite, read_flows, stream_table
 from flowwarden.sources.topics import FLOW_TOPIC, KafkaTopic, Topic, create_folder_topic
 from flowwarden.streaming import consumer, scoring, traffic_monitors
 from flowwarden.streaming.accuracy_monitor import hourly_accuracy
@@ -137,7 +139,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     for path in args.captures:
         storage.require_apart(spark, path, args.output)
     unify.unify_captures(_captures(spark, args), args.output)
-    _show(capture_audits.top_labels(read_flows(spark, args.output)))
+    _show(traffic.top_labels(traffic.label_counts(read_flows(spark, args.output))))
 
 
 @_command("validate", _CAPTURES, _location("--output", "table of sorted records to overwrite"))
@@ -159,7 +161,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     table = unify.MergedTable(spark, args.folder)
     if args.adopt:
         table.adopt(read_flows(spark, args.adopt))
-    table.load(_captures(spark, args))
+    table.load_files(args.captures)
     _show(table.loads().orderBy("arrived_at", ascending=False))
 
 
@@ -175,7 +177,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 )
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish flows to a topic as numbered JSON messages."""
-    flows, topic = read_flows(spark, args.flows), _topic(spark, args)
+    flows, topic = read_keyed_flows(spark, args.flows, "flow_id"), _topic(spark, args)
     if args.resume:
         report = resume_replay(flows, topic, args.rate, args.limit)
     else:
@@ -251,16 +253,29 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     _location("--store", "the store, or any table of labelled flows"),
     _location("--output", "training table to overwrite"),
     _option("--expected-rows", "fail unless the store has this many rows", type=int),
-    _option("--null-label", "fate of unlabelled flows", choices=NULL_LABEL_POLICIES, default="attack"),
+    _option("--null-label", "what no label means", choices=NULL_LABEL_POLICIES, default="attack"),
 )
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the training table: the features and a binary class."""
     storage.require_apart(spark, args.store, args.output)
-    store = read_flows(spark, args.store)
+    store = read_keyed_flows(spark, args.store, "record_id")
     training.prepare_training_table(store, args.output, args.expected_rows, args.null_label)
     _show(read_flows(spark, args.output).groupBy("binary_label").count().orderBy("binary_label"))
 
 
+@_command(
+    "vectors",
+    _location("--input", "training table or store"),
+    _location("--output", "table of vectors to overwrite"),
+    _switch("--strict", "fail on a null or NaN feature instead of setting its flow aside"),
+)
+def _vectors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write each flow's features as one vector, with its binary class."""
+    storage.require_apart(spark, args.input, args.output)
+    flows = read_keyed_flows(spark, args.input, "record_id")
+    training.write_feature_vectors(flows, args.output, args.strict)
+
+
 @_command(
     "train",
     _location("--input", "training table or store"),
@@ -273,7 +288,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train, evaluate and save a random forest."""
     storage.require_apart(spark, args.input, args.model)
     train = training.train_attack_types if args.attack_types else training.train_binary
-    run = train(read_flows(spark, args.input), args.model, args.results, _settings(args))
+    flows = read_keyed_flows(spark, args.input, "record_id")
+    run = train(flows, args.model, args.results, _settings(args))
     _show(metrics.overall_metrics(run.confusion))
     _show(run.confusion)
     _show(run.detector.top_features(spark))
@@ -287,7 +303,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 )
 def _scalability(spark: SparkSession, args: argparse.Namespace) -> None:
     """Time the training on a quarter, half and all of the flows."""
-    flows = read_flows(spark, args.input)
+    flows = read_keyed_flows(spark, args.input, "record_id")
     _show(training.run_scaling_experiment(flows, args.results, _settings(args)))
 
 
@@ -296,7 +312,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a saved binary model into a table of tree nodes."""
     storage.require_apart(spark, args.model, args.forest)
     nodes = export_nodes(spark, args.model, Detector.load(spark, args.model).features)
-    nodes.write.mode("overwrite").parquet(args.forest)
+    overwrite(nodes, args.forest)
 
 
 @_command(
@@ -309,7 +325,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify every stored flow with a saved forest."""
     storage.require_apart(spark, args.store, args.output)
     forest = SavedForest(spark.read.parquet(args.forest))
-    score_store(read_flows(spark, args.store), forest, args.output)
+    score_store(read_keyed_flows(spark, args.store, "record_id"), forest, args.output)
 
 
 @_command(
@@ -369,10 +385,11 @@ def _accuracy(spark: SparkSession, args: argparse.Namespace) -> None:
 )
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compute every figure of the dashboard."""
-    figures = run_reports.dashboard(read_flows(spark, args.store), read_results(spark, args.results))
+    store, results = read_flows(spark, args.store), read_results(spark, args.results)
+    figures = run_reports.dashboard(store, results)
     if args.output:
         storage.require_apart(spark, args.store, args.output)
-        figures.write.mode("overwrite").parquet(args.output)
+        overwrite(figures, args.output)
     _show(figures.orderBy("section", "item"))
 
 

@@ -50,7 +50,7 @@ def type_rank(text: Column) -> Column:
     """The index in :data:`TYPE_LADDER` of the narrowest type that holds a non-empty field."""
     whole = parse_whole(text)
     return (
-        F.when(whole.try_cast("int").isNotNull(), 0)
+        F.when(whole.between(-(2**31), 2**31 - 1), 0)
         .when(whole.isNotNull(), 1)
         .when(is_number(text), 2)
         .when(text != "", 3)

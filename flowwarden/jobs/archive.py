@@ -6,20 +6,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.functions.times import utc_date
 from flowwarden.operators.gates import require_rows
+from flowwarden.session import setting
 from flowwarden.sources import storage
-from flowwarden.sources.tables import read_flows
+from flowwarden.sources.tables import overwrite, read_flows
 
+# Shuffled bytes that go into one file. As Parquet they take up about half as much.
+FILE_SIZE = "512m"
 
-def archive_store(spark: SparkSession, store_location: str, location: str) -> DataFrame:
+
+def archive_store(
+    spark: SparkSession, store_location: str, location: str, file_size: str = FILE_SIZE
+) -> DataFrame:
     """Overwrite the archive with the store's rows, partitioned by day; verify it and return it.
 
-    Rebalancing merges the many small batches of a day into files of the session's advisory
-    partition size, and splits a very large day among tasks.
+    Rebalancing merges the many small batches of a day into files of about ``file_size``, and splits
+    a very large day among tasks.
     """
     storage.require_apart(spark, store_location, location)
     store = read_flows(spark, store_location).withColumn("stored_day", utc_date("processing_ts"))
-    writer = store.hint("rebalance", "stored_day").write.option("partitionOverwriteMode", "static")
-    writer.partitionBy("stored_day").mode("overwrite").parquet(location)
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", file_size):
+        overwrite(store.hint("rebalance", "stored_day"), location, "stored_day")
 
     expected = store.count()
     # An archive without rows has no file to take the columns from.

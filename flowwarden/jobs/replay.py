@@ -51,9 +51,8 @@ def replay(
 
     remaining = max(flows.count() - skip, 0)
     covered = remaining if limit is None else min(limit, remaining)
-    report = ReplayReport(sent, average_rate, skip + covered)
-    logger.info("Sent %d flows at %.1f a second; next skip %d", sent, average_rate, report.next_skip)
-    return report
+    logger.info("Sent %d flows at %.1f a second; next skip %d", sent, average_rate, skip + covered)
+    return ReplayReport(sent, average_rate, skip + covered)
 
 
 def resume_replay(

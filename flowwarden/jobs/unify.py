@@ -3,18 +3,32 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.operators.capture_audits import load_accounting, widened_features
-from flowwarden.operators.captures import Captures, clean_flows, id_ranges, validate_records
+from flowwarden.operators.captures import (
+    Captures,
+    clean_flows,
+    id_ranges,
+    tally_records,
+    validate_records,
+    widen,
+)
+from flowwarden.schema import FLOW_FIELDS
 from flowwarden.sources import storage
-from flowwarden.sources.tables import replace_partitions, write_table
+from flowwarden.sources.capture_files import list_capture_files, read_capture_files
+from flowwarden.sources.tables import overwrite, read_output, replace_partitions, write_table
 
 logger = logging.getLogger(__name__)
 
+FILES_PER_LOAD = 10_000
+
+_LOADS = "source_file string, arrived_at timestamp, outcome string, flows long, next_flow_id long"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -30,16 +44,16 @@ class LoadReport:
 def unify_captures(captures: Captures, location: str) -> LoadReport:
     """Overwrite a table with the cleaned flows of all regular captures.
 
-    A whole-numbered feature becomes a double if some record needs that, so no number is lost.
+    The lines are read twice. The first pass counts them and finds the whole-numbered features that
+    must become doubles so that no number is lost; the second one writes.
     """
-    captures = replace(captures, features=widened_features(captures))
-    written = write_table(clean_flows(captures), location)["rows"]
-    records, rejected = (
-        load_accounting(captures)
-        .selectExpr("zeroifnull(sum(kept_records + dropped_records))", "count_if(NOT regular_file)")
-        .first()
+    tally = storage.materialize(tally_records(captures, find_misfits=True))
+    written = write_table(clean_flows(widen(captures, tally), id_ranges(tally)), location)
+    report = LoadReport(
+        records_read=tally.agg(F.zeroifnull(F.sum("records"))).first()[0],
+        unified_rows=written["rows"],
+        rejected_files=captures.layouts.where("NOT regular_file").count(),
     )
-    report = LoadReport(records, written, rejected)
     logger.info("Unified %s, dropping %d records without a label", report, report.dropped_records)
     return report
 
@@ -51,8 +65,8 @@ def quarantine_captures(captures: Captures, location: str) -> DataFrame:
     """
     outcome = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
     records = validate_records(captures).withColumn("outcome", outcome)
-    records.write.partitionBy("outcome").mode("overwrite").parquet(location)
-    written = records.sparkSession.read.schema(records.schema).parquet(location)
+    overwrite(records, location, "outcome")
+    written = read_output(records.sparkSession, location, records.schema)
     return written.where("outcome = 'quarantined'").drop("outcome")
 
 
@@ -68,15 +82,17 @@ class MergedTable:
     spark: SparkSession
     folder: str
 
-    _LOADS = "source_file string, arrived_at timestamp, outcome string, flows long, next_flow_id long"
-
     def flows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/flows").drop("file_key")
+        """The merged flows, in the shape of the unified table."""
+        location = f"{self.folder}/flows"
+        if storage.last_name(self.spark, location, "file_key=*"):
+            return self.spark.read.parquet(location).drop("file_key")
+        columns = ", ".join(f"{field.column} {field.sql_type}" for field in FLOW_FIELDS)
+        return read_output(self.spark, location, f"flow_id bigint, {columns}")
 
     def loads(self) -> DataFrame:
         """Each delivery with its ``outcome``: adopted, loaded, empty or rejected."""
-        storage.make_folder(self.spark, f"{self.folder}/loads")
-        return self.spark.read.schema(self._LOADS).parquet(f"{self.folder}/loads")
+        return read_output(self.spark, f"{self.folder}/loads", _LOADS)
 
     def adopt(self, unified: DataFrame) -> None:
         """Start the table as a copy of earlier flows, unless it has been started already."""
@@ -92,42 +108,58 @@ class MergedTable:
 
     def load(self, captures: Captures) -> None:
         """Merge the deliveries that no earlier run has dealt with."""
-        loads = self.loads()
-        done = loads.selectExpr("source_file AS file_name", "arrived_at")
-        new_files = captures.files.join(done, ["file_name", "arrived_at"], "left_anti")
-        pending = replace(captures, files=storage.materialize(new_files))
-        if pending.files.isEmpty():
+        pending = replace(captures, files=self._pending(captures.files))
+        if pending.layouts.isEmpty():
             return
-        next_flow_id = loads.agg(F.max("next_flow_id")).first()[0] or 0
-        ranges = id_ranges(pending, next_flow_id)
-        outcome = "CASE WHEN NOT regular_file THEN 'rejected' WHEN flows > 0 THEN 'loaded' ELSE 'empty' END"
-        files = (
-            pending.layouts.join(ranges, "file_id", "left")
-            .selectExpr(
-                "source_file",
-                "arrived_at",
-                f"{outcome} AS outcome",
-                "zeroifnull(flows) AS flows",
-                "next_flow_id",
-            )
+        next_flow_id = self.loads().agg(F.max("next_flow_id")).first()[0] or 0
+        ranges = id_ranges(tally_records(pending), next_flow_id)
+        outcome = (
+            F.when(~F.col("regular_file"), "rejected")
+            .when(F.col("flows") > 0, "loaded")
+            .otherwise("empty")
+        )
+        files = pending.layouts.join(ranges, "file_id", "left").select(
+            "source_file",
+            "arrived_at",
+            outcome.alias("outcome"),
+            F.zeroifnull("flows").alias("flows"),
+            "next_flow_id",
         )
         self._commit(clean_flows(pending, ranges), files)
 
+    def load_files(self, paths: Sequence[str], files_per_load: int = FILES_PER_LOAD) -> None:
+        """Merge the new CSV files among the paths, oldest first. The others are not opened."""
+        new_files = self._pending(list_capture_files(self.spark, paths)).orderBy("arrived_at")
+        waiting = (file.pattern for file in storage.materialize(new_files).toLocalIterator())
+        while patterns := list(islice(waiting, files_per_load)):
+            self.load(Captures(*read_capture_files(self.spark, patterns)))
+
     def rejected_files(self) -> DataFrame:
         """The deliveries whose header does not fit the schema."""
         return self.loads().where("outcome = 'rejected'").select("source_file", "arrived_at")
 
     def summary(self) -> DataFrame:
-        """The flows of each source file and label, and whether the file was kept, replaced or added."""
-        origin = "CASE WHEN count(*) > 1 THEN 'replaced' WHEN any(outcome = 'loaded') THEN 'added' ELSE 'kept' END"
-        origins = self.loads().where("flows > 0").groupBy("source_file").agg(F.expr(origin).alias("origin"))
-        counts = self.flows().groupBy("source_file", "label").agg(
-            F.count("*").alias("flows"), F.expr("count_if(flow_bytes_s = 0) AS zero_rate_flows")
+        """The flows of each file and label, and whether the file was kept, replaced or added."""
+        origin = (
+            F.when(F.count("*") > 1, "replaced")
+            .when(F.bool_or(F.col("outcome") == "loaded"), "added")
+            .otherwise("kept")
         )
-        return counts.join(origins, "source_file").select(
-            "source_file", "label", "origin", "flows", "zero_rate_flows"
+        origins = self.loads().where("flows > 0").groupBy("source_file").agg(origin.alias("origin"))
+        return (
+            self.flows()
+            .groupBy("source_file", "label")
+            .agg(
+                F.count("*").alias("flows"), F.expr("count_if(flow_bytes_s = 0) AS zero_rate_flows")
+            )
+            .join(origins, "source_file")
+            .select("source_file", "label", "origin", "flows", "zero_rate_flows")
         )
 
+    def _pending(self, files: DataFrame) -> DataFrame:
+        done = self.loads().selectExpr("source_file AS file_name", "arrived_at")
+        return files.join(done, ["file_name", "arrived_at"], "left_anti")
+
     def _commit(self, flows: DataFrame, deliveries: DataFrame) -> None:
         # A digest names the partition because a file's name may be empty, long or hold slashes.
         keyed = flows.withColumn("file_key", F.concat(F.lit("f"), F.sha2("source_file", 256)))

@@ -1,9 +1,7 @@
-"""Forests kept as a table of nodes, which can be applied and inspected without MLlib.
+"""Scoring flows with a forest that is kept as a table of nodes (see :mod:`.node_table`).
 
-A node has a ``tree_no``, a ``node_no`` (the root is 1 and node n has the children 2n and 2n+1), a
-``feature``, a ``threshold``, and the ``benign_weight`` and ``attack_weight`` of the training rows
-that reached it. A flow goes to child 2n if its value is at most the threshold, and a tree's vote
-is the attack share of the leaf that the flow reaches.
+Joining flows to nodes would shuffle every flow once for each tree and level. Instead the trees are
+broadcast as flat arrays, and each task walks its own flows down all of them a level at a time.
 """
 
 from __future__ import annotations
@@ -14,12 +12,11 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.rows import is_complete, name_at, string_array
-from flowwarden.learning.forest import TOP_FEATURES
-from flowwarden.operators.ordering import top
+from flowwarden.functions.rows import is_complete
+from flowwarden.learning.node_table import describe_nodes
 from flowwarden.schema import FEATURE_COLUMNS
 from flowwarden.sources.storage import materialize
 from flowwarden.sources.tables import numbers_below
@@ -59,13 +56,27 @@ class SavedForest:
         verdict = {"attack_probability": mean, "prediction": (mean >= _LEAST_ALARM).cast("double")}
         return self._with_vote_sums(rows).withColumns(verdict).drop("vote_sums")
 
+    def predict_by_size(self, rows: DataFrame) -> DataFrame:
+        """Each row's ``prediction`` by the first ``trees_used`` trees, for every number of trees.
+
+        The rows must have no null or NaN feature. A single walk serves all sizes.
+        """
+        return (
+            self._with_vote_sums(rows, every_tree=True)
+            .selectExpr("*", "posexplode_outer(vote_sums) AS (_at, _votes)")
+            .selectExpr(
+                "* EXCEPT (vote_sums, _at, _votes)",
+                "_at + 1 AS trees_used",
+                f"double(_votes / (_at + 1) >= {_LEAST_ALARM}D) AS prediction",
+            )
+        )
+
     def size_curve(self, examples: DataFrame) -> DataFrame:
-        """The outcomes of the first tree, the first two trees and so on, from a single walk."""
+        """The outcomes of the first tree, the first two trees and so on."""
         outcomes = (
-            self._with_vote_sums(examples)
-            .selectExpr("binary_label = 1 AS attack", "posexplode_outer(vote_sums) AS (at, votes)")
-            .selectExpr("at", "attack", f"votes / (at + 1) >= {_LEAST_ALARM}D AS alarm")
-            .groupBy("at")
+            self.predict_by_size(examples)
+            .selectExpr("trees_used", "binary_label = 1 AS attack", "prediction = 1 AS alarm")
+            .groupBy("trees_used")
             .agg(
                 F.expr("count_if(attack AND alarm) AS true_positives"),
                 F.expr("count_if(NOT attack AND alarm) AS false_positives"),
@@ -76,18 +87,18 @@ class SavedForest:
         )
         return (
             numbers_below(examples.sparkSession, self.trees, "at")
-            .join(outcomes, "at", "left")
+            .selectExpr("at + 1 AS trees_used")
+            .join(outcomes, "trees_used", "left")
             .fillna(0, outcomes.columns[1:-1])
-            .selectExpr("at + 1 AS trees_used", "* EXCEPT (at)")
         )
 
-    def _with_vote_sums(self, rows: DataFrame) -> DataFrame:
-        """Add ``vote_sums``: for every tree in order, the sum of the votes up to it."""
+    def _with_vote_sums(self, rows: DataFrame, every_tree: bool = False) -> DataFrame:
+        """Add ``vote_sums``: the sum of the votes so far after every pass, or ``every_tree``."""
         for first_tree, last_tree in self._earlier_passes:
             trees = self._broadcast(first_tree, last_tree)
-            rows = materialize(_add_votes(rows, trees))
+            rows = materialize(_add_votes(rows, trees, every_tree))
             trees.unpersist()
-        return _add_votes(rows, self._last_trees)
+        return _add_votes(rows, self._last_trees, every_tree)
 
     def _broadcast(self, first_tree: int, last_tree: int) -> Broadcast:
         """Some trees as flat arrays in which a leaf leads back to itself."""
@@ -124,15 +135,15 @@ def _pack(sizes: Sequence[tuple[int, int]], max_nodes: int) -> list[tuple[int, i
     return passes
 
 
-def _add_votes(rows: DataFrame, trees: Broadcast) -> DataFrame:
-    sums = _vote_summer(trees)("features")
+def _add_votes(rows: DataFrame, trees: Broadcast, every_tree: bool) -> DataFrame:
+    sums = _vote_summer(trees, every_tree)("features")
     if "vote_sums" in rows.columns:
         earlier = F.element_at("vote_sums", -1)
         sums = F.concat("vote_sums", F.transform(sums, lambda votes: earlier + votes))
     return rows.withColumn("vote_sums", sums)
 
 
-def _vote_summer(trees: Broadcast) -> Callable[[str], Column]:
+def _vote_summer(trees: Broadcast, every_tree: bool) -> Callable[[str], Column]:
     @F.arrow_udf("array<double>")
     def vote_sums(features: pa.Array) -> pa.Array:
         forest = trees.value
@@ -147,90 +158,9 @@ def _vote_summer(trees: Broadcast) -> Callable[[str], Column]:
                 value = values.take(starts + forest["feature"].take(at))
                 at = forest["left"].take(at) + (value > forest["threshold"].take(at))
             votes[first : first + step] = forest["vote"].take(at)
-        offsets = np.arange(len(features) + 1, dtype=np.int32) * len(roots)
-        return pa.ListArray.from_arrays(offsets, votes.cumsum(axis=1).ravel())
+        sums = votes.cumsum(axis=1)[:, 0 if every_tree else -1 :]
+        offsets = np.arange(len(features) + 1, dtype=np.int32) * sums.shape[1]
+        return pa.ListArray.from_arrays(offsets, sums.ravel())
 
     # The result is deterministic; the mark only stops Spark from copying the call into filters.
     return vote_sums.asNondeterministic()
-
-
-def describe_nodes(nodes: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Each node's ``vote`` and, for a split, its ``feature_no`` and Gini ``gain``.
-
-    A split needs a known feature, a threshold and both children. Every other node is a leaf.
-    """
-    weighed = nodes.selectExpr(
-        "*",
-        "double(benign_weight) + attack_weight AS weight",
-        "attack_weight / (double(benign_weight) + attack_weight) AS vote",
-    )
-    # For two classes, the drop in weighted Gini impurity is a multiple of the squared difference
-    # between the children's votes. Unlike a difference of impurities, this is exactly 0 for a
-    # split that separates nothing.
-    gain = "2 * min(weight) * max(weight) / sum(weight) * pow(max(vote) - min(vote), 2)"
-    families = (
-        weighed.groupBy("tree_no", F.shiftright("node_no", 1).alias("node_no"))
-        .agg(F.count("*").alias("children"), F.expr(gain).alias("gain"))
-        .where("children = 2")
-    )
-    place = F.array_position(string_array(features), F.col("feature")).cast("int")
-    is_split = (place > 0) & F.expr("threshold IS NOT NULL AND children IS NOT NULL")
-    return weighed.join(families, ["tree_no", "node_no"], "left").select(
-        "tree_no",
-        "node_no",
-        F.when(is_split, place - 1).alias("feature_no"),
-        "threshold",
-        "vote",
-        F.when(is_split, F.col("gain")).alias("gain"),
-    )
-
-
-def top_features(
-    nodes: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, count: int = TOP_FEATURES
-) -> DataFrame:
-    """The features with the greatest mean share of a tree's Gini gain."""
-    shares = (
-        describe_nodes(nodes, features)
-        .where("gain > 0")
-        .groupBy("tree_no", "feature_no")
-        .agg(F.sum("gain").alias("gain"))
-        .withColumn("share", F.col("gain") / F.sum("gain").over(Window.partitionBy("tree_no")))
-        .select("feature_no", "share")
-    )
-    unused = numbers_below(nodes.sparkSession, len(features), "feature_no").selectExpr("*", "0D")
-    # Each tree's shares add up to 1, so their sum over one row per feature counts the trees.
-    importances = (
-        shares.union(unused)
-        .groupBy("feature_no")
-        .agg(F.expr("zeroifnull(try_divide(sum(share), sum(sum(share)) OVER ())) AS importance"))
-    )
-    return top(importances, count, [F.desc(F.round("importance", 14)), "feature_no"]).select(
-        "place", name_at(features, "feature_no").alias("feature"), "importance"
-    )
-
-
-def export_nodes(
-    spark: SparkSession, model_location: str, features: Sequence[str] = FEATURE_COLUMNS
-) -> DataFrame:
-    """The node table of a binary forest that MLlib saved."""
-    nodes = spark.read.parquet(f"{model_location}/data").select(
-        F.expr("bigint(treeID) AS tree_no"),
-        F.expr("bigint(nodeData.id) AS node_no"),
-        name_at(features, "nodeData.split.featureIndex").alias("feature"),
-        F.expr("get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold"),
-        F.expr("bigint(nodeData.impurityStats[0]) AS benign_weight"),
-        F.expr("bigint(nodeData.impurityStats[1]) AS attack_weight"),
-        "nodeData.leftChild",
-        "nodeData.rightChild",
-    )
-
-    def renumber(tree: pd.DataFrame) -> pd.DataFrame:
-        # MLlib numbers a tree from 0 in preorder, so a parent comes before its children.
-        tree, numbers = tree.sort_values("node_no"), {0: 1}
-        for node in tree[tree["leftChild"] >= 0].itertuples():
-            numbers[node.leftChild] = 2 * numbers[node.node_no]
-            numbers[node.rightChild] = 2 * numbers[node.node_no] + 1
-        return tree.assign(node_no=tree["node_no"].map(numbers))
-
-    renumbered = nodes.groupBy("tree_no").applyInPandas(renumber, nodes.schema)
-    return renumbered.drop("leftChild", "rightChild")

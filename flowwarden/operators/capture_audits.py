@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowwarden.functions import numbers
-from flowwarden.functions.binding import once
 from flowwarden.functions.headers import occurrences
 from flowwarden.functions.labels import normalize_label
 from flowwarden.functions.rows import name_at, string_array
 from flowwarden.operators.captures import Captures, is_record
-from flowwarden.operators.ordering import top
-from flowwarden.schema import RATE_COLUMNS, Field
+from flowwarden.operators.lookups import with_group_total
+from flowwarden.schema import RATE_COLUMNS
+from flowwarden.sources.storage import materialize
 
 _REPAIR_CAUSES = (
     "empty_values",
@@ -62,31 +60,8 @@ def infer_types(captures: Captures) -> DataFrame:
     )
 
 
-def widened_features(captures: Captures) -> tuple[Field, ...]:
-    """The features, with double for each whole one that holds a number no bigint can take."""
-    whole = [at for at, feature in enumerate(captures.features) if feature.sql_type == "bigint"]
-
-    def needs_double(at: Column) -> Column:
-        text = F.try_element_at("fields", F.col("slots")[at])
-        no_bigint = text.try_cast("bigint").isNull() & numbers.parse_count(text).isNull()
-        return no_bigint & numbers.is_number(text)
-
-    positions = F.expr(f"array({', '.join(map(str, whole))})").cast("array<int>")
-    misfits = (
-        captures.labelled_records()
-        .withColumn("fields", once(F.split("line_text", ",")))
-        .select(F.explode(F.filter(positions, needs_double)).alias("at"))
-    )
-    widened = misfits.agg(F.collect_set("at")).first()[0]
-    return tuple(
-        replace(feature, sql_type="double") if at in widened else feature
-        for at, feature in enumerate(captures.features)
-    )
-
-
 def load_accounting(captures: Captures) -> DataFrame:
     """For each file, how many of its lines are skipped, rejected, dropped and kept."""
-    layouts = captures.layouts
     fate = (
         F.when(~is_record(), "skipped_lines")
         .when(~F.col("regular_file"), "rejected_records")
@@ -95,21 +70,20 @@ def load_accounting(captures: Captures) -> DataFrame:
     )
     fates = ("skipped_lines", "rejected_records", "dropped_records", "kept_records")
     counts = (
-        captures.lines.join(layouts, "file_id")
-        .select("file_id", fate.alias("fate"))
+        captures.lines_with_layout.select("file_id", fate.alias("fate"))
         .groupBy("file_id")
         .agg(
             F.count("*").alias("lines_read"),
             *(F.count_if(F.col("fate") == name).alias(name) for name in fates),
         )
     )
-    files = layouts.select("file_id", "source_file", "regular_file")
+    files = captures.layouts.select("file_id", "source_file", "regular_file")
     return files.join(counts, "file_id", "left").fillna(0, ["lines_read", *fates])
 
 
 def label_spellings(captures: Captures) -> DataFrame:
     """Every raw spelling of a label with its normal form."""
-    return (
+    spellings = materialize(
         captures.labelled_records()
         .groupBy("raw_label")
         .agg(
@@ -117,14 +91,15 @@ def label_spellings(captures: Captures) -> DataFrame:
             F.count("*").alias("records"),
             F.count_distinct("file_id").alias("files"),
         )
-        .withColumn("spellings", F.count("*").over(Window.partitionBy("label")))
     )
+    return with_group_total(spellings, spellings, "label", F.count("*").alias("spellings"))
 
 
-def top_labels(flows: DataFrame, count: int = 30) -> DataFrame:
-    """The most frequent values of ``label``."""
-    labels = flows.groupBy("label").agg(F.count("*").alias("flows"))
-    return top(labels, count, [F.desc("flows"), "label"]).select("place", "label", "flows")
+def cleaned_label_counts(captures: Captures) -> DataFrame:
+    """The ``flows`` of each normalised ``label``. Every spelling is normalised only once."""
+    spellings = captures.labelled_records().groupBy("raw_label").count()
+    label = normalize_label("raw_label").alias("label")
+    return spellings.groupBy(label).agg(F.sum("count").alias("flows"))
 
 
 def rate_repairs(captures: Captures) -> DataFrame:

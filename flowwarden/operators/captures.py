@@ -1,14 +1,14 @@
 """From the lines of raw capture files to typed, cleaned flows.
 
 All files are handled in one scan whatever their column order: each header is reduced to a layout,
-which is joined to the file's lines and says where each expected field stands. Spark broadcasts the
-layouts while they are small and otherwise splits the join of a very large file.
+which is joined to the file's lines and says where each expected field stands. No line is shuffled
+as long as the layouts are small enough to be broadcast.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -19,8 +19,10 @@ from flowwarden.functions.binding import once
 from flowwarden.functions.headers import column_names
 from flowwarden.functions.labels import normalize_label
 from flowwarden.functions.rows import name_at, string_array
+from flowwarden.operators.lookups import attach, broadcast_if_small
 from flowwarden.operators.ordering import Running, with_running
 from flowwarden.schema import FEATURES, LABEL, RATE_COLUMNS, Field, columns_of, quoted
+from flowwarden.sources.storage import materialize
 
 _DECIMAL = r"-?+\d++\.?+\d*+"
 _PLAIN = rf"^{_DECIMAL}\z"
@@ -65,16 +67,18 @@ class Captures:
             "arrived_at",
             once(column_names(F.col("header_text"))).alias("names"),
         )
-        return named.withColumn("slots", slots).withColumn("regular_file", regular.eqNullSafe(True))
+        slotted = named.withColumn("slots", slots)
+        return materialize(slotted.withColumn("regular_file", regular.eqNullSafe(True)))
+
+    @cached_property
+    def lines_with_layout(self) -> DataFrame:
+        """The lines of the known files, each with its file's layout."""
+        return attach(self.lines, broadcast_if_small(self.layouts.drop("names")), "file_id")
 
     def records(self) -> DataFrame:
         """The data lines of the regular files, with their file's ``source_file`` and ``slots``."""
-        layouts = self.layouts.where("regular_file")
-        return (
-            self.lines.join(layouts, "file_id")
-            .where(is_record())
-            .select("file_id", "source_file", "slots", "line_no", "line_text")
-        )
+        records = self.lines_with_layout.where(F.col("regular_file") & is_record())
+        return records.select("file_id", "source_file", "slots", "line_no", "line_text")
 
     def labelled_records(self) -> DataFrame:
         """The records that cleaning keeps, with their ``raw_label``."""
@@ -106,20 +110,55 @@ def is_record() -> Column:
     return F.expr("trim(line_text) != '' AND NOT line_text <=> header_text")
 
 
-def id_ranges(captures: Captures, first_flow_id: int = 0) -> DataFrame:
-    """Reserve a range of flow ids for each file with flows, in the order of the file names.
+def tally_records(captures: Captures, find_misfits: bool = False) -> DataFrame:
+    """Count each file's ``records`` and labelled ``flows``, and note its first and last line.
+
+    With ``find_misfits``, a file has a row for each value of ``misfits``: the positions of the
+    whole-numbered features in which a flow holds a number that no bigint can take.
+    """
+    records = captures.records().withColumn("labelled", once(captures.field("label") != ""))
+    keys = ["file_id", "source_file"]
+    if find_misfits:
+        records = records.withColumn("fields", once(F.split("line_text", ",")))
+        keys.append(F.when(F.col("labelled"), _misfits(captures.features)).alias("misfits"))
+    return records.groupBy(*keys).agg(
+        F.count("*").alias("records"),
+        F.count_if("labelled").alias("flows"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("last_line"),
+    )
+
+
+def _misfits(features: Sequence[Field]) -> Column:
+    def needs_double(at: Column) -> Column:
+        text = F.try_element_at("fields", F.col("slots")[at])
+        no_bigint = text.try_cast("bigint").isNull() & numbers.parse_count(text).isNull()
+        return no_bigint & numbers.is_number(text)
+
+    whole = [str(at) for at, feature in enumerate(features) if feature.sql_type == "bigint"]
+    return F.filter(F.expr(f"array({', '.join(whole)})").cast("array<int>"), needs_double)
+
+
+def widen(captures: Captures, tally: DataFrame) -> Captures:
+    """The captures with a double for every feature among the ``misfits`` of their tally."""
+    misfits = tally.select(F.explode("misfits").alias("at")).agg(F.collect_set("at")).first()[0]
+    features = tuple(
+        replace(feature, sql_type="double") if at in misfits else feature
+        for at, feature in enumerate(captures.features)
+    )
+    return replace(captures, features=features) if misfits else captures
+
+
+def id_ranges(tally: DataFrame, first_flow_id: int = 0) -> DataFrame:
+    """Reserve a range of flow ids for each file of a tally, in the order of the file names.
 
     A record's id is its ``line_no`` plus its file's ``id_shift``. Ids thus follow the order of the
     lines, with gaps, and no line is sorted or shuffled to get one.
     """
-    files = (
-        captures.labelled_records()
-        .groupBy("file_id", "source_file")
-        .agg(
-            F.count("*").alias("flows"),
-            F.max("line_no").alias("last_line"),
-            (F.max("line_no") - F.min("line_no") + 1).alias("span"),
-        )
+    files = tally.groupBy("file_id", "source_file").agg(
+        F.sum("flows").alias("flows"),
+        F.max("last_line").alias("last_line"),
+        (F.max("last_line") - F.min("first_line") + 1).alias("span"),
     )
     return with_running(files, ["source_file"], reserved=Running("sum", "span")).selectExpr(
         "file_id",
@@ -154,9 +193,9 @@ def clean_flows(captures: Captures, ranges: DataFrame | None = None) -> DataFram
             value = f"if(abs({value}) < double('Infinity'), {value}, 0D)"
         values.append(f"{value} AS {quoted(feature.column)}")
 
-    ranges = id_ranges(captures) if ranges is None else ranges
-    records = captures.labelled_records().join(ranges.select("file_id", "id_shift"), "file_id")
-    typed = captures.cut(records).withColumns(
+    ranges = id_ranges(tally_records(captures)) if ranges is None else ranges
+    shifts = broadcast_if_small(ranges.select("file_id", "id_shift"))
+    typed = captures.cut(attach(captures.labelled_records(), shifts, "file_id")).withColumns(
         {
             "_bigints": parsed("bigint", numbers.parse_count),
             "_doubles": parsed("double", numbers.parse_number),

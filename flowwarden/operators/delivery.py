@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions.rows import fingerprint
 from flowwarden.functions.times import epoch_seconds, floor_to, has_sent_time, utc_hour
 from flowwarden.operators.gates import require_rows
+from flowwarden.operators.lookups import broadcast_if_small
 from flowwarden.operators.messages import decode
 from flowwarden.operators.ordering import Running, block_of, top, with_running, with_totals
 from flowwarden.operators.replay import number_flows
@@ -20,6 +21,7 @@ from flowwarden.schema import (
     fields_of,
     flow_fields_like,
 )
+from flowwarden.sources.storage import materialize
 
 # A percentile's rank is off by at most the number of messages over this.
 _PERCENTILE_ACCURACY = 2000
@@ -31,15 +33,19 @@ def probe(messages: DataFrame, shown: int = 3) -> DataFrame:
     Counting and ranking need the offsets only. Payloads are read up to the last offset shown.
     """
     keys = ["partition_no", "offset_no"]
-    heads = top(messages.select(*keys), shown, ["offset_no"], ["partition_no"]).select(*keys)
+    heads = top(messages.select(*keys), shown, ["offset_no"], ["partition_no"])
     sizes = messages.groupBy("partition_no").agg(F.count("*").alias("partition_messages"))
-    early = messages.where(F.col("offset_no") <= heads.agg(F.max("offset_no")).scalar())
+    heads = materialize(heads.join(sizes, "partition_no"))
+    last_offset, topic_messages = heads.agg(
+        F.max("offset_no"), F.expr("sum(partition_messages) FILTER (WHERE place = 1)")
+    ).first()
+    early = messages.where(F.col("offset_no") <= F.lit(last_offset))
     details = ["label", "destination_port", "ingest_ts"]
-    return decode(early.join(heads, keys).join(sizes, "partition_no"), fields_of(*details)).select(
+    return decode(early.join(broadcast_if_small(heads), keys), fields_of(*details)).select(
         *keys,
         *details,
         "partition_messages",
-        sizes.agg(F.sum("partition_messages")).scalar().alias("topic_messages"),
+        F.lit(topic_messages).cast("bigint").alias("topic_messages"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flowwarden.functions import draws
@@ -60,22 +60,23 @@ def with_features(
 
 
 def assemble(
-    flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, strict: bool = False
+    flows: DataFrame,
+    features: Sequence[str] = FEATURE_COLUMNS,
+    strict: bool = False,
+    observation: Observation | str | None = None,
 ) -> DataFrame:
     """Like :func:`with_features`, for the flows that a forest can use.
 
-    A flow with a null or NaN feature is set aside, or fails the job if ``strict``.
+    A flow with a null or NaN feature is set aside, or fails the job if ``strict``. Such flows are
+    counted in the same pass as the metric ``set_aside`` of the ``observation``.
     """
-    usable = is_complete()
+    examples, usable = with_features(flows, features), is_complete()
+    if observation is not None:
+        examples = examples.observe(observation, F.count_if(~usable).alias("set_aside"))
     if strict:
         failure = F.raise_error(F.format_string("Record %s has a null or NaN feature", "record_id"))
         usable = F.when(usable, True).otherwise(failure)
-    return with_features(flows, features).where(usable)
-
-
-def count_set_aside(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> int:
-    """The number of flows that :func:`assemble` leaves out."""
-    return with_features(flows, features).where(~is_complete()).count()
+    return examples.where(usable)
 
 
 def split(store: DataFrame, seed: int = draws.SEED) -> DataFrame:

@@ -95,32 +95,39 @@ def block_of(key: str) -> Column:
 
 
 def with_position(
-    rows: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    skip: int = 0,
-    limit: int | None = None,
+    rows: DataFrame, key: str, name: str, skip: int = 0, limit: int | None = None
 ) -> DataFrame:
-    """Number the rows from 0 by their unique ``keys``, the last of which is an integer.
+    """Number the rows from 0 by their unique integer ``key``.
 
     Only the positions from ``skip`` on are returned, at most ``limit`` of them. Rows are counted by
-    block from the keys alone; whole rows are then shuffled once and ranked within their block.
+    block from the key alone. Whole rows are then read for the wanted blocks only, shuffled once and
+    ranked within their block.
     """
     if skip < 0 or (limit is not None and limit < 0):
         raise ValueError("skip and limit must not be negative")
-    block_keys = [*keys[:-1], "_block"]
-    blocked = rows.select("*", block_of(keys[-1]))
-    sizes = blocked.groupBy(*block_keys).agg(F.count("*").alias("_rows"))
-    blocks = with_running(sizes, block_keys, _end=Running("sum", "_rows"))
-    blocks = blocks.where(F.col("_end") > skip).selectExpr(*block_keys, "_end - _rows AS _first")
-
-    wanted = F.col(name) >= skip
-    if limit is not None:
-        blocks = blocks.where(F.col("_first") - skip < limit)
-        wanted &= F.col(name) - skip < limit
-    rank = F.row_number().over(Window.partitionBy(*block_keys).orderBy(keys[-1]))
-    numbered = blocked.join(blocks, block_keys).withColumn(name, F.col("_first") + rank - 1)
-    return numbered.where(wanted).drop("_block", "_first")
+
+    def meets_slice(first: str, last: str) -> Column:
+        late_enough = F.col(last) >= skip
+        return late_enough if limit is None else late_enough & (F.col(first) - skip < limit)
+
+    sizes = rows.groupBy(block_of(key)).agg(
+        F.count("*").alias("size"), F.min(key).alias("low"), F.max(key).alias("high")
+    )
+    blocks = with_running(sizes, ["_block"], so_far=Running("sum", "size")).selectExpr(
+        "*", "so_far - size AS _first", "so_far - 1 AS _last"
+    )
+    if skip or limit is not None:
+        blocks = blocks.where(meets_slice("_first", "_last"))
+        low, high = blocks.agg(F.min("low"), F.max("high")).first()
+        rows = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
+    rank = F.row_number().over(Window.partitionBy("_block").orderBy(key))
+    return (
+        rows.select("*", block_of(key))
+        .join(blocks.select("_block", "_first"), "_block")
+        .withColumn(name, F.col("_first") + rank - 1)
+        .where(meets_slice(name, name))
+        .drop("_block", "_first")
+    )
 
 
 def with_totals(summary: DataFrame, **totals: str) -> DataFrame:

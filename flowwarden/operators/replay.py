@@ -15,7 +15,7 @@ CHUNKS = 3
 
 def number_flows(flows: DataFrame, skip: int = 0, limit: int | None = None) -> DataFrame:
     """A slice of the flows, each with its ``dataset_row_index`` in the whole table."""
-    return with_position(flows, ["flow_id"], "dataset_row_index", skip, limit)
+    return with_position(flows, "flow_id", "dataset_row_index", skip, limit)
 
 
 def chunk_limit(rows: int, chunks: int = CHUNKS) -> int:

@@ -1,20 +1,23 @@
 """The dashboard's figures, from the result files of training runs.
 
 Input rows are whole CSV files: ``run_id``, ``file_name`` and ``file_text``. A run has one file of
-each name, so a window over a run's entries sees no more than one input row held.
+each name, so a run's entries are ordered and compared within their row, without a shuffle.
 """
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions import numbers
 from flowwarden.functions.labels import class_name, is_attack
 from flowwarden.functions.rows import string_array
 from flowwarden.operators import traffic
+from flowwarden.operators.lookups import attach, broadcast_if_small
 from flowwarden.operators.metrics import METRICS
 from flowwarden.schema import feature_columns
 from flowwarden.sources.results import (
@@ -83,31 +86,33 @@ def confusion_pivot(files: DataFrame) -> DataFrame:
 
 def importance_chart(files: DataFrame) -> DataFrame:
     """The bars of each run's importance chart, and how many runs list each feature."""
-    entries = _entry_rows(files, IMPORTANCE_FILE)
-    listings = entries.groupBy("feature").agg(F.count_distinct("run_id").alias("runs_listing"))
-    bar_no = F.row_number().over(Window.partitionBy("run_id").orderBy("importance", "entry_no"))
-    bars = entries.withColumn("bar_no", bar_no).join(listings, "feature")
-    return bars.select("run_id", "bar_no", "feature", "importance", "runs_listing")
+    runs = materialize(_sorted_entries(files, IMPORTANCE_FILE, "importance"))
+    listings = (
+        runs.selectExpr("explode(array_distinct(entries.feature)) AS feature")
+        .groupBy("feature")
+        .agg(F.count("*").alias("runs_listing"))
+    )
+    bars = _entry_rows(runs).selectExpr("run_id", "entry_no + 1 AS bar_no", "feature", "importance")
+    return attach(bars, broadcast_if_small(materialize(listings)), "feature")
 
 
 def scalability_report(files: DataFrame) -> DataFrame:
     """Each run's training times by data size, with the increase from step to step."""
-    steps = Window.partitionBy("run_id").orderBy("rows", "entry_no")
-    exact, approximate = numbers.as_written(F.col("written")), F.col("training_time_seconds")
+    time, previous = F.col("written"), F.expr("get(entries, entry_no - 1).written")
 
-    def rounded(figure) -> Column:
-        return F.coalesce(
-            F.bround(figure(exact), 2).cast("double"), F.bround(figure(approximate), 2)
-        )
+    def rounded(figure: Callable[..., Column], *texts: Column) -> Column:
+        exact = figure(*map(numbers.as_written, texts))
+        approximate = figure(*(text.try_cast("double") for text in texts))
+        return F.coalesce(F.bround(exact, 2).cast("double"), F.bround(approximate, 2))
 
-    return _entry_rows(files, SCALABILITY_FILE).select(
+    return _entry_rows(_sorted_entries(files, SCALABILITY_FILE, "rows")).select(
         "run_id",
-        F.row_number().over(steps).alias("step_no"),
+        F.expr("entry_no + 1 AS step_no"),
         "dataset_size",
         F.col("rows").alias("sample_rows"),
-        rounded(lambda time: time).alias("training_seconds"),
-        rounded(lambda time: time / 60).alias("training_minutes"),
-        rounded(lambda time: time - F.lag(time).over(steps)).alias("increase_seconds"),
+        rounded(lambda seconds: seconds, time).alias("training_seconds"),
+        rounded(lambda seconds: seconds / 60, time).alias("training_minutes"),
+        rounded(operator.sub, time, previous).alias("increase_seconds"),
     )
 
 
@@ -141,19 +146,24 @@ def dashboard(store: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _entry_rows(files: DataFrame, kind: ResultFile) -> DataFrame:
+def _sorted_entries(files: DataFrame, kind: ResultFile, field: str) -> DataFrame:
+    """Like :func:`parse_entries`, but ordered by one field and only then by place in the file."""
+    keyed = f"transform(entries, (entry, at) -> struct(entry.`{field}` AS key, at, entry AS entry))"
+    return parse_entries(files, kind).selectExpr("run_id", f"sort_array({keyed}).entry AS entries")
+
+
+def _entry_rows(runs: DataFrame) -> DataFrame:
     # The outer form keeps Spark from parsing each file a second time to skip the empty ones.
     return (
-        parse_entries(files, kind)
-        .selectExpr("run_id", "posexplode_outer(entries) AS (entry_no, entry)")
+        runs.selectExpr("*", "posexplode_outer(entries) AS (entry_no, entry)")
         .where("entry_no IS NOT NULL")
-        .select("run_id", "entry_no", "entry.*")
+        .select("run_id", "entries", "entry_no", "entry.*")
     )
 
 
 def _last_figures(run: DataFrame, kind: ResultFile) -> DataFrame:
     item, *_, figure = kind.columns
-    return _entry_rows(run, kind).groupBy(item).agg(F.max_by(figure, "entry_no"))
+    return _entry_rows(parse_entries(run, kind)).groupBy(item).agg(F.max_by(figure, "entry_no"))
 
 
 def _last_entry(condition: str) -> Column:

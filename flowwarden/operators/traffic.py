@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.functions.labels import binary_label, is_attack, is_benign
 from flowwarden.functions.numbers import percent, rounded_percent
+from flowwarden.operators.lookups import with_group_total
 from flowwarden.operators.ordering import Running, top, with_running, with_totals
 from flowwarden.schema import feature_columns
 from flowwarden.sources.storage import materialize
@@ -23,6 +24,11 @@ def label_counts(flows: DataFrame) -> DataFrame:
     return flows.groupBy("label").agg(F.count("*").alias("flows"))
 
 
+def top_labels(counts: DataFrame, count: int = 30) -> DataFrame:
+    """The most frequent of the :func:`label_counts`, with their ``place``."""
+    return top(counts, count, [F.desc("flows"), "label"]).select("place", "label", "flows")
+
+
 def frequent_labels(flows: DataFrame, one_in: int) -> list[str]:
     """The labels of at least one in ``one_in`` flows, of which there are at most that many.
 
@@ -95,8 +101,8 @@ def label_mix(flows: DataFrame) -> DataFrame:
             F.max("processing_ts").alias("last_stored"),
         )
     )
-    by_file = _join_total(cells, cells, "source_file", "file_flows")
-    return _join_total(by_file, cells, "label", "label_flows").select(
+    by_file = with_group_total(cells, cells, "source_file", F.sum("flows").alias("file_flows"))
+    return with_group_total(by_file, cells, "label", F.sum("flows").alias("label_flows")).select(
         "source_file",
         "label",
         "flows",
@@ -118,7 +124,7 @@ def top_ports(flows: DataFrame, count: int = 10) -> DataFrame:
     benign = cells.where(is_benign()).selectExpr("destination_port", "flows AS benign_flows")
     leaders = top(attacks, count, [F.desc("flows"), "destination_port"], ["label"])
     return (
-        _join_total(leaders, attacks, "label", "attack_flows")
+        with_group_total(leaders, attacks, "label", F.sum("flows").alias("attack_flows"))
         .join(benign, "destination_port", "left")
         .select(
             F.col("label").alias("attack_type"),
@@ -137,9 +143,3 @@ def distinct_ports(flows: DataFrame) -> DataFrame:
     return flows.groupBy("source_file", "label").agg(
         F.count("*").alias("flows"), F.hll_sketch_estimate(sketch).alias("distinct_ports")
     )
-
-
-def _join_total(rows: DataFrame, cells: DataFrame, key: str, name: str) -> DataFrame:
-    """Add the ``flows`` of all cells with the row's key. Unlike a window, a join can be split."""
-    totals = cells.groupBy(F.col(key).alias("_key")).agg(F.sum("flows").alias(name))
-    return rows.join(totals, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")

@@ -179,11 +179,11 @@ def disagreement(verdicts: DataFrame) -> DataFrame:
                 "max(4 * unix_micros(scored_at) + int(2 * prediction + binary_label)) & 3 AS last"
             )
         )
-        .selectExpr("record_id", "struct(model_id, last > 1 AS alarm, last IN (0, 3) AS right) AS v")
+        .selectExpr("*", "struct(model_id, last > 1 AS alarm, last IN (0, 3) AS right) AS verdict")
     )
     patterns = (
         latest.groupBy("record_id")
-        .agg(F.sort_array(F.collect_list("v")).alias("pattern"))
+        .agg(F.sort_array(F.collect_list("verdict")).alias("pattern"))
         .groupBy("pattern")
         .agg(F.count("*").alias("flows"))
     )

@@ -8,10 +8,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.labels import normalize_label
 from flowwarden.jobs.end_to_end import build_detector
 from flowwarden.jobs.unify import MergedTable, quarantine_captures
-from flowwarden.operators import capture_audits
+from flowwarden.operators import capture_audits, traffic
 from flowwarden.operators.captures import clean_flows
 from flowwarden.plans import inputs
 from flowwarden.sources.storage import scratch_folder
@@ -48,8 +47,7 @@ def label_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_distribution_top30(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most frequent labels after cleaning."""
-    records = inputs.captures(spark, data_dir).labelled_records()
-    return capture_audits.top_labels(records.select(normalize_label("raw_label").alias("label")))
+    return traffic.top_labels(capture_audits.cleaned_label_counts(inputs.captures(spark, data_dir)))
 
 
 def rate_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from flowwarden.jobs.training import prepare_training_table
 from flowwarden.operators import examples, feature_stats
@@ -12,8 +10,6 @@ from flowwarden.operators.thresholds import best_thresholds
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.tables import read_table, spread
 
-logger = logging.getLogger(__name__)
-
 
 def binary_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the features and binary class of every record as the training table, and return it."""
@@ -22,11 +18,19 @@ def binary_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature vector and binary class of every record that has no null or NaN feature."""
+def feature_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    strict: bool = False,
+    observation: Observation | str = "feature_vectors",
+) -> DataFrame:
+    """The feature vector and binary class of every record that has no null or NaN feature.
+
+    The others fail the query if ``strict``; else the ``observation`` counts them as ``set_aside``.
+    """
     store = read_table(spark, data_dir, "flow_store")
-    logger.info("Set aside %d records with a null or NaN feature", examples.count_set_aside(store))
-    return examples.assemble(store).select("record_id", "features", "binary_label")
+    vectors = examples.assemble(store, strict=strict, observation=observation)
+    return vectors.select("record_id", "features", "binary_label")
 
 
 def feature_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.jobs import training
 from flowwarden.jobs.scoring import score_store
-from flowwarden.learning import saved_forest, studies
+from flowwarden.learning import node_table, studies
 from flowwarden.learning.anomaly import score_anomalies
 from flowwarden.learning.saved_forest import SavedForest
 from flowwarden.sources.storage import scratch_folder
@@ -34,11 +34,9 @@ def trained_forest_importance_top15(spark: SparkSession, data_dir: str) -> DataF
 
 
 def trained_forest_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the binary detector and export it as a node table, ready to replace the saved forest."""
-    location = f"{scratch_folder(spark, 'detector')}/model"
+    """Train the binary detector and export it as a node table that can replace the saved forest."""
     detector = training.fit_on_train_rows(read_table(spark, data_dir, "flow_store"))
-    detector.save(spark, location)
-    return saved_forest.export_nodes(spark, location, detector.features)
+    return node_table.nodes_of(spark, detector)
 
 
 def scalability_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +75,7 @@ def score_store_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFra
 
 def saved_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that matter most to the saved forest."""
-    return saved_forest.top_features(read_table(spark, data_dir, "forest_nodes"))
+    return node_table.top_features(read_table(spark, data_dir, "forest_nodes"))
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ def stream_paced_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Print five parsed flows every five seconds, for a minute or until the log ends; return them."""
+    """Print and return five parsed flows every five seconds, for a minute or until the log ends."""
     topic = inputs.topic(data_dir)
     fields = flow_fields_like(read_table(spark, data_dir, "unified_flows").schema)
     shown = consumer.preview(topic.read_stream(spark), fields, stop_after=topic.read(spark).count())
@@ -42,7 +42,7 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_flows_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the topic into a store typed like ``unified_flows``; return it without batch times."""
+    """Consume the topic into a store typed like ``unified_flows``; return it without its times."""
     folder = scratch_folder(spark, "store")
     fields = flow_fields_like(read_table(spark, data_dir, "unified_flows").schema)
     store, checkpoint = f"{folder}/flows", f"{folder}/checkpoint"
@@ -69,7 +69,8 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count, share and last arrival of every label."""
-    return traffic_monitors.label_counts(message_stream(spark, data_dir), scratch_folder(spark, "labels"))
+    folder = scratch_folder(spark, "labels")
+    return traffic_monitors.label_counts(message_stream(spark, data_dir), folder)
 
 
 def stream_attack_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,8 @@ def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_heavy_ports_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports that draw at least one percent of the live traffic."""
-    return traffic_monitors.heavy_ports(message_stream(spark, data_dir), scratch_folder(spark, "ports"))
+    folder = scratch_folder(spark, "ports")
+    return traffic_monitors.heavy_ports(message_stream(spark, data_dir), folder)
 
 
 def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,8 @@ def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every live flow that the saved forest takes for an attack."""
     forest = SavedForest(read_table(spark, data_dir, "forest_nodes"))
-    return scoring.raise_alerts(message_stream(spark, data_dir), forest, scratch_folder(spark, "alerts"))
+    folder = scratch_folder(spark, "alerts")
+    return scoring.raise_alerts(message_stream(spark, data_dir), forest, folder)
 
 
 def train_reload_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:

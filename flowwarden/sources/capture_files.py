@@ -1,10 +1,13 @@
-"""Raw CSV captures as a table of files and a table of lines."""
+"""Raw CSV captures as a table of files and a table of lines.
+
+Files are told apart by name, and count as arrived when they were last modified.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a task.
@@ -13,16 +16,32 @@ _ROW_IN_TASK = (1 << 33) - 1
 _NUMBERS_PER_BYTE = 1024
 
 
+def list_capture_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The newest file of each ``file_name``, with ``arrived_at`` and a ``pattern`` that names it.
+
+    No file is opened.
+    """
+    pattern = F.regexp_replace("path", r"[\\{}\[\]*?]", r"\\$0")
+    return (
+        spark.read.load(list(paths), format="binaryFile")
+        .select(_file_name(), pattern.alias("pattern"), "modificationTime")
+        .groupBy("file_name")
+        .agg(
+            F.max("modificationTime").alias("arrived_at"),
+            F.max_by("pattern", "modificationTime").alias("pattern"),
+        )
+    )
+
+
 def read_capture_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Read CSV files, folders or patterns into the ``files`` and ``lines`` of a set of captures.
 
-    Files are told apart by name and count as arrived when they were last modified. They are read as
-    text, in splits, because Spark's CSV reader would apply one file's column order to all of them.
-    The header is among the lines too, where it is skipped like any repeated header.
+    They are read as text, in splits, because Spark's CSV reader would apply one file's column order
+    to all of them. The header is among the lines too, where it is skipped like any repeated header.
     """
     text = spark.read.text(list(paths)).select(
         F.xxhash64("_metadata.file_name").alias("file_id"),
-        "_metadata.file_name",
+        _file_name(),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -43,3 +62,8 @@ def read_capture_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataF
         )
     )
     return files, text.select("file_id", line_no, "line_text")
+
+
+def _file_name() -> Column:
+    # Spark reports the name as part of a URL, in which a plus stands for itself.
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")

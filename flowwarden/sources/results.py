@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.sources import storage
+from flowwarden.sources.tables import overwrite
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ def write_result(rows: DataFrame, kind: ResultFile, folder: str) -> None:
 def write_result_per_key(rows: DataFrame, kind: ResultFile, key: str, folder: str) -> None:
     """Overwrite ``folder`` with one CSV file for each value of the leading column ``key``."""
     files = kind.formatted(rows, key).repartition(key).sortWithinPartitions(key, *kind.columns)
-    files.write.partitionBy(key).csv(folder, mode="overwrite", header=True)
+    overwrite(files, folder, key, file_format="csv", header=True)
 
 
 def read_results(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What a finished or interrupted write of a table leaves in its folder.
+_TABLE_CONTENTS = "{_SUCCESS,_temporary,part-*}"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may go without one."""
@@ -19,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="flowwarden-")
+        root = _make_temporary(spark, tempfile.gettempdir(), "flowwarden")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -43,11 +46,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the shared folder. It lasts until the application exits."""
-    folder = f"{shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return folder
+    return _make_temporary(spark, shared_root(spark), purpose)
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -84,6 +83,16 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"{target} overlaps its own input {source}")
 
 
+def require_replaceable(
+    spark: SparkSession, location: str, contents: str = _TABLE_CONTENTS
+) -> None:
+    """Refuse to overwrite anything but an earlier output, known by a name like ``contents``."""
+    if last_name(spark, location, contents):
+        return
+    if is_file(spark, location) or last_name(spark, location, "*"):
+        raise FileExistsError(f"{location} holds something other than an earlier output")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = _locate(spark, source)
     if not file_system.rename(path, _locate(spark, target)[1]):
@@ -110,6 +119,14 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def _make_temporary(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
 def _qualified(spark: SparkSession, location: str) -> str:
     file_system, path = _locate(spark, location)
     return file_system.makeQualified(path).toString().rstrip("/")

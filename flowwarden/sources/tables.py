@@ -44,21 +44,32 @@ def stream_table(
     return reader.option("recursiveFileLookup", "true").parquet(location)
 
 
+def read_output(spark: SparkSession, location: str, schema: StructType | str) -> DataFrame:
+    """Read a table that a job keeps. It is empty until the job has written to it."""
+    storage.make_folder(spark, location)
+    return spark.read.schema(schema).parquet(location)
+
+
 def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether a table has too few files and splits to occupy the cluster. A large one never has."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return len(scan.inputFiles()) < cores and scan.select().rdd.getNumPartitions() <= cores
+    return scan.select().rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a small table among all cores before costly work on each row; leave a large one be.
-
-    The rows are sorted by their key, which makes a recomputed partition equal to the lost one.
-    """
+    """Share a small table among all cores before costly work on each row; leave a large one be."""
     if not leaves_cores_idle(scan):
         return scan
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys).sortWithinPartitions(*keys)
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism, *keys)
+
+
+def overwrite(
+    frame: DataFrame, location: str, *partition_by: str, file_format: str = "parquet", **options
+) -> None:
+    """Write a table in place of an earlier one. A folder that holds anything else is refused."""
+    storage.require_replaceable(frame.sparkSession, location)
+    writer = frame.write.options(partitionOverwriteMode="static", **options)
+    writer.save(location, file_format, "overwrite", list(partition_by))
 
 
 def write_table(frame: DataFrame, location: str, **counters: Column) -> dict[str, int]:
@@ -66,7 +77,7 @@ def write_table(frame: DataFrame, location: str, **counters: Column) -> dict[str
     observation = Observation()
     counters = {"rows": F.count(F.lit(1)), **counters}
     observed = frame.observe(observation, *(count.alias(name) for name, count in counters.items()))
-    observed.write.mode("overwrite").parquet(location)
+    overwrite(observed, location)
     return observation.get
 
 

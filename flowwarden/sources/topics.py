@@ -18,7 +18,7 @@ from flowwarden.sources import storage
 from flowwarden.sources.tables import stream_table, write_table
 
 FLOW_TOPIC = "network-flows"
-LOG_SCHEMA = "topic string, partition_no bigint, offset_no bigint, broker_ts timestamp, payload binary"
+LOG_SCHEMA = "topic string, partition_no long, offset_no long, broker_ts timestamp, payload binary"
 
 
 class Topic(Protocol):
@@ -79,7 +79,8 @@ class KafkaTopic:
         return sent.get["rows"]
 
     def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        newest, taken = (json.loads(at)[self.name] for at in (source.latestOffset, source.endOffset))
+        newest = json.loads(source.latestOffset)[self.name]
+        taken = json.loads(source.endOffset)[self.name]
         return sum(offset - taken.get(partition, 0) for partition, offset in newest.items())
 
 

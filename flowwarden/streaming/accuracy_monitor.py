@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from flowwarden.functions.times import utc_hour
 from flowwarden.operators.verdicts import judged
 from flowwarden.sources import storage
-from flowwarden.sources.tables import replace_partitions
+from flowwarden.sources.tables import read_output, replace_partitions
 from flowwarden.streaming.runner import CATCH_UP, Schedule, run_stream
 
 
 def hourly_accuracy(verdicts: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> DataFrame:
     """Keep the table ``hours`` in the folder up to date, and return it."""
-    spark = verdicts.sparkSession
     log, hours = f"{folder}/verdicts", f"{folder}/hours"
     by_hour = judged(verdicts).withColumn("hour", F.unix_seconds(utc_hour("scored_at")))
 
@@ -28,14 +27,14 @@ def hourly_accuracy(verdicts: DataFrame, folder: str, schedule: Schedule = CATCH
             touched = [row.hour for row in batch.select("hour").distinct().collect()]
             if not touched:
                 return
-            replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), log, "hour", "batch_id")
+            numbered = batch.withColumn("batch_id", F.lit(batch_id))
+            replace_partitions(numbered, log, "hour", "batch_id")
         reader = batch.sparkSession.read.schema(by_hour.schema).option("basePath", log)
         logged = reader.parquet(*(f"{log}/hour={hour}" for hour in touched))
         replace_partitions(_accuracy(logged.drop("batch_id").distinct()), hours, "hour")
 
-    storage.make_folder(spark, hours)
     run_stream(by_hour.writeStream.foreachBatch(upsert), f"{folder}/checkpoint", schedule)
-    return spark.read.schema(_accuracy(by_hour).schema).parquet(hours).drop("hour")
+    return read_output(verdicts.sparkSession, hours, _accuracy(by_hour).schema).drop("hour")
 
 
 def _accuracy(verdicts: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowwarden.sources import storage
+from flowwarden.sources.tables import overwrite, read_output
 
 
 @dataclass(frozen=True)
@@ -22,20 +22,17 @@ class BatchTable:
     location: str
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(self._partition(batch_id))
+        overwrite(rows, self._partition(batch_id))
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.location)
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """All rows with their ``batch_id``. A ``schema`` lets it be read before its first batch."""
+        if schema is None:
+            return spark.read.parquet(self.location)
+        return read_output(spark, self.location, StructType([*schema]).add("batch_id", "long"))
 
     def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return spark.read.parquet(self._partition(batch_id))
 
-    def read_latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """The newest row of each key, for a table that takes a stream's updates."""
-        updates = self.read(spark)
-        values = [name for name in updates.columns if name not in (*keys, "batch_id")]
-        return updates.groupBy(*keys).agg(*(F.max_by(v, "batch_id").alias(v) for v in values))
-
     def has_batches(self, spark: SparkSession) -> bool:
         return storage.last_name(spark, self.location, "batch_id=*") is not None
 

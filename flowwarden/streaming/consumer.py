@@ -38,7 +38,7 @@ def consume(
     schedule: Schedule = CATCH_UP,
     on_progress: Callable[[StreamingQueryProgress], None] | None = None,
 ) -> None:
-    """Append a stream of messages to the store, each exactly once and stamped with its batch's time.
+    """Append a stream of messages to the store, each exactly once and with its batch's time.
 
     With a ``quarantine``, faulty messages go there instead. Without one they are stored too, null
     in whatever could not be read. ``keep_replay_columns`` also stores the sent time and row index,
@@ -99,12 +99,11 @@ class ProgressReport:
         seconds = max(progress.batchDuration, 1) / 1000
         self._consumed += messages
         backlog = self._topic.backlog(self._spark, progress.sources[0], self._consumed)
-        logger.info(
-            "Batch %d: %d messages in %.1f s, %d waiting", progress.batchId, messages, seconds, backlog
-        )
-        figures = (progress.timestamp, messages, seconds, messages / seconds, self._consumed, backlog)
+        batch_id, rate = progress.batchId, messages / seconds
+        logger.info("Batch %d: %d messages at %.0f/s, %d left", batch_id, messages, rate, backlog)
+        figures = (progress.timestamp, messages, seconds, rate, self._consumed, backlog)
         row = from_rows(self._spark, [figures], self._SCHEMA)
-        self._table.write(row.withColumn("started_at", F.to_timestamp("started_at")), progress.batchId)
+        self._table.write(row.withColumn("started_at", F.to_timestamp("started_at")), batch_id)
 
     def read(self) -> DataFrame:
         return self._table.read(self._spark).selectExpr("bigint(batch_id)", "* EXCEPT (batch_id)")

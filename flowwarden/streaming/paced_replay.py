@@ -14,12 +14,15 @@ from flowwarden.operators.messages import encode
 from flowwarden.operators.ordering import BLOCK_BITS
 from flowwarden.operators.replay import CHUNKS, chunk_limit, number_flows
 from flowwarden.sources import storage
+from flowwarden.sources.tables import overwrite, read_output
 from flowwarden.sources.topics import Topic
 from flowwarden.streaming.runner import Schedule, run_stream
 
 logger = logging.getLogger(__name__)
 
 RATE = 500
+# A batch carries this many seconds of messages, which leaves it ample time to keep the pace.
+BATCH_SECONDS = 5
 
 # The queue is partitioned into slices of 2^20 positions, so a batch opens only its own files.
 _SLICE_BITS = 20
@@ -32,6 +35,7 @@ def replay_paced(
     rate: float = RATE,
     skip: int = 0,
     limit: int | None = None,
+    batch_seconds: float = BATCH_SECONDS,
 ) -> int:
     """Send a slice of the flows in order, ``rate`` a second or without waiting if that is 0.
 
@@ -47,7 +51,7 @@ def replay_paced(
     sender = _Sender(queue, topic, rate, skip, hashlib.sha256(folder.encode()).hexdigest()[:16])
 
     largest_batch = spark.sparkContext.defaultParallelism << _SLICE_BITS
-    batch_rows = math.ceil(rate) or min(chunk_limit(sender.queued), largest_batch)
+    batch_rows = math.ceil(rate * batch_seconds) or min(chunk_limit(sender.queued), largest_batch)
     counter = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", batch_rows).load()
     writer = counter.writeStream.foreachBatch(sender.send)
     run_stream(writer, f"{folder}/checkpoint", Schedule(0), until=lambda: sender.finished)
@@ -63,17 +67,17 @@ def _queue(flows: DataFrame, location: str, skip: int, limit: int | None) -> Dat
         files = CHUNKS * spark.sparkContext.defaultParallelism
         file_rows = min(max(chunk_limit(flows.count(), files), 1 << BLOCK_BITS), 1 << _SLICE_BITS)
         runs = sliced.repartition(F.expr(f"dataset_row_index DIV {file_rows}"))
-        ordered = runs.sortWithinPartitions("slice", "dataset_row_index")
-        ordered.write.partitionBy("slice").mode("overwrite").parquet(location)
+        overwrite(runs.sortWithinPartitions("slice", "dataset_row_index"), location, "slice")
     schema = flows.selectExpr("*", "0L AS dataset_row_index", "0L AS slice").schema
-    return spark.read.schema(schema).parquet(location)
+    return read_output(spark, location, schema)
 
 
 class _Sender:
     """Sends the queued flows whose places in the queue a batch of the counter names."""
 
     def __init__(self, queue: DataFrame, topic: Topic, rate: float, skip: int, name: str) -> None:
-        self._queue, self._topic, self._rate, self._skip, self._name = queue, topic, rate, skip, name
+        self._queue, self._topic, self._name = queue, topic, name
+        self._rate, self._skip = rate, skip
         self._second_zero: float | None = None
         self.queued, self.sent, self.finished = queue.count(), 0, False
 

@@ -39,11 +39,13 @@ def raise_alerts(
         notable = forest.score(batch).where("NOT prediction <=> 0")
         with cached(notable.select(*alert, "prediction", "payload")) as notable:
             alerts.write(notable.where("prediction = 1").select(*alert), batch_id)
-            unscored.write(notable.where("prediction IS NULL").select(*_MESSAGE, "payload"), batch_id)
+            incomplete = notable.where("prediction IS NULL")
+            unscored.write(incomplete.select(*_MESSAGE, "payload"), batch_id)
 
     flows = with_features(decode(messages, fields), forest.features, keep=["destination_port"])
     run_stream(flows.writeStream.foreachBatch(route), checkpoint, schedule)
-    return alerts.read(spark).drop("batch_id")
+    schema = flows.selectExpr("*", "0D AS attack_probability").select(*alert).schema
+    return alerts.read(spark, schema).drop("batch_id")
 
 
 def classify(
@@ -53,7 +55,7 @@ def classify(
     fields: Sequence[Field] = FLOW_FIELDS,
     schedule: Schedule = CATCH_UP,
 ) -> DataFrame:
-    """Append a verdict on every complete message to ``predictions`` in the folder, and return it."""
+    """Append a verdict on each complete message to ``predictions`` in the folder; return them."""
     examples = with_features(decode(messages, fields), detector.features).where(is_complete())
     verdicts = detector.predict(examples).select(
         "partition_no", "offset_no", "binary_label", "attack_probability", "prediction"

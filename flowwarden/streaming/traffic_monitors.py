@@ -7,7 +7,7 @@ messages always count unless a ``lateness`` is given, which lets Spark forget ol
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.labels import is_attack, is_benign
@@ -17,7 +17,7 @@ from flowwarden.operators.messages import decode
 from flowwarden.operators.ordering import Running, with_running
 from flowwarden.schema import INGEST_TS, LABEL, fields_of
 from flowwarden.sources.storage import cached
-from flowwarden.sources.tables import from_rows
+from flowwarden.sources.tables import from_rows, overwrite, read_output
 from flowwarden.streaming.batch_table import BatchTable
 from flowwarden.streaming.runner import CATCH_UP, Schedule, run_stream
 
@@ -27,21 +27,17 @@ SILENCE_SECONDS = 15
 HEAVY_PORT_PERCENT = 1
 PORT_COUNTERS = 1000
 
+_PORT_SUMMARY = "destination_port bigint, flows bigint"
+_HEAVY_PORTS = "destination_port bigint, estimated_flows bigint, total_flows bigint"
+
 
 def label_counts(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> DataFrame:
     """Keep the table ``summary`` at the count, share and last arrival of every label."""
     summary = f"{folder}/summary"
-    traffic_type = F.when(is_benign(), "Benign").when(is_attack(), "Attack").otherwise("Unlabelled")
 
-    def publish(counts: DataFrame, batch_id: int) -> None:
-        with cached(counts):
-            counts.withColumn("total", F.lit(counts.agg(F.sum("flows")).first()[0] or 0)).select(
-                "label",
-                traffic_type.alias("traffic_type"),
-                "flows",
-                percent("flows", "total").alias("percent_of_all"),
-                "last_seen",
-            ).write.mode("overwrite").parquet(summary)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            overwrite(_label_shares(batch, batch.agg(F.sum("flows")).first()[0] or 0), summary)
 
     counts = (
         decode(messages, [LABEL])
@@ -50,7 +46,18 @@ def label_counts(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP
     )
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
     run_stream(writer, f"{folder}/checkpoint", schedule)
-    return messages.sparkSession.read.parquet(summary)
+    return read_output(messages.sparkSession, summary, _label_shares(counts, 0).schema)
+
+
+def _label_shares(counts: DataFrame, total: int) -> DataFrame:
+    traffic_type = F.when(is_benign(), "Benign").when(is_attack(), "Attack").otherwise("Unlabelled")
+    return counts.withColumn("total", F.lit(total)).select(
+        "label",
+        traffic_type.alias("traffic_type"),
+        "flows",
+        percent("flows", "total").alias("percent_of_all"),
+        "last_seen",
+    )
 
 
 def attack_windows(
@@ -109,7 +116,8 @@ def delivery_sessions(
 
     previous = slots.selectExpr(*partition, f"slot + {SILENCE_SECONDS} AS slot", "last_ts AS heard")
     silence = F.unix_micros("first_ts") - F.unix_micros("heard")
-    opened = F.when(silence <= SILENCE_SECONDS * MICROS_PER_SECOND, None).otherwise(F.col("first_ts"))
+    goes_on = silence <= SILENCE_SECONDS * MICROS_PER_SECOND
+    opened = F.when(goes_on, None).otherwise(F.col("first_ts"))
     linked = slots.join(previous, [*partition, "slot"], "left")
     return (
         with_running(linked, ["slot"], partition, session_start=Running("max", opened))
@@ -142,15 +150,14 @@ def heavy_ports(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP)
         # The row without a port holds the flows that no counter accounts for any more.
         forgotten = total - sum(counters.values())
         summary = [*counters.items(), (None, forgotten)]
-        summaries.write(_port_rows(spark, summary, "flows bigint"), batch_id)
+        summaries.write(from_rows(spark, summary, _PORT_SUMMARY).coalesce(1), batch_id)
         most_missed = forgotten // (PORT_COUNTERS + 1)
         report = [
             (port, flows, total)
             for port, flows in counters.items()
             if (flows + most_missed) * 100 >= total * HEAVY_PORT_PERCENT
         ]
-        rows = _port_rows(spark, report, "estimated_flows bigint, total_flows bigint")
-        rows.write.mode("overwrite").parquet(heavy)
+        overwrite(from_rows(spark, report, _HEAVY_PORTS).coalesce(1), heavy)
 
     ports = (
         decode(messages, fields_of("destination_port"))
@@ -158,7 +165,7 @@ def heavy_ports(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP)
         .selectExpr("destination_port", "1L AS flows")
     )
     run_stream(ports.writeStream.foreachBatch(update), f"{folder}/checkpoint", schedule)
-    return messages.sparkSession.read.parquet(heavy)
+    return read_output(messages.sparkSession, heavy, _HEAVY_PORTS)
 
 
 def _shrink(counts: DataFrame) -> dict[int, int]:
@@ -169,10 +176,6 @@ def _shrink(counts: DataFrame) -> dict[int, int]:
     return {port: flows - cut for port, flows in leaders if flows > cut}
 
 
-def _port_rows(spark: SparkSession, rows: list[tuple], figures: str) -> DataFrame:
-    return from_rows(spark, rows, f"destination_port bigint, {figures}").coalesce(1)
-
-
 def _forgetting(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
     return rows if lateness is None else rows.withWatermark(time, lateness)
 
@@ -184,4 +187,5 @@ def _keep_updated(counts: DataFrame, keys: list[str], folder: str, schedule: Sch
     updates.require_checkpoint(spark, checkpoint)
     writer = counts.writeStream.outputMode("update").foreachBatch(updates.write)
     run_stream(writer, checkpoint, schedule)
-    return updates.read_latest(spark, keys)
+    newest = (F.max_by(name, "batch_id").alias(name) for name in counts.columns if name not in keys)
+    return updates.read(spark, counts.schema).groupBy(*keys).agg(*newest)

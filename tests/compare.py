@@ -1,6 +1,8 @@
-"""Comparing results regardless of row order."""
+"""Comparing results regardless of row order, and looking at plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,6 +34,12 @@ def run_sql(data_dir, sql):
     return pa.table(connection.sql(sql))
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def _same(found, wanted, tolerance):
     if isinstance(found, list | tuple) and isinstance(wanted, list | tuple):
         pairs = zip(found, wanted, strict=False)
@@ -49,4 +57,5 @@ def _sort_key(row):
         for value in row
         if value is not None and not isinstance(value, float)
     ]
-    return exact, [f"{value:.6e}" if isinstance(value, float) else str(value is None) for value in row]
+    coarse = [f"{value:.6e}" if isinstance(value, float) else str(value is None) for value in row]
+    return exact, coarse

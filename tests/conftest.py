@@ -2,7 +2,9 @@ import os
 
 import pytest
 
-from flowwarden.session import build_session
+from flowwarden.operators import lookups
+from flowwarden.session import build_session, setting
+from tests import tables
 
 
 @pytest.fixture(scope="session")
@@ -11,9 +13,10 @@ def spark():
         "flowwarden-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # The tests run many tiny jobs, for which the JVM's optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
-            "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the time zone, so use one that is not a whole hour off UTC.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -25,24 +28,27 @@ def spark():
 
 
 @pytest.fixture
-def like_a_cluster(spark):
+def like_a_cluster(spark, monkeypatch):
     """Keep small data in many partitions and broadcast nothing, as with very large tables."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        yield
 
 
 @pytest.fixture(scope="session")
-def data_dir():
+def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def small_data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def awkward_dir(tmp_path_factory):
+    return tables.write_tables(tmp_path_factory.mktemp("awkward"), **tables.awkward_tables())
+
+
+@pytest.fixture
+def awkward(spark, awkward_dir):
+    """Reads one of the awkward tables by name."""
+    return lambda name: spark.read.parquet(f"{awkward_dir}/{name}.parquet")
