@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowwarden.jobs import training, unify
 from flowwarden.jobs.archive import archive_store
 from flowwarden.jobs.end_to_end import build_detector
-from flowwarden.jobs.replay import replay, resume_replay
+from flowwarden.jobs.replay import fill_gaps, replay, resume_replay
 from flowwarden.jobs.scoring import score_store
 from flowwarden.learning.forest import STANDARD_FOREST, Detector, ForestSettings
 from flowwarden.learning.node_table import export_nodes
@@ -186,6 +186,12 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"The next chunk starts with --skip {report.next_skip}.")
 
 
+@_command("repair", _location("--flows", "unified table"), _topic_options)
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send every flow that a topic lacks."""
+    fill_gaps(read_keyed_flows(spark, args.flows, "flow_id"), _topic(spark, args))
+
+
 @_command("probe", _topic_options)
 def _probe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count a topic's messages and show the first of each partition."""

@@ -7,10 +7,10 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.operators.messages import encode
-from flowwarden.operators.replay import next_skip, number_flows
+from flowwarden.operators.replay import next_skip, number_flows, undelivered
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.topics import Topic
 from flowwarden.streaming.paced_replay import replay_paced
@@ -63,7 +63,17 @@ def resume_replay(
     archived: DataFrame | None = None,
 ) -> ReplayReport:
     """Go on after the greatest row index in the topic, or among its ``archived`` messages."""
-    delivered = topic.read(flows.sparkSession)
-    if archived is not None:
-        delivered = delivered.unionByName(archived)
+    delivered = _delivered(flows.sparkSession, topic, archived)
     return replay(flows, topic, rate, min(next_skip(delivered), flows.count()), limit)
+
+
+def fill_gaps(flows: DataFrame, topic: Topic, archived: DataFrame | None = None) -> int:
+    """Send, in one job, every flow that is neither in the topic nor ``archived``; count them."""
+    missing = undelivered(flows, _delivered(flows.sparkSession, topic, archived))
+    sent = topic.publish(encode(missing), 0, uuid.uuid4().hex)
+    logger.info("Sent the %d flows that the topic lacked", sent)
+    return sent
+
+
+def _delivered(spark: SparkSession, topic: Topic, archived: DataFrame | None) -> DataFrame:
+    return topic.read(spark) if archived is None else topic.read(spark).unionByName(archived)

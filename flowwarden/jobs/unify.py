@@ -10,8 +10,8 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.operators.captures import (
-    Captures,
+from flowwarden.operators.captures import Captures
+from flowwarden.operators.cleaning import (
     clean_flows,
     id_ranges,
     tally_records,

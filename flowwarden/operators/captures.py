@@ -1,4 +1,4 @@
-"""From the lines of raw capture files to typed, cleaned flows.
+"""Raw capture files, and the fields of their lines.
 
 All files are handled in one scan whatever their column order: each header is reduced to a layout,
 which is joined to the file's lines and says where each expected field stands. No line is shuffled
@@ -8,25 +8,25 @@ as long as the layouts are small enough to be broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions import numbers
-from flowwarden.functions.binding import once
+from flowwarden.functions.binding import let, once
 from flowwarden.functions.headers import column_names
-from flowwarden.functions.labels import normalize_label
 from flowwarden.functions.rows import name_at, string_array
 from flowwarden.operators.lookups import attach, broadcast_if_small
-from flowwarden.operators.ordering import Running, with_running
-from flowwarden.schema import FEATURES, LABEL, RATE_COLUMNS, Field, columns_of, quoted
+from flowwarden.schema import FEATURES, LABEL, Field, columns_of, quoted
 from flowwarden.sources.storage import materialize
 
-_DECIMAL = r"-?+\d++\.?+\d*+"
-_PLAIN = rf"^{_DECIMAL}\z"
-_PLAIN_BUT_FOR_ONE = rf"^(?:{_DECIMAL},)*+[^,]*+(?:,{_DECIMAL})*+\z"
+# Only the last field has other characters than those of plain decimals. The bound keeps a line of
+# countless commas away from the CSV parser, which would fail on it.
+_PLAIN_LINE = r"^[-.,0-9]{0,9999},[^,]*+\z"
+_FAULT = "_fault"
+_UNQUOTED_CSV = {"quote": "", "columnNameOfCorruptRecord": _FAULT}
 
 
 @dataclass(frozen=True)
@@ -53,13 +53,13 @@ class Captures:
     def layouts(self) -> DataFrame:
         """Each file with its column ``names``, its ``slots`` and whether it is a ``regular_file``.
 
-        ``slots`` holds the 1-based place of every expected field in the file's lines.
+        ``slots`` holds the 1-based place of every expected field in the file's lines, and
+        ``in_order`` says whether these are simply 1, 2, 3 and so on.
         """
-        names = F.col("names")
+        names, width = F.col("names"), len(self.fields)
         slots = F.transform(
             string_array(self.source_names), lambda name: F.array_position(names, name).cast("int")
         )
-        regular = (F.size(names) == len(self.fields)) & (F.array_min("slots") > 0)
         named = self.files.select(
             "file_id",
             F.col("file_name").alias("source_file"),
@@ -67,8 +67,13 @@ class Captures:
             "arrived_at",
             once(column_names(F.col("header_text"))).alias("names"),
         )
-        slotted = named.withColumn("slots", slots)
-        return materialize(slotted.withColumn("regular_file", regular.eqNullSafe(True)))
+        return materialize(
+            named.withColumn("slots", slots).selectExpr(
+                "*",
+                f"(size(names) = {width} AND array_min(slots) > 0) IS TRUE AS regular_file",
+                f"slots = sequence(1, {width}) AS in_order",
+            )
+        )
 
     @cached_property
     def lines_with_layout(self) -> DataFrame:
@@ -76,162 +81,59 @@ class Captures:
         return attach(self.lines, broadcast_if_small(self.layouts.drop("names")), "file_id")
 
     def records(self) -> DataFrame:
-        """The data lines of the regular files, with their file's ``source_file`` and ``slots``."""
+        """The data lines of the regular files. The methods below give columns of these."""
         records = self.lines_with_layout.where(F.col("regular_file") & is_record())
-        return records.select("file_id", "source_file", "slots", "line_no", "line_text")
+        return records.select("file_id", "source_file", "slots", "in_order", "line_no", "line_text")
 
     def labelled_records(self) -> DataFrame:
         """The records that cleaning keeps, with their ``raw_label``."""
         records = self.records().withColumn("raw_label", once(self.field("label")))
         return records.where("raw_label != ''")
 
-    def slot(self, column: str) -> Column:
-        return F.col("slots")[columns_of(self.fields).index(column)]
-
     def field(self, column: str) -> Column:
-        """The text of one field of a record; empty if the line ends before it."""
+        """The text of one field; empty if the line ends before it."""
         padded = f"concat(line_text, '{',' * len(self.fields)}')"
         slot = f"slots[{columns_of(self.fields).index(column)}]"
         return F.expr(f"substring_index(substring_index({padded}, ',', {slot}), ',', -1)")
 
-    def cut(self, records: DataFrame) -> DataFrame:
-        """Add the ``fields`` of each record, and whether its features are ``all_plain`` decimals.
+    def field_texts(self) -> Column:
+        """The texts of all :attr:`fields` in their order; null where the line ends too early."""
+        return let(
+            F.split("line_text", ","),
+            lambda texts: F.transform("slots", lambda slot: F.try_element_at(texts, slot)),
+        )
+
+    def type_at(self, position: Column) -> Column:
+        return name_at([field.sql_type for field in self.fields], position)
+
+    def plain_values(self) -> Column:
+        """The typed features, if each is empty or a plain decimal that fits its type; else null.
 
-        Nearly all records are plain, and one match of the line spares them one match per field.
+        Nearly all records are plain, and Spark's CSV parser reads them several times faster than
+        they can be checked field by field. It cannot be trusted with the rest: it takes ``1d`` for
+        a number, and ``1.2E+3`` for no whole one.
         """
-        plain = F.col("line_text").rlike(_PLAIN_BUT_FOR_ONE) & ~self.field("label").rlike(_PLAIN)
-        return records.select(
-            "*", plain.alias("all_plain"), once(F.split("line_text", ",")).alias("fields")
-        )
+        reordered = F.array_join(self.field_texts(), ",", "")
+        line = F.when(F.col("in_order"), F.col("line_text")).otherwise(reordered)
+        parsed = let(line, lambda text: F.when(text.rlike(_PLAIN_LINE), self._parse(text)))
+        return let(parsed, lambda values: F.when(values[_FAULT].isNull(), values))
 
+    def values(self) -> Column:
+        """A struct with the typed features of any record: null where a type cannot hold a field."""
 
-def is_record() -> Column:
-    """Whether a line carries data: blank lines and repeated headers do not."""
-    return F.expr("trim(line_text) != '' AND NOT line_text <=> header_text")
+        def checked(text: Column, at: Column) -> Column:
+            whole = numbers.parse_count(text).cast("string")
+            return F.when(self.type_at(at) == "bigint", whole).when(numbers.is_number(text), text)
 
+        rewritten = F.array_join(F.transform(self.field_texts(), checked), ",", "")
+        return F.coalesce(self.plain_values(), self._parse(rewritten))
 
-def tally_records(captures: Captures, find_misfits: bool = False) -> DataFrame:
-    """Count each file's ``records`` and labelled ``flows``, and note its first and last line.
+    def _parse(self, line: Column) -> Column:
+        types = [f"{quoted(feature.column)} {feature.sql_type}" for feature in self.features]
+        schema = ", ".join([*types, "_label string", f"{_FAULT} string"])
+        return F.from_csv(line, schema, _UNQUOTED_CSV)
 
-    With ``find_misfits``, a file has a row for each value of ``misfits``: the positions of the
-    whole-numbered features in which a flow holds a number that no bigint can take.
-    """
-    records = captures.records().withColumn("labelled", once(captures.field("label") != ""))
-    keys = ["file_id", "source_file"]
-    if find_misfits:
-        records = records.withColumn("fields", once(F.split("line_text", ",")))
-        keys.append(F.when(F.col("labelled"), _misfits(captures.features)).alias("misfits"))
-    return records.groupBy(*keys).agg(
-        F.count("*").alias("records"),
-        F.count_if("labelled").alias("flows"),
-        F.min("line_no").alias("first_line"),
-        F.max("line_no").alias("last_line"),
-    )
-
-
-def _misfits(features: Sequence[Field]) -> Column:
-    def needs_double(at: Column) -> Column:
-        text = F.try_element_at("fields", F.col("slots")[at])
-        no_bigint = text.try_cast("bigint").isNull() & numbers.parse_count(text).isNull()
-        return no_bigint & numbers.is_number(text)
-
-    whole = [str(at) for at, feature in enumerate(features) if feature.sql_type == "bigint"]
-    return F.filter(F.expr(f"array({', '.join(whole)})").cast("array<int>"), needs_double)
-
-
-def widen(captures: Captures, tally: DataFrame) -> Captures:
-    """The captures with a double for every feature among the ``misfits`` of their tally."""
-    misfits = tally.select(F.explode("misfits").alias("at")).agg(F.collect_set("at")).first()[0]
-    features = tuple(
-        replace(feature, sql_type="double") if at in misfits else feature
-        for at, feature in enumerate(captures.features)
-    )
-    return replace(captures, features=features) if misfits else captures
-
-
-def id_ranges(tally: DataFrame, first_flow_id: int = 0) -> DataFrame:
-    """Reserve a range of flow ids for each file of a tally, in the order of the file names.
-
-    A record's id is its ``line_no`` plus its file's ``id_shift``. Ids thus follow the order of the
-    lines, with gaps, and no line is sorted or shuffled to get one.
-    """
-    files = tally.groupBy("file_id", "source_file").agg(
-        F.sum("flows").alias("flows"),
-        F.max("last_line").alias("last_line"),
-        (F.max("last_line") - F.min("first_line") + 1).alias("span"),
-    )
-    return with_running(files, ["source_file"], reserved=Running("sum", "span")).selectExpr(
-        "file_id",
-        "flows",
-        f"{first_flow_id} + reserved AS next_flow_id",
-        f"{first_flow_id} + reserved - 1 - last_line AS id_shift",
-    )
-
-
-def clean_flows(captures: Captures, ranges: DataFrame | None = None) -> DataFrame:
-    """The labelled records as typed flows, with ids from their :func:`id_ranges`.
-
-    A field that its feature's type cannot hold becomes null, a rate that is no finite number
-    becomes 0, and labels are normalised.
-    """
 
-    def parsed(sql_type: str, parse) -> Column:
-        places = [at for at, field in enumerate(captures.features) if field.sql_type == sql_type]
-        slots = F.expr(f"array({', '.join(f'slots[{at}]' for at in places)})").cast("array<int>")
-
-        def value(slot: Column) -> Column:
-            text = F.try_element_at("fields", slot)
-            return F.coalesce(F.when(F.col("all_plain"), text.try_cast(sql_type)), parse(text))
-
-        return F.transform(slots, value)
-
-    values, taken = [], {"bigint": 0, "double": 0}
-    for feature in captures.features:
-        value = f"_{feature.sql_type}s[{taken[feature.sql_type]}]"
-        taken[feature.sql_type] += 1
-        if feature.column in RATE_COLUMNS:
-            value = f"if(abs({value}) < double('Infinity'), {value}, 0D)"
-        values.append(f"{value} AS {quoted(feature.column)}")
-
-    ranges = id_ranges(tally_records(captures)) if ranges is None else ranges
-    shifts = broadcast_if_small(ranges.select("file_id", "id_shift"))
-    typed = captures.cut(attach(captures.labelled_records(), shifts, "file_id")).withColumns(
-        {
-            "_bigints": parsed("bigint", numbers.parse_count),
-            "_doubles": parsed("double", numbers.parse_number),
-            "label": normalize_label("raw_label"),
-        }
-    )
-    return typed.selectExpr("line_no + id_shift AS flow_id", *values, "label", "source_file")
-
-
-def validate_records(captures: Captures) -> DataFrame:
-    """Every record with the ``reason`` why it does not fit the schema, null if it does."""
-    width = len(captures.fields)
-    label_slot = captures.slot("label")
-    field_count, bad_slots = F.size("fields"), F.col("_bad_slots")
-
-    def is_bad(slot: Column) -> Column:
-        text = F.try_element_at("fields", slot)
-        return (slot != label_slot) & (text != "") & ~numbers.is_number(text)
-
-    reason = (
-        F.when(field_count < width, "too_few_fields")
-        .when(field_count > width, "too_many_fields")
-        .when(F.size(bad_slots) > 0, "not_a_number")
-        .when(F.try_element_at("fields", label_slot) == "", "missing_label")
-    )
-    leftmost_bad = F.array_position("slots", F.array_min(bad_slots)).cast("int") - 1
-    return (
-        captures.cut(captures.records())
-        .withColumn("_bad_slots", F.filter(F.expr("if(all_plain, array(), slots)"), is_bad))
-        .select(
-            "file_id",
-            "line_no",
-            reason.alias("reason"),
-            field_count.alias("field_count"),
-            F.size(bad_slots).alias("bad_fields"),
-            name_at(captures.source_names, leftmost_bad).alias("first_bad_column"),
-            "line_text",
-        )
-    )
+def is_record() -> Column:
+    """Whether a line carries data: blank lines and repeated headers do not."""
+    return F.expr("trim(line_text) != '' AND NOT line_text <=> header_text")

@@ -63,7 +63,7 @@ def assemble(
     flows: DataFrame,
     features: Sequence[str] = FEATURE_COLUMNS,
     strict: bool = False,
-    observation: Observation | str | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     """Like :func:`with_features`, for the flows that a forest can use.
 

@@ -20,8 +20,9 @@ from flowwarden.operators.moments import comoments
 from flowwarden.schema import FEATURE_COLUMNS, quoted
 from flowwarden.sources.tables import numbers_below
 
-# An edge's rank is off by at most the number of values over this.
-_EDGE_ACCURACY = 2500
+# With this size, 99 of 100 edges have a rank that is off by less than 0.04% of the values.
+_SKETCH_SIZE = 8192
+_SKETCHES_PER_MERGE = 64
 
 
 def validity_audit(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
@@ -77,18 +78,26 @@ def profile_by_class(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS
 def bin_edges(
     flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS, bins: int = 32
 ) -> DataFrame:
-    """Estimated edges that cut each feature's finite values into equally filled bins."""
-    quantiles = [edge / bins for edge in range(1, bins)]
+    """Estimated edges that cut each feature's finite values into equally filled bins.
+
+    Every task sketches its own rows. The sketches are merged in two steps, so that no single task
+    has to merge one for each split of a very large table.
+    """
+    sketches = ", ".join(
+        f"kll_sketch_agg_double(if(abs({value}) < double('inf'), {value}, NULL), {_SKETCH_SIZE})"
+        for value in (f"double({quoted(name)})" for name in features)
+    )
+    quantiles = ", ".join(f"{edge / bins}D" for edge in range(1, bins))
     edges = (
-        feature_values(flows, features)
-        .where(is_finite("value"))
+        flows.groupBy(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}"))
+        .agg(F.expr(f"array({sketches}) AS sketches"))
+        .selectExpr("posexplode(sketches) AS (feature_no, sketch)")
         .groupBy("feature_no")
-        .agg(
-            F.percentile_approx("value", quantiles, _EDGE_ACCURACY).alias("edges"),
-            F.count("*").alias("finite_values"),
-        )
-        .selectExpr("feature_no", "posexplode(edges) AS (at, edge_value)", "finite_values")
-        .selectExpr("feature_no", "at + 1 AS edge_no", "edge_value", "finite_values")
+        .agg(F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch"))
+        .withColumn("finite_values", F.kll_sketch_get_n_double("sketch"))
+        .where("finite_values > 0")
+        .selectExpr("*", f"posexplode(kll_sketch_get_quantile_double(sketch, array({quantiles})))")
+        .selectExpr("feature_no", "pos + 1 AS edge_no", "col AS edge_value", "finite_values")
     )
     return with_feature_name(edges, features)
 

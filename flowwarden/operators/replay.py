@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.functions.labels import is_attack
+from flowwarden.operators.lookups import broadcast_if_small
 from flowwarden.operators.messages import decode
 from flowwarden.operators.ordering import with_position
 from flowwarden.schema import ROW_INDEX
+from flowwarden.sources.storage import materialize
 
 CHUNKS = 3
 
@@ -41,6 +43,16 @@ def chunk_plan(flows: DataFrame, chunks: int = CHUNKS) -> DataFrame:
     )
 
 
+def undelivered(flows: DataFrame, messages: DataFrame) -> DataFrame:
+    """The numbered flows whose position no message carries.
+
+    Only ids are numbered and compared. While few flows are missing, no whole row is shuffled.
+    """
+    arrived = decode(messages, [ROW_INDEX]).select("dataset_row_index").distinct()
+    missing = number_flows(flows.select("flow_id")).join(arrived, "dataset_row_index", "left_anti")
+    return flows.join(broadcast_if_small(materialize(missing)), "flow_id")
+
+
 def next_skip(messages: DataFrame) -> int:
     """The position after the greatest row index that has reached a topic; 0 if none has."""
     cursor = decode(messages, [ROW_INDEX]).agg(F.max("dataset_row_index")).first()[0]

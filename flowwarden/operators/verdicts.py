@@ -153,9 +153,28 @@ def ranking_quality(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def calibration(verdicts: DataFrame, bins: int = 10) -> DataFrame:
+    """In equally wide bins of probability, what each detector claims and what turns out true."""
+    bin_no = F.expr(f"least(int(attack_probability * {bins}) + 1, {bins}) AS bin_no")
+    return (
+        _rated(verdicts)
+        .groupBy("model_id", bin_no)
+        .agg(
+            F.count("*").alias("verdicts"),
+            F.avg("attack_probability").alias("mean_probability"),
+            F.avg("binary_label").alias("attack_share"),
+            F.expr("avg(pow(attack_probability - binary_label, 2)) AS brier_score"),
+        )
+    )
+
+
+def _rated(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where("binary_label IN (0, 1) AND attack_probability BETWEEN 0 AND 1")
+
+
 def _class_histogram(verdicts: DataFrame, key: str) -> DataFrame:
     return (
-        verdicts.where("binary_label IN (0, 1) AND attack_probability BETWEEN 0 AND 1")
+        _rated(verdicts)
         .groupBy("model_id", F.expr(key))
         .agg(
             F.expr("count_if(binary_label = 1) AS attacks"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowwarden.jobs.end_to_end import build_detector
 from flowwarden.jobs.unify import MergedTable, quarantine_captures
 from flowwarden.operators import capture_audits, traffic
-from flowwarden.operators.captures import clean_flows
+from flowwarden.operators.cleaning import clean_flows
 from flowwarden.plans import inputs
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.tables import read_table

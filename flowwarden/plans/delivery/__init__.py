@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowwarden.jobs.replay import replay, resume_replay
+from flowwarden.jobs.replay import fill_gaps, replay, resume_replay
 from flowwarden.operators import delivery
 from flowwarden.operators.messages import decode, schema_drift
 from flowwarden.operators.replay import chunk_plan
@@ -34,9 +34,15 @@ def replay_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = FolderTopic(scratch_folder(spark, "topic"))
     flows = read_table(spark, data_dir, "unified_flows")
     resume_replay(flows, topic, archived=inputs.messages_to_parse(spark, data_dir))
-    shown = ["destination_port", "label", "source_file"]
-    sent = decode(topic.read_sent(spark), fields_of(*shown))
-    return sent.select("dataset_row_index", "flow_id", *shown)
+    return _sent_flows(spark, topic)
+
+
+def replay_missing_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send every flow that the broker log lacks, lost or never sent; return the new messages."""
+    topic = FolderTopic(scratch_folder(spark, "topic"))
+    flows = read_table(spark, data_dir, "unified_flows")
+    fill_gaps(flows, topic, archived=inputs.messages_to_parse(spark, data_dir))
+    return _sent_flows(spark, topic)
 
 
 def replay_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,3 +81,9 @@ def delivery_gap_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long messages take to reach the broker, by partition and hour."""
     return delivery.delay_percentiles(inputs.messages_to_parse(spark, data_dir))
+
+
+def _sent_flows(spark: SparkSession, topic: FolderTopic) -> DataFrame:
+    shown = ["destination_port", "label", "source_file"]
+    sent = decode(topic.read_sent(spark), fields_of(*shown))
+    return sent.select("dataset_row_index", "flow_id", *shown)

@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from flowwarden.jobs.training import prepare_training_table
 from flowwarden.operators import examples, feature_stats
+from flowwarden.operators.drift import feature_drift
+from flowwarden.operators.messages import decode
 from flowwarden.operators.thresholds import best_thresholds
+from flowwarden.plans import inputs
+from flowwarden.schema import FEATURES
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.tables import read_table, spread
 
@@ -19,17 +23,14 @@ def binary_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_vectors(
-    spark: SparkSession,
-    data_dir: str,
-    strict: bool = False,
-    observation: Observation | str = "feature_vectors",
+    spark: SparkSession, data_dir: str, strict: bool = False, observation: Observation | None = None
 ) -> DataFrame:
     """The feature vector and binary class of every record that has no null or NaN feature.
 
     The others fail the query if ``strict``; else the ``observation`` counts them as ``set_aside``.
     """
     store = read_table(spark, data_dir, "flow_store")
-    vectors = examples.assemble(store, strict=strict, observation=observation)
+    vectors = examples.assemble(store, strict=strict, observation=observation or Observation())
     return vectors.select("record_id", "features", "binary_label")
 
 
@@ -58,6 +59,12 @@ def single_feature_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_thresholds(_spread_store(spark, data_dir))
 
 
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature in ``flow_messages`` has moved from the store: a sign to train again."""
+    live = decode(inputs.messages_to_parse(spark, data_dir), FEATURES)
+    return feature_drift(_spread_store(spark, data_dir), live)
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A random 80/20 split that is the same on any cluster and for any file layout."""
     return examples.split(read_table(spark, data_dir, "flow_store"))

@@ -37,8 +37,7 @@ def stream_console_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Print and return five parsed flows every five seconds, for a minute or until the log ends."""
     topic = inputs.topic(data_dir)
     fields = flow_fields_like(read_table(spark, data_dir, "unified_flows").schema)
-    shown = consumer.preview(topic.read_stream(spark), fields, stop_after=topic.read(spark).count())
-    return shown.read(spark)
+    return consumer.preview(topic.read_stream(spark), fields, stop_after=topic.read(spark).count())
 
 
 def stream_flows_to_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,11 @@ def score_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.ranking_quality(read_table(spark, data_dir, "flow_scores"))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each detector's probabilities can be taken at face value, tenth by tenth."""
+    return verdicts.calibration(read_table(spark, data_dir, "flow_scores"))
+
+
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where two detectors differ on the same records, and which of them is right."""
     return verdicts.disagreement(read_table(spark, data_dir, "flow_scores"))

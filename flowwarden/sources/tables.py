@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from flowwarden.schema import column_name
 from flowwarden.sources import storage
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -34,10 +36,16 @@ def stream_table(
     schema: StructType | str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read a Parquet file, or a folder with all the files that arrive in it, as a stream."""
+    """Read a Parquet file, or a folder with all the files that arrive in it, as a stream.
+
+    A long backlog is worked off in batches that suit the cluster, and a stop costs only one.
+    """
     reader = spark.readStream.schema(schema or spark.read.parquet(location).schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if storage.is_file(spark, location):
         # The file source takes a folder or a pattern, so name the file by a pattern.
         location = f"{location[:-1]}[{location[-1]}]"

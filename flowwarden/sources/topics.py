@@ -20,6 +20,8 @@ from flowwarden.sources.tables import stream_table, write_table
 FLOW_TOPIC = "network-flows"
 LOG_SCHEMA = "topic string, partition_no long, offset_no long, broker_ts timestamp, payload binary"
 
+_MESSAGES_PER_TASK = 250_000
+
 
 class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
@@ -46,17 +48,19 @@ class KafkaTopic:
     name: str = FLOW_TOPIC
     messages_per_batch: int | None = None
 
-    def source_options(self, streaming: bool) -> dict[str, str]:
-        options = {
+    def source_options(self) -> dict[str, str]:
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             # Without this, a topic of three partitions would be read by three tasks.
-            "maxRecordsPerPartition": "250000",
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
         }
-        if streaming and self.messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.messages_per_batch)
-        return options
+
+    def stream_options(self, cores: int) -> dict[str, str]:
+        """Unless told otherwise, a stream works off a backlog with two tasks a core at a time."""
+        batch = self.messages_per_batch or 2 * cores * _MESSAGES_PER_TASK
+        return {**self.source_options(), "maxOffsetsPerTrigger": str(batch)}
 
     def sink_options(self) -> dict[str, str]:
         return {
@@ -67,10 +71,11 @@ class KafkaTopic:
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return as_log(spark.read.load(format="kafka", **self.source_options(streaming=False)))
+        return as_log(spark.read.load(format="kafka", **self.source_options()))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return as_log(spark.readStream.load(format="kafka", **self.source_options(streaming=True)))
+        options = self.stream_options(spark.sparkContext.defaultParallelism)
+        return as_log(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, first_index: int, send_id: str) -> int:
         sent = Observation()

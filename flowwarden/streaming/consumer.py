@@ -114,8 +114,8 @@ def preview(
     fields: Sequence[Field] = FLOW_FIELDS,
     schedule: Schedule = PREVIEW_SCHEDULE,
     stop_after: int | None = None,
-) -> BatchTable:
-    """Print the first parsed flows of every batch. Returns a scratch table of what was printed.
+) -> DataFrame:
+    """Print the first parsed flows of every batch. Returns what was printed, by ``batch_id``.
 
     The preview ends with the schedule's timeout, or once ``stop_after`` messages have passed.
     Spark's console sink would fetch every row of a batch to print five; this fetches five.
@@ -123,18 +123,21 @@ def preview(
     folder = storage.scratch_folder(messages.sparkSession, "preview")
     shown, batch_sizes = BatchTable(f"{folder}/shown"), []
 
+    def parsed(rows: DataFrame) -> DataFrame:
+        return decode(rows, fields).drop("topic", "payload", "mistyped_keys")
+
     def show(batch: DataFrame, batch_id: int) -> None:
         first = batch.orderBy("broker_ts", "partition_no", "offset_no").limit(PREVIEW_ROWS)
-        shown.write(decode(first, fields).drop("topic", "payload", "mistyped_keys"), batch_id)
+        shown.write(parsed(first), batch_id)
         size = batch.count()
         print(f"Batch {batch_id}: {size} messages")
         shown.read_batch(batch.sparkSession, batch_id).show(PREVIEW_ROWS, truncate=True)
         batch_sizes.append(size)
 
     def has_seen_enough() -> bool:
-        return stop_after is not None and bool(batch_sizes) and sum(batch_sizes) >= stop_after
+        return stop_after is not None and sum(batch_sizes) >= stop_after
 
     stamped = messages.withColumn("processing_ts", F.current_timestamp())
     writer = stamped.writeStream.foreachBatch(show)
     run_stream(writer, f"{folder}/checkpoint", schedule, until=has_seen_enough)
-    return shown
+    return shown.read(messages.sparkSession, parsed(stamped).schema)

@@ -188,6 +188,13 @@ def capture_texts():
             line(destination_port="http", idle_min="1d"),
             line(idle_max=" +12 ", idle_min="1.2E+3", active_max=2**40, idle_mean=".5"),
             line(active_min="1.5", idle_std="NaN"),
+            line(active_min="2.25", idle_min="12.0"),
+            line(idle_max="1-2", idle_mean=".", idle_std="-"),
+            line(idle_max="", idle_mean="5.", idle_std="-0"),
+            line(idle_max="٣", idle_mean="1f", idle_std="0x1p3", active_std="Inf"),
+            line(fwd_iat_max=10**20),
+            line() + "," * 30_000,
+            *(line(label) for label in ('"open', "\0", "a\\", "#")),
             *(line(label) for label in ("", " \t", "  Bot  x ", "benign", "BENIGN\xa0", "7")),
             *(line(f"Web Attack {dash} Guess") for dash in ("\x96", "\ufffd", "-")),
         ],

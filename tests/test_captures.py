@@ -23,7 +23,8 @@ def test_cleaning_equals_brute_force_and_shuffles_no_line(spark, awkward_dir):
     expected = list(brute_force.cleaned_flows())
     for flow in expected:
         for feature in FEATURES:
-            if feature.sql_type == "bigint" and not (flow[feature.column] or 0.0).is_integer():
+            value = flow[feature.column] or 0.0
+            if feature.sql_type == "bigint" and not (value.is_integer() and abs(value) < 2**63):
                 flow[feature.column] = None
     flows = cleaned_capture_flows(spark, awkward_dir)
     assert "SortMergeJoin" not in plan_of(flows)

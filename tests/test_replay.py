@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flowwarden.jobs.replay import replay, resume_replay
+from flowwarden.jobs.replay import fill_gaps, replay, resume_replay
 from flowwarden.operators import delivery
 from flowwarden.operators.gates import RowCountError
 from flowwarden.plans import inputs
@@ -57,6 +57,13 @@ def test_chunks_and_resuming_send_every_flow_once(spark, awkward, topic):
     assert sent_indexes(spark, topic) == list(range(FLOWS))
 
 
+def test_filling_the_gaps_completes_a_topic(spark, awkward, topic):
+    flows = awkward("unified_flows")
+    replay(flows, topic, skip=20, limit=30)
+    assert [fill_gaps(flows, topic), fill_gaps(flows, topic)] == [FLOWS - 30, 0]
+    assert sent_indexes(spark, topic) == list(range(FLOWS))
+
+
 def test_paced_replay_goes_on_after_a_stop(spark, awkward, topic, tmp_path):
     def publish_then_stop(messages, first_index, send_id):
         sent = topic.publish(messages, first_index, send_id)
@@ -119,10 +126,10 @@ def test_delay_percentiles_are_near_their_ranks(spark, awkward_dir):
 
 def test_kafka_is_read_from_the_start_and_looks_like_a_folder_topic(spark):
     topic = KafkaTopic("broker:9092", messages_per_batch=500)
-    options = topic.source_options(streaming=True)
+    options = topic.stream_options(cores=4)
     assert (options["subscribe"], options["startingOffsets"]) == ("network-flows", "earliest")
     assert options["maxOffsetsPerTrigger"] == "500"
-    assert "maxOffsetsPerTrigger" not in topic.source_options(streaming=False)
+    assert "maxOffsetsPerTrigger" not in topic.source_options()
     assert topic.sink_options()["topic"] == "network-flows"
 
     columns = "topic string, partition int, offset long, timestamp timestamp, value binary"

@@ -82,6 +82,8 @@ def test_a_small_table_is_broadcast_whatever_spark_estimates(spark):
 def test_a_large_table_is_joined_with_its_hot_key_split(spark):
     names = spark.range(100).selectExpr("id AS key", "id AS weight")
     with (
+        # Spark splits a partition of five times the median size, which takes more than a handful.
+        setting(spark, "spark.sql.shuffle.partitions", "32"),
         setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k"),
         setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
     ):

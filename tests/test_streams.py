@@ -138,9 +138,10 @@ def test_preview_prints_the_first_five_flows(spark, awkward_dir, capsys):
 def test_preview_of_a_silent_topic_ends_with_its_timeout(spark, tmp_path):
     stream = create_folder_topic(spark, f"{tmp_path}/log").read_stream(spark)
     started = time.monotonic()
-    consumer.preview(stream, schedule=Schedule(every_seconds=0.2, timeout_seconds=1.5))
+    shown = consumer.preview(stream, schedule=Schedule(every_seconds=0.2, timeout_seconds=1.5))
     assert time.monotonic() - started >= 1.5
     assert spark.streams.active == []
+    assert shown.isEmpty()
 
 
 @pytest.mark.parametrize(
