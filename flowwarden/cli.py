@@ -29,8 +29,8 @@ from flowwarden.sources.keyed_flows import read_keyed_flows
 from flowwarden.sources.results import read_results
 from flowwarden.sources.tables import overwrite, read_flows, stream_table
 from flowwarden.sources.topics import FLOW_TOPIC, KafkaTopic, Topic, create_folder_topic
-from flowwarden.streaming import consumer, scoring, traffic_monitors
-from flowwarden.streaming.accuracy_monitor import hourly_accuracy
+from flowwarden.streaming import consumer, scoring
+from flowwarden.streaming.monitors import accuracy, attacks, labels, ports, sessions
 from flowwarden.streaming.paced_replay import RATE
 from flowwarden.streaming.runner import Schedule
 
@@ -39,12 +39,8 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _COMMANDS: dict[str, tuple[Command, Sequence[Options]]] = {}
 _SHOWN_ROWS = 100
-_MONITORS = {
-    "labels": traffic_monitors.label_counts,
-    "attacks": traffic_monitors.attack_windows,
-    "sessions": traffic_monitors.delivery_sessions,
-    "ports": traffic_monitors.heavy_ports,
-}
+_TOPIC_MONITORS = {"labels": labels, "attacks": attacks, "sessions": sessions, "ports": ports}
+_MONITORS = {**_TOPIC_MONITORS, "accuracy": accuracy}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -366,21 +362,27 @@ def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
 
 @_command(
     "watch",
-    _option("view", "what to keep track of", choices=list(_MONITORS)),
+    _option("monitor", "what to keep track of", choices=list(_TOPIC_MONITORS)),
     _topic_options,
     _STREAM_FOLDER,
     _schedule_options,
 )
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a live view of a topic's labels, attack volume, sessions or busiest ports."""
+    """Keep track of a topic's labels, attack volume, sessions or busiest ports."""
     messages = _topic(spark, args).read_stream(spark)
-    _show(_MONITORS[args.view](messages, args.folder, _schedule(args)))
+    _TOPIC_MONITORS[args.monitor].track(messages, args.folder, _schedule(args))
 
 
 @_command("accuracy", _location("--verdicts", "log of verdicts"), _STREAM_FOLDER, _schedule_options)
 def _accuracy(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep track of each detector's accuracy by the hour."""
-    _show(hourly_accuracy(stream_table(spark, args.verdicts), args.folder, _schedule(args)))
+    accuracy.track(stream_table(spark, args.verdicts), args.folder, _schedule(args))
+
+
+@_command("view", _option("monitor", "what to show", choices=list(_MONITORS)), _STREAM_FOLDER)
+def _view(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show what watch or accuracy has found so far."""
+    _show(_MONITORS[args.monitor].view(spark, args.folder))
 
 
 @_command(

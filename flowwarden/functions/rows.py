@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowwarden.functions.binding import once
-from flowwarden.schema import FEATURE_COLUMNS, quoted
+from flowwarden.schema import FEATURE_COLUMNS, Field, quoted
 
 
 def feature_array(features: Sequence[str] = FEATURE_COLUMNS) -> Column:
@@ -44,13 +44,13 @@ def string_array(values: Sequence[str]) -> Column:
     return F.expr("array(" + ", ".join(f"'{value}'" for value in escaped) + ")")
 
 
-def fingerprint(columns: Sequence[str]) -> Column:
+def fingerprint(fields: Sequence[Field]) -> Column:
     """A 128-bit stand-in for a row's values, so that comparing rows shuffles 16 bytes of each.
 
     Null equals null and NaN equals NaN. Spark's hash skips nulls, so their places are hashed as
     well. Among 10^12 different rows, the chance of any two sharing a fingerprint is about 10^-15.
     """
-    names = [quoted(name) for name in columns]
-    parts = ", ".join([*names, *(f"isnull({name})" for name in names)])
+    values = [f"{field.sql_type}({quoted(field.column)})" for field in fields]
+    parts = ", ".join([*values, *(f"isnull({value})" for value in values)])
     halves = f"named_struct('high', xxhash64(1L, {parts}), 'low', xxhash64(2L, {parts}))"
     return once(F.expr(halves)).alias("fingerprint")

@@ -17,7 +17,6 @@ from flowwarden.schema import (
     REPLAY_FIELDS,
     ROW_INDEX,
     SOURCE_FILE,
-    columns_of,
     fields_of,
     flow_fields_like,
 )
@@ -124,7 +123,7 @@ def reconcile(flows: DataFrame, messages: DataFrame) -> DataFrame:
     puts on a third of all messages is summed up by many tasks.
     """
     fields = flow_fields_like(flows.schema)
-    content = fingerprint(columns_of(fields))
+    content = fingerprint(fields)
     sent = number_flows(flows.select("flow_id", content)).withColumn("copies", F.lit(0))
     arrived = (
         decode(messages, (*fields, ROW_INDEX))

@@ -14,7 +14,8 @@ from flowwarden.schema import columns_of, flow_fields_like, quoted
 
 def repeat_audit(store: DataFrame) -> DataFrame:
     """For each source file, how many of its stored rows repeat another one."""
-    copies = store.select("source_file", "processing_ts", fingerprint(_flow_columns(store)))
+    content = fingerprint(flow_fields_like(store.schema))
+    copies = store.select("source_file", "processing_ts", content)
     flows = copies.groupBy("source_file", "fingerprint").agg(
         F.count("*").alias("copies"),
         (F.min("processing_ts") != F.max("processing_ts")).alias("in_several_batches"),
@@ -30,7 +31,8 @@ def repeat_audit(store: DataFrame) -> DataFrame:
 
 def batch_volume(store: DataFrame) -> DataFrame:
     """The size of every stored batch, the pause before it and the rate that these imply."""
-    empty = " AND ".join(f"{quoted(name)} IS NULL" for name in _flow_columns(store))
+    values = columns_of(flow_fields_like(store.schema))
+    empty = " AND ".join(f"{quoted(name)} IS NULL" for name in values)
     batches = store.groupBy("processing_ts").agg(
         F.count("*").alias("stored_rows"), F.expr(f"count_if({empty}) AS empty_rows")
     )
@@ -54,7 +56,3 @@ def daily_summary(archive: DataFrame) -> DataFrame:
         F.min("record_id").alias("first_record_id"),
         F.max("record_id").alias("last_record_id"),
     )
-
-
-def _flow_columns(store: DataFrame) -> list[str]:
-    return columns_of(flow_fields_like(store.schema))

@@ -9,8 +9,9 @@ from flowwarden.jobs.scoring import score_store
 from flowwarden.learning import node_table, studies
 from flowwarden.learning.anomaly import score_anomalies
 from flowwarden.learning.saved_forest import SavedForest
+from flowwarden.operators.examples import assemble
 from flowwarden.sources.storage import scratch_folder
-from flowwarden.sources.tables import read_table
+from flowwarden.sources.tables import read_table, spread
 
 
 def train_binary_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +82,8 @@ def saved_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How detection improves tree by tree, to judge whether a smaller forest would do."""
     forest = SavedForest(read_table(spark, data_dir, "forest_nodes"))
-    return forest.size_curve(_examples(spark, data_dir))
+    store = spread(read_table(spark, data_dir, "flow_store"), "record_id")
+    return forest.size_curve(assemble(store))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.jobs.training import load_or_train
@@ -13,9 +15,9 @@ from flowwarden.schema import LABEL, SOURCE_FILE, flow_fields_like
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.tables import read_table, stream_table, table_path
 from flowwarden.sources.topics import create_folder_topic
-from flowwarden.streaming import consumer, scoring, traffic_monitors
-from flowwarden.streaming.accuracy_monitor import hourly_accuracy
+from flowwarden.streaming import consumer, scoring
 from flowwarden.streaming.batch_table import BatchTable
+from flowwarden.streaming.monitors import accuracy, attacks, labels, ports, sessions
 from flowwarden.streaming.paced_replay import RATE, replay_paced
 
 
@@ -68,32 +70,27 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live count, share and last arrival of every label."""
-    folder = scratch_folder(spark, "labels")
-    return traffic_monitors.label_counts(message_stream(spark, data_dir), folder)
+    return _caught_up_view(labels, message_stream(spark, data_dir))
 
 
 def stream_attack_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attack type's volume over a minute of sent time that slides by ten seconds."""
-    folder = scratch_folder(spark, "attack-windows")
-    return traffic_monitors.attack_windows(message_stream(spark, data_dir), folder)
+    return _caught_up_view(attacks, message_stream(spark, data_dir))
 
 
 def stream_delivery_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every topic's partitions, the spells of data between silences of over 15 seconds."""
-    messages = inputs.topic(data_dir, name=None).read_stream(spark)
-    return traffic_monitors.delivery_sessions(messages, scratch_folder(spark, "sessions"))
+    return _caught_up_view(sessions, inputs.topic(data_dir, name=None).read_stream(spark))
 
 
 def stream_heavy_ports_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ports that draw at least one percent of the live traffic."""
-    folder = scratch_folder(spark, "ports")
-    return traffic_monitors.heavy_ports(message_stream(spark, data_dir), folder)
+    return _caught_up_view(ports, message_stream(spark, data_dir))
 
 
 def stream_hourly_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detector's accuracy by the hour, from ``flow_scores`` as a stream."""
-    verdicts = stream_table(spark, table_path(data_dir, "flow_scores"))
-    return hourly_accuracy(verdicts, scratch_folder(spark, "accuracy"))
+    return _caught_up_view(accuracy, stream_table(spark, table_path(data_dir, "flow_scores")))
 
 
 def stream_score_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,3 +105,9 @@ def train_reload_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "live-detector")
     detector = load_or_train(read_table(spark, data_dir, "flow_store"), f"{folder}/model")
     return scoring.classify(message_stream(spark, data_dir), detector, folder)
+
+
+def _caught_up_view(monitor: ModuleType, stream: DataFrame) -> DataFrame:
+    folder = scratch_folder(stream.sparkSession, "monitor")
+    monitor.track(stream, folder)
+    return monitor.view(stream.sparkSession, folder)

@@ -59,9 +59,13 @@ def read_output(spark: SparkSession, location: str, schema: StructType | str) ->
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a table has too few files and splits to occupy the cluster. A large one never has."""
+    """Whether scanning a table occupies at most half of the cores. A large one occupies all."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.select().rdd.getNumPartitions() <= cores and len(scan.inputFiles()) < cores
+    splits = scan.select().rdd.getNumPartitions()
+    if cores / 2 < splits <= 2 * cores:
+        # Spark cuts even a single row group into splits, of which all but one are empty.
+        splits = scan.select(F.spark_partition_id()).distinct().count()
+    return splits <= cores / 2
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:

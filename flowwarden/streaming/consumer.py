@@ -65,7 +65,7 @@ def consume(
 
         checked = _with_fault(decode(counted, declared)).selectExpr(*stored, "fault")
         writer = checked.writeStream.foreachBatch(route)
-    run_stream(writer, checkpoint, schedule, on_progress=on_progress)
+    run_stream(messages.sparkSession, writer, checkpoint, schedule, on_progress=on_progress)
 
 
 def _with_fault(decoded: DataFrame) -> DataFrame:
@@ -120,7 +120,8 @@ def preview(
     The preview ends with the schedule's timeout, or once ``stop_after`` messages have passed.
     Spark's console sink would fetch every row of a batch to print five; this fetches five.
     """
-    folder = storage.scratch_folder(messages.sparkSession, "preview")
+    spark = messages.sparkSession
+    folder = storage.scratch_folder(spark, "preview")
     shown, batch_sizes = BatchTable(f"{folder}/shown"), []
 
     def parsed(rows: DataFrame) -> DataFrame:
@@ -139,5 +140,5 @@ def preview(
 
     stamped = messages.withColumn("processing_ts", F.current_timestamp())
     writer = stamped.writeStream.foreachBatch(show)
-    run_stream(writer, f"{folder}/checkpoint", schedule, until=has_seen_enough)
-    return shown.read(messages.sparkSession, parsed(stamped).schema)
+    run_stream(spark, writer, f"{folder}/checkpoint", schedule, until=has_seen_enough)
+    return shown.read(spark, parsed(stamped).schema)

@@ -1,0 +1,32 @@
+"""Streaming aggregates by slot of time, kept as a table of their changes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from flowwarden.streaming.batch_table import BatchTable
+from flowwarden.streaming.runner import Schedule, run_stream
+
+
+def forgetting(rows: DataFrame, time: str, lateness: str | None) -> DataFrame:
+    """Late rows always count, unless a ``lateness`` lets Spark forget the slots older than that."""
+    return rows if lateness is None else rows.withWatermark(time, lateness)
+
+
+def keep_updated(aggregate: DataFrame, folder: str, schedule: Schedule) -> None:
+    """Write the rows that each batch changes to ``updates`` in the folder."""
+    updates, checkpoint = BatchTable(f"{folder}/updates"), f"{folder}/checkpoint"
+    updates.require_checkpoint(aggregate.sparkSession, checkpoint)
+    writer = aggregate.writeStream.outputMode("update").foreachBatch(updates.write)
+    run_stream(aggregate.sparkSession, writer, checkpoint, schedule)
+
+
+def current(spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> DataFrame:
+    """The newest row of each key."""
+    columns = StructType.fromDDL(schema)
+    newest = (F.max_by(name, "batch_id").alias(name) for name in columns.names if name not in keys)
+    return BatchTable(f"{folder}/updates").read(spark, columns).groupBy(*keys).agg(*newest)

@@ -54,7 +54,7 @@ def replay_paced(
     batch_rows = math.ceil(rate * batch_seconds) or min(chunk_limit(sender.queued), largest_batch)
     counter = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", batch_rows).load()
     writer = counter.writeStream.foreachBatch(sender.send)
-    run_stream(writer, f"{folder}/checkpoint", Schedule(0), until=lambda: sender.finished)
+    run_stream(spark, writer, f"{folder}/checkpoint", Schedule(0), until=lambda: sender.finished)
     return sender.sent
 
 

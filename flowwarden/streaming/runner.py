@@ -7,10 +7,14 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from flowwarden.session import setting
+
 _POLL_SECONDS = 0.1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -29,6 +33,7 @@ CATCH_UP = Schedule()
 
 
 def run_stream(
+    spark: SparkSession,
     writer: DataStreamWriter,
     checkpoint: str,
     schedule: Schedule = CATCH_UP,
@@ -44,7 +49,7 @@ def run_stream(
     else:
         writer = writer.trigger(processingTime=f"{schedule.every_seconds} seconds")
     deadline = time.monotonic() + (schedule.timeout_seconds or math.inf)
-    query = writer.option("checkpointLocation", checkpoint).start()
+    query = _start(spark, writer.option("checkpointLocation", checkpoint))
     reported, ended = -1, False
     try:
         while not ended:
@@ -58,3 +63,14 @@ def run_stream(
                         reported = progress.batchId
     finally:
         query.stop()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start with at most one shuffle partition for each core.
+
+    The session's number is meant for whole tables. A stream keeps its number for good, and commits
+    a state store for every partition in every batch.
+    """
+    width = min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    with setting(spark, _SHUFFLE_PARTITIONS, str(width)):
+        return writer.start()

@@ -43,7 +43,7 @@ def raise_alerts(
             unscored.write(incomplete.select(*_MESSAGE, "payload"), batch_id)
 
     flows = with_features(decode(messages, fields), forest.features, keep=["destination_port"])
-    run_stream(flows.writeStream.foreachBatch(route), checkpoint, schedule)
+    run_stream(spark, flows.writeStream.foreachBatch(route), checkpoint, schedule)
     schema = flows.selectExpr("*", "0D AS attack_probability").select(*alert).schema
     return alerts.read(spark, schema).drop("batch_id")
 
@@ -62,5 +62,5 @@ def classify(
     )
     predictions = f"{folder}/predictions"
     writer = verdicts.writeStream.format("parquet").option("path", predictions)
-    run_stream(writer, f"{folder}/checkpoint", schedule)
+    run_stream(messages.sparkSession, writer, f"{folder}/checkpoint", schedule)
     return messages.sparkSession.read.schema(verdicts.schema).parquet(predictions)

@@ -98,6 +98,12 @@ def test_strict_gate_names_both_totals(spark, awkward, awkward_dir):
         delivery.row_count_gate(awkward("unified_flows"), messages, strict=True)
 
 
+def test_a_narrower_column_type_is_no_alteration(spark, awkward, awkward_dir):
+    flows, messages = awkward("unified_flows"), inputs.topic(awkward_dir).read(spark)
+    narrow = flows.withColumn("destination_port", flows.destination_port.cast("int"))
+    assert_rows(delivery.reconcile(narrow, messages), delivery.reconcile(flows, messages))
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_gaps_may_span_blocks(spark):
     arrived = [0, 4095, 4096, 4096, 20_000, 30_000, 10**12]

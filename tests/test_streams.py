@@ -9,11 +9,12 @@ from flowwarden.learning.saved_forest import SavedForest
 from flowwarden.plans import streams
 from flowwarden.plans.equivalents import equivalent_sql
 from flowwarden.schema import FLOW_FIELDS, columns_of
+from flowwarden.session import setting
 from flowwarden.sources.tables import stream_table
 from flowwarden.sources.topics import FLOW_TOPIC, FolderTopic, create_folder_topic
-from flowwarden.streaming import consumer, scoring, traffic_monitors
-from flowwarden.streaming.accuracy_monitor import hourly_accuracy
+from flowwarden.streaming import consumer, scoring
 from flowwarden.streaming.batch_table import BatchTable
+from flowwarden.streaming.monitors import accuracy, attacks, labels, ports, sessions
 from flowwarden.streaming.runner import Schedule
 from tests import brute_force, tables
 from tests.compare import assert_rows, rows_of, run_sql
@@ -59,25 +60,29 @@ def values_of(flows):
 @pytest.mark.parametrize(
     ("monitor", "query", "topic"),
     [
-        (traffic_monitors.label_counts, streams.stream_dashboard_counts, FLOW_TOPIC),
-        (traffic_monitors.attack_windows, streams.stream_attack_windows, FLOW_TOPIC),
-        (traffic_monitors.delivery_sessions, streams.stream_delivery_sessions, None),
+        (labels, streams.stream_dashboard_counts, FLOW_TOPIC),
+        (attacks, streams.stream_attack_windows, FLOW_TOPIC),
+        (sessions, streams.stream_delivery_sessions, None),
     ],
 )
-def test_monitors_survive_a_stop_and_late_messages(interrupted, expected, monitor, query, topic):
-    assert_rows(interrupted(monitor, topic), expected(query))
+def test_monitors_survive_a_stop(spark, tmp_path, interrupted, expected, monitor, query, topic):
+    with setting(spark, "spark.sql.shuffle.partitions", "5000"):
+        interrupted(monitor.track, topic)
+    assert_rows(monitor.view(spark, str(tmp_path)), expected(query))
+    state_stores = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(state_stores) == spark.sparkContext.defaultParallelism
 
 
 def test_hourly_accuracy_counts_a_redelivery_once_across_batches(spark, tmp_path, expected):
     log = f"{tmp_path}/log"
-    hours = run_with_a_stop(
-        lambda: hourly_accuracy(stream_table(spark, log), str(tmp_path)),
+    run_with_a_stop(
+        lambda: accuracy.track(stream_table(spark, log), str(tmp_path)),
         "flow_scores",
         tables.score_rows(),
         log,
         tmp_path / "checkpoint",
     )
-    assert_rows(hours, expected(streams.stream_hourly_accuracy))
+    assert_rows(accuracy.view(spark, str(tmp_path)), expected(streams.stream_hourly_accuracy))
 
 
 def test_every_message_ends_in_store_or_quarantine(spark, tmp_path, interrupted, expected):
@@ -144,17 +149,15 @@ def test_preview_of_a_silent_topic_ends_with_its_timeout(spark, tmp_path):
     assert shown.isEmpty()
 
 
-@pytest.mark.parametrize(
-    "monitor",
-    [traffic_monitors.label_counts, traffic_monitors.attack_windows, traffic_monitors.heavy_ports],
-)
+@pytest.mark.parametrize("monitor", [labels, attacks, ports])
 def test_view_of_a_silent_topic_is_empty(spark, tmp_path, monitor):
     stream = create_folder_topic(spark, f"{tmp_path}/log").read_stream(spark)
-    assert monitor(stream, str(tmp_path)).isEmpty()
+    monitor.track(stream, str(tmp_path))
+    assert monitor.view(spark, str(tmp_path)).isEmpty()
 
 
-def assert_heavy_ports(report, ports):
-    counts, total = Counter(ports), len(ports)
+def assert_heavy_ports(report, targets):
+    counts, total = Counter(targets), len(targets)
     rows = rows_of(report)
     assert {row[0] for row in rows} >= {port for port in counts if counts[port] >= 0.01 * total}
     for port, estimate, reported_total in rows:
@@ -164,23 +167,22 @@ def assert_heavy_ports(report, ports):
 
 
 def test_heavy_ports_of_awkward_messages(spark, awkward_dir):
-    ports = [flow["destination_port"] for flow in brute_force.topic_flows()]
+    targets = [flow["destination_port"] for flow in brute_force.topic_flows()]
     report = streams.stream_heavy_ports_approx(spark, awkward_dir)
-    assert_heavy_ports(report, [port for port in ports if port is not None])
+    assert_heavy_ports(report, [port for port in targets if port is not None])
 
 
 def test_a_sweep_hides_no_heavy_port_and_grows_no_state(spark, tmp_path):
-    ports = [443] * 3400 + [22] * 100 + [23] * 89 + list(range(1000, 7411))
-    payloads = (b'{"Destination Port": %d}' % port for port in ports)
+    targets = [443] * 3400 + [22] * 100 + [23] * 89 + list(range(1000, 7411))
+    payloads = (b'{"Destination Port": %d}' % port for port in targets)
     messages = [(FLOW_TOPIC, 0, at, tables.START, payload) for at, payload in enumerate(payloads)]
     log = FolderTopic(f"{tmp_path}/log")
-    report = run_with_a_stop(
-        lambda: traffic_monitors.heavy_ports(log.read_stream(spark), str(tmp_path)),
+    run_with_a_stop(
+        lambda: ports.track(log.read_stream(spark), str(tmp_path)),
         "flow_messages",
         messages,
         log.location,
         tmp_path / "checkpoint",
     )
-    assert_heavy_ports(report, ports)
-    state = BatchTable(f"{tmp_path}/summaries").read_batch(spark, 1)
-    assert state.count() <= traffic_monitors.PORT_COUNTERS + 1
+    assert_heavy_ports(ports.view(spark, str(tmp_path)), targets)
+    assert BatchTable(f"{tmp_path}/summaries").read_batch(spark, 1).count() <= ports.COUNTERS + 1
