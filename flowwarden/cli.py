@@ -21,7 +21,13 @@ from flowwarden.operators import delivery, metrics, run_reports, traffic
 from flowwarden.operators.captures import Captures
 from flowwarden.operators.examples import NULL_LABEL_POLICIES
 from flowwarden.plans.catalog import QUERIES
-from flowwarden.schema import FLOW_FIELDS, Field, flow_fields_like
+from flowwarden.schema import (
+    FLOW_FIELDS,
+    METADATA_COLUMNS,
+    Field,
+    feature_columns,
+    flow_fields_like,
+)
 from flowwarden.session import build_session
 from flowwarden.sources import storage
 from flowwarden.sources.capture_files import read_capture_files
@@ -98,13 +104,15 @@ def _forest_options(parser: argparse.ArgumentParser) -> None:
 
 
 _CAPTURES = _option("--captures", "CSV files, folders or patterns", nargs="+", required=True)
+_OWN_FEATURES = _switch("--own-features", "take the features from the first file's header")
 _LIKE = _option("--like", "flow table whose column types the messages have", metavar="PATH")
 _STREAM_FOLDER = _location("--folder", "folder for the stream's tables and checkpoint")
 
 
 def _captures(spark: SparkSession, args: argparse.Namespace) -> Captures:
     files, lines = read_capture_files(spark, args.captures)
-    return Captures(storage.materialize(files), lines)
+    captures = Captures(storage.materialize(files), lines)
+    return captures.with_own_features() if args.own_features else captures
 
 
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
@@ -129,16 +137,17 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=60)
 
 
-@_command("clean", _CAPTURES, _location("--output", "unified table to overwrite"))
+@_command("clean", _CAPTURES, _OWN_FEATURES, _location("--output", "unified table to overwrite"))
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean CSV captures into one table of flows."""
     for path in args.captures:
         storage.require_apart(spark, path, args.output)
-    unify.unify_captures(_captures(spark, args), args.output)
+    report = unify.unify_captures(_captures(spark, args), args.output)
+    _show(report.files.orderBy("regular_file", "source_file"))
     _show(traffic.top_labels(traffic.label_counts(read_flows(spark, args.output))))
 
 
-@_command("validate", _CAPTURES, _location("--output", "table of sorted records to overwrite"))
+@_command("validate", _CAPTURES, _OWN_FEATURES, _location("--output", "record table to overwrite"))
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort the records of CSV captures into accepted and quarantined ones."""
     for path in args.captures:
@@ -326,8 +335,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Classify every stored flow with a saved forest."""
     storage.require_apart(spark, args.store, args.output)
-    forest = SavedForest(spark.read.parquet(args.forest))
-    score_store(read_keyed_flows(spark, args.store, "record_id"), forest, args.output)
+    store = read_keyed_flows(spark, args.store, "record_id")
+    forest = SavedForest(spark.read.parquet(args.forest), feature_columns(store.schema))
+    score_store(store, forest, args.output)
 
 
 @_command(
@@ -340,9 +350,10 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 )
 def _alert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Raise an alert for every live flow that a saved forest takes for an attack."""
-    messages = _topic(spark, args).read_stream(spark)
-    forest = SavedForest(spark.read.parquet(args.forest))
-    scoring.raise_alerts(messages, forest, args.folder, _fields(spark, args), _schedule(args))
+    messages, fields = _topic(spark, args).read_stream(spark), _fields(spark, args)
+    features = [field.column for field in fields if field.column not in METADATA_COLUMNS]
+    forest = SavedForest(spark.read.parquet(args.forest), features)
+    scoring.raise_alerts(messages, forest, args.folder, fields, _schedule(args))
 
 
 @_command(
@@ -401,7 +412,13 @@ def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(figures.orderBy("section", "item"))
 
 
-@_command("build", _CAPTURES, _location("--folder", "folder for all stages"), _forest_options)
+@_command(
+    "build",
+    _CAPTURES,
+    _OWN_FEATURES,
+    _location("--folder", "folder for all stages"),
+    _forest_options,
+)
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Go from CSV captures to a saved detector, resuming a run that was stopped."""
     _show(build_detector(_captures(spark, args), args.folder, _settings(args)))

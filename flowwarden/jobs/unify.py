@@ -32,6 +32,9 @@ _LOADS = "source_file string, arrived_at timestamp, outcome string, flows long,
 
 @dataclass(frozen=True)
 class LoadReport:
+    """The totals of a load, and its ``files`` with the ``records`` and ``flows`` of each."""
+
+    files: DataFrame
     records_read: int
     unified_rows: int
     rejected_files: int
@@ -49,12 +52,16 @@ def unify_captures(captures: Captures, location: str) -> LoadReport:
     """
     tally = storage.materialize(tally_records(captures, find_misfits=True))
     written = write_table(clean_flows(widen(captures, tally), id_ranges(tally)), location)
-    report = LoadReport(
-        records_read=tally.agg(F.zeroifnull(F.sum("records"))).first()[0],
-        unified_rows=written["rows"],
-        rejected_files=captures.layouts.where("NOT regular_file").count(),
+    files = (
+        captures.layouts.join(tally.drop("source_file"), "file_id", "left")
+        .groupBy("source_file", "regular_file")
+        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in ("records", "flows")))
     )
-    logger.info("Unified %s, dropping %d records without a label", report, report.dropped_records)
+    read, rejected = files.selectExpr("sum(records)", "count_if(NOT regular_file)").first()
+    report = LoadReport(files, read or 0, written["rows"], rejected)
+    logger.info("Unified %d of %d records", report.unified_rows, report.records_read)
+    if rejected:
+        logger.warning("Rejected %d files whose header does not fit the schema", rejected)
     return report
 
 

@@ -6,6 +6,7 @@ broadcast as flat arrays, and each task walks its own flows down all of them a l
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -15,12 +16,14 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.rows import is_complete
+from flowwarden.functions.rows import is_complete, string_array
 from flowwarden.learning.node_table import describe_nodes
 from flowwarden.schema import FEATURE_COLUMNS
 from flowwarden.sources.storage import materialize
 from flowwarden.sources.tables import numbers_below
 
+logger = logging.getLogger(__name__)
+
 # At 32 bytes a node, a broadcast stays below 64 MB.
 MAX_BROADCAST_NODES = 2_000_000
 # The least mean vote that exceeds one half once rounded to 9 decimals. Rounding keeps the order of
@@ -45,9 +48,12 @@ class SavedForest:
     ) -> None:
         self.features = tuple(features)
         self._nodes = describe_nodes(nodes, features)
-        sizes = sorted(nodes.groupBy("tree_no").count().collect())
-        self.trees = len(sizes)
-        *self._earlier_passes, last_pass = _pack(sizes, max_nodes)
+        unknown = F.count_if(~F.array_contains(string_array(features), F.col("feature")))
+        trees = sorted(nodes.groupBy("tree_no").agg(F.count("*"), unknown.alias("odd")).collect())
+        if odd_nodes := sum(tree.odd for tree in trees):
+            logger.warning("%d nodes ask for an unknown feature and count as leaves", odd_nodes)
+        self.trees = len(trees)
+        *self._earlier_passes, last_pass = _pack([tree[:2] for tree in trees], max_nodes)
         self._last_trees = self._broadcast(*last_pass)
 
     def score(self, rows: DataFrame) -> DataFrame:

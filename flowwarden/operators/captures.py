@@ -8,7 +8,7 @@ as long as the layouts are small enough to be broadcast.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from flowwarden.functions.binding import let, once
 from flowwarden.functions.headers import column_names
 from flowwarden.functions.rows import name_at, string_array
 from flowwarden.operators.lookups import attach, broadcast_if_small
-from flowwarden.schema import FEATURES, LABEL, Field, columns_of, quoted
+from flowwarden.schema import FEATURES, LABEL, Field, columns_of, feature_named, quoted
 from flowwarden.sources.storage import materialize
 
 # Only the last field has other characters than those of plain decimals. The bound keeps a line of
@@ -80,6 +80,15 @@ class Captures:
         """The lines of the known files, each with its file's layout."""
         return attach(self.lines, broadcast_if_small(self.layouts.drop("names")), "file_id")
 
+    def with_own_features(self) -> Captures:
+        """The captures of another meter: its features are those in the first file's header."""
+        labelled = self.layouts.where(F.array_contains("names", LABEL.source_name))
+        first = labelled.orderBy("source_file").first()
+        if first is None:
+            raise ValueError(f"No capture has a column {LABEL.source_name}")
+        names = (name for name in first.names if name != LABEL.source_name)
+        return replace(self, features=tuple(map(feature_named, names)))
+
     def records(self) -> DataFrame:
         """The data lines of the regular files. The methods below give columns of these."""
         records = self.lines_with_layout.where(F.col("regular_file") & is_record())

@@ -120,11 +120,12 @@ def with_position(
         blocks = blocks.where(meets_slice("_first", "_last"))
         low, high = blocks.agg(F.min("low"), F.max("high")).first()
         rows = rows.where(F.col(key).between(F.lit(low), F.lit(high)))
-    rank = F.row_number().over(Window.partitionBy("_block").orderBy(key))
+    # Ranking comes first, so that the join can reuse its shuffle and its sort.
     return (
         rows.select("*", block_of(key))
+        .withColumn(name, F.row_number().over(Window.partitionBy("_block").orderBy(key)))
         .join(blocks.select("_block", "_first"), "_block")
-        .withColumn(name, F.col("_first") + rank - 1)
+        .withColumn(name, F.col("_first") + F.col(name) - 1)
         .where(meets_slice(name, name))
         .drop("_block", "_first")
     )

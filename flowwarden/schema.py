@@ -148,6 +148,12 @@ def fields_of(*columns: str) -> tuple[Field, ...]:
     return tuple(_BY_COLUMN[column] for column in columns)
 
 
+def feature_named(source_name: str) -> Field:
+    """The declared feature of that name, or else a new one that holds any number."""
+    declared = (feature for feature in FEATURES if feature.source_name == source_name)
+    return next(declared, Field.named(source_name, "double"))
+
+
 def columns_of(fields: Iterable[Field]) -> list[str]:
     return [field.column for field in fields]
 

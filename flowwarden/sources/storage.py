@@ -11,9 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# What a finished or interrupted write of a table leaves in its folder.
-_TABLE_CONTENTS = "{_SUCCESS,_temporary,part-*}"
-
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names. Only a local session may go without one."""
@@ -83,11 +80,9 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
         raise ValueError(f"{target} overlaps its own input {source}")
 
 
-def require_replaceable(
-    spark: SparkSession, location: str, contents: str = _TABLE_CONTENTS
-) -> None:
-    """Refuse to overwrite anything but an earlier output, known by a name like ``contents``."""
-    if last_name(spark, location, contents):
+def require_replaceable(spark: SparkSession, location: str, *traces: str) -> None:
+    """Refuse to overwrite anything but an earlier output, known by names like the ``traces``."""
+    if not exists(spark, location) or any(last_name(spark, location, trace) for trace in traces):
         return
     if is_file(spark, location) or last_name(spark, location, "*"):
         raise FileExistsError(f"{location} holds something other than an earlier output")

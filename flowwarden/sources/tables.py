@@ -62,7 +62,7 @@ def leaves_cores_idle(scan: DataFrame) -> bool:
     """Whether scanning a table occupies at most half of the cores. A large one occupies all."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.select().rdd.getNumPartitions()
-    if cores / 2 < splits <= 2 * cores:
+    if cores / 2 < splits <= 2 * cores and len(scan.inputFiles()) <= cores / 2:
         # Spark cuts even a single row group into splits, of which all but one are empty.
         splits = scan.select(F.spark_partition_id()).distinct().count()
     return splits <= cores / 2
@@ -79,7 +79,8 @@ def overwrite(
     frame: DataFrame, location: str, *partition_by: str, file_format: str = "parquet", **options
 ) -> None:
     """Write a table in place of an earlier one. A folder that holds anything else is refused."""
-    storage.require_replaceable(frame.sparkSession, location)
+    traces = ["_SUCCESS", "_temporary", f"{partition_by[0]}=*" if partition_by else "part-*"]
+    storage.require_replaceable(frame.sparkSession, location, *traces)
     writer = frame.write.options(partitionOverwriteMode="static", **options)
     writer.save(location, file_format, "overwrite", list(partition_by))
 

@@ -129,7 +129,8 @@ def preview(
 
     def show(batch: DataFrame, batch_id: int) -> None:
         first = batch.orderBy("broker_ts", "partition_no", "offset_no").limit(PREVIEW_ROWS)
-        shown.write(parsed(first), batch_id)
+        # Spark would move the parsing below the limit, and then have to sort the whole batch.
+        shown.write(parsed(storage.materialize(first)), batch_id)
         size = batch.count()
         print(f"Batch {batch_id}: {size} messages")
         shown.read_batch(batch.sparkSession, batch_id).show(PREVIEW_ROWS, truncate=True)

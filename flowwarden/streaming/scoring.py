@@ -17,6 +17,7 @@ from flowwarden.streaming.batch_table import BatchTable
 from flowwarden.streaming.runner import CATCH_UP, Schedule, run_stream
 
 _MESSAGE = ("partition_no", "offset_no", "broker_ts")
+_ALERT_DETAILS = ("destination_port", "label")
 
 
 def raise_alerts(
@@ -33,7 +34,8 @@ def raise_alerts(
     spark, checkpoint = messages.sparkSession, f"{folder}/checkpoint"
     alerts, unscored = BatchTable(f"{folder}/alerts"), BatchTable(f"{folder}/unscored")
     alerts.require_checkpoint(spark, checkpoint)
-    alert = (*_MESSAGE, "destination_port", "label", "attack_probability")
+    details = [field.column for field in fields if field.column in _ALERT_DETAILS]
+    alert = (*_MESSAGE, *details, "attack_probability")
 
     def route(batch: DataFrame, batch_id: int) -> None:
         notable = forest.score(batch).where("NOT prediction <=> 0")
@@ -42,7 +44,7 @@ def raise_alerts(
             incomplete = notable.where("prediction IS NULL")
             unscored.write(incomplete.select(*_MESSAGE, "payload"), batch_id)
 
-    flows = with_features(decode(messages, fields), forest.features, keep=["destination_port"])
+    flows = with_features(decode(messages, fields), forest.features, keep=details)
     run_stream(spark, flows.writeStream.foreachBatch(route), checkpoint, schedule)
     schema = flows.selectExpr("*", "0D AS attack_probability").select(*alert).schema
     return alerts.read(spark, schema).drop("batch_id")

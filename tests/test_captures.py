@@ -55,7 +55,9 @@ def test_other_features_are_cleaned_and_widened(spark, tmp_path):
     features = [Field.named(name, "double" if "/" in name else "bigint") for name in names]
 
     captures = Captures(*read_capture_files(spark, [f"{tmp_path}/*.csv"]), features)
-    unify.unify_captures(captures, f"{tmp_path}/unified")
+    assert captures.with_own_features().source_names == [*names, "Label"]
+    report = unify.unify_captures(captures, f"{tmp_path}/unified")
+    assert_rows(report.files, [("a.csv", True, 5, 4), ("b.csv", True, 1, 1)])
     flows = spark.read.parquet(f"{tmp_path}/unified")
     assert (dict(flows.dtypes)["fwd_len1"], dict(flows.dtypes)["fwd_len4"]) == ("double", "bigint")
     assert numbered(flows) == [

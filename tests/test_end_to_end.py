@@ -25,6 +25,12 @@ def assert_accounts_for_every_flow(summary):
     assert min(row.accuracy, row.weighted_f1) >= 0.95
 
 
+def run_commands(commands, folder):
+    """Run command lines in which ``@name`` stands for a path in the folder."""
+    for command in commands:
+        cli.main([word.replace("@", f"{folder}/") for word in command.split()])
+
+
 def test_captures_become_a_detector(spark, awkward_dir):
     assert_accounts_for_every_flow(captures_to_detector(spark, awkward_dir))
 
@@ -61,8 +67,7 @@ def test_the_commands_lead_from_csv_files_to_the_dashboard(spark, tmp_path, caps
         "score --store @store --forest @forest --output @scores",
         "dashboard --store @store --results @results --output @figures",
     ]
-    for command in commands:
-        cli.main([word.replace("@", f"{tmp_path}/") for word in command.split()])
+    run_commands(commands, tmp_path)
 
     assert "The next chunk starts with --skip 100." in capsys.readouterr().out
     assert spark.read.parquet(f"{tmp_path}/scores").dropna().count() == USABLE
@@ -73,3 +78,28 @@ def test_the_commands_lead_from_csv_files_to_the_dashboard(spark, tmp_path, caps
     assert figures["attack_type", "Web Attack - Guess"] == 3
     assert figures["metric", "accuracy"] >= 0.95
     assert sum(section == "importance" for section, _ in figures) == 15
+
+
+def test_the_commands_serve_a_meter_with_other_features(spark, tmp_path, capsys):
+    # Made-up flows, of which every third is a long one and an attack.
+    lines = [f"{at},1.5,BENIGN" if at % 3 else f"{at},900,Flood" for at in range(90)]
+    tables.write_captures(tmp_path / "raw", {"a.csv": ["Dst. Port, Time (s), Label", *lines]})
+    live = "--topic-folder @run/topic --catch-up"
+    commands = [
+        "validate --captures @raw --own-features --output @records",
+        "build --captures @raw --own-features --folder @run --trees 3 --max-depth 2",
+        "vectors --input @run/training --output @vectors --strict",
+        "archive --store @run/store --output @archive",
+        "export --model @run/model --forest @forest",
+        f"alert {live} --like @run/unified --forest @forest --folder @alerting",
+        f"classify {live} --like @run/unified --model @run/model --folder @classifying",
+        f"watch labels {live} --folder @watching",
+        "view labels --folder @watching",
+    ]
+    run_commands(commands, tmp_path)
+
+    outputs = ["records/outcome=accepted", "vectors", "archive", "classifying/predictions"]
+    assert {spark.read.parquet(f"{tmp_path}/{name}").count() for name in outputs} == {90}
+    alerts = spark.read.parquet(f"{tmp_path}/alerting/alerts")
+    assert rows_of(alerts.select("label")) == [("Flood",)] * 30
+    assert "Flood|Attack|30|" in capsys.readouterr().out.replace(" ", "")
