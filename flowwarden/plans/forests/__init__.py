@@ -80,7 +80,7 @@ def saved_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How detection improves tree by tree, to judge whether a smaller forest would do."""
+    """How detection improves tree by tree, to see whether a smaller forest would do."""
     forest = SavedForest(read_table(spark, data_dir, "forest_nodes"))
     store = spread(read_table(spark, data_dir, "flow_store"), "record_id")
     return forest.size_curve(assemble(store))

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from flowwarden.jobs.training import fit_on_train_rows
+from flowwarden.learning.forest import ForestSettings
 from flowwarden.learning.saved_forest import SavedForest
 from flowwarden.plans import streams
 from flowwarden.plans.equivalents import equivalent_sql
@@ -109,6 +111,37 @@ def test_alerts_survive_a_stop(spark, tmp_path, awkward, interrupted, expected):
     assert unscored.count() == len(flows) - len(brute_force.usable(flows))
 
 
+def test_plain_consumer_survives_a_stop(spark, tmp_path, interrupted):
+    def consume(stream, at):
+        consumer.consume(stream, f"{at}/store", f"{at}/checkpoint", keep_replay_columns=True)
+
+    interrupted(consume)
+    stored = spark.read.parquet(f"{tmp_path}/store")
+    sent = [(flow["dataset_row_index"], flow["label"]) for flow in brute_force.topic_flows()]
+    assert_rows(stored.select("dataset_row_index", "label"), sent)
+    assert stored.select("processing_ts").distinct().count() == 2
+
+
+def test_classifying_survives_a_stop(awkward, interrupted):
+    detector = fit_on_train_rows(awkward("flow_store"), ForestSettings(trees=2, max_depth=2))
+    predictions = interrupted(lambda stream, folder: scoring.classify(stream, detector, folder))
+    complete = brute_force.usable(brute_force.topic_flows())
+    assert_rows(
+        predictions.select("partition_no", "offset_no"),
+        [(flow["partition_no"], flow["offset_no"]) for flow in complete],
+    )
+
+
+def test_a_lateness_drops_older_messages_but_keeps_older_results(spark, tmp_path):
+    log = FolderTopic(f"{tmp_path}/log")
+    for batch, seconds in enumerate([(0, 3600), (5, 3590)]):
+        rows = [(FLOW_TOPIC, 0, second, tables.after(second), b"{}") for second in seconds]
+        tables.write_rows(f"{log.location}/{batch}.parquet", "flow_messages", rows)
+        sessions.track(log.read_stream(spark), str(tmp_path), lateness="10 minutes")
+    offsets = sessions.view(spark, str(tmp_path)).select("first_offset", "last_offset")
+    assert_rows(offsets, [(0, 0), (3590, 3600)])
+
+
 def test_store_without_quarantine_takes_every_message(spark, awkward_dir):
     stored = rows_of(streams.stream_flows_to_store(spark, awkward_dir))
     assert len({row[0] for row in stored}) == len(stored)
