@@ -206,8 +206,9 @@ def _probe(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("gate", _location("--flows", "unified table"), _topic_options)
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail unless a topic holds as many messages as a table has flows."""
-    messages = _topic(spark, args).read(spark)
-    _show(delivery.row_count_gate(read_flows(spark, args.flows), messages, strict=True))
+    gate = delivery.row_count_gate(read_flows(spark, args.flows), _topic(spark, args).read(spark))
+    _show(gate.orderBy("file_passed", "source_file"))
+    delivery.require_passed(gate)
 
 
 @_command(

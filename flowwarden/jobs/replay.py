@@ -20,6 +20,8 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ReplayReport:
+    """What a run sent, its messages a second with the numbering included, and where to go on."""
+
     sent_rows: int
     average_rate: float
     next_skip: int

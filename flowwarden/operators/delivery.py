@@ -103,10 +103,7 @@ def row_count_gate(flows: DataFrame, messages: DataFrame, strict: bool = False)
             F.expr("count_if(NOT expected) AS arrived_rows"),
         )
     )
-    files = with_totals(files, all_expected="expected_rows", all_arrived="arrived_rows")
-    if strict and (totals := files.first()):
-        require_rows("The topic", totals.all_arrived, totals.all_expected)
-    return files.selectExpr(
+    gate = with_totals(files, all_expected="expected_rows", all_arrived="arrived_rows").selectExpr(
         "source_file",
         "expected_rows",
         "arrived_rows",
@@ -114,6 +111,15 @@ def row_count_gate(flows: DataFrame, messages: DataFrame, strict: bool = False)
         "arrived_rows = expected_rows AS file_passed",
         "all_arrived = all_expected AS gate_passed",
     )
+    if strict:
+        require_passed(gate)
+    return gate
+
+
+def require_passed(gate: DataFrame) -> None:
+    """Fail, naming both totals, unless a :func:`row_count_gate` was passed."""
+    arrived, expected = gate.agg(F.sum("arrived_rows"), F.sum("expected_rows")).first()
+    require_rows("The topic", arrived or 0, expected or 0)
 
 
 def reconcile(flows: DataFrame, messages: DataFrame) -> DataFrame:

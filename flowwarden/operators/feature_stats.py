@@ -103,19 +103,22 @@ def bin_edges(
 
 
 def correlation(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Pearson's coefficient of every two features, and of each with the binary class."""
+    """Pearson's coefficient of every two features, and of each with the binary class.
+
+    It is null for a constant, and for a variable whose squares no double can hold.
+    """
     variables = [*features, "binary_label"]
     usable = with_features(flows, features).where(is_all_finite())
     moments = comoments(usable.select(F.array_append("features", F.col("binary_label"))))
     pairs = numbers_below(flows.sparkSession, len(features), "a").selectExpr(
         "a", f"explode(sequence(a + 1, {len(features)})) AS b"
     )
+    measurable = F.expr("aa > 0 AND bb > 0") & is_finite("aa") & is_finite("bb")
+    coefficient = F.expr("greatest(-1D, least(1D, ab / sqrt(aa) / sqrt(bb)))")
     return pairs.join(moments, ["a", "b"], "left").select(
         name_at(variables, "a").alias("feature_a"),
         name_at(variables, "b").alias("feature_b"),
-        F.expr(
-            "if(aa > 0 AND bb > 0, greatest(-1D, least(1D, ab / sqrt(aa) / sqrt(bb))), NULL)"
-        ).alias("correlation"),
+        F.when(measurable, coefficient).alias("correlation"),
         F.zeroifnull("n").alias("rows_used"),
     )
 

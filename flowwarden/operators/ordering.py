@@ -91,6 +91,7 @@ def with_running(
 
 
 def block_of(key: str) -> Column:
+    """The number of the block in which an integer lies, as ``_block``."""
     return F.shiftright(key, BLOCK_BITS).alias("_block")
 
 

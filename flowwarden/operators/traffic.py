@@ -21,6 +21,7 @@ _PORT_SKETCH_BITS = 14
 
 
 def label_counts(flows: DataFrame) -> DataFrame:
+    """The ``flows`` of each ``label``, null included."""
     return flows.groupBy("label").agg(F.count("*").alias("flows"))
 
 

@@ -28,6 +28,7 @@ def judged(verdicts: DataFrame) -> DataFrame:
 
 
 def confusion_by_detector(verdicts: DataFrame) -> DataFrame:
+    """Each detector's verdicts by actual and predicted class. A cell without any is absent."""
     return metrics.confusion_counts(judged(verdicts), ["model_id"])
 
 

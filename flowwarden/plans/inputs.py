@@ -10,6 +10,7 @@ from flowwarden.sources.topics import FLOW_TOPIC, FolderTopic
 
 
 def captures(spark: SparkSession, data_dir: str) -> Captures:
+    """The raw captures, with the standard features."""
     return Captures(
         read_table(spark, data_dir, "capture_files"), read_table(spark, data_dir, "capture_lines")
     )
@@ -22,6 +23,7 @@ def captures_to_parse(spark: SparkSession, data_dir: str) -> Captures:
 
 
 def topic(data_dir: str, name: str | None = FLOW_TOPIC) -> FolderTopic:
+    """One topic of the broker log, or all of them if ``name`` is None."""
     return FolderTopic(table_path(data_dir, "flow_messages"), name)
 
 

@@ -24,6 +24,8 @@ _MESSAGES_PER_TASK = 250_000
 
 
 class Topic(Protocol):
+    """What the jobs need from a broker."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest offset to the present end."""
 

@@ -7,7 +7,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from flowwarden.jobs.training import prepare_training_table, write_feature_vectors
-from flowwarden.operators import examples
+from flowwarden.operators import examples, feature_stats
 from flowwarden.operators.gates import RowCountError
 from flowwarden.operators.moments import comoments
 from flowwarden.plans import features
@@ -106,6 +106,13 @@ def test_distinct_ports_are_close_also_for_a_sweep(spark, tmp_path):
         assert estimate == pytest.approx(len(set(ports) - {None}), rel=0.05)
 
 
+def test_an_overflow_is_not_reported_as_a_correlation(spark):
+    rows = [(1e200, 1.0, "BENIGN"), (-1e200, 2.0, "Flood"), (0.0, 2.0, None)]
+    flows = from_rows(spark, rows, "huge double, small double, label string")
+    pairs = feature_stats.correlation(flows, ["huge", "small"]).select("feature_a", "correlation")
+    assert_rows(pairs, [("huge", None), ("huge", None), ("small", 1.0)])
+
+
 def test_covariances_stay_exact_far_from_zero(spark):
     values = np.random.default_rng(0).normal(size=(500, 3)) + [1e9, 0, -1e6]
     vectors = from_rows(spark, [(row,) for row in values.tolist()], "features array<double>")

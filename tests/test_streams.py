@@ -17,7 +17,7 @@ from flowwarden.sources.topics import FLOW_TOPIC, FolderTopic, create_folder_top
 from flowwarden.streaming import consumer, scoring
 from flowwarden.streaming.batch_table import BatchTable
 from flowwarden.streaming.monitors import accuracy, attacks, labels, ports, sessions
-from flowwarden.streaming.runner import Schedule
+from flowwarden.streaming.runner import Schedule, run_stream
 from tests import brute_force, tables
 from tests.compare import assert_rows, rows_of, run_sql
 
@@ -182,6 +182,16 @@ def test_preview_of_a_silent_topic_ends_with_its_timeout(spark, tmp_path):
     assert shown.isEmpty()
 
 
+def test_a_timeout_in_the_middle_of_a_batch_is_no_failure(spark, tmp_path):
+    def endless_job(batch, batch_id):
+        batch.sparkSession.range(10**15).selectExpr("max(hash(id))").collect()
+
+    counter = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    schedule = Schedule(every_seconds=0, timeout_seconds=4)
+    run_stream(spark, counter.writeStream.foreachBatch(endless_job), str(tmp_path), schedule)
+    assert spark.streams.active == []
+
+
 @pytest.mark.parametrize("monitor", [labels, attacks, ports])
 def test_view_of_a_silent_topic_is_empty(spark, tmp_path, monitor):
     stream = create_folder_topic(spark, f"{tmp_path}/log").read_stream(spark)
