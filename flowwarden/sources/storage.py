@@ -46,6 +46,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _make_temporary(spark, shared_root(spark), purpose)
 
 
+@contextmanager
+def scratch_table(frame: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Keep a DataFrame in a new folder for one block, and free that space right afterwards."""
+    spark = frame.sparkSession
+    folder = scratch_folder(spark, purpose)
+    try:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    finally:
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     file_system, path = _locate(spark, location)
     file_system.mkdirs(path)
