@@ -118,7 +118,7 @@ def _ancestry(elements: list[Element], blocks: list[Block]) -> dict[Element | No
 
 
 def _story(blocks: list[Block], inherited: dict) -> tuple:
-    """The core (the container with most prose), the element that joins it to its title, and that."""
+    """The core, which is the container with most prose; the story around it; and its title."""
     plain = [block for block in blocks if not inherited[block.element] & BIT["furniture"]]
     titles = [block for block in plain if block.element.tag == "h1"]
     prose: Counter[Element] = Counter()

@@ -35,7 +35,7 @@ _NAMED = np.dtype([("start", "i4"), ("name", "i8")])
 
 
 class Text(NamedTuple):
-    """Rows of ``block``, packed 64-bit ``symbols`` and the packed 32-bit ``starts`` to be sorted."""
+    """Rows of ``block``, packed 64-bit ``symbols`` and the packed 32-bit ``starts`` to sort."""
 
     blocks: DataFrame
     symbol_bytes: int
@@ -102,10 +102,10 @@ class _CoverOrder:
 
     def keys(self, block: dict, starts: np.ndarray) -> np.ndarray:
         symbols = _big_endian(unpack(block["symbols"], np.int64), self.symbol_bytes)
-        ranks = _names_by_start(block["replies"])
+        ranks, samples = _names_by_start(block["replies"]), _next_samples(starts, len(symbols))
         parts = [
             _substrings(symbols, starts, 2),
-            *(_big_endian(ranks[at], self.name_bytes) for at in _next_samples(starts, len(symbols))),
+            *(_big_endian(ranks[at], self.name_bytes) for at in samples),
             _substrings(symbols, starts + self.depth - self.tail, self.tail),
             (starts % 3).astype(np.uint8)[:, None],
         ]

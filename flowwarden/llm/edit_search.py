@@ -92,7 +92,8 @@ class ItemIndex:
 
         places: dict[tuple[int, int], list[int]] = {}
         for size_class, own in groups(classes):
-            for at, part in self._tables[size_class].collisions(characters, starts[own], lengths[own]):
+            tables = self._tables[size_class]
+            for at, part in tables.collisions(characters, starts[own], lengths[own]):
                 text = text_of[own[at]]
                 start = starts[own[at]] - offsets[text] - self._part_starts[part]
                 places.setdefault((int(text), int(self._item_of[part])), []).append(start)
@@ -103,8 +104,8 @@ class ItemIndex:
 
     def _verified(self, item: str, text: str, starts: np.ndarray) -> int | None:
         edits = self._search.allowed_edits(len(item))
-        lows, highs = merge_spans((starts - 2 * edits).clip(0), (starts + len(item) + 2 * edits).clip(0))
-        least = min(infix_distance(item, text[low:high]) for low, high in zip(lows, highs, strict=True))
+        stretches = np.transpose(merge_spans(starts - 2 * edits, starts + len(item) + 2 * edits))
+        least = min(infix_distance(item, text[low:high]) for low, high in stretches.clip(0))
         return least if least <= edits else None
 
 
@@ -194,7 +195,7 @@ class _Tables:
         self._sampled_bits = generator.integers(32, size=samples, dtype="u4")
 
         sampled = self._sample(characters, offsets[:-1], np.diff(offsets))
-        self.bits = self._calibrated_bits(parts, sampled, search)
+        self.bits = self._most_bits(parts, sampled, search)
         keys = self._keys(sampled)
         order = np.argsort(keys, axis=None)
         self._known, self._parts = keys.ravel()[order], numbers[order // keys.shape[1]]
@@ -213,7 +214,9 @@ class _Tables:
         cells = max(self._coins.size, self._sampled_steps.size)
         return slices(np.full(windows, cells), _CELLS_AT_ONCE)
 
-    def _sample(self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _sample(
+        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> np.ndarray:
         """For each window and table, all sampled bits of the embedding as one integer."""
         walks, tables, _ = self._sampled_steps.shape
         sampled = np.zeros((walks, tables, len(starts)), np.uint32)
@@ -240,16 +243,16 @@ class _Tables:
     def _keys(self, sampled: np.ndarray) -> np.ndarray:
         return np.arange(sampled.shape[1]) << _MAX_BITS | sampled & (1 << self.bits) - 1
 
-    def _calibrated_bits(self, parts: Sequence[str], sampled: np.ndarray, search: EditSearch) -> int:
-        """The most bits with which randomly edited parts miss half as often as the target allows."""
+    def _most_bits(self, parts: Sequence[str], sampled: np.ndarray, search: EditSearch) -> int:
+        """With these, randomly edited parts are missed at most half as often as is allowed."""
         generator = random.Random(search.seed)
         tried = generator.choices(range(len(parts)), k=_TRIALS)
-        edited = [_edited(parts[at], search.allowed_edits(len(parts[at])), generator) for at in tried]
-        characters, offsets = _code_points(edited)
+        characters, offsets = _code_points([_edited(parts[at], search, generator) for at in tried])
         originals, original_of = np.unique(tried, return_inverse=True)
         starts, seeds, found = _Screen([parts[at] for at in originals], search).windows(characters)
         trials = np.searchsorted(offsets, seeds, "right") - 1
-        trials, starts = np.unique(np.array([trials, starts])[:, original_of[trials] == found], axis=1)
+        rightful = original_of[trials] == found
+        trials, starts = np.unique([trials[rightful], starts[rightful]], axis=1)
 
         own = originals[original_of[trials]]
         lengths = np.array([len(parts[at]) for at in own])
@@ -259,10 +262,10 @@ class _Tables:
         return int(np.quantile(agreeing, (1 - search.target_recall) / 2, method="lower"))
 
 
-def _edited(part: str, edits: int, generator: random.Random) -> str:
-    """A part after so many random insertions, deletions and substitutions."""
+def _edited(part: str, search: EditSearch, generator: random.Random) -> str:
+    """A part after as many random insertions, deletions and substitutions as are allowed."""
     characters = list(part)
-    for at in generator.sample(range(len(part)), edits):
+    for at in generator.sample(range(len(part)), search.allowed_edits(len(part))):
         other = generator.choice(part)
         characters[at] = generator.choice([other + part[at], "", other])
     return "".join(characters)

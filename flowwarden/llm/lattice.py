@@ -20,7 +20,8 @@ class PieceTrie:
         prefixes = sorted({piece[:end] for piece in pieces for end in range(len(piece) + 1)})
         nodes = {prefix: node for node, prefix in enumerate(prefixes)}
         self.size = len(pieces)
-        self._branches = pd.Index([256 * nodes[prefix[:-1]] + prefix[-1] for prefix in prefixes[1:]])
+        # The branch that leads to node n, as its parent and its byte, is entry n - 1.
+        self._branches = pd.Index([256 * nodes[own[:-1]] + own[-1] for own in prefixes[1:]])
         self._piece_at = np.full(len(nodes), -1, np.int32)
         self._piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
 

@@ -101,7 +101,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 500) -> DataFrame:
 def _sample(rows: DataFrame, size: int) -> DataFrame:
     """At most so many distinct rows without a null, chosen by hash."""
     draw = F.pmod(F.xxhash64("html"), F.lit(rows.count() // (2 * size) + 1))
-    chosen = rows.dropna().where(draw == 0).distinct().orderBy(F.xxhash64(*rows.columns)).limit(size)
+    drawn = rows.dropna().where(draw == 0).distinct()
+    chosen = drawn.orderBy(F.xxhash64(*rows.columns)).limit(size)
     return chosen.select(*(F.make_valid_utf8(name).alias(name) for name in rows.columns))
 
 

@@ -76,7 +76,8 @@ class MinHash:
 
     def probes(self) -> np.ndarray:
         """For each index, the places of the signature that make up its key."""
-        kept = np.array([*combinations(range(self.chunk_length), self.chunk_length - self.chunk_errors)])
+        places = range(self.chunk_length)
+        kept = np.array(list(combinations(places, len(places) - self.chunk_errors)))
         return np.vstack([kept + first for first in range(0, self.length, self.chunk_length)])
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:

@@ -28,8 +28,8 @@ def pack_texts(docs: DataFrame, capacity: int = 2048, vocabulary: str = ENGLISH)
     form a cluster.
     """
     tokens = token_count("text", vocabulary) + (F.col("text") != "").cast("long")
-    cluster = F.xxhash64("text").alias("cluster")
-    return pack_documents(docs.select("doc_id", "source", cluster, tokens.alias("n_tokens")), capacity)
+    measured = docs.withColumns({"cluster": F.xxhash64("text"), "n_tokens": tokens})
+    return pack_documents(measured, capacity)
 
 
 def pack_documents(docs: DataFrame, capacity: int = 2048, shard_pieces: int = 4096) -> DataFrame:

@@ -79,8 +79,8 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, by a model that has not seen the held-out third of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     docs = read_table(spark, data_dir, "documents")
-    model = fit_languages(docs.where(~held_out))
-    predicted = docs.select("doc_id", held_out.alias("held_out"), model.predict("text").alias("best"))
+    best = fit_languages(docs.where(~held_out)).predict("text")
+    predicted = docs.select("doc_id", held_out.alias("held_out"), best.alias("best"))
     return predicted.selectExpr("doc_id", "held_out", "best.lang AS lang_pred", "best.score")
 
 
