@@ -110,8 +110,3 @@ def nodes_of(spark: SparkSession, detector: Detector) -> DataFrame:
     location = f"{scratch_folder(spark, 'detector')}/model"
     detector.save(spark, location)
     return export_nodes(spark, location, detector.features)
-
-
-def cut_to_depth(nodes: DataFrame, depth: int) -> DataFrame:
-    """The same forest with every node that lies ``depth`` splits below its root made a leaf."""
-    return nodes.where(F.shiftright("node_no", depth) <= 1)

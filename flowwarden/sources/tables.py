@@ -59,13 +59,11 @@ def read_output(spark: SparkSession, location: str, schema: StructType | str) ->
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether scanning a table occupies at most half of the cores. A large one occupies all."""
+    """Whether scanning a table may occupy only half of the cores. A large one occupies all."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     splits = scan.select().rdd.getNumPartitions()
-    if cores / 2 < splits <= 2 * cores and len(scan.inputFiles()) <= cores / 2:
-        # Spark cuts even a single row group into splits, of which all but one are empty.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return splits <= cores / 2
+    # Spark cuts even a file of a single row group into splits, of which all but one are empty.
+    return splits <= cores / 2 or (splits <= 2 * cores and 0 < len(scan.inputFiles()) <= cores / 2)
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
