@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.learning.saved_forest import SavedForest
 from flowwarden.operators import metrics
-from flowwarden.operators.examples import with_features
+from flowwarden.operators.examples import assemble, with_features
 from flowwarden.operators.verdicts import confusion_by_detector
 from flowwarden.sources.results import CONFUSION_FILE, METRICS_FILE, write_result_per_key
 from flowwarden.sources.storage import materialize
@@ -27,6 +27,20 @@ def score_store(store: DataFrame, forest: SavedForest, location: str) -> int:
     return written["unscored"]
 
 
+def explain_alerts(store: DataFrame, forest: SavedForest) -> DataFrame:
+    """For every record that raises an alarm, the three features that did most to raise it."""
+    examples = assemble(spread(store, "record_id"), forest.features).select("record_id", "features")
+    return forest.explain(forest.score(examples).where("prediction = 1")).select(
+        "record_id",
+        "place",
+        "feature",
+        "feature_value",
+        "contribution",
+        "base_probability",
+        "attack_probability",
+    )
+
+
 def publish_confusion(verdicts: DataFrame, folder: str) -> DataFrame:
     """Overwrite the folder with each detector's confusion counts as CSV, and return them."""
     counts = materialize(confusion_by_detector(verdicts))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowwarden.functions.rows import is_complete, string_array
+from flowwarden.functions.rows import is_complete, name_at, string_array
 from flowwarden.learning.node_table import describe_nodes
 from flowwarden.schema import FEATURE_COLUMNS
 from flowwarden.sources.storage import materialize
@@ -98,13 +99,39 @@ class SavedForest:
             .fillna(0, outcomes.columns[1:-1])
         )
 
+    def explain(self, rows: DataFrame, count: int = 3) -> DataFrame:
+        """For each row, the ``count`` features that pushed it most towards attack, by ``place``.
+
+        A split credits its feature with the change in attack share from the node to the child
+        taken. A ``contribution`` is the mean of a feature's credits over the trees, so all of them
+        and the roots' ``base_probability`` add up to the row's attack probability.
+        """
+        base = self._nodes.where("node_no = 1").agg(F.avg("vote")).first()[0]
+        ranked = f"transform(credits, (own, at) -> struct(-round(own / {self.trees}, 9), at AS at))"
+        leaders = F.posexplode(F.expr(f"slice(sort_array({ranked}).at, 1, {count})"))
+        return (
+            self._in_passes(rows, _add_credits)
+            .select("*", leaders.alias("_rank", "_at"))
+            .select(
+                *rows.columns,
+                (F.col("_rank") + 1).alias("place"),
+                name_at(self.features, "_at").alias("feature"),
+                F.get("features", "_at").alias("feature_value"),
+                (F.get("credits", "_at") / self.trees).alias("contribution"),
+                F.lit(base).alias("base_probability"),
+            )
+        )
+
     def _with_vote_sums(self, rows: DataFrame, every_tree: bool = False) -> DataFrame:
         """Add ``vote_sums``: the sum of the votes so far after every pass, or ``every_tree``."""
+        return self._in_passes(rows, partial(_add_votes, every_tree=every_tree))
+
+    def _in_passes(self, rows: DataFrame, add: Callable[..., DataFrame]) -> DataFrame:
         for first_tree, last_tree in self._earlier_passes:
             trees = self._broadcast(first_tree, last_tree)
-            rows = materialize(_add_votes(rows, trees, every_tree))
+            rows = materialize(add(rows, trees))
             trees.unpersist()
-        return _add_votes(rows, self._last_trees, every_tree)
+        return add(rows, self._last_trees)
 
     def _broadcast(self, first_tree: int, last_tree: int) -> Broadcast:
         """Some trees as flat arrays in which a leaf leads back to itself."""
@@ -149,6 +176,29 @@ def _add_votes(rows: DataFrame, trees: Broadcast, every_tree: bool) -> DataFrame
     return rows.withColumn("vote_sums", sums)
 
 
+def _add_credits(rows: DataFrame, trees: Broadcast) -> DataFrame:
+    """Add what the splits on a row's paths credit to each feature to its ``credits``."""
+
+    @F.arrow_udf("array<double>")
+    def credit(features: pa.Array) -> pa.Array:
+        forest, values = trees.value, features.flatten().to_numpy()
+        offsets = features.offsets.to_numpy() - features.offsets[0].as_py()
+        credits, step = np.zeros(len(values)), max(1, _WALKERS // len(forest["roots"]))
+        for first in range(0, len(features), step):
+            starts = offsets[:-1][first : first + step, None]
+            at = np.tile(forest["roots"], (len(starts), 1))
+            for _ in range(forest["depth"]):
+                cells, before = starts + forest["feature"].take(at), forest["vote"].take(at)
+                at = forest["left"].take(at) + (values.take(cells) > forest["threshold"].take(at))
+                np.add.at(credits, cells.ravel(), (forest["vote"].take(at) - before).ravel())
+        return pa.ListArray.from_arrays(offsets, credits)
+
+    credits = credit("features")
+    if "credits" in rows.columns:
+        credits = F.zip_with("credits", credits, lambda earlier, own: earlier + own)
+    return rows.withColumn("credits", credits)
+
+
 def _vote_summer(trees: Broadcast, every_tree: bool) -> Callable[[str], Column]:
     @F.arrow_udf("array<double>")
     def vote_sums(features: pa.Array) -> pa.Array:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.jobs import training
-from flowwarden.jobs.scoring import score_store
+from flowwarden.jobs.promotion import retrain_and_promote
+from flowwarden.jobs.scoring import explain_alerts, score_store
 from flowwarden.learning import node_table, studies
 from flowwarden.learning.anomaly import score_anomalies
 from flowwarden.learning.saved_forest import SavedForest
@@ -74,6 +75,19 @@ def score_store_with_saved_forest(spark: SparkSession, data_dir: str) -> DataFra
     return spark.read.parquet(location)
 
 
+def explain_forest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three features behind every alarm that the saved forest raises on the store."""
+    forest = SavedForest(read_table(spark, data_dir, "forest_nodes"))
+    return explain_alerts(read_table(spark, data_dir, "flow_store"), forest)
+
+
+def retrain_and_promote_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a new forest compete with a copy of the saved one on the newest day; keep the better."""
+    store, folder = read_table(spark, data_dir, "flow_store"), scratch_folder(spark, "service")
+    read_table(spark, data_dir, "forest_nodes").write.parquet(f"{folder}/forest")
+    return retrain_and_promote(store, f"{folder}/forest", f"{folder}/results")
+
+
 def saved_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 15 features that matter most to the saved forest."""
     return node_table.top_features(read_table(spark, data_dir, "forest_nodes"))
