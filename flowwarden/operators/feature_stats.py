@@ -1,4 +1,4 @@
-"""Statistics of every feature, each in one scan of the flows.
+"""Statistics of all features at once.
 
 The features are turned into rows of ``feature_no`` and ``value`` and aggregated within the same
 task, so the long form is never shuffled and the generated code stays small.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -105,20 +106,23 @@ def bin_edges(
 def correlation(flows: DataFrame, features: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Pearson's coefficient of every two features, and of each with the binary class.
 
-    It is null for a constant, and for a variable whose squares no double can hold.
+    It is null for a constant. A first scan finds the power of two that brings each feature to a
+    magnitude of 1, so that no product overflows.
     """
     variables = [*features, "binary_label"]
     usable = with_features(flows, features).where(is_all_finite())
-    moments = comoments(usable.select(F.array_append("features", F.col("binary_label"))))
+    largest = usable.selectExpr(*(f"max(abs(features[{at}]))" for at in range(len(features))))
+    exponents = np.frexp([*(value or 0.0 for value in largest.first()), 1.0])[1]
+    vectors = usable.select(F.array_append("features", F.col("binary_label")))
+    moments = comoments(vectors, rescale=lambda values: np.ldexp(values, -exponents))
     pairs = numbers_below(flows.sparkSession, len(features), "a").selectExpr(
         "a", f"explode(sequence(a + 1, {len(features)})) AS b"
     )
-    measurable = F.expr("aa > 0 AND bb > 0") & is_finite("aa") & is_finite("bb")
     coefficient = F.expr("greatest(-1D, least(1D, ab / sqrt(aa) / sqrt(bb)))")
     return pairs.join(moments, ["a", "b"], "left").select(
         name_at(variables, "a").alias("feature_a"),
         name_at(variables, "b").alias("feature_b"),
-        F.when(measurable, coefficient).alias("correlation"),
+        F.when(F.expr("aa > 0 AND bb > 0"), coefficient).alias("correlation"),
         F.zeroifnull("n").alias("rows_used"),
     )
 

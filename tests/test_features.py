@@ -106,11 +106,12 @@ def test_distinct_ports_are_close_also_for_a_sweep(spark, tmp_path):
         assert estimate == pytest.approx(len(set(ports) - {None}), rel=0.05)
 
 
-def test_an_overflow_is_not_reported_as_a_correlation(spark):
-    rows = [(1e200, 1.0, "BENIGN"), (-1e200, 2.0, "Flood"), (0.0, 2.0, None)]
-    flows = from_rows(spark, rows, "huge double, small double, label string")
-    pairs = feature_stats.correlation(flows, ["huge", "small"]).select("feature_a", "correlation")
-    assert_rows(pairs, [("huge", None), ("huge", None), ("small", 1.0)])
+@pytest.mark.parametrize("magnitude", [1.7e308, 1e-200])
+def test_correlation_holds_where_squares_overflow_or_vanish(spark, magnitude):
+    rows = [(magnitude, 1.0, "BENIGN"), (-magnitude, 2.0, "Flood"), (0.0, 2.0, None)]
+    flows = from_rows(spark, rows, "far double, small double, label string")
+    pairs = feature_stats.correlation(flows, ["far", "small"]).select("feature_a", "correlation")
+    assert_rows(pairs, [("far", -math.sqrt(0.75))] * 2 + [("small", 1.0)])
 
 
 def test_covariances_stay_exact_far_from_zero(spark):
