@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Callable, Sequence
+import signal
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.jobs import training, unify
 from flowwarden.jobs.archive import archive_store
 from flowwarden.jobs.end_to_end import build_detector
+from flowwarden.jobs.promotion import retrain_and_promote
 from flowwarden.jobs.replay import fill_gaps, replay, resume_replay
-from flowwarden.jobs.scoring import score_store
+from flowwarden.jobs.scoring import explain_alerts, score_store
 from flowwarden.learning.forest import STANDARD_FOREST, Detector, ForestSettings
 from flowwarden.learning.node_table import export_nodes
 from flowwarden.learning.saved_forest import SavedForest
@@ -30,14 +35,20 @@ from flowwarden.schema import (
 )
 from flowwarden.session import build_session
 from flowwarden.sources import storage
-from flowwarden.sources.capture_files import read_capture_files
+from flowwarden.sources.capture_files import read_captures
 from flowwarden.sources.keyed_flows import read_keyed_flows
 from flowwarden.sources.results import read_results
 from flowwarden.sources.tables import overwrite, read_flows, stream_table
-from flowwarden.sources.topics import FLOW_TOPIC, KafkaTopic, Topic, create_folder_topic
+from flowwarden.sources.topics import (
+    FLOW_TOPIC,
+    KAFKA_CONNECTOR,
+    KafkaTopic,
+    Topic,
+    create_folder_topic,
+)
 from flowwarden.streaming import consumer, scoring
 from flowwarden.streaming.monitors import accuracy, attacks, labels, ports, sessions
-from flowwarden.streaming.paced_replay import RATE
+from flowwarden.streaming.paced_replay import BATCH_SECONDS, RATE
 from flowwarden.streaming.runner import Schedule
 
 Options = Callable[[argparse.ArgumentParser], object]
@@ -60,7 +71,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowwarden").setLevel(logging.INFO)
-    args.run(build_session(f"flowwarden-{args.command}"), args)
+    needs_connector = getattr(args, "kafka", None) and args.kafka_package
+    settings = {"spark.jars.packages": args.kafka_package} if needs_connector else None
+    args.run(build_session(f"flowwarden-{args.command}", settings), args)
 
 
 def _command(name: str, *options: Options) -> Callable[[Command], Command]:
@@ -88,6 +101,11 @@ def _topic_options(parser: argparse.ArgumentParser) -> None:
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     broker.add_argument("--topic-folder", metavar="PATH", help="folder that stands in for a broker")
     parser.add_argument("--topic", default=FLOW_TOPIC, help="topic name (default: %(default)s)")
+    parser.add_argument(
+        "--kafka-package",
+        default=KAFKA_CONNECTOR,
+        help="connector that Spark fetches for --kafka; empty if it is on the class path",
+    )
 
 
 def _schedule_options(parser: argparse.ArgumentParser) -> None:
@@ -101,6 +119,7 @@ def _forest_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--trees", type=int, default=STANDARD_FOREST.trees)
     parser.add_argument("--max-depth", type=int, default=STANDARD_FOREST.max_depth)
     parser.add_argument("--seed", type=int, default=STANDARD_FOREST.seed)
+    parser.add_argument("--partitions", type=int, help="default: spark.sql.shuffle.partitions")
 
 
 _CAPTURES = _option("--captures", "CSV files, folders or patterns", nargs="+", required=True)
@@ -110,11 +129,15 @@ _STREAM_FOLDER = _location("--folder", "folder for the stream's tables and check
 
 
 def _captures(spark: SparkSession, args: argparse.Namespace) -> Captures:
-    files, lines = read_capture_files(spark, args.captures)
-    captures = Captures(storage.materialize(files), lines)
+    captures = read_captures(spark, args.captures)
     return captures.with_own_features() if args.own_features else captures
 
 
+def _unified(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    merged = unify.MergedTable(spark, args.flows)
+    return merged.flows() if merged.is_started() else read_keyed_flows(spark, args.flows, "flow_id")
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     if args.kafka:
         return KafkaTopic(args.kafka, args.topic)
@@ -130,7 +153,30 @@ def _schedule(args: argparse.Namespace) -> Schedule:
 
 
 def _settings(args: argparse.Namespace) -> ForestSettings:
-    return ForestSettings(trees=args.trees, max_depth=args.max_depth, seed=args.seed)
+    return ForestSettings(args.trees, args.max_depth, seed=args.seed, partitions=args.partitions)
+
+
+@contextmanager
+def _gentle_interrupt() -> Iterator[Callable[[], bool]]:
+    """Tells whether Ctrl+C has been pressed. Only a second press has its usual effect."""
+    pressed, usual = threading.Event(), signal.getsignal(signal.SIGINT)
+
+    def note(*_) -> None:
+        pressed.set()
+        signal.signal(signal.SIGINT, usual)
+
+    signal.signal(signal.SIGINT, note)
+    try:
+        yield pressed.is_set
+    finally:
+        signal.signal(signal.SIGINT, usual)
+
+
+def _trained_detector(spark: SparkSession, args: argparse.Namespace) -> Detector:
+    detector = Detector.load(spark, args.model)
+    if detector.blank:
+        raise SystemExit(f"The model in {args.model} had no examples to learn from; train it again")
+    return detector
 
 
 def _show(rows: DataFrame) -> None:
@@ -179,14 +225,22 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     _option("--limit", "most rows to send", type=int),
     _switch("--resume", "go on after the last row in the topic instead of after --skip"),
     _option("--workspace", "folder from which a stopped run goes on", metavar="PATH"),
+    _option("--batch-seconds", "seconds of messages in a batch", type=float, default=BATCH_SECONDS),
 )
 def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Publish flows to a topic as numbered JSON messages."""
-    flows, topic = read_keyed_flows(spark, args.flows, "flow_id"), _topic(spark, args)
-    if args.resume:
-        report = resume_replay(flows, topic, args.rate, args.limit)
-    else:
-        report = replay(flows, topic, args.rate, args.skip, args.limit, args.workspace)
+    """Publish flows to a topic as numbered JSON messages. Ctrl+C ends it after the batch."""
+    flows, topic = _unified(spark, args), _topic(spark, args)
+    send = resume_replay if args.resume else partial(replay, skip=args.skip)
+    with _gentle_interrupt() as interrupted:
+        report = send(
+            flows,
+            topic,
+            rate=args.rate,
+            limit=args.limit,
+            workspace=args.workspace,
+            batch_seconds=args.batch_seconds,
+            interrupted=interrupted,
+        )
     print(f"Sent {report.sent_rows} messages at {report.average_rate:.1f} a second.")
     print(f"The next chunk starts with --skip {report.next_skip}.")
 
@@ -194,19 +248,19 @@ def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
 @_command("repair", _location("--flows", "unified table"), _topic_options)
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send every flow that a topic lacks."""
-    fill_gaps(read_keyed_flows(spark, args.flows, "flow_id"), _topic(spark, args))
+    fill_gaps(_unified(spark, args), _topic(spark, args))
 
 
 @_command("probe", _topic_options)
 def _probe(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count a topic's messages and show the first of each partition."""
-    _show(delivery.probe(_topic(spark, args).read(spark)).orderBy("partition_no", "offset_no"))
+    _show(delivery.probe(spark, _topic(spark, args)).orderBy("partition_no", "offset_no"))
 
 
 @_command("gate", _location("--flows", "unified table"), _topic_options)
 def _gate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail unless a topic holds as many messages as a table has flows."""
-    gate = delivery.row_count_gate(read_flows(spark, args.flows), _topic(spark, args).read(spark))
+    gate = delivery.row_count_gate(_unified(spark, args), _topic(spark, args).read(spark))
     _show(gate.orderBy("file_passed", "source_file"))
     delivery.require_passed(gate)
 
@@ -323,7 +377,7 @@ def _scalability(spark: SparkSession, args: argparse.Namespace) -> None:
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a saved binary model into a table of tree nodes."""
     storage.require_apart(spark, args.model, args.forest)
-    nodes = export_nodes(spark, args.model, Detector.load(spark, args.model).features)
+    nodes = export_nodes(spark, args.model, _trained_detector(spark, args).features)
     overwrite(nodes, args.forest)
 
 
@@ -341,6 +395,34 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     score_store(store, forest, args.output)
 
 
+@_command(
+    "explain",
+    _location("--store", "the store"),
+    _location("--forest", "table of tree nodes"),
+    _location("--output", "table of explanations to overwrite"),
+)
+def _explain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Name the three features behind every alarm that a saved forest raises on the store."""
+    storage.require_apart(spark, args.store, args.output)
+    store = read_keyed_flows(spark, args.store, "record_id")
+    forest = SavedForest(spark.read.parquet(args.forest), feature_columns(store.schema))
+    overwrite(explain_alerts(store, forest), args.output)
+
+
+@_command(
+    "retrain",
+    _location("--store", "the store"),
+    _location("--forest", "table of tree nodes that is in service"),
+    _location("--results", "folder for both forests' result files"),
+    _forest_options,
+)
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train on the earlier days, and replace the saved forest if that is worse on the newest."""
+    store = read_keyed_flows(spark, args.store, "record_id")
+    tested = retrain_and_promote(store, args.forest, args.results, _settings(args))
+    _show(tested.groupBy("promoted").count())
+
+
 @_command(
     "alert",
     _topic_options,
@@ -367,8 +449,7 @@ def _alert(spark: SparkSession, args: argparse.Namespace) -> None:
 )
 def _classify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Record a saved model's verdict on every live flow."""
-    messages = _topic(spark, args).read_stream(spark)
-    detector = Detector.load(spark, args.model)
+    detector, messages = _trained_detector(spark, args), _topic(spark, args).read_stream(spark)
     scoring.classify(messages, detector, args.folder, _fields(spark, args), _schedule(args))
 
 

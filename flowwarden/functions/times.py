@@ -24,6 +24,12 @@ def utc_date(instant: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))
 
 
+def wall_clock() -> Column:
+    """The moment at which a task reaches the row. ``current_timestamp`` is the query's start."""
+    millis = F.java_method(F.lit("java.lang.System"), F.lit("currentTimeMillis"))
+    return F.timestamp_millis(millis.cast("bigint"))
+
+
 def epoch_seconds(instant: Column | str) -> Column:
     return F.unix_micros(instant) / MICROS_PER_SECOND
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flowwarden.operators.messages import encode
-from flowwarden.operators.replay import next_skip, number_flows, undelivered
+from flowwarden.operators.replay import next_skip, number_flows, slice_end, undelivered
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.topics import Topic
-from flowwarden.streaming.paced_replay import replay_paced
+from flowwarden.streaming.paced_replay import BATCH_SECONDS, replay_paced
 
 logger = logging.getLogger(__name__)
 
@@ -35,38 +36,36 @@ def replay(
     limit: int | None = None,
     workspace: str | None = None,
     send_id: str | None = None,
+    batch_seconds: float = BATCH_SECONDS,
+    interrupted: Callable[[], bool] | None = None,
 ) -> ReplayReport:
     """Send the flows after the first ``skip``, at most ``limit`` of them.
 
-    With ``rate`` 0 they are sent in one job, as fast as possible; a topic that has already taken
-    the ``send_id`` takes nothing. Otherwise they are sent as a stream at that many messages a
-    second, which can be resumed if it is given a ``workspace``.
+    By default they are sent in one job, as fast as possible; a topic that has already taken the
+    ``send_id`` takes nothing. They are sent as a stream instead if they have a ``rate``, a
+    ``workspace`` from which a stopped run goes on, or a test of whether to end as ``interrupted``.
     """
     started = time.perf_counter()
-    if rate:
+    if rate or workspace or interrupted:
         workspace = workspace or scratch_folder(flows.sparkSession, "replay")
-        sent = replay_paced(flows, topic, workspace, rate, skip, limit)
+        sent, end = replay_paced(
+            flows, topic, workspace, rate, skip, limit, batch_seconds, interrupted
+        )
     else:
         messages = encode(number_flows(flows, skip, limit))
         sent = topic.publish(messages, skip, send_id or uuid.uuid4().hex)
-    average_rate = sent / (time.perf_counter() - started)
-
-    remaining = max(flows.count() - skip, 0)
-    covered = remaining if limit is None else min(limit, remaining)
-    logger.info("Sent %d flows at %.1f a second; next skip %d", sent, average_rate, skip + covered)
-    return ReplayReport(sent, average_rate, skip + covered)
+        end = slice_end(flows.count(), skip, limit)
+    speed = sent / (time.perf_counter() - started)
+    logger.info("Sent %d flows at %.1f/s from row %d on; next skip %d", sent, speed, skip, end)
+    return ReplayReport(sent, speed, end)
 
 
 def resume_replay(
-    flows: DataFrame,
-    topic: Topic,
-    rate: float = 0,
-    limit: int | None = None,
-    archived: DataFrame | None = None,
+    flows: DataFrame, topic: Topic, archived: DataFrame | None = None, **options
 ) -> ReplayReport:
-    """Go on after the greatest row index in the topic, or among its ``archived`` messages."""
+    """A :func:`replay` after the greatest row index in the topic or its ``archived`` messages."""
     delivered = _delivered(flows.sparkSession, topic, archived)
-    return replay(flows, topic, rate, min(next_skip(delivered), flows.count()), limit)
+    return replay(flows, topic, skip=min(next_skip(delivered), flows.count()), **options)
 
 
 def fill_gaps(flows: DataFrame, topic: Topic, archived: DataFrame | None = None) -> int:

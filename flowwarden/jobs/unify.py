@@ -11,23 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators.captures import Captures
-from flowwarden.operators.cleaning import (
-    clean_flows,
-    id_ranges,
-    tally_records,
-    validate_records,
-    widen,
-)
-from flowwarden.schema import FLOW_FIELDS
+from flowwarden.operators.cleaning import clean_captures, validate_records
+from flowwarden.schema import FLOW_FIELDS, feature_columns, flow_fields_like, quoted
 from flowwarden.sources import storage
-from flowwarden.sources.capture_files import list_capture_files, read_capture_files
-from flowwarden.sources.tables import overwrite, read_output, replace_partitions, write_table
+from flowwarden.sources.capture_files import list_capture_files, read_captures
+from flowwarden.sources.tables import (
+    from_rows,
+    overwrite,
+    read_output,
+    replace_partitions,
+    write_table,
+)
 
 logger = logging.getLogger(__name__)
 
 FILES_PER_LOAD = 10_000
 
 _LOADS = "source_file string, arrived_at timestamp, outcome string, flows long, next_flow_id long"
+_FEATURE = "feature string"
 
 
 @dataclass(frozen=True)
@@ -45,18 +46,11 @@ class LoadReport:
 
 
 def unify_captures(captures: Captures, location: str) -> LoadReport:
-    """Overwrite a table with the cleaned flows of all regular captures.
-
-    The lines are read twice. The first pass counts them and finds the whole-numbered features that
-    must become doubles so that no number is lost; the second one writes.
-    """
-    tally = storage.materialize(tally_records(captures, find_misfits=True))
-    written = write_table(clean_flows(widen(captures, tally), id_ranges(tally)), location)
-    files = (
-        captures.layouts.join(tally.drop("source_file"), "file_id", "left")
-        .groupBy("source_file", "regular_file")
-        .agg(*(F.zeroifnull(F.sum(count)).alias(count) for count in ("records", "flows")))
-    )
+    """Overwrite a table with the cleaned flows of all regular captures."""
+    cleaned = clean_captures(captures)
+    written = write_table(cleaned.flows, location)
+    files = captures.layouts.join(cleaned.files, "file_id", "left")
+    files = files.select("source_file", "regular_file", "records", "flows").fillna(0)
     read, rejected = files.selectExpr("sum(records)", "count_if(NOT regular_file)").first()
     report = LoadReport(files, read or 0, written["rows"], rejected)
     logger.info("Unified %d of %d records", report.unified_rows, report.records_read)
@@ -84,18 +78,27 @@ class MergedTable:
     ``flows`` has a partition for each source file, and ``loads`` lists the deliveries dealt with. A
     delivery is listed only after its partition is replaced. If a run stops in between, the next one
     replaces the partition once more, so no file stays half loaded or is doubled.
+
+    Any later file may bring a decimal in any column, so all features are stored as doubles. These
+    hold whole numbers exactly up to 2^53.
     """
 
     spark: SparkSession
     folder: str
 
     def flows(self) -> DataFrame:
-        """The merged flows, in the shape of the unified table."""
+        """The merged flows. A feature is a bigint unless some delivery has needed a double."""
         location = f"{self.folder}/flows"
-        if storage.last_name(self.spark, location, "file_key=*"):
-            return self.spark.read.parquet(location).drop("file_key")
-        columns = ", ".join(f"{field.column} {field.sql_type}" for field in FLOW_FIELDS)
-        return read_output(self.spark, location, f"flow_id bigint, {columns}")
+        if not storage.last_name(self.spark, location, "file_key=*"):
+            columns = ", ".join(f"{field.column} {field.sql_type}" for field in FLOW_FIELDS)
+            return read_output(self.spark, location, f"flow_id bigint, {columns}")
+        stored = self.spark.read.parquet(location).drop("file_key")
+        doubles = {row.feature for row in self._doubles().collect()}
+        whole = [name for name in feature_columns(stored.schema) if name not in doubles]
+        return _cast(stored, whole, "bigint")
+
+    def is_started(self) -> bool:
+        return storage.is_written(self.spark, f"{self.folder}/loads")
 
     def loads(self) -> DataFrame:
         """Each delivery with its ``outcome``: adopted, loaded, empty or rejected."""
@@ -103,7 +106,7 @@ class MergedTable:
 
     def adopt(self, unified: DataFrame) -> None:
         """Start the table as a copy of earlier flows, unless it has been started already."""
-        if storage.is_written(self.spark, f"{self.folder}/loads"):
+        if self.is_started():
             return
         files = unified.groupBy("source_file").agg(
             F.lit(None).cast("timestamp").alias("arrived_at"),
@@ -119,27 +122,27 @@ class MergedTable:
         if pending.layouts.isEmpty():
             return
         next_flow_id = self.loads().agg(F.max("next_flow_id")).first()[0] or 0
-        ranges = id_ranges(tally_records(pending), next_flow_id)
+        cleaned = clean_captures(pending, next_flow_id)
         outcome = (
             F.when(~F.col("regular_file"), "rejected")
             .when(F.col("flows") > 0, "loaded")
             .otherwise("empty")
         )
-        files = pending.layouts.join(ranges, "file_id", "left").select(
+        files = pending.layouts.join(cleaned.files, "file_id", "left").select(
             "source_file",
             "arrived_at",
             outcome.alias("outcome"),
             F.zeroifnull("flows").alias("flows"),
             "next_flow_id",
         )
-        self._commit(clean_flows(pending, ranges), files)
+        self._commit(cleaned.flows, files)
 
     def load_files(self, paths: Sequence[str], files_per_load: int = FILES_PER_LOAD) -> None:
         """Merge the new CSV files among the paths, oldest first. The others are not opened."""
         new_files = self._pending(list_capture_files(self.spark, paths)).orderBy("arrived_at")
         waiting = (file.pattern for file in storage.materialize(new_files).toLocalIterator())
         while patterns := list(islice(waiting, files_per_load)):
-            self.load(Captures(*read_capture_files(self.spark, patterns)))
+            self.load(read_captures(self.spark, patterns))
 
     def rejected_files(self) -> DataFrame:
         """The deliveries whose header does not fit the schema."""
@@ -167,8 +170,22 @@ class MergedTable:
         done = self.loads().selectExpr("source_file AS file_name", "arrived_at")
         return files.join(done, ["file_name", "arrived_at"], "left_anti")
 
+    def _doubles(self) -> DataFrame:
+        return read_output(self.spark, f"{self.folder}/doubles", _FEATURE).distinct()
+
     def _commit(self, flows: DataFrame, deliveries: DataFrame) -> None:
+        # This comes first, so that no reader ever takes a stored decimal for a whole number.
+        fields = flow_fields_like(flows.schema)
+        doubles = [[field.column] for field in fields if field.sql_type == "double"]
+        noted = from_rows(self.spark, doubles, _FEATURE).coalesce(1)
+        noted.write.mode("append").parquet(f"{self.folder}/doubles")
+
+        flows = _cast(flows, feature_columns(flows.schema), "double")
         # A digest names the partition because a file's name may be empty, long or hold slashes.
         keyed = flows.withColumn("file_key", F.concat(F.lit("f"), F.sha2("source_file", 256)))
         replace_partitions(keyed, f"{self.folder}/flows", "file_key")
         deliveries.write.mode("append").parquet(f"{self.folder}/loads")
+
+
+def _cast(flows: DataFrame, columns: Sequence[str], sql_type: str) -> DataFrame:
+    return flows.withColumns({name: F.expr(f"{sql_type}({quoted(name)})") for name in columns})

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from flowwarden.functions import numbers
 from flowwarden.functions.headers import occurrences
 from flowwarden.functions.labels import normalize_label
-from flowwarden.functions.rows import name_at, string_array
+from flowwarden.functions.rows import is_complete, name_at, string_array
 from flowwarden.operators.captures import Captures, is_record
+from flowwarden.operators.examples import with_features
 from flowwarden.operators.lookups import with_group_total
-from flowwarden.schema import RATE_COLUMNS
+from flowwarden.schema import RATE_COLUMNS, feature_columns
 from flowwarden.sources.storage import materialize
 
 _REPAIR_CAUSES = (
@@ -41,7 +42,7 @@ def header_names(captures: Captures) -> DataFrame:
 def infer_types(captures: Captures) -> DataFrame:
     """The narrowest type of each column in each regular file, and over all of them."""
     fields = captures.records().select(
-        "file_id", F.posexplode(F.split("line_text", ",")).alias("field_no", "text")
+        "file_id", F.posexplode(F.split("cells", ",")).alias("field_no", "text")
     )
     seen = (
         fields.where((F.col("field_no") < len(captures.fields)) & (F.col("text") != ""))
@@ -102,6 +103,17 @@ def cleaned_label_counts(captures: Captures) -> DataFrame:
     return spellings.groupBy(label).agg(F.sum("count").alias("flows"))
 
 
+def loaded_flows(flows: DataFrame) -> DataFrame:
+    """For each file and label of a unified table: its flows, the usable ones, and the top port."""
+    port = F.col("destination_port").cast("double")
+    examples = with_features(flows, feature_columns(flows.schema), keep=["destination_port"])
+    return examples.groupBy("source_file", "label").agg(
+        F.count("*").alias("flows"),
+        F.count_if(is_complete()).alias("usable_flows"),
+        F.max(F.when(numbers.is_finite(port), port)).alias("max_port"),
+    )
+
+
 def rate_repairs(captures: Captures) -> DataFrame:
     """For each file and rate, how many values cleaning turns into zero, and why."""
     rates = F.array(*(captures.field(column) for column in RATE_COLUMNS))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions import numbers
 from flowwarden.functions.binding import let, once
 from flowwarden.functions.headers import column_names
+from flowwarden.functions.quoting import unquote, with_commas
 from flowwarden.functions.rows import name_at, string_array
 from flowwarden.operators.lookups import attach, broadcast_if_small
 from flowwarden.schema import FEATURES, LABEL, Field, columns_of, feature_named, quoted
@@ -34,12 +35,13 @@ class Captures:
     """Raw capture files and the features that a regular one holds beside its label.
 
     ``files`` has ``file_id``, ``file_name``, ``header_text`` and ``arrived_at``; ``lines`` has
-    ``file_id``, ``line_no`` and ``line_text``.
+    ``file_id``, ``line_no`` and ``line_text``. Quotes have a meaning only with ``quoting``.
     """
 
     files: DataFrame
     lines: DataFrame
     features: Sequence[Field] = FEATURES
+    quoting: bool = False
 
     @property
     def fields(self) -> tuple[Field, ...]:
@@ -60,12 +62,13 @@ class Captures:
         slots = F.transform(
             string_array(self.source_names), lambda name: F.array_position(names, name).cast("int")
         )
+        header_names = let(self._cuttable(F.col("header_text")), column_names)
         named = self.files.select(
             "file_id",
             F.col("file_name").alias("source_file"),
             "header_text",
             "arrived_at",
-            once(column_names(F.col("header_text"))).alias("names"),
+            once(F.transform(header_names, self._restored)).alias("names"),
         )
         return materialize(
             named.withColumn("slots", slots).selectExpr(
@@ -90,9 +93,14 @@ class Captures:
         return replace(self, features=tuple(map(feature_named, names)))
 
     def records(self) -> DataFrame:
-        """The data lines of the regular files. The methods below give columns of these."""
+        """The data lines of the regular files. The methods below give columns of these.
+
+        In a line's ``cells``, every comma separates two fields.
+        """
         records = self.lines_with_layout.where(F.col("regular_file") & is_record())
-        return records.select("file_id", "source_file", "slots", "in_order", "line_no", "line_text")
+        kept = ("file_id", "source_file", "slots", "in_order", "line_no", "line_text")
+        cells = self._cuttable(F.col("line_text"))
+        return records.select(*kept, (once(cells) if self.quoting else cells).alias("cells"))
 
     def labelled_records(self) -> DataFrame:
         """The records that cleaning keeps, with their ``raw_label``."""
@@ -101,14 +109,15 @@ class Captures:
 
     def field(self, column: str) -> Column:
         """The text of one field; empty if the line ends before it."""
-        padded = f"concat(line_text, '{',' * len(self.fields)}')"
+        padded = f"concat(cells, '{',' * len(self.fields)}')"
         slot = f"slots[{columns_of(self.fields).index(column)}]"
-        return F.expr(f"substring_index(substring_index({padded}, ',', {slot}), ',', -1)")
+        cell = F.expr(f"substring_index(substring_index({padded}, ',', {slot}), ',', -1)")
+        return self._restored(cell)
 
     def field_texts(self) -> Column:
-        """The texts of all :attr:`fields` in their order; null where the line ends too early."""
+        """The cells of all :attr:`fields` in their order; null where the line ends too early."""
         return let(
-            F.split("line_text", ","),
+            F.split("cells", ","),
             lambda texts: F.transform("slots", lambda slot: F.try_element_at(texts, slot)),
         )
 
@@ -123,7 +132,7 @@ class Captures:
         a number, and ``1.2E+3`` for no whole one.
         """
         reordered = F.array_join(self.field_texts(), ",", "")
-        line = F.when(F.col("in_order"), F.col("line_text")).otherwise(reordered)
+        line = F.when(F.col("in_order"), F.col("cells")).otherwise(reordered)
         parsed = let(line, lambda text: F.when(text.rlike(_PLAIN_LINE), self._parse(text)))
         return let(parsed, lambda values: F.when(values[_FAULT].isNull(), values))
 
@@ -137,6 +146,12 @@ class Captures:
         rewritten = F.array_join(F.transform(self.field_texts(), checked), ",", "")
         return F.coalesce(self.plain_values(), self._parse(rewritten))
 
+    def _cuttable(self, line: Column) -> Column:
+        return unquote(line) if self.quoting else line
+
+    def _restored(self, cell: Column) -> Column:
+        return with_commas(cell) if self.quoting else cell
+
     def _parse(self, line: Column) -> Column:
         types = [f"{quoted(feature.column)} {feature.sql_type}" for feature in self.features]
         schema = ", ".join([*types, "_label string", f"{_FAULT} string"])

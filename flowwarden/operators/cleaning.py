@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,21 +16,34 @@ from flowwarden.operators.captures import Captures
 from flowwarden.operators.lookups import attach, broadcast_if_small
 from flowwarden.operators.ordering import Running, with_running
 from flowwarden.schema import RATE_COLUMNS, columns_of, quoted
+from flowwarden.sources.storage import materialize
 
 
-def clean_flows(captures: Captures, ranges: DataFrame | None = None) -> DataFrame:
-    """The labelled records as typed flows, with ids from their :func:`id_ranges`.
+class Cleaned(NamedTuple):
+    """Typed ``flows``, and the ``files`` with their ``records``, ``flows`` and ``next_flow_id``."""
 
-    A field that its feature's type cannot hold becomes null, a rate that is no finite number
-    becomes 0, and labels are normalised.
+    flows: DataFrame
+    files: DataFrame
+
+
+def clean_captures(captures: Captures, first_flow_id: int = 0) -> Cleaned:
+    """Turn the labelled records into typed flows, numbered in the order of files and lines.
+
+    A field that is no number becomes null, a rate that is no finite number becomes 0, and labels
+    are normalised. The lines are read twice. The first pass counts them and finds the
+    whole-numbered features that must become doubles so that no number is lost.
     """
+    tally = materialize(_tally_records(captures))
+    files = materialize(_id_ranges(tally, first_flow_id))
+    return Cleaned(_typed_flows(_widened(captures, tally), files), files.drop("id_shift"))
+
 
+def _typed_flows(captures: Captures, ranges: DataFrame) -> DataFrame:
     def repaired(column: str) -> Column | str:
         if column not in RATE_COLUMNS:
             return quoted(column)
         return F.when(numbers.is_finite(column), F.col(column)).otherwise(0.0).alias(column)
 
-    ranges = id_ranges(tally_records(captures)) if ranges is None else ranges
     shifts = broadcast_if_small(ranges.select("file_id", "id_shift"))
     typed = attach(captures.labelled_records(), shifts, "file_id").select(
         "line_no", "id_shift", "raw_label", "source_file", F.inline(F.array(captures.values()))
@@ -42,24 +56,21 @@ def clean_flows(captures: Captures, ranges: DataFrame | None = None) -> DataFram
     )
 
 
-def tally_records(captures: Captures, find_misfits: bool = False) -> DataFrame:
+def _tally_records(captures: Captures) -> DataFrame:
     """Count each file's ``records`` and labelled ``flows``, and note its first and last line.
 
-    With ``find_misfits``, a file has a row for each value of ``misfits``: the positions of the
-    whole-numbered features in which a flow holds a number that no bigint can take.
+    A file has a row for each value of ``misfits``: the positions of the whole-numbered features in
+    which a flow holds a number that no bigint can take.
     """
 
     def misfit(text: Column, at: Column) -> Column:
         no_bigint = (captures.type_at(at) == "bigint") & numbers.parse_count(text).isNull()
         return F.when(no_bigint & numbers.is_number(text), at)
 
-    keys = ["file_id", "source_file"]
-    if find_misfits:
-        unusual = F.col("labelled") & captures.plain_values().isNull()
-        misfits = F.array_compact(F.transform(captures.field_texts(), misfit))
-        keys.append(F.when(unusual, misfits).alias("misfits"))
+    unusual = F.col("labelled") & captures.plain_values().isNull()
+    misfits = F.when(unusual, F.array_compact(F.transform(captures.field_texts(), misfit)))
     records = captures.records().withColumn("labelled", captures.field("label") != "")
-    return records.groupBy(*keys).agg(
+    return records.groupBy("file_id", "source_file", misfits.alias("misfits")).agg(
         F.count("*").alias("records"),
         F.count_if("labelled").alias("flows"),
         F.min("line_no").alias("first_line"),
@@ -67,7 +78,7 @@ def tally_records(captures: Captures, find_misfits: bool = False) -> DataFrame:
     )
 
 
-def widen(captures: Captures, tally: DataFrame) -> Captures:
+def _widened(captures: Captures, tally: DataFrame) -> Captures:
     """The captures with a double for every feature among the ``misfits`` of their tally."""
     misfits = tally.select(F.explode("misfits").alias("at")).agg(F.collect_set("at")).first()[0]
     features = tuple(
@@ -77,19 +88,21 @@ def widen(captures: Captures, tally: DataFrame) -> Captures:
     return replace(captures, features=features) if misfits else captures
 
 
-def id_ranges(tally: DataFrame, first_flow_id: int = 0) -> DataFrame:
+def _id_ranges(tally: DataFrame, first_flow_id: int) -> DataFrame:
     """Reserve a range of flow ids for each file of a tally, in the order of the file names.
 
     A record's id is its ``line_no`` plus its file's ``id_shift``. Ids thus follow the order of the
     lines, with gaps, and no line is sorted or shuffled to get one.
     """
     files = tally.groupBy("file_id", "source_file").agg(
+        F.sum("records").alias("records"),
         F.sum("flows").alias("flows"),
         F.max("last_line").alias("last_line"),
         (F.max("last_line") - F.min("first_line") + 1).alias("span"),
     )
     return with_running(files, ["source_file"], reserved=Running("sum", "span")).selectExpr(
         "file_id",
+        "records",
         "flows",
         f"{first_flow_id} + reserved AS next_flow_id",
         f"{first_flow_id} + reserved - 1 - last_line AS id_shift",
@@ -105,7 +118,7 @@ def validate_records(captures: Captures) -> DataFrame:
 
     checked = F.array_compact(F.transform(captures.field_texts(), bad_field))
     bad_fields, width = F.zeroifnull(F.array_size("_bad")), len(captures.fields)
-    field_count = F.expr("octet_length(line_text) - octet_length(replace(line_text, ',')) + 1")
+    field_count = F.expr("octet_length(cells) - octet_length(replace(cells, ',')) + 1")
     reason = (
         F.when(F.col("field_count") < width, "too_few_fields")
         .when(F.col("field_count") > width, "too_many_fields")

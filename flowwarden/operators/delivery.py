@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.rows import fingerprint
 from flowwarden.functions.times import epoch_seconds, floor_to, has_sent_time, utc_hour
 from flowwarden.operators.gates import require_rows
-from flowwarden.operators.lookups import broadcast_if_small
 from flowwarden.operators.messages import decode
 from flowwarden.operators.ordering import Running, block_of, top, with_running, with_totals
 from flowwarden.operators.replay import number_flows
@@ -21,30 +20,48 @@ from flowwarden.schema import (
     flow_fields_like,
 )
 from flowwarden.sources.storage import materialize
+from flowwarden.sources.tables import from_rows
+from flowwarden.sources.topics import LOG_SCHEMA, Topic
 
 # A percentile's rank is off by at most the number of messages over this.
 _PERCENTILE_ACCURACY = 2000
 
 
-def probe(messages: DataFrame, shown: int = 3) -> DataFrame:
+def probe(spark: SparkSession, topic: Topic, shown: int = 3) -> DataFrame:
     """The first messages of each partition, with the partition's and the topic's size.
 
-    Counting and ranking need the offsets only. Payloads are read up to the last offset shown.
+    One pass over the topic counts its offsets by block. Only the first blocks are then fetched.
     """
-    keys = ["partition_no", "offset_no"]
-    heads = top(messages.select(*keys), shown, ["offset_no"], ["partition_no"])
-    sizes = messages.groupBy("partition_no").agg(F.count("*").alias("partition_messages"))
-    heads = materialize(heads.join(sizes, "partition_no"))
-    last_offset, topic_messages = heads.agg(
-        F.max("offset_no"), F.expr("sum(partition_messages) FILTER (WHERE place = 1)")
-    ).first()
-    early = messages.where(F.col("offset_no") <= F.lit(last_offset))
+    blocks = (
+        topic.read(spark)
+        .groupBy("partition_no", block_of("offset_no"))
+        .agg(
+            F.count("*").alias("messages"),
+            F.min("offset_no").alias("low"),
+            F.max("offset_no").alias("high"),
+        )
+    )
+    counted = with_running(
+        materialize(blocks),
+        ["_block"],
+        ["partition_no"],
+        earlier=Running("sum", "messages", "before"),
+        size=Running("sum", "messages", "all"),
+    )
+    opening = counted.where(F.zeroifnull("earlier") < shown).groupBy("partition_no", "size")
+    partitions = opening.agg(F.min("low"), F.max("high")).collect()
+
+    ranges = {partition: (low, high) for partition, _, low, high in partitions}
+    early = topic.read_offsets(spark, ranges) if ranges else from_rows(spark, [], LOG_SCHEMA)
+    sizes = from_rows(spark, [row[:2] for row in partitions], "partition_no long, size long")
+    heads = top(early, shown, ["offset_no"], ["partition_no"]).join(sizes, "partition_no")
     details = ["label", "destination_port", "ingest_ts"]
-    return decode(early.join(broadcast_if_small(heads), keys), fields_of(*details)).select(
-        *keys,
+    return decode(heads, fields_of(*details)).select(
+        "partition_no",
+        "offset_no",
         *details,
-        "partition_messages",
-        F.lit(topic_messages).cast("bigint").alias("topic_messages"),
+        F.col("size").alias("partition_messages"),
+        F.lit(sum(row.size for row in partitions)).cast("bigint").alias("topic_messages"),
     )
 
 

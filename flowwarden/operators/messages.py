@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowwarden.functions import json_members
 from flowwarden.functions.binding import once
 from flowwarden.functions.rows import string_array
-from flowwarden.functions.times import epoch_seconds
+from flowwarden.functions.times import epoch_seconds, wall_clock
 from flowwarden.schema import MESSAGE_FIELDS, REPLAY_FIELDS, Field, flow_fields_like, quoted
 
 _FAULT = "_parse_fault"
@@ -19,12 +19,12 @@ _STRICT = {**json_members.STANDARD_JSON, "columnNameOfCorruptRecord": _FAULT}
 _WITH_NON_FINITE = {**_STRICT, "allowNonNumericNumbers": "true"}
 
 
-def encode(numbered: DataFrame) -> DataFrame:
-    """One JSON ``payload`` for each numbered flow, stamped with the time of sending."""
+def encode(numbered: DataFrame, sent_at: Column | None = None) -> DataFrame:
+    """One JSON ``payload`` for each numbered flow, stamped by the task that sends it."""
     fields = (*flow_fields_like(numbered.schema), *REPLAY_FIELDS)
     members = ", ".join(f"{quoted(f.column)} AS {quoted(f.source_name)}" for f in fields)
-    stamped = numbered.withColumn("ingest_ts", epoch_seconds(F.current_timestamp()))
-    return stamped.selectExpr(
+    sent_at = epoch_seconds(wall_clock()) if sent_at is None else sent_at
+    return numbered.withColumn("ingest_ts", sent_at).selectExpr(
         "dataset_row_index", "flow_id", f"to_json(struct({members})) AS payload"
     )
 

@@ -95,14 +95,29 @@ def block_of(key: str) -> Column:
     return F.shiftright(key, BLOCK_BITS).alias("_block")
 
 
+def position_index(rows: DataFrame, key: str) -> DataFrame:
+    """Each block's ``size``, its ``low`` and ``high`` key, and its first and last position."""
+    sizes = rows.groupBy(block_of(key)).agg(
+        F.count("*").alias("size"), F.min(key).alias("low"), F.max(key).alias("high")
+    )
+    return with_running(sizes, ["_block"], so_far=Running("sum", "size")).selectExpr(
+        "*", "so_far - size AS _first", "so_far - 1 AS _last"
+    )
+
+
 def with_position(
-    rows: DataFrame, key: str, name: str, skip: int = 0, limit: int | None = None
+    rows: DataFrame,
+    key: str,
+    name: str,
+    skip: int = 0,
+    limit: int | None = None,
+    index: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows from 0 by their unique integer ``key``.
 
     Only the positions from ``skip`` on are returned, at most ``limit`` of them. Rows are counted by
-    block from the key alone. Whole rows are then read for the wanted blocks only, shuffled once and
-    ranked within their block.
+    block from the key alone, unless their :func:`position_index` is given. Whole rows are then read
+    for the wanted blocks only, shuffled once and ranked within their block.
     """
     if skip < 0 or (limit is not None and limit < 0):
         raise ValueError("skip and limit must not be negative")
@@ -111,12 +126,7 @@ def with_position(
         late_enough = F.col(last) >= skip
         return late_enough if limit is None else late_enough & (F.col(first) - skip < limit)
 
-    sizes = rows.groupBy(block_of(key)).agg(
-        F.count("*").alias("size"), F.min(key).alias("low"), F.max(key).alias("high")
-    )
-    blocks = with_running(sizes, ["_block"], so_far=Running("sum", "size")).selectExpr(
-        "*", "so_far - size AS _first", "so_far - 1 AS _last"
-    )
+    blocks = position_index(rows, key) if index is None else index
     if skip or limit is not None:
         blocks = blocks.where(meets_slice("_first", "_last"))
         low, high = blocks.agg(F.min("low"), F.max("high")).first()

@@ -15,9 +15,16 @@ from flowwarden.sources.storage import materialize
 CHUNKS = 3
 
 
-def number_flows(flows: DataFrame, skip: int = 0, limit: int | None = None) -> DataFrame:
+def number_flows(
+    flows: DataFrame, skip: int = 0, limit: int | None = None, index: DataFrame | None = None
+) -> DataFrame:
     """A slice of the flows, each with its ``dataset_row_index`` in the whole table."""
-    return with_position(flows, "flow_id", "dataset_row_index", skip, limit)
+    return with_position(flows, "flow_id", "dataset_row_index", skip, limit, index)
+
+
+def slice_end(rows: int, skip: int, limit: int | None) -> int:
+    """The position after the last flow of a slice, which is the skip of the next one."""
+    return max(rows if limit is None else min(rows, skip + limit), skip)
 
 
 def chunk_limit(rows: int, chunks: int = CHUNKS) -> int:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from flowwarden.jobs.end_to_end import build_detector
 from flowwarden.jobs.unify import MergedTable, quarantine_captures
 from flowwarden.operators import capture_audits, traffic
-from flowwarden.operators.cleaning import clean_flows
+from flowwarden.operators.cleaning import clean_captures
 from flowwarden.plans import inputs
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.tables import read_table
@@ -56,8 +56,8 @@ def rate_repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_capture_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled record as a typed flow with repaired rates, in the unified table's shape."""
-    return clean_flows(inputs.captures_to_parse(spark, data_dir))
+    """Every labelled record as a typed flow with repaired rates: the table that cleaning writes."""
+    return clean_captures(inputs.captures_to_parse(spark, data_dir)).flows
 
 
 def merge_captures_into_unified(spark: SparkSession, data_dir: str) -> DataFrame:

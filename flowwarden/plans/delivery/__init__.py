@@ -13,6 +13,7 @@ from flowwarden.schema import fields_of
 from flowwarden.sources.storage import scratch_folder
 from flowwarden.sources.tables import read_table
 from flowwarden.sources.topics import FolderTopic
+from flowwarden.streaming.paced_replay import RATE
 
 
 def replay_flows_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,26 @@ def replay_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return _sent_flows(spark, topic)
 
 
+def replay_interrupt_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interrupt a paced replay after a second, finish it from the reported skip; list the topic."""
+    topic = FolderTopic(scratch_folder(spark, "topic"))
+    flows = read_table(spark, data_dir, "unified_flows")
+
+    def has_messages() -> bool:
+        return topic.end_offset(spark) > 0
+
+    skip = replay(flows, topic, RATE, batch_seconds=1, interrupted=has_messages).next_skip
+    second_run_offset = topic.end_offset(spark)
+    replay(flows, topic, skip=skip)
+    shown = ["dataset_row_index", "label", "source_file"]
+    return decode(topic.read(spark), fields_of(*shown, "ingest_ts")).selectExpr(
+        *shown,
+        f"if(offset_no < {second_run_offset}, 1, 2) AS run_no",
+        f"{skip}L AS reported_skip",
+        "ingest_ts",
+    )
+
+
 def replay_missing_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every flow that the broker log lacks, lost or never sent; return the new messages."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
@@ -52,7 +73,7 @@ def replay_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the topic and the first three messages of each partition."""
-    return delivery.probe(inputs.topic(data_dir).read(spark))
+    return delivery.probe(spark, inputs.topic(data_dir))
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def stream_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "store")
     report = consumer.ProgressReport(spark, inputs.topic(data_dir), f"{folder}/progress")
     store, checkpoint = f"{folder}/flows", f"{folder}/checkpoint"
-    consumer.consume(message_stream(spark, data_dir), store, checkpoint, on_progress=report)
+    consumer.consume(message_stream(spark, data_dir), store, checkpoint, progress=report)
     return report.read()
 
 

@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowwarden.operators.captures import Captures
+from flowwarden.schema import FEATURES, Field
+from flowwarden.sources.storage import materialize
+
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a task.
 _ROW_IN_TASK = (1 << 33) - 1
 # Line numbers leave this much room for each byte of a split, far more than its task has rows.
@@ -33,8 +37,10 @@ def list_capture_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def read_capture_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Read CSV files, folders or patterns into the ``files`` and ``lines`` of a set of captures.
+def read_captures(
+    spark: SparkSession, paths: Sequence[str], features: Sequence[Field] = FEATURES
+) -> Captures:
+    """Read CSV files, folders or patterns. Fields may be quoted, but not span lines.
 
     They are read as text, in splits, because Spark's CSV reader would apply one file's column order
     to all of them. The header is among the lines too, where it is skipped like any repeated header.
@@ -61,7 +67,8 @@ def read_capture_files(spark: SparkSession, paths: Sequence[str]) -> tuple[DataF
             F.max("arrived_at").alias("arrived_at"),
         )
     )
-    return files, text.select("file_id", line_no, "line_text")
+    lines = text.select("file_id", line_no, "line_text")
+    return Captures(materialize(files), lines, features, quoting=True)
 
 
 def _file_name() -> Column:

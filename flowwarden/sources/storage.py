@@ -83,6 +83,9 @@ def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """Of the names in a folder that match a pattern, the one that sorts last."""
     file_system, path = _locate(spark, f"{folder}/{pattern}")
     matches = file_system.globStatus(path)
+    if matches and "/" in pattern:
+        # Hadoop sorts by whole path, which is the order of the names only within one folder.
+        return max(match.getPath().getName() for match in matches)
     return matches[-1].getPath().getName() if matches else None
 
 

@@ -6,20 +6,33 @@ Both kinds are read with the columns of :data:`LOG_SCHEMA`, so jobs do not care
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
+import pyspark
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.listener import SourceProgress
 
+from flowwarden.functions.times import wall_clock
 from flowwarden.sources import storage
 from flowwarden.sources.tables import stream_table, write_table
 
 FLOW_TOPIC = "network-flows"
 LOG_SCHEMA = "topic string, partition_no long, offset_no long, broker_ts timestamp, payload binary"
 
+KAFKA_CONNECTOR = f"org.apache.spark:spark-sql-kafka-0-10_2.13:{pyspark.__version__}"
+
+OffsetRanges = Mapping[int, tuple[int, int]]
+# Takes the messages consumed so far and, after the commit, the source's progress. None is unknown.
+BacklogGauge = Callable[[int, SourceProgress | None], int | None]
+
 _MESSAGES_PER_TASK = 250_000
 
 
@@ -29,6 +42,9 @@ class Topic(Protocol):
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest offset to the present end."""
 
+    def read_offsets(self, spark: SparkSession, ranges: OffsetRanges) -> DataFrame:
+        """The messages of one or more partitions, each from its first to its last offset."""
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """All messages from the earliest offset on, as they arrive."""
 
@@ -38,8 +54,8 @@ class Topic(Protocol):
         ``send_id`` is the same whenever one and the same send is tried again.
         """
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        """The messages still waiting for a consumer that has taken ``consumed`` of them."""
+    def backlog_gauge(self, spark: SparkSession) -> BacklogGauge:
+        """A cheap way to tell, batch after batch, how many messages wait for a consumer."""
 
 
 @dataclass(frozen=True)
@@ -64,6 +80,17 @@ class KafkaTopic:
         batch = self.messages_per_batch or 2 * cores * _MESSAGES_PER_TASK
         return {**self.source_options(), "maxOffsetsPerTrigger": str(batch)}
 
+    def range_options(self, ranges: OffsetRanges) -> dict[str, str]:
+        def by_topic(value) -> str:
+            return json.dumps({self.name: value})
+
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "assign": by_topic(list(ranges)),
+            "startingOffsets": by_topic({part: first for part, (first, _) in ranges.items()}),
+            "endingOffsets": by_topic({part: last + 1 for part, (_, last) in ranges.items()}),
+        }
+
     def sink_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -73,22 +100,45 @@ class KafkaTopic:
         }
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return as_log(spark.read.load(format="kafka", **self.source_options()))
+        with _connector_required():
+            return as_log(spark.read.load(format="kafka", **self.source_options()))
+
+    def read_offsets(self, spark: SparkSession, ranges: OffsetRanges) -> DataFrame:
+        with _connector_required():
+            return as_log(spark.read.load(format="kafka", **self.range_options(ranges)))
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         options = self.stream_options(spark.sparkContext.defaultParallelism)
-        return as_log(spark.readStream.load(format="kafka", **options))
+        with _connector_required():
+            return as_log(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, first_index: int, send_id: str) -> int:
         sent = Observation()
         values = messages.selectExpr("payload AS value").observe(sent, F.count("*").alias("rows"))
-        values.write.save(format="kafka", mode="append", **self.sink_options())
+        with _connector_required():
+            values.write.save(format="kafka", mode="append", **self.sink_options())
         return sent.get["rows"]
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        newest = json.loads(source.latestOffset)[self.name]
-        taken = json.loads(source.endOffset)[self.name]
-        return sum(offset - taken.get(partition, 0) for partition, offset in newest.items())
+    def backlog_gauge(self, spark: SparkSession) -> BacklogGauge:
+        def backlog(consumed: int, source: SourceProgress | None) -> int | None:
+            if source is None:
+                return None
+            newest = json.loads(source.latestOffset)[self.name]
+            taken = json.loads(source.endOffset)[self.name]
+            return sum(offset - taken.get(partition, 0) for partition, offset in newest.items())
+
+        return backlog
+
+
+@contextmanager
+def _connector_required() -> Iterator[None]:
+    try:
+        yield
+    except AnalysisException as error:
+        if "Failed to find data source: kafka" not in str(error):
+            raise
+        advice = f"start Spark with spark.jars.packages={KAFKA_CONNECTOR}"
+        raise RuntimeError(f"The Kafka connector is missing: {advice}") from error
 
 
 def as_log(records: DataFrame) -> DataFrame:
@@ -123,21 +173,32 @@ class FolderTopic:
         """The messages with the ``dataset_row_index`` and ``flow_id`` noted at sending."""
         return self._read(spark, f"{LOG_SCHEMA}, dataset_row_index bigint, flow_id bigint")
 
+    def read_offsets(self, spark: SparkSession, ranges: OffsetRanges) -> DataFrame:
+        wanted = (
+            f"(partition_no = {partition} AND offset_no BETWEEN {first} AND {last})"
+            for partition, (first, last) in ranges.items()
+        )
+        return self.read(spark).where(" OR ".join(wanted))
+
     def read_stream(self, spark: SparkSession) -> DataFrame:
         return self._own(stream_table(spark, self.location, LOG_SCHEMA, self.files_per_batch))
 
+    def end_offset(self, spark: SparkSession) -> int:
+        """The offset at which the next send starts, in every partition."""
+        newest = storage.last_name(spark, self.location, "[0-9]*-*")
+        return int(newest.partition("-")[0]) if newest else 0
+
     def publish(self, messages: DataFrame, first_index: int, send_id: str) -> int:
         spark = messages.sparkSession
         if storage.last_name(spark, self.location, f"[0-9]*-{send_id}"):
             return 0
-        newest = storage.last_name(spark, self.location, "[0-9]*-*")
-        start = int(newest.partition("-")[0]) if newest else 0
+        start = self.end_offset(spark)
         step = f"(dataset_row_index - {first_index}) DIV {self.partitions}"
         log = messages.select(
             F.lit(self.name).alias("topic"),
             F.expr(f"dataset_row_index % {self.partitions} AS partition_no"),
             F.expr(f"{start} + {step} AS offset_no"),
-            F.expr("current_timestamp() AS broker_ts"),
+            wall_clock().alias("broker_ts"),
             F.expr("binary(payload) AS payload"),
             "dataset_row_index",
             "flow_id",
@@ -147,8 +208,20 @@ class FolderTopic:
         storage.rename(spark, hidden, f"{self.location}/{sent['end']:019d}-{send_id}")
         return sent["rows"]
 
-    def backlog(self, spark: SparkSession, source: SourceProgress, consumed: int) -> int:
-        return self.read(spark).count() - consumed
+    def backlog_gauge(self, spark: SparkSession) -> BacklogGauge:
+        """Counts the topic now, and from then on only the files that are new."""
+        counted, messages = set(), 0
+
+        def backlog(consumed: int, source: SourceProgress | None) -> int:
+            nonlocal messages
+            if new_files := set(self.read(spark).inputFiles()) - counted:
+                patterns = (re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(uri)) for uri in new_files)
+                messages += self._own(spark.read.schema(LOG_SCHEMA).parquet(*patterns)).count()
+                counted.update(new_files)
+            return messages - consumed
+
+        backlog(0, None)
+        return backlog
 
     def _read(self, spark: SparkSession, schema: str) -> DataFrame:
         return self._own(spark.read.schema(schema).parquet(self.location, recursiveFileLookup=True))

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+import time
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.streaming.listener import SourceProgress, StreamingQueryProgress
+from pyspark.sql.types import StructType
 
 from flowwarden.operators.messages import decode, fault_reason, payload_text
 from flowwarden.schema import FLOW_FIELDS, REPLAY_FIELDS, Field, columns_of, quoted
@@ -25,7 +28,10 @@ PREVIEW_ROWS = 5
 
 # A record's id is its message's place in the topic, so it is the same when a batch runs again.
 _RECORD_ID = "shiftleft(offset_no, 16) | partition_no AS record_id"
-_CONSUMED = "consumed"
+_PROGRESS = (
+    "started_at timestamp, messages bigint, batch_seconds double, messages_per_second double,"
+    " consumed_so_far bigint, backlog_messages bigint"
+)
 
 
 def consume(
@@ -36,36 +42,46 @@ def consume(
     fields: Sequence[Field] = FLOW_FIELDS,
     keep_replay_columns: bool = False,
     schedule: Schedule = CATCH_UP,
-    on_progress: Callable[[StreamingQueryProgress], None] | None = None,
+    progress: ProgressReport | None = None,
 ) -> None:
     """Append a stream of messages to the store, each exactly once and with its batch's time.
 
     With a ``quarantine``, faulty messages go there instead. Without one they are stored too, null
     in whatever could not be read. ``keep_replay_columns`` also stores the sent time and row index,
     by which flows that were sent twice can be told from equal flows.
+
+    With a quarantine or a ``progress`` report, the store has a folder for each batch. A store that
+    was begun in one of the two layouts cannot be continued in the other.
     """
-    declared = (*fields, *REPLAY_FIELDS)
-    stamped = messages.withColumn("processing_ts", F.current_timestamp())
-    counted = stamped.observe(_CONSUMED, F.count("*").alias("messages"))
+    spark, declared = messages.sparkSession, (*fields, *REPLAY_FIELDS)
+    decoded = decode(messages.withColumn("processing_ts", F.current_timestamp()), declared)
     values = columns_of(declared if keep_replay_columns else fields)
-    stored = [_RECORD_ID, *map(quoted, values), "processing_ts"]
-
-    if quarantine is None:
-        flows = decode(counted, declared).selectExpr(*stored)
-        writer = flows.writeStream.format("parquet").option("path", store)
-    else:
-        sound, faulty = BatchTable(store), BatchTable(quarantine)
-        for table in (sound, faulty):
-            table.require_checkpoint(messages.sparkSession, checkpoint)
-
-        def route(batch: DataFrame, batch_id: int) -> None:
-            with storage.cached(batch):
-                sound.write(batch.where("fault IS NULL").drop("fault"), batch_id)
-                faulty.write(batch.where("fault IS NOT NULL").select("fault.*"), batch_id)
-
-        checked = _with_fault(decode(counted, declared)).selectExpr(*stored, "fault")
-        writer = checked.writeStream.foreachBatch(route)
-    run_stream(messages.sparkSession, writer, checkpoint, schedule, on_progress=on_progress)
+    stored, sound = [_RECORD_ID, *map(quoted, values), "processing_ts"], BatchTable(store)
+
+    by_batch = quarantine or progress
+    if storage.exists(spark, f"{store}/_spark_metadata") if by_batch else sound.has_batches(spark):
+        raise ValueError(f"{store} was begun with other settings for quarantine and progress")
+    if not by_batch:
+        writer = decoded.selectExpr(*stored).writeStream.format("parquet").option("path", store)
+        run_stream(writer, checkpoint, schedule)
+        return
+
+    for location in filter(None, (store, quarantine)):
+        BatchTable(location).require_checkpoint(spark, checkpoint)
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        started = time.time()
+        with storage.cached(batch):
+            sound.write(batch.where("fault IS NULL").drop("fault"), batch_id)
+            if quarantine:
+                faults = batch.where("fault IS NOT NULL").select("fault.*")
+                BatchTable(quarantine).write(faults, batch_id)
+            if progress:
+                progress.record(batch_id, batch.count(), started)
+
+    checked = _with_fault(decoded) if quarantine else decoded.withColumn("fault", F.lit(None))
+    writer = checked.selectExpr(*stored, "fault").writeStream.foreachBatch(route)
+    run_stream(writer, checkpoint, schedule, on_progress=progress and progress.complete)
 
 
 def _with_fault(decoded: DataFrame) -> DataFrame:
@@ -81,32 +97,43 @@ def _with_fault(decoded: DataFrame) -> DataFrame:
 
 
 class ProgressReport:
-    """An ``on_progress`` for :func:`consume` that logs every batch and adds it to a table."""
+    """A table with the size, rate and backlog of every batch of :func:`consume`.
 
-    _SCHEMA = (
-        "started_at string, messages bigint, batch_seconds double, messages_per_second double,"
-        " consumed_so_far bigint, backlog_messages bigint"
-    )
+    A batch writes its row before it is committed, so no stop can leave a batch unreported.
+    """
 
     def __init__(self, spark: SparkSession, topic: Topic, location: str) -> None:
-        self._spark, self._topic, self._table = spark, topic, BatchTable(location)
-        self._consumed = 0
-        if self._table.has_batches(spark):
-            self._consumed = self.read().agg(F.max("consumed_so_far")).first()[0]
-
-    def __call__(self, progress: StreamingQueryProgress) -> None:
-        messages = progress.observedMetrics[_CONSUMED]["messages"]
-        seconds = max(progress.batchDuration, 1) / 1000
-        self._consumed += messages
-        backlog = self._topic.backlog(self._spark, progress.sources[0], self._consumed)
-        batch_id, rate = progress.batchId, messages / seconds
-        logger.info("Batch %d: %d messages at %.0f/s, %d left", batch_id, messages, rate, backlog)
-        figures = (progress.timestamp, messages, seconds, rate, self._consumed, backlog)
-        row = from_rows(self._spark, [figures], self._SCHEMA)
-        self._table.write(row.withColumn("started_at", F.to_timestamp("started_at")), batch_id)
+        self._spark, self._table = spark, BatchTable(location)
+        self._backlog = topic.backlog_gauge(spark)
+        self._consumed_before: dict[int, int] = {}
+        self._without_backlog: dict[int, tuple] = {}
+
+    def record(self, batch_id: int, messages: int, started: float) -> None:
+        if (before := self._consumed_before.get(batch_id)) is None:
+            earlier = self.read().where(F.col("batch_id") < batch_id)
+            before = earlier.agg(F.sum("messages")).first()[0] or 0
+        consumed, seconds = before + messages, time.time() - started
+        self._consumed_before = {batch_id + 1: consumed}
+        started_at = datetime.fromtimestamp(started, UTC)
+        self._write(batch_id, (started_at, messages, seconds, messages / seconds, consumed), None)
+
+    def complete(self, progress: StreamingQueryProgress) -> None:
+        """Fill in a backlog that a broker tells only once the batch is committed."""
+        if figures := self._without_backlog.pop(progress.batchId, None):
+            self._write(progress.batchId, figures, progress.sources[0])
 
     def read(self) -> DataFrame:
-        return self._table.read(self._spark).selectExpr("bigint(batch_id)", "* EXCEPT (batch_id)")
+        rows = self._table.read(self._spark, StructType.fromDDL(_PROGRESS))
+        return rows.selectExpr("batch_id", "* EXCEPT (batch_id)")
+
+    def _write(self, batch_id: int, figures: tuple, source: SourceProgress | None) -> None:
+        _, messages, _, rate, consumed = figures
+        backlog = self._backlog(consumed, source)
+        self._table.write(from_rows(self._spark, [(*figures, backlog)], _PROGRESS), batch_id)
+        if backlog is None:
+            self._without_backlog[batch_id] = figures
+        else:
+            logger.info("Batch %d: %d rows at %.0f/s, %d left", batch_id, messages, rate, backlog)
 
 
 def preview(
@@ -141,5 +168,5 @@ def preview(
 
     stamped = messages.withColumn("processing_ts", F.current_timestamp())
     writer = stamped.writeStream.foreachBatch(show)
-    run_stream(spark, writer, f"{folder}/checkpoint", schedule, until=has_seen_enough)
+    run_stream(writer, f"{folder}/checkpoint", schedule, until=has_seen_enough)
     return shown.read(spark, parsed(stamped).schema)

@@ -1,69 +1,83 @@
 """Each detector's accuracy by the hour, from the stream of its verdicts.
 
 A redelivered verdict must count once however late it comes. ``dropDuplicates`` would have to hold
-every verdict in the executors' state for ever. Verdicts are logged by hour instead. A batch looks
-its own up in the log, adds the new ones, and sums up again just the hours that it touches.
+every verdict in the executors' state for ever. Verdicts are logged in the order of their records
+instead. A batch looks its own up there, and adds the counts of the new ones to their hours.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.times import utc_hour
 from flowwarden.operators.lookups import broadcast_if_small
 from flowwarden.operators.verdicts import judged
-from flowwarden.sources import storage
-from flowwarden.sources.tables import read_output, replace_partitions
-from flowwarden.streaming.runner import CATCH_UP, Schedule, run_stream
+from flowwarden.sources.storage import cached
+from flowwarden.streaming.live_tables import CompactingTable
+from flowwarden.streaming.runner import CATCH_UP, Schedule
 
-_HOURS = (
-    "model_id bigint, hour_start timestamp, verdicts bigint, false_alarms bigint, misses bigint,"
-    " accuracy double, hour bigint"
+_VERDICTS = (
+    "record_id bigint, model_id bigint, binary_label double, prediction double,"
+    " attack_probability double, scored_at timestamp"
 )
+_HOURS = "model_id long, hour_start timestamp, verdicts long, false_alarms long, misses long"
+_LOOKUP_RANGES = 32
 
 
 def track(verdicts: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> None:
-    """Keep the log ``verdicts`` free of redeliveries, and upsert its sums into ``hours``."""
-    log = f"{folder}/verdicts"
+    """Keep the log ``verdicts`` free of redeliveries, and merge its counts into ``hours``."""
+    log, hours = CompactingTable(f"{folder}/verdicts", _VERDICTS, _by_record), _hours(folder)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark, arrived = batch.sparkSession, batch.withColumn("batch_id", F.lit(batch_id))
-        reader = spark.read.schema(arrived.schema).option("basePath", log)
-        with storage.cached(batch):
-            # This grows with the time that a batch spans, not with its rows.
-            hours = [f"{log}/hour={row.hour}" for row in batch.select("hour").distinct().collect()]
-            if not hours:
-                return
-            new = arrived.distinct()
-            if known := [hour for hour in hours if storage.exists(spark, hour)]:
-                new = _not_among(new, reader.parquet(*known).where(F.col("batch_id") < batch_id))
-            replace_partitions(new, log, "hour", "batch_id")
-        replace_partitions(_accuracy(reader.parquet(*hours)), f"{folder}/hours", "hour")
-
-    by_hour = judged(verdicts).withColumn("hour", F.unix_seconds(utc_hour("scored_at")))
-    writer = by_hour.writeStream.foreachBatch(upsert)
-    run_stream(verdicts.sparkSession, writer, f"{folder}/checkpoint", schedule)
+        with cached(batch), cached(_new(batch, log.read(batch.sparkSession, batch_id))) as new:
+            counts = new.select(
+                "model_id",
+                utc_hour("scored_at").alias("hour_start"),
+                F.expr("1L AS verdicts"),
+                F.expr("bigint(prediction > binary_label) AS false_alarms"),
+                F.expr("bigint(prediction < binary_label) AS misses"),
+            )
+            hours.write(counts, batch_id)
+            log.write(new, batch_id)
+
+    hours.follow(judged(verdicts), f"{folder}/checkpoint", schedule, upsert)
 
 
 def view(spark: SparkSession, folder: str) -> DataFrame:
     """The verdicts, errors and accuracy of each detector in each UTC hour."""
-    return read_output(spark, f"{folder}/hours", _HOURS).drop("hour")
+    accuracy = "(verdicts - false_alarms - misses) / verdicts AS accuracy"
+    return _summed(_hours(folder).read(spark)).selectExpr("*", accuracy)
+
+
+def _hours(folder: str) -> CompactingTable:
+    return CompactingTable(f"{folder}/hours", _HOURS, _summed)
+
 
+def _summed(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("verdicts", "false_alarms", "misses"))
+    return counts.groupBy("model_id", "hour_start").agg(*sums)
 
-def _not_among(arrived: DataFrame, logged: DataFrame) -> DataFrame:
+
+def _by_record(verdicts: DataFrame) -> DataFrame:
+    return verdicts.orderBy(verdicts.columns)
+
+
+def _new(arrived: DataFrame, logged: DataFrame) -> DataFrame:
     """The arrivals that are not logged yet. Only the log's rows of their records are shuffled."""
     records = broadcast_if_small(arrived.select("record_id").distinct())
-    verdict = F.struct(*(name for name in arrived.columns if name != "batch_id")).alias("_verdict")
-    copies = logged.join(records, "record_id", "left_semi").select(verdict)
-    return arrived.select("*", verdict).join(copies, "_verdict", "left_anti").drop("_verdict")
-
-
-def _accuracy(verdicts: DataFrame) -> DataFrame:
-    return verdicts.groupBy("hour", "model_id").agg(
-        F.timestamp_seconds("hour").alias("hour_start"),
-        F.count("*").alias("verdicts"),
-        F.expr("count_if(prediction > binary_label) AS false_alarms"),
-        F.expr("count_if(prediction < binary_label) AS misses"),
-        F.expr("count_if(prediction = binary_label) / count(*) AS accuracy"),
-    )
+    verdict = F.struct(*logged.columns).alias("verdict")
+    copies = logged.where(_near_records(arrived)).join(records, "record_id", "left_semi")
+    return arrived.select(verdict).subtract(copies.select(verdict)).select("verdict.*")
+
+
+def _near_records(arrived: DataFrame) -> Column:
+    """A few ranges of ids that hold all arrivals, so that the scan skips most of the log."""
+    low, high = arrived.agg(F.min("record_id"), F.max("record_id")).first()
+    width = 1 if low is None else (high - low) // _LOOKUP_RANGES + 1
+    cells = arrived.groupBy(F.expr(f"record_id DIV {width}"))
+    ranges = cells.agg(F.min("record_id"), F.max("record_id")).collect()
+    return reduce(or_, (F.col("record_id").between(*own[1:]) for own in ranges), F.lit(False))

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.functions.labels import is_attack
-from flowwarden.functions.times import has_sent_time
+from flowwarden.functions.times import floor_to, has_sent_time
 from flowwarden.operators.lookups import with_group_total
 from flowwarden.operators.messages import decode
 from flowwarden.schema import INGEST_TS, LABEL
-from flowwarden.streaming.monitors import slots
+from flowwarden.streaming.live_tables import CompactingTable
 from flowwarden.streaming.runner import CATCH_UP, Schedule
 
 WINDOW_SECONDS = 60
@@ -22,26 +22,18 @@ SLIDE_SECONDS = 10
 _SLIDES = "slide bigint, label string, flows bigint"
 
 
-def track(
-    messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP, lateness: str | None = None
-) -> None:
-    """Count the messages that have a sent time, by slide and label."""
+def track(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> None:
+    """Count the messages that have a sent time, however late they come, by slide and label."""
     sent = decode(messages, [LABEL, INGEST_TS]).where(has_sent_time())
-    timed = sent.select("label", F.timestamp_seconds(F.floor("ingest_ts")).alias("sent_at"))
-    counts = (
-        slots.forgetting(timed, "sent_at", lateness)
-        .groupBy(F.window("sent_at", f"{SLIDE_SECONDS} seconds"), "label")
-        .count()
-        .selectExpr("unix_seconds(window.start) AS slide", "label", "count AS flows")
-    )
-    slots.keep_updated(counts, folder, schedule)
+    slide = floor_to(F.floor("ingest_ts"), SLIDE_SECONDS).alias("slide")
+    counts = sent.select(slide, "label", F.expr("1L AS flows"))
+    _slides(folder).follow(counts, f"{folder}/checkpoint", schedule)
 
 
 def view(spark: SparkSession, folder: str) -> DataFrame:
     """The flows of each attack type in each window, and their share of all its messages."""
     starts = F.expr(f"sequence(slide - {WINDOW_SECONDS - SLIDE_SECONDS}, slide, {SLIDE_SECONDS})")
-    slides = slots.current(spark, folder, _SLIDES, ["slide", "label"])
-    parts = slides.withColumn("window_start_s", F.explode(starts))
+    parts = _slides(folder).read(spark).withColumn("window_start_s", F.explode(starts))
     attacks = (
         parts.where(is_attack())
         .groupBy("window_start_s", F.col("label").alias("attack_type"))
@@ -50,3 +42,10 @@ def view(spark: SparkSession, folder: str) -> DataFrame:
     window_flows = F.sum("flows").alias("window_flows")
     windows = with_group_total(attacks, parts, "window_start_s", window_flows)
     return windows.selectExpr("*", "flows / window_flows AS share")
+
+
+def _slides(folder: str) -> CompactingTable:
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("slide", "label").agg(F.sum("flows").alias("flows"))
+
+    return CompactingTable(f"{folder}/slides", _SLIDES, summed)

@@ -10,8 +10,8 @@ from flowwarden.functions.numbers import percent
 from flowwarden.operators.messages import decode
 from flowwarden.schema import LABEL
 from flowwarden.sources.storage import cached
-from flowwarden.sources.tables import overwrite, read_output
-from flowwarden.streaming.runner import CATCH_UP, Schedule, run_stream
+from flowwarden.streaming.live_tables import LiveTable
+from flowwarden.streaming.runner import CATCH_UP, Schedule
 
 _SUMMARY = (
     "label string, traffic_type string, flows bigint, percent_of_all double, last_seen timestamp"
@@ -21,29 +21,33 @@ _SUMMARY = (
 def track(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> None:
     """Write the table ``summary`` anew after every batch, since any message changes all shares."""
     traffic_type = F.when(is_benign(), "Benign").when(is_attack(), "Attack").otherwise("Unlabelled")
-
-    def publish(counts: DataFrame, batch_id: int) -> None:
+    summary = _summary(folder)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        counts = (
+            batch.union(summary.read(batch.sparkSession, batch_id).select(batch.columns))
+            .groupBy("label")
+            .agg(F.sum("flows").alias("flows"), F.max("last_seen").alias("last_seen"))
+        )
         with cached(counts):
             total = counts.agg(F.zeroifnull(F.sum("flows"))).first()[0]
-            summary = counts.withColumn("total", F.lit(total)).select(
+            shares = counts.withColumn("total", F.lit(total)).select(
                 "label",
                 traffic_type.alias("traffic_type"),
                 "flows",
                 percent("flows", "total").alias("percent_of_all"),
                 "last_seen",
             )
-            overwrite(summary, f"{folder}/summary")
+            summary.write(shares, batch_id)
 
-    writer = (
-        decode(messages, [LABEL])
-        .groupBy("label")
-        .agg(F.count("*").alias("flows"), F.max("broker_ts").alias("last_seen"))
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-    )
-    run_stream(messages.sparkSession, writer, f"{folder}/checkpoint", schedule)
+    arrivals = decode(messages, [LABEL]).selectExpr("label", "1L AS flows", "broker_ts last_seen")
+    summary.follow(arrivals, f"{folder}/checkpoint", schedule, update)
 
 
 def view(spark: SparkSession, folder: str) -> DataFrame:
     """One row for each label. Messages without one, readable or not, share the null label."""
-    return read_output(spark, f"{folder}/summary", _SUMMARY)
+    return _summary(folder).read(spark)
+
+
+def _summary(folder: str) -> LiveTable:
+    return LiveTable(f"{folder}/summary", _SUMMARY)

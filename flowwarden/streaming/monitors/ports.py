@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from flowwarden.operators.messages import decode
 from flowwarden.schema import fields_of
 from flowwarden.sources.storage import cached
-from flowwarden.sources.tables import from_rows, overwrite, read_output
-from flowwarden.streaming.batch_table import BatchTable
-from flowwarden.streaming.runner import CATCH_UP, Schedule, run_stream
+from flowwarden.sources.tables import from_rows
+from flowwarden.streaming.live_tables import LiveTable
+from flowwarden.streaming.runner import CATCH_UP, Schedule
 
 HEAVY_PERCENT = 1
 COUNTERS = 1000
@@ -24,40 +24,42 @@ _HEAVY = "destination_port bigint, estimated_flows bigint, total_flows bigint"
 
 
 def track(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> None:
-    """Merge each batch's exact counts into the summary, and write the table ``heavy`` anew."""
-    summaries = BatchTable(f"{folder}/summaries")
+    """Merge each batch's exact counts into the table ``summary``."""
+    table = summary(folder)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id:
-            batch = batch.unionByName(summaries.read_batch(spark, batch_id - 1))
-        with cached(batch.groupBy("destination_port").agg(F.sum("flows").alias("flows"))) as counts:
+        both = batch.unionByName(table.read(spark, batch_id))
+        with cached(both.groupBy("destination_port").agg(F.sum("flows").alias("flows"))) as counts:
             total = counts.agg(F.sum("flows")).first()[0] or 0
             counters = _shrink(counts)
-        # The row without a port holds the flows that no counter accounts for any more.
-        forgotten = total - sum(counters.values())
-        summary = [*counters.items(), (None, forgotten)]
-        summaries.write(from_rows(spark, summary, _SUMMARY).coalesce(1), batch_id)
-        most_missed = forgotten // (COUNTERS + 1)
-        heavy = [
-            (port, flows, total)
-            for port, flows in counters.items()
-            if (flows + most_missed) * 100 >= total * HEAVY_PERCENT
-        ]
-        overwrite(from_rows(spark, heavy, _HEAVY).coalesce(1), f"{folder}/heavy")
+        rows = [*counters.items(), (None, total - sum(counters.values()))]
+        table.write(from_rows(spark, rows, _SUMMARY).coalesce(1), batch_id)
 
     ports = (
         decode(messages, fields_of("destination_port"))
         .where("destination_port IS NOT NULL")
         .selectExpr("destination_port", "1L AS flows")
     )
-    writer = ports.writeStream.foreachBatch(update)
-    run_stream(messages.sparkSession, writer, f"{folder}/checkpoint", schedule)
+    table.follow(ports, f"{folder}/checkpoint", schedule, update)
 
 
 def view(spark: SparkSession, folder: str) -> DataFrame:
     """Each heavy port with its estimated flows and the exact number of all flows with a port."""
-    return read_output(spark, f"{folder}/heavy", _HEAVY)
+    counters = dict(summary(folder).read(spark).collect())
+    total = sum(counters.values())
+    most_missed = counters.pop(None, 0) // (COUNTERS + 1)
+    heavy = [
+        (port, flows, total)
+        for port, flows in counters.items()
+        if (flows + most_missed) * 100 >= total * HEAVY_PERCENT
+    ]
+    return from_rows(spark, heavy, _HEAVY)
+
+
+def summary(folder: str) -> LiveTable:
+    """The counters, and a row without a port for the flows that none accounts for any more."""
+    return LiveTable(f"{folder}/summary", _SUMMARY)
 
 
 def _shrink(counts: DataFrame) -> dict[int, int]:

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowwarden.functions.times import MICROS_PER_SECOND
+from flowwarden.functions.times import MICROS_PER_SECOND, floor_to
 from flowwarden.operators.ordering import Running, with_running
-from flowwarden.streaming.monitors import slots
+from flowwarden.streaming.live_tables import CompactingTable
 from flowwarden.streaming.runner import CATCH_UP, Schedule
 
 SILENCE_SECONDS = 15
@@ -24,43 +24,43 @@ _SLOTS = (
 )
 
 
-def track(
-    messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP, lateness: str | None = None
-) -> None:
-    """Sum up each partition's messages by slot of arrival time."""
-    counts = (
-        slots.forgetting(messages, "broker_ts", lateness)
-        .groupBy(*_PARTITION, F.window("broker_ts", f"{SILENCE_SECONDS} seconds"))
-        .agg(
-            F.min("broker_ts").alias("first_ts"),
-            F.max("broker_ts").alias("last_ts"),
-            F.count("*").alias("messages"),
-            F.zeroifnull(F.sum(F.length("payload"))).alias("payload_bytes"),
-            F.min("offset_no").alias("first_offset"),
-            F.max("offset_no").alias("last_offset"),
-        )
-        .selectExpr("* EXCEPT (window)", "unix_seconds(window.start) AS slot")
+def track(messages: DataFrame, folder: str, schedule: Schedule = CATCH_UP) -> None:
+    """Sum up each partition's messages, however late they come, by slot of arrival time."""
+    singles = messages.select(
+        *_PARTITION,
+        floor_to(F.unix_seconds("broker_ts"), SILENCE_SECONDS).alias("slot"),
+        *(F.col("broker_ts").alias(name) for name in ("first_ts", "last_ts")),
+        F.expr("1L AS messages"),
+        F.expr("bigint(zeroifnull(length(payload))) AS payload_bytes"),
+        *(F.col("offset_no").alias(name) for name in ("first_offset", "last_offset")),
     )
-    slots.keep_updated(counts, folder, schedule)
+    _slots(folder).follow(singles, f"{folder}/checkpoint", schedule)
 
 
 def view(spark: SparkSession, folder: str) -> DataFrame:
     """Every session, the open ones included, with its times, size and offsets."""
     keys = [*_PARTITION, "slot"]
-    filled = slots.current(spark, folder, _SLOTS, keys)
+    filled = _summed(_slots(folder).read(spark))
     before = filled.selectExpr(*_PARTITION, f"slot + {SILENCE_SECONDS} AS slot", "last_ts AS heard")
     silence = F.unix_micros("first_ts") - F.unix_micros("heard")
     goes_on = silence <= SILENCE_SECONDS * MICROS_PER_SECOND
     opened = F.when(goes_on, None).otherwise(F.col("first_ts"))
     linked = filled.join(before, keys, "left")
-    return (
-        with_running(linked, ["slot"], _PARTITION, session_start=Running("max", opened))
-        .groupBy(*_PARTITION, "session_start")
-        .agg(
-            F.max("last_ts").alias("session_end"),
-            F.sum("messages").alias("messages"),
-            F.sum("payload_bytes").alias("payload_bytes"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-        )
+    chained = with_running(linked, ["slot"], _PARTITION, session_start=Running("max", opened))
+    sessions = _summed(chained, by="session_start").drop("first_ts")
+    return sessions.withColumnRenamed("last_ts", "session_end")
+
+
+def _slots(folder: str) -> CompactingTable:
+    return CompactingTable(f"{folder}/slots", _SLOTS, _summed)
+
+
+def _summed(parts: DataFrame, by: str = "slot") -> DataFrame:
+    return parts.groupBy(*_PARTITION, by).agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("messages").alias("messages"),
+        F.sum("payload_bytes").alias("payload_bytes"),
+        F.min("first_offset").alias("first_offset"),
+        F.max("last_offset").alias("last_offset"),
     )

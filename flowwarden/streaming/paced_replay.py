@@ -1,4 +1,4 @@
-"""Replay of a flow table as a stream with a set message rate."""
+"""Replay of a flow table as a stream with an even message rate."""
 
 from __future__ import annotations
 
@@ -6,26 +6,39 @@ import hashlib
 import logging
 import math
 import time
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowwarden.operators.messages import encode
-from flowwarden.operators.ordering import BLOCK_BITS
-from flowwarden.operators.replay import CHUNKS, chunk_limit, number_flows
+from flowwarden.operators.ordering import position_index
+from flowwarden.operators.replay import chunk_limit, number_flows, slice_end
 from flowwarden.sources import storage
-from flowwarden.sources.tables import overwrite, read_output
+from flowwarden.sources.tables import overwrite
 from flowwarden.sources.topics import Topic
 from flowwarden.streaming.runner import Schedule, run_stream
 
 logger = logging.getLogger(__name__)
 
 RATE = 500
-# A batch carries this many seconds of messages, which leaves it ample time to keep the pace.
+# A batch carries this many seconds of messages. An interrupt takes effect when it ends.
 BATCH_SECONDS = 5
+REPORT_SECONDS = 5
 
-# The queue is partitioned into slices of 2^20 positions, so a batch opens only its own files.
-_SLICE_BITS = 20
+_RELEASES_PER_SECOND = 50
+_RATE_PER_TASK = 10_000
+_BATCH_ROWS_PER_CORE = 1 << 20
+
+
+class Handover(NamedTuple):
+    """What a run sent, and the position at which the next one has to start."""
+
+    sent_rows: int
+    next_skip: int
 
 
 def replay_paced(
@@ -36,71 +49,120 @@ def replay_paced(
     skip: int = 0,
     limit: int | None = None,
     batch_seconds: float = BATCH_SECONDS,
-) -> int:
+    interrupted: Callable[[], bool] | None = None,
+) -> Handover:
     """Send a slice of the flows in order, ``rate`` a second or without waiting if that is 0.
 
-    The flows are numbered once into a queue in ``workspace``. A counting source then tells each
-    batch which positions are due, and its checkpoint is the replay's cursor: a second call with the
-    same arguments goes on where the first one stopped. Returns the messages sent by this call.
+    The rate is never exceeded, not even to make up for the short pause between two batches. Once
+    ``interrupted`` holds, the batch under way is delivered and the run ends.
+
+    The workspace holds only an index of positions, from which each batch finds its own range of
+    flow ids, and the checkpoint of a counter. A second call with the same arguments goes on where
+    the first one stopped. A workspace that was made for another table is refused.
     """
-    if rate < 0:
-        raise ValueError("rate must not be negative")
-    spark = flows.sparkSession
-    folder = f"{workspace}/skip-{skip}-limit-{limit}"
-    queue = _queue(flows, f"{folder}/queue", skip, limit)
-    sender = _Sender(queue, topic, rate, skip, hashlib.sha256(folder.encode()).hexdigest()[:16])
-
-    largest_batch = spark.sparkContext.defaultParallelism << _SLICE_BITS
-    batch_rows = math.ceil(rate * batch_seconds) or min(chunk_limit(sender.queued), largest_batch)
+    if min(rate, skip, limit or 0) < 0 or batch_seconds <= 0:
+        raise ValueError("rate, skip and limit must not be negative, and batches must take time")
+    spark, index = flows.sparkSession, _stored_index(flows, workspace)
+    end = slice_end(index.agg(F.sum("size")).first()[0] or 0, skip, limit)
+    while (resumed := _handed_over(spark, _run_folder(workspace, skip, end))) is not None:
+        skip = resumed
+    run = _Run(flows, index, topic, _run_folder(workspace, skip, end), rate, skip, end, interrupted)
+
+    largest_batch = spark.sparkContext.defaultParallelism * _BATCH_ROWS_PER_CORE
+    batch_rows = math.ceil(rate * batch_seconds) or min(chunk_limit(end - skip), largest_batch)
     counter = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", batch_rows).load()
-    writer = counter.writeStream.foreachBatch(sender.send)
-    run_stream(spark, writer, f"{folder}/checkpoint", Schedule(0), until=lambda: sender.finished)
-    return sender.sent
-
-
-def _queue(flows: DataFrame, location: str, skip: int, limit: int | None) -> DataFrame:
-    spark = flows.sparkSession
-    if not storage.is_written(spark, location):
-        numbered = number_flows(flows, skip, limit)
-        sliced = numbered.withColumn("slice", F.shiftright("dataset_row_index", _SLICE_BITS))
-        # Files hold runs of positions, short enough that every batch has one for each core.
-        files = CHUNKS * spark.sparkContext.defaultParallelism
-        file_rows = min(max(chunk_limit(flows.count(), files), 1 << BLOCK_BITS), 1 << _SLICE_BITS)
-        runs = sliced.repartition(F.expr(f"dataset_row_index DIV {file_rows}"))
-        overwrite(runs.sortWithinPartitions("slice", "dataset_row_index"), location, "slice")
-    schema = flows.selectExpr("*", "0L AS dataset_row_index", "0L AS slice").schema
-    return read_output(spark, location, schema)
-
-
-class _Sender:
-    """Sends the queued flows whose places in the queue a batch of the counter names."""
-
-    def __init__(self, queue: DataFrame, topic: Topic, rate: float, skip: int, name: str) -> None:
-        self._queue, self._topic, self._name = queue, topic, name
-        self._rate, self._skip = rate, skip
-        self._second_zero: float | None = None
-        self.queued, self.sent, self.finished = queue.count(), 0, False
+    writer = counter.writeStream.foreachBatch(run.send)
+    run_stream(writer, f"{run.folder}/checkpoint", Schedule(0), until=run.poll)
+    return Handover(run.sent, run.next_skip)
+
+
+@dataclass
+class _Run:
+    """Sends the flows whose places after ``skip`` a batch of the counter names."""
+
+    flows: DataFrame
+    index: DataFrame
+    topic: Topic
+    folder: str
+    rate: float
+    skip: int
+    end: int
+    interrupted: Callable[[], bool] | None
+    sent: int = 0
+    last_index: int | None = None
+    next_skip: int | None = None
+    started: float = field(default_factory=time.monotonic)
+    reports: int = 0
 
     def send(self, counts: DataFrame, batch_id: int) -> None:
-        if self.finished:
+        if self.next_skip is not None:
             return
-        first, last = counts.agg(F.min("value"), F.max("value")).first()
-        if first >= self.queued:
+        done, size = counts.agg(F.min("value"), F.count("*")).first()
+        first = min(self.skip + done, self.end)
+        if first == self.end:
             # A batch past the end shows that the last one with flows has been committed.
-            self.finished = True
-            return
-        if self._rate:
-            self._wait_until_due(first, min(last, self.queued - 1))
-        low, high = self._skip + first, self._skip + last
-        due = self._queue.where(
-            f"slice BETWEEN {low >> _SLICE_BITS} AND {high >> _SLICE_BITS}"
-            f" AND dataset_row_index BETWEEN {low} AND {high}"
-        )
-        self.sent += self._topic.publish(encode(due), low, f"{self._name}.{batch_id}")
-        logger.info("Sent %d of %d flows", min(last + 1, self.queued), self.queued)
-
-    def _wait_until_due(self, first: int, last: int) -> None:
-        if self._second_zero is None:
-            # After a restart, keep the pace from here on instead of making up for the pause.
-            self._second_zero = time.monotonic() - max(first - 1, 0) // self._rate
-        time.sleep(max(0.0, self._second_zero + last // self._rate - time.monotonic()))
+            self.next_skip = first
+        elif self.last_index is not None and self.interrupted and self.interrupted():
+            # The counter runs on without sending, so the next call needs a new one.
+            storage.write_text(self.flows.sparkSession, f"{self.folder}/next-skip", str(first))
+            self.next_skip = first
+        else:
+            size = min(size, self.end - first)
+            due = number_flows(self.flows, first, size, self.index)
+            messages = _released(due, self.rate) if self.rate else encode(due)
+            name = hashlib.sha256(self.folder.encode()).hexdigest()[:16]
+            self.sent += self.topic.publish(messages, first, f"{name}.{batch_id}")
+            self.last_index = first + size - 1
+
+    def poll(self) -> bool:
+        """Report the progress if that is due, and tell whether the run is over."""
+        seconds = time.monotonic() - self.started
+        if seconds // REPORT_SECONDS > self.reports:
+            self.reports, rate = int(seconds // REPORT_SECONDS), self.sent / seconds
+            logger.info("Sent %d flows up to row %s at %.1f/s", self.sent, self.last_index, rate)
+        return self.next_skip is not None
+
+
+def _released(numbered: DataFrame, rate: float) -> DataFrame:
+    """The flows' messages, which the sending tasks stamp and let go a few at a time."""
+    tasks = math.ceil(rate / _RATE_PER_TASK)
+    interval, lot = tasks / rate, math.ceil(rate / tasks / _RELEASES_PER_SECOND)
+
+    def release(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        due = time.monotonic()
+        for batch in batches:
+            for rows in (batch.slice(first, lot) for first in range(0, len(batch), lot)):
+                now = time.monotonic()
+                due = max(due + len(rows) * interval, now)
+                time.sleep(due - now)
+                yield rows.append_column("ingest_ts", pa.repeat(time.time(), len(rows)))
+
+    lane = (F.col("dataset_row_index") % tasks).cast("int")
+    lanes = numbered.drop("ingest_ts").repartitionById(tasks, lane)
+    schema = lanes.selectExpr("*", "double(NULL) AS ingest_ts").schema
+    stamped = lanes.sortWithinPartitions("dataset_row_index").mapInArrow(release, schema)
+    return encode(stamped, sent_at=F.col("ingest_ts"))
+
+
+def _stored_index(flows: DataFrame, workspace: str) -> DataFrame:
+    """The workspace's index of positions, which is valid for one table only."""
+    spark, location, note = flows.sparkSession, f"{workspace}/index", f"{workspace}/table"
+    ids = flows.agg(F.count("*"), F.bit_xor(F.xxhash64("flow_id"))).first()
+    table = repr([sorted(flows.inputFiles()), flows.dtypes, *ids])
+    digest = hashlib.sha256(table.encode()).hexdigest()
+    if not storage.is_written(spark, location):
+        storage.write_text(spark, note, digest)
+        overwrite(position_index(flows, "flow_id"), location)
+    elif storage.read_text(spark, note) != digest:
+        raise ValueError(f"The workspace {workspace} was made for another table")
+    return spark.read.parquet(location)
+
+
+def _run_folder(workspace: str, skip: int, end: int) -> str:
+    return f"{workspace}/rows-{skip}-to-{end}"
+
+
+def _handed_over(spark: SparkSession, folder: str) -> int | None:
+    note = f"{folder}/next-skip"
+    text = storage.exists(spark, note) and storage.read_text(spark, note)
+    return int(text) if text else None

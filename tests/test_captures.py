@@ -4,13 +4,13 @@ from collections import Counter
 
 import pytest
 
+from flowwarden import cli
 from flowwarden.jobs import unify
-from flowwarden.operators.captures import Captures
 from flowwarden.plans import inputs
 from flowwarden.plans.captures import cleaned_capture_flows
 from flowwarden.schema import FEATURES, Field
 from flowwarden.session import setting
-from flowwarden.sources.capture_files import read_capture_files
+from flowwarden.sources.capture_files import read_captures
 from tests import brute_force, tables
 from tests.compare import assert_rows, plan_of, rows_of
 
@@ -19,22 +19,56 @@ def numbered(flows):
     return [(at, *row[1:]) for at, row in enumerate(sorted(rows_of(flows), key=lambda r: r[0]))]
 
 
-def test_cleaning_equals_brute_force_and_shuffles_no_line(spark, awkward_dir):
-    expected = list(brute_force.cleaned_flows())
-    for flow in expected:
-        for feature in FEATURES:
-            value = flow[feature.column] or 0.0
-            if feature.sql_type == "bigint" and not (value.is_integer() and abs(value) < 2**63):
-                flow[feature.column] = None
+def test_cleaning_loses_no_number_and_shuffles_no_line(spark, awkward_dir, tmp_path):
     flows = cleaned_capture_flows(spark, awkward_dir)
     assert "SortMergeJoin" not in plan_of(flows)
-    assert_rows(numbered(flows), [(at, *flow.values()) for at, flow in enumerate(expected)], 0)
+    expected = [(at, *flow.values()) for at, flow in enumerate(brute_force.cleaned_flows())]
+    assert_rows(numbered(flows), expected, 0)
+
+    unify.unify_captures(inputs.captures(spark, awkward_dir), str(tmp_path))
+    written = spark.read.parquet(str(tmp_path))
+    assert flows.dtypes == written.dtypes
+    assert_rows(flows, written, 0)
+
+
+def test_quoted_files_read_as_with_the_csv_reader_of_spark(spark, tmp_path):
+    # Made-up captures.
+    header = '"Port, outer",Size,"Label"'
+    lines = ['80,"1.5","BENIGN"', '"81",2,"Web, XSS"', '"",3,"a \\"b\\", c\\\\"', '"1,2",4,mid"dle']
+    folder = tables.write_captures(tmp_path / "raw", {"a.csv": [header, *lines, '5,6,""']})
+    captures = read_captures(spark, [folder]).with_own_features()
+    unify.unify_captures(captures, f"{tmp_path}/unified")
+
+    plain = spark.read.csv(folder, header=True)
+    assert captures.source_names == plain.columns
+    expected = plain.select(plain[0].try_cast("double"), plain[1].cast("double"), "Label")
+    flows = spark.read.parquet(f"{tmp_path}/unified").drop("flow_id", "source_file")
+    assert_rows(flows, expected.where("Label IS NOT NULL"))
+    faults = unify.quarantine_captures(captures, f"{tmp_path}/records")
+    expected = [("not_a_number", lines[3]), ("missing_label", '5,6,""')]
+    assert_rows(faults.select("reason", "line_text"), expected)
+
+
+def test_merging_into_a_cleaned_table_keeps_every_decimal(spark, tmp_path):
+    rng, unified, merged = random.Random(0), f"{tmp_path}/unified", f"{tmp_path}/merged"
+    old = tables.make_flow(rng, "BENIGN", flow_duration=1.5, source_file="old.csv")
+    new = tables.make_flow(rng, 'Web, "XSS"', idle_max=220.25, source_file="new.csv")
+    for name, flow in (("old", old), ("new", new | {"label": '"Web, ""XSS"""'})):
+        texts = {f"{name}.csv": [tables.meter_header(), tables.line_of(flow)]}
+        tables.write_captures(tmp_path / name, texts)
+    cli.main(f"clean --captures {tmp_path}/old --output {unified}".split())
+    cli.main(f"merge --captures {tmp_path}/new --adopt {unified} --folder {merged}".split())
+
+    flows = unify.MergedTable(spark, merged).flows()
+    assert numbered(flows) == [(0, *old.values()), (1, *new.values())]
+    widened = [own.column for own in FEATURES if (own.column, own.sql_type) not in flows.dtypes]
+    assert widened == ["flow_duration", "idle_max"]
 
 
 def test_csv_files_keep_their_order_across_splits(spark, tmp_path):
     folder = tables.write_captures(tmp_path / "raw", tables.capture_texts())
     with setting(spark, "spark.sql.files.maxPartitionBytes", "20k"):
-        captures = Captures(*read_capture_files(spark, [folder]))
+        captures = read_captures(spark, [folder])
         report = unify.unify_captures(captures, f"{tmp_path}/unified")
 
     expected = [(at, *flow.values()) for at, flow in enumerate(brute_force.cleaned_flows())]
@@ -54,7 +88,7 @@ def test_other_features_are_cleaned_and_widened(spark, tmp_path):
     names = ["Destination Port", "Fwd Len1", "Flow Bytes/s", "Flow Packets/s", "Fwd Len4"]
     features = [Field.named(name, "double" if "/" in name else "bigint") for name in names]
 
-    captures = Captures(*read_capture_files(spark, [f"{tmp_path}/*.csv"]), features)
+    captures = read_captures(spark, [f"{tmp_path}/*.csv"], features)
     assert captures.with_own_features().source_names == [*names, "Label"]
     report = unify.unify_captures(captures, f"{tmp_path}/unified")
     assert_rows(report.files, [("a.csv", True, 5, 4), ("b.csv", True, 1, 1)])

@@ -3,17 +3,21 @@
 import csv
 import math
 from collections import Counter
+from itertools import product
+from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
+from flowwarden import cli
 from flowwarden.jobs import training
-from flowwarden.jobs.scoring import score_store
+from flowwarden.jobs.promotion import retrain_and_promote
+from flowwarden.jobs.scoring import explain_alerts, score_store
+from flowwarden.learning import forest as fitting
 from flowwarden.learning.anomaly import score_anomalies
 from flowwarden.learning.forest import Detector, ForestSettings, fit_forest
-from flowwarden.learning.node_table import cut_to_depth, export_nodes, top_features
+from flowwarden.learning.node_table import export_nodes, top_features
 from flowwarden.learning.saved_forest import SavedForest
-from flowwarden.operators.examples import assemble
+from flowwarden.operators.examples import assemble, fraction_samples, split
 from flowwarden.plans import forests
 from flowwarden.plans.streams import train_reload_score_stream
 from flowwarden.schema import FEATURE_COLUMNS
@@ -23,6 +27,7 @@ from tests.compare import assert_rows, rows_of
 
 STORE = tables.store_rows()
 USABLE = brute_force.usable(STORE)
+USABLE_IDS = frozenset(flow["record_id"] for flow in USABLE)
 SMALL_FOREST = ForestSettings(trees=3, max_depth=3)
 
 
@@ -35,6 +40,35 @@ def read_csv(path):
     return list(csv.reader(path.read_text().splitlines()))
 
 
+def ids_of(rows):
+    return frozenset(record_id for (record_id,) in rows_of(rows.select("record_id")))
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """Every forest that MLlib fits: its shape, the records it learnt from and those it judged."""
+    found, fit, apply = [], fitting._fit, Detector.with_probabilities
+
+    def noted_fit(examples, *arguments):
+        model = fit(examples, *arguments)
+        shape = (model.getNumTrees, model.getMaxDepth())
+        found.append(SimpleNamespace(model=model, shape=shape, learnt=ids_of(examples)))
+        return model
+
+    def noted_apply(detector, examples):
+        next(own for own in found if own.model is detector.model).judged = ids_of(examples)
+        return apply(detector, examples)
+
+    monkeypatch.setattr(fitting, "_fit", noted_fit)
+    monkeypatch.setattr(Detector, "with_probabilities", noted_apply)
+    return found
+
+
+@pytest.fixture
+def train_ids(awkward):
+    return ids_of(split(awkward("flow_store")).where("subset = 'train'")) & USABLE_IDS
+
+
 @pytest.fixture(scope="module")
 def sample_run(spark, sample_dir, tmp_path_factory):
     """The standard detector trained on the sample store, with its examples and its folder."""
@@ -94,8 +128,28 @@ def test_a_model_replaces_only_a_model(spark, awkward, tmp_path):
     assert not training.load_or_train(awkward("flow_store").limit(0), location).blank
 
 
-def test_binary_forest(spark, awkward_dir):
+def test_a_blank_model_is_refused_for_classifying_and_trained_again(spark, awkward, tmp_path):
+    store, model = awkward("flow_store"), f"{tmp_path}/model"
+    assert training.load_or_train(store.limit(0), model, SMALL_FOREST).blank
+    with pytest.raises(SystemExit, match="no examples"):
+        cli.main(f"classify --model {model} --topic-folder {model}-in --folder {model}-out".split())
+    assert not training.load_or_train(store, model, SMALL_FOREST).blank
+
+
+def test_the_forest_does_not_depend_on_how_the_rows_are_stored(spark, sample_dir, tmp_path):
+    store, probabilities = read_table(spark, sample_dir, "flow_store"), []
+    for files in (1, 16):
+        store.repartition(files).write.parquet(f"{tmp_path}/{files}")
+        stored = spark.read.parquet(f"{tmp_path}/{files}")
+        predicted = training.fit_on_train_rows(stored, SMALL_FOREST).predict(assemble(store))
+        probabilities.append(predicted.select("record_id", "attack_probability"))
+    assert_rows(*probabilities, tolerance=0)
+
+
+def test_binary_forest(spark, awkward_dir, fits):
     rows = forests.train_binary_forest(spark, awkward_dir).collect()
+    trained = {row.record_id for row in rows if row.subset == "train"}
+    assert [(fit.shape, fit.learnt) for fit in fits] == [((50, 12), trained)]
     expected = [(flow["record_id"], float(flow["label"] != "BENIGN")) for flow in USABLE]
     assert_rows([(row.record_id, row.binary_label) for row in rows], expected)
     assert all(row.prediction == (row.attack_probability > 0.5) for row in rows)
@@ -104,11 +158,13 @@ def test_binary_forest(spark, awkward_dir):
     assert share(row.prediction == row.binary_label for row in tested) >= 0.97
 
 
-def test_attack_type_forest_pools_rare_labels(spark, tmp_path):
+def test_attack_type_forest_pools_rare_labels(spark, tmp_path, fits):
     common = [row for row in STORE if row["label"] in ("BENIGN", *tables.ATTACKS)]
     store = STORE + [row | {"record_id": row["record_id"] + 1} for row in common]
     data_dir = tables.write_tables(tmp_path, flow_store=store)
     rows = forests.train_attack_type_forest(spark, data_dir).collect()
+    trained = {row.record_id for row in rows if row.subset == "train"}
+    assert [(fit.shape, fit.learnt) for fit in fits] == [((50, 12), trained)]
 
     labels = Counter(row["label"] for row in brute_force.usable(store) if row["label"] is not None)
     classes = {label: count for label, count in labels.items() if count > 1}
@@ -118,9 +174,10 @@ def test_attack_type_forest_pools_rare_labels(spark, tmp_path):
     assert share(row.predicted_class == row.actual_class for row in tested) >= 0.95
 
 
-def test_importance_finds_the_signal(spark, awkward_dir):
+def test_importance_finds_the_signal(spark, awkward_dir, fits, train_ids):
     leaders = sorted(rows_of(forests.trained_forest_importance_top15(spark, awkward_dir)))
     places, names, importances = zip(*leaders, strict=True)
+    assert [fit.learnt for fit in fits] == [train_ids]
     assert places == tuple(range(1, 16))
     assert list(importances) == sorted(importances, reverse=True)
     assert set(names[:8]) <= set(tables.SIGNAL)
@@ -140,8 +197,12 @@ def test_exported_nodes_form_trees_that_judge_other_traffic(spark, awkward, awkw
     assert share(row.prediction == row.binary_label for row in scored) >= 0.97
 
 
-def test_scaling_experiment(spark, awkward_dir):
+def test_scaling_experiment(spark, awkward, awkward_dir, fits, train_ids):
     rows = forests.scalability_experiment(spark, awkward_dir).collect()
+    samples = fraction_samples(awkward("flow_store"))
+    for row, fit in zip(rows, fits, strict=True):
+        assert fit.learnt == ids_of(samples.where(samples[0] == row.dataset_size)) & train_ids
+        assert (fit.shape, len(fit.learnt)) == ((50, 12), row.train_rows)
     assert [row.dataset_size for row in rows] == ["25%", "50%", "100%"]
     assert rows[-1].sample_rows == len(USABLE)
     for row, part in zip(rows, (0.25, 0.5, 1), strict=True):
@@ -151,8 +212,13 @@ def test_scaling_experiment(spark, awkward_dir):
         assert row.training_time_seconds > 0
 
 
-def test_cross_validation_judges_every_row_once(spark, awkward_dir):
+def test_cross_validation_fits_every_setting_without_the_fold_it_judges(spark, awkward_dir, fits):
     rows = forests.forest_cross_validation(spark, awkward_dir).collect()
+    folds = {fit.judged for fit in fits}
+    assert len(folds) == 3 and sorted(own for fold in folds for own in fold) == sorted(USABLE_IDS)
+    cases = Counter((*fit.shape, fit.judged) for fit in fits)
+    assert cases == Counter(product((20, 50), (5, 12), folds))
+    assert all(fit.learnt == USABLE_IDS - fit.judged for fit in fits)
     assert sorted(row[:2] for row in rows) == [(20, 5), (20, 12), (50, 5), (50, 12)]
     for row in rows:
         assert row.rows_validated == len(USABLE)
@@ -161,9 +227,11 @@ def test_cross_validation_judges_every_row_once(spark, awkward_dir):
     assert [row for row in rows if row.best] == [winner]
 
 
-def test_elimination_keeps_the_head_of_each_ranking(spark, awkward_dir):
+def test_elimination_keeps_the_head_of_each_ranking(spark, awkward_dir, fits, train_ids):
     steps = sorted(forests.recursive_feature_elimination(spark, awkward_dir).collect())
     assert [step.feature_count for step in steps] == [78, 39, 20, 15]
+    assert [fit.model.numFeatures for fit in fits] == [78, 39, 20, 15]
+    assert {(fit.learnt, fit.judged) for fit in fits} == {(train_ids, USABLE_IDS - train_ids)}
     ranking = FEATURE_COLUMNS
     for step in steps:
         assert sorted(step.features) == sorted(ranking[: step.feature_count])
@@ -172,8 +240,13 @@ def test_elimination_keeps_the_head_of_each_ranking(spark, awkward_dir):
         ranking = step.features
 
 
-def test_unseen_attacks_are_caught_only_where_known_ones_lie(spark, awkward_dir):
+def test_unseen_attacks_are_caught_only_where_known_ones_lie(spark, awkward_dir, fits, train_ids):
     rows = forests.unseen_attack_holdout(spark, awkward_dir).collect()
+    assert Counter(fit.learnt for fit in fits) == Counter(
+        train_ids - {flow["record_id"] for flow in USABLE if flow["label"] in (attack, None)}
+        for attack in tables.ATTACKS
+    )
+    assert not any(fit.learnt & fit.judged for fit in fits)
     labels = Counter(flow["label"] for flow in USABLE)
     assert {row[0]: row.held_out_flows for row in rows} == {a: labels[a] for a in tables.ATTACKS}
     assert all(row.known_accuracy >= 0.97 for row in rows)
@@ -216,13 +289,46 @@ def test_a_forest_too_large_to_broadcast_is_applied_in_passes(awkward):
     whole, in_passes = SavedForest(nodes), SavedForest(nodes, max_nodes=6)
     assert_rows(in_passes.score(examples), whole.score(examples))
     assert_rows(in_passes.size_curve(examples), whole.size_curve(examples))
-
-
-def test_a_cut_tree_votes_with_its_inner_nodes(awkward):
-    stump = SavedForest(cut_to_depth(awkward("forest_nodes").where("tree_no = 3"), 1))
-    scored = stump.score(assemble(awkward("flow_store")))
-    votes = scored.select(F.col("features")[0] <= 80, "attack_probability")
-    assert set(rows_of(votes)) == {(True, 0.1), (False, 0.9)}
+    assert_rows(*(forest.explain(examples).drop("features") for forest in (in_passes, whole)))
+
+
+def test_an_alert_is_explained_by_the_splits_on_its_path(spark, awkward, tmp_path):
+    flow = STORE[0] | {"idle_mean": 501.0, "flow_duration": 7}
+    flows = [flow | {"record_id": at, "destination_port": port} for at, port in [(1, 443), (2, 80)]]
+    store = read_table(spark, tables.write_tables(tmp_path, flow_store=flows), "flow_store")
+    # The tree's attack share goes from 0.5 to 0.9 by the port, and on to 1 by the idle time.
+    explained = explain_alerts(store, SavedForest(awkward("forest_nodes").where("tree_no = 3")))
+    causes = [
+        ("destination_port", 443.0, 0.4),
+        ("idle_mean", 501.0, 0.1),
+        ("flow_duration", 7.0, 0.0),
+    ]
+    assert_rows(explained, [(1, place, *cause, 0.5, 1.0) for place, cause in enumerate(causes, 1)])
+
+
+def test_only_a_strictly_better_forest_is_promoted(spark, awkward, tmp_path, fits):
+    store, location = awkward("flow_store"), f"{tmp_path}/forest"
+    awkward("forest_nodes").where("tree_no = 3").write.parquet(location)
+    earlier = {flow["record_id"] for flow in USABLE if flow["processing_ts"].day == 1}
+
+    def compete(flows):
+        files = set(spark.read.parquet(location).inputFiles())
+        rows = retrain_and_promote(flows, location, f"{tmp_path}/results", SMALL_FOREST).collect()
+        assert {row.record_id for row in rows} == USABLE_IDS - earlier
+        replaced = set(spark.read.parquet(location).inputFiles()) != files
+        assert {row.promoted for row in rows} == {replaced}
+        return rows
+
+    alone = compete(store.where(~store.record_id.isin(list(earlier))))
+    assert {(row.new_probability, row.promoted) for row in alone} == {(None, False)}
+    assert compete(store)[0].promoted
+    rematch = compete(store)
+    assert all(row.saved_probability == row.new_probability and not row.promoted for row in rematch)
+    assert [fit.learnt for fit in fits] == [earlier] * 2
+    for name in ("saved", "new"):
+        _, *cells = read_csv(tmp_path / f"results/{name}/confusion_matrix.csv")
+        assert sum(int(cell[2]) for cell in cells) == len(rematch)
+        assert float(dict(read_csv(tmp_path / f"results/{name}/metrics.csv"))["accuracy"]) > 0.95
 
 
 def test_scoring_counts_the_rows_it_cannot_score(awkward, tmp_path):

@@ -1,18 +1,35 @@
 import json
+import os
+import signal
 import time
 from types import SimpleNamespace
+from unittest.mock import Mock, call
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flowwarden import cli
 from flowwarden.jobs.replay import fill_gaps, replay, resume_replay
 from flowwarden.operators import delivery
 from flowwarden.operators.gates import RowCountError
+from flowwarden.operators.messages import encode
 from flowwarden.plans import inputs
-from flowwarden.plans.delivery import delivery_delay_percentiles, replay_flows_to_topic
+from flowwarden.plans.delivery import (
+    delivery_delay_percentiles,
+    replay_flows_to_topic,
+    replay_interrupt_handover,
+)
 from flowwarden.schema import FLOW_FIELDS, MESSAGE_FIELDS, columns_of
-from flowwarden.sources.tables import from_rows
-from flowwarden.sources.topics import LOG_SCHEMA, KafkaTopic, as_log, create_folder_topic
+from flowwarden.sources.tables import from_rows, read_table
+from flowwarden.sources.topics import (
+    KAFKA_CONNECTOR,
+    LOG_SCHEMA,
+    FolderTopic,
+    KafkaTopic,
+    as_log,
+    create_folder_topic,
+)
 from flowwarden.streaming.paced_replay import replay_paced
 from tests import brute_force, tables
 from tests.compare import assert_rows, rows_of
@@ -75,21 +92,69 @@ def test_paced_replay_goes_on_after_a_stop(spark, awkward, topic, tmp_path):
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         replay_paced(flows, SimpleNamespace(publish=publish_then_stop), str(tmp_path), **chunk)
     assert sent_indexes(spark, topic) == list(range(10, 70))
-    assert replay_paced(flows, topic, str(tmp_path), **chunk) == 30
+    assert replay_paced(flows, topic, str(tmp_path), **chunk) == (30, 100)
     assert sent_indexes(spark, topic) == list(range(10, 100))
 
 
-def test_no_flow_leaves_before_it_is_due(awkward, tmp_path):
-    sends = {}
+def test_an_interrupted_replay_is_even_and_hands_over_exactly(spark, sample_dir):
+    rows = sorted(replay_interrupt_handover(spark, sample_dir).collect())
+    flows = read_table(spark, sample_dir, "unified_flows").select("flow_id", "label", "source_file")
+    skip = rows[0].reported_skip
+    assert 0 < skip < len(rows)
+    assert [row[:5] for row in rows] == [
+        (at, *flow[1:], 1 if at < skip else 2, skip)
+        for at, flow in enumerate(sorted(rows_of(flows)))
+    ]
+    times = np.array([row.ingest_ts for row in rows])
+    assert times[skip:].min() >= times[:skip].max()
+    ahead_of_pace = np.arange(skip) - 500 * (times[:skip] - times[0])
+    assert (ahead_of_pace - np.minimum.accumulate(ahead_of_pace)).max() <= 30
+
+
+def test_a_workspace_resumes_after_an_interrupt_and_serves_one_table(
+    spark, awkward, awkward_dir, topic, tmp_path, monkeypatch, capsys
+):
+    publish, workspace = FolderTopic.publish, tmp_path / "workspace"
+
+    def publish_and_press_ctrl_c(*arguments):
+        os.kill(os.getpid(), signal.SIGINT)
+        return publish(*arguments)
+
+    command = f"replay --flows {awkward_dir}/unified_flows.parquet --topic-folder {topic.location}"
+    command += f" --workspace {workspace} --rate 10 --batch-seconds 0.5 --limit 10"
+    with monkeypatch.context() as patch:
+        patch.setattr(FolderTopic, "publish", publish_and_press_ctrl_c)
+        cli.main(f"{command} --resume".split())
+    assert "The next chunk starts with --skip 5." in capsys.readouterr().out
+    cli.main(command.split())
+    assert "Sent 5 messages" in capsys.readouterr().out
+    assert sent_indexes(spark, topic) == list(range(10))
+
+    stamps = sorted(json.loads(row.payload)["_ingest_ts"] for row in topic.read(spark).collect())
+    assert all(later - earlier >= 0.099 for earlier, later in zip(stamps, stamps[2:], strict=False))
+    assert {file.parent.name for file in workspace.rglob("*.parquet")} == {"index"}
+    with pytest.raises(ValueError, match="made for another table"):
+        replay_paced(awkward("unified_flows").where("flow_id > 0"), topic, str(workspace))
+
+
+def test_the_sent_time_advances_within_one_job(spark):
+    pause = "java_method('java.lang.Thread', 'sleep', 20L)"
+    flows = spark.range(3, numPartitions=1).selectExpr(
+        "id AS flow_id", "id AS dataset_row_index", f"{pause} AS label", "'a' AS source_file"
+    )
+    stamps = [json.loads(row.payload)["_ingest_ts"] for row in encode(flows).collect()]
+    assert stamps == sorted(set(stamps))
 
-    def note(messages, first_index, send_id):
-        sends[first_index] = time.monotonic()
-        return 0
 
-    topic = SimpleNamespace(publish=note)
-    replay_paced(awkward("unified_flows"), topic, str(tmp_path), rate=2, limit=12, batch_seconds=3)
-    assert list(sends) == [0, 6]
-    assert sends[6] - sends[0] > 2.5
+def test_the_probe_scans_the_topic_once(spark, tmp_path):
+    offsets = [4095, 4096, 20_000, 20_001, 90_000]
+    rows = [("network-flows", 0, offset, tables.START, b"{}") for offset in offsets]
+    topic = FolderTopic(tables.write_rows(tmp_path / "log.parquet", "flow_messages", rows))
+    spy = Mock(wraps=topic)
+    found = delivery.probe(spark, spy).select("offset_no", "topic_messages")
+    assert_rows(found, [(offset, 5) for offset in offsets[:3]])
+    assert spy.mock_calls == [call.read(spark), call.read_offsets(spark, {0: (4095, 20_001)})]
+    assert delivery.probe(spark, FolderTopic(topic.location, "silent")).collect() == []
 
 
 def test_strict_gate_names_both_totals(spark, awkward, awkward_dir):
@@ -144,4 +209,13 @@ def test_kafka_is_read_from_the_start_and_looks_like_a_folder_topic(spark):
     progress = SimpleNamespace(
         latestOffset='{"network-flows": {"0": 10, "1": 7}}', endOffset='{"network-flows": {"0": 4}}'
     )
-    assert topic.backlog(spark, progress, consumed=4) == 13
+    assert [topic.backlog_gauge(spark)(4, source) for source in (None, progress)] == [None, 13]
+    assert topic.range_options({1: (5, 7)})["endingOffsets"] == '{"network-flows": {"1": 8}}'
+
+
+def test_the_command_line_asks_for_the_kafka_connector(spark, monkeypatch):
+    build_session = Mock(return_value=spark)
+    monkeypatch.setattr(cli, "build_session", build_session)
+    with pytest.raises(RuntimeError, match="connector is missing: .*spark-sql-kafka"):
+        cli.main(["probe", "--kafka", "broker.invalid:9092"])
+    assert build_session.call_args.args[1] == {"spark.jars.packages": KAFKA_CONNECTOR}

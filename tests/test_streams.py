@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from flowwarden.jobs.training import fit_on_train_rows
 from flowwarden.learning.forest import ForestSettings
@@ -14,7 +15,7 @@ from flowwarden.schema import FLOW_FIELDS, columns_of
 from flowwarden.session import setting
 from flowwarden.sources.tables import stream_table
 from flowwarden.sources.topics import FLOW_TOPIC, FolderTopic, create_folder_topic
-from flowwarden.streaming import consumer, scoring
+from flowwarden.streaming import consumer, live_tables, scoring
 from flowwarden.streaming.batch_table import BatchTable
 from flowwarden.streaming.monitors import accuracy, attacks, labels, ports, sessions
 from flowwarden.streaming.runner import Schedule, run_stream
@@ -68,11 +69,48 @@ def values_of(flows):
     ],
 )
 def test_monitors_survive_a_stop(spark, tmp_path, interrupted, expected, monitor, query, topic):
-    with setting(spark, "spark.sql.shuffle.partitions", "5000"):
-        interrupted(monitor.track, topic)
+    interrupted(monitor.track, topic)
     assert_rows(monitor.view(spark, str(tmp_path)), expected(query))
-    state_stores = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
-    assert len(state_stores) == spark.sparkContext.defaultParallelism
+    assert not (tmp_path / "checkpoint/state").exists()
+
+
+def test_a_stream_keeps_the_shuffle_width_of_its_session(spark, awkward_dir, tmp_path):
+    name, widths = "spark.sql.shuffle.partitions", []
+    writer = stream_table(spark, f"{awkward_dir}/flow_scores.parquet").writeStream.foreachBatch(
+        lambda batch, _: widths.append(batch.sparkSession.conf.get(name))
+    )
+    with setting(spark, name, "5000"):
+        run_stream(writer, str(tmp_path))
+    assert widths == ["5000"]
+
+
+@pytest.mark.parametrize("monitor", [labels, ports, attacks])
+def test_a_view_read_during_a_batch_shows_the_batch_before(spark, tmp_path, monkeypatch, monitor):
+    topic, messages = FolderTopic(f"{tmp_path}/log", files_per_batch=1), tables.message_rows()
+    for part in range(2):
+        tables.write_rows(f"{topic.location}/{part}.parquet", "flow_messages", messages[part:60:2])
+    write, views = live_tables.overwrite, []
+
+    def write_between_two_reads(rows, part):
+        views.append(rows_of(monitor.view(spark, str(tmp_path))))
+        write(rows, part)
+        assert_rows(monitor.view(spark, str(tmp_path)), views[-1])
+
+    monkeypatch.setattr(live_tables, "overwrite", write_between_two_reads)
+    monitor.track(topic.read_stream(spark), str(tmp_path))
+    assert [bool(view) for view in views] == [False, True]
+
+
+def test_compacting_keeps_few_parts_and_every_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_tables, "FAN_IN", 2)
+    table = live_tables.CompactingTable(str(tmp_path), "id long", lambda rows: rows.coalesce(1))
+    for batch_id in range(11):
+        earlier = table.read(spark)
+        for _ in range(2):
+            table.write(spark.range(batch_id, batch_id + 1), batch_id)
+        assert sorted(row.id for row in earlier.collect()) == list(range(batch_id))
+    assert len(table.read(spark).inputFiles()) == 3
+    assert len(list(tmp_path.iterdir())) == 6
 
 
 def test_hourly_accuracy_counts_a_redelivery_once_across_batches(spark, tmp_path, expected):
@@ -132,14 +170,14 @@ def test_classifying_survives_a_stop(awkward, interrupted):
     )
 
 
-def test_a_lateness_drops_older_messages_but_keeps_older_results(spark, tmp_path):
+def test_a_message_that_is_an_hour_late_still_joins_two_sessions(spark, tmp_path):
     log = FolderTopic(f"{tmp_path}/log")
-    for batch, seconds in enumerate([(0, 3600), (5, 3590)]):
+    for batch, seconds in enumerate([(0, 29, 3600), (15, 3590)]):
         rows = [(FLOW_TOPIC, 0, second, tables.after(second), b"{}") for second in seconds]
         tables.write_rows(f"{log.location}/{batch}.parquet", "flow_messages", rows)
-        sessions.track(log.read_stream(spark), str(tmp_path), lateness="10 minutes")
+        sessions.track(log.read_stream(spark), str(tmp_path))
     offsets = sessions.view(spark, str(tmp_path)).select("first_offset", "last_offset")
-    assert_rows(offsets, [(0, 0), (3590, 3600)])
+    assert_rows(offsets, [(0, 29), (3590, 3600)])
 
 
 def test_store_without_quarantine_takes_every_message(spark, awkward_dir):
@@ -154,14 +192,25 @@ def test_progress_accounts_for_every_message(spark, awkward_dir):
     assert batch.messages_per_second == pytest.approx(batch.messages / batch.batch_seconds)
 
 
-def test_backlog_shrinks_batch_by_batch(spark, tmp_path):
-    topic, messages = FolderTopic(f"{tmp_path}/log", files_per_batch=1), tables.message_rows()
+def test_every_batch_is_reported_despite_stops_around_its_commit(spark, tmp_path, monkeypatch):
+    topic, messages = FolderTopic(f"{tmp_path}/a log", files_per_batch=1), tables.message_rows()
     for part in range(3):
         tables.write_rows(f"{topic.location}/{part}.parquet", "flow_messages", messages[part:30:3])
-    report = consumer.ProgressReport(spark, topic, f"{tmp_path}/progress")
-    stream = topic.read_stream(spark)
-    consumer.consume(stream, f"{tmp_path}/store", f"{tmp_path}/checkpoint", on_progress=report)
-    batches = report.read().select("batch_id", "consumed_so_far", "backlog_messages")
+
+    def consume():
+        report = consumer.ProgressReport(spark, topic, f"{tmp_path}/progress")
+        stream, folders = topic.read_stream(spark), (f"{tmp_path}/store", f"{tmp_path}/checkpoint")
+        consumer.consume(stream, *folders, fields=FLOW_FIELDS[-2:], progress=report)
+        return report.read()
+
+    def stop(*arguments):
+        raise InterruptedError
+
+    for step, failure in (("record", StreamingQueryException), ("complete", InterruptedError)):
+        with monkeypatch.context() as patch, pytest.raises(failure):
+            patch.setattr(consumer.ProgressReport, step, stop)
+            consume()
+    batches = consume().select("batch_id", "consumed_so_far", "backlog_messages")
     assert_rows(batches, [(0, 10, 20), (1, 20, 10), (2, 30, 0)])
 
 
@@ -188,7 +237,7 @@ def test_a_timeout_in_the_middle_of_a_batch_is_no_failure(spark, tmp_path):
 
     counter = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     schedule = Schedule(every_seconds=0, timeout_seconds=4)
-    run_stream(spark, counter.writeStream.foreachBatch(endless_job), str(tmp_path), schedule)
+    run_stream(counter.writeStream.foreachBatch(endless_job), str(tmp_path), schedule)
     assert spark.streams.active == []
 
 
@@ -228,4 +277,4 @@ def test_a_sweep_hides_no_heavy_port_and_grows_no_state(spark, tmp_path):
         tmp_path / "checkpoint",
     )
     assert_heavy_ports(ports.view(spark, str(tmp_path)), targets)
-    assert BatchTable(f"{tmp_path}/summaries").read_batch(spark, 1).count() <= ports.COUNTERS + 1
+    assert ports.summary(str(tmp_path)).read(spark).count() <= ports.COUNTERS + 1
