@@ -23,6 +23,8 @@ _PART_NAMES = {
     "extras": "byline meta share sharing social tags toolbar",
 }
 _PART_OF = {name: part for part, names in _PART_NAMES.items() for name in names.split()}
+_STORY_NAMES = frozenset(["article", "entry", "post", "story"])
+_FURNITURE_TAGS = ("aside", "footer", "header", "nav")
 _NOTICE = re.compile(r"©|cookie|rights reserved|privacy|advertis|sponsored|subscribe|sign in")
 _AFTERWORD = re.compile(r"\W*\d*\s*(reader )?(comments?|responses|related|leave a|more from)\b")
 
@@ -33,12 +35,13 @@ _TEXT_TAGS = frozenset([*HEADINGS, *"p pre blockquote ul ol li dl dd dt figure f
 
 FEATURES = (
     "always",
-    *(f"{relation}_{tag}" for relation in ("is", "in") for tag in BLOCK_TAGS),
+    *(f"is_{tag}" for tag in BLOCK_TAGS),
+    *(f"in_{tag}" for tag in "article main section table ul ol dl blockquote figure".split()),
     *(f"marked_{part}" for part in _PART_NAMES),
     *(f"length_{step}" for step in range(len(_LENGTH_STEPS) + 1)),
     *(f"links_{step}" for step in range(len(_LINK_STEPS) + 1)),
     *("furniture", "nested_article", "outside_landmark", "beside_previous"),
-    *("in_core", "in_story", "before_story", "after_story", "title", "before_title"),
+    *("in_core", "in_story", "plain_story", "before_story", "after_story", "title", "before_title"),
     *("sentence", "notice", "after_afterword"),
 )
 BIT = {feature: 1 << at for at, feature in enumerate(FEATURES)}
@@ -47,18 +50,18 @@ LANDMARK = BIT["in_article"] | BIT["in_main"]
 
 def describe(elements: list[Element], blocks: list[Block]) -> list[int]:
     """The features of each block of a page, as the bits of an integer."""
-    inherited = _ancestry(elements, blocks)
-    core, story, title = _story(blocks, inherited)
+    inherited, containers = _ancestry(elements, blocks), _containers(elements, blocks)
+    core, story, title = _story(blocks, inherited, containers)
     zones: dict[Element | None, int] = {None: 0}
     for element in elements:
         own = BIT["in_core"] * (element is core) | BIT["in_story"] * (element is story)
         zones[element] = zones[element.parent] | own
-    has_landmark = core is not None and inherited[core] & LANDMARK
+    landmarks = inherited[core] & LANDMARK
 
     features, previous = [], None
     side, passed = BIT["before_story"], BIT["before_title"] * (title is not None)
     for block in blocks:
-        element, container = block.element, _container(block.element)
+        element, container = block.element, containers[block.element]
         bits = inherited[element] | zones[element] | _text_features(block)
         if block is title:
             bits, passed = bits | BIT["title"], 0
@@ -68,7 +71,9 @@ def describe(elements: list[Element], blocks: list[Block]) -> list[int]:
             side = BIT["after_story"]
         else:
             bits |= side
-        if has_landmark and not bits & LANDMARK:
+        if bits & BIT["in_story"] and not bits & BIT["furniture"]:
+            bits |= BIT["plain_story"]
+        if landmarks & ~bits:
             bits |= BIT["outside_landmark"]
         features.append(bits | passed | BIT["beside_previous"] * (container is previous))
         previous = container
@@ -101,12 +106,14 @@ def _ancestry(elements: list[Element], blocks: list[Block]) -> dict[Element | No
     for element in elements:
         above, tag = inherited[element.parent], element.tag
         parts = {_PART_OF[name] for name in (tag, *element.names) if name in _PART_OF}
+        share = chars[element] / (chars[None] or 1)
+        wraps = share > 0.5 or tag == "article" if element in headed else share > 0.95
         if tag == "body":
             parts = set()
-        elif element in headed and 2 * chars[element] > chars[None]:
-            # A wrapper of the whole layout is often named after what it also holds.
+        elif wraps and tag not in _FURNITURE_TAGS:
+            # A wrapper of the content is often named after what it also holds.
             parts &= {"content"}
-        elif element in headed and ("content" in parts or above & LANDMARK):
+        elif element in headed and (above & LANDMARK or _STORY_NAMES & {*element.names}):
             parts.discard("header")
         bits = above | BIT.get(f"in_{tag}", 0) | sum(BIT[f"marked_{part}"] for part in parts)
         if parts - {"content"}:
@@ -117,16 +124,16 @@ def _ancestry(elements: list[Element], blocks: list[Block]) -> dict[Element | No
     return inherited
 
 
-def _story(blocks: list[Block], inherited: dict) -> tuple:
+def _story(blocks: list[Block], inherited: dict, containers: dict) -> tuple:
     """The core, which is the container with most prose; the story around it; and its title."""
     plain = [block for block in blocks if not inherited[block.element] & BIT["furniture"]]
     titles = [block for block in plain if block.element.tag == "h1"]
     prose: Counter[Element] = Counter()
     for block in plain:
-        prose[_container(block.element)] += len(block.text) - block.link_chars
+        prose[containers[block.element]] += len(block.text) - block.link_chars
     if not prose:
         return None, None, None
-    titled = {_container(block.element) for block in titles}
+    titled = {containers[block.element] for block in titles}
 
     def weight(container: Element) -> int:
         bits = inherited[container]
@@ -145,14 +152,15 @@ def _story(blocks: list[Block], inherited: dict) -> tuple:
     return core, article or joint, title_in.get(joint)
 
 
-def _container(element: Element) -> Element:
-    """The element in which a block stands beside the other paragraphs of its text."""
-    if element.tag not in _TEXT_TAGS and element.tag != "div":
-        return element
-    container = element.parent
-    while container.tag in _TEXT_TAGS:
-        container = container.parent
-    return container
+def _containers(elements: list[Element], blocks: list[Block]) -> dict[Element, Element]:
+    """For each element, the one in which its text stands beside the neighbouring paragraphs."""
+    pieces = Counter(block.element for block in blocks)
+    parents, containers = {element.parent for element in elements}, {}
+    for element in elements:
+        is_paragraph = element.tag == "div" and pieces[element] == 1 and element not in parents
+        in_text = is_paragraph or element.tag in _TEXT_TAGS
+        containers[element] = containers[element.parent] if in_text else element
+    return containers
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:

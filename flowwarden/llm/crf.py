@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import deque
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -42,8 +44,8 @@ class ChainModel:
             labels[items - 1] = came_from[items, labels[items]]
         return labels
 
-    def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """Each item's probability of label 1, and the expected number of each transition."""
+    def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray, float]:
+        """Each item's chance of label 1, the expected transitions, and the log normaliser."""
         scores, steps = self._scores(chains), chains.steps()
         edges = self.transition[chains.joined] + scores[:, None, :]
         forward, backward = scores.copy(), np.zeros(scores.shape)
@@ -53,33 +55,55 @@ class ChainModel:
             backward[items - 1] = np.logaddexp.reduce(edges[items] + backward[items, None], axis=2)
         totals = np.logaddexp.reduce(forward + backward, axis=1)
 
-        later = np.flatnonzero(ranges(0, chains.lengths))
+        places = ranges(0, chains.lengths)
+        later = np.flatnonzero(places)
         through = forward[later - 1, :, None] + edges[later] + backward[later, None]
         chances = np.exp(through - totals[later, None, None])
         expected = [chances[chains.joined[later] == joined].sum(axis=0) for joined in (0, 1)]
-        return np.exp(forward[:, 1] + backward[:, 1] - totals), np.array(expected)
+        ones = np.exp(forward[:, 1] + backward[:, 1] - totals)
+        return ones, np.array(expected), totals[places == 0].sum()
 
     def _scores(self, chains: Chains) -> np.ndarray:
         return np.outer(chains.features @ self.emission, [0, 1])
 
 
 def fit_chains(
-    chains: Chains, labels: np.ndarray, penalty: float = 0.1, iterations: int = 60
+    chains: Chains, labels: np.ndarray, penalty: float = 1.0, iterations: int = 60
 ) -> ChainModel:
-    """Maximise the labels' conditional likelihood, less an L2 penalty, with Adam."""
+    """Maximise the labels' conditional likelihood, less an L2 penalty."""
     chains = chains._replace(features=chains.features.astype(float))
     later = np.flatnonzero(ranges(0, chains.lengths))
-    seen = np.zeros((2, 2, 2))
-    np.add.at(seen, (chains.joined[later], labels[later - 1], labels[later]), 1)
-
-    weights, drift, spread = np.zeros((3, seen.size + chains.features.shape[1]))
-    # The model's arrays are views, so it follows the weights.
-    model = ChainModel(weights[seen.size :], weights[: seen.size].reshape(seen.shape))
-    for done in range(1, iterations + 1):
-        chances, expected = model.marginals(chains)
-        slope = np.append(seen - expected, (labels - chances) @ chains.features) - penalty * weights
-        drift += 0.2 * (slope - drift)
-        spread += 0.1 * (slope**2 - spread)
-        rate = 0.3 * (1 - done / (iterations + 1))
-        weights += rate * drift / (1 - 0.8**done) / (np.sqrt(spread / (1 - 0.9**done)) + 1e-8)
-    return model
+    moves = np.zeros((2, 2, 2))
+    np.add.at(moves, (chains.joined[later], labels[later - 1], labels[later]), 1)
+    seen = np.append(moves, labels @ chains.features)
+
+    def model(weights: np.ndarray) -> ChainModel:
+        return ChainModel(weights[moves.size :], weights[: moves.size].reshape(moves.shape))
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        ones, expected_moves, normaliser = model(weights).marginals(chains)
+        slope = np.append(expected_moves, ones @ chains.features) - seen + penalty * weights
+        return normaliser - weights @ (seen - penalty / 2 * weights), slope
+
+    return model(_minimum(loss, np.zeros(len(seen)), iterations))
+
+
+def _minimum(loss: Callable, point: np.ndarray, iterations: int) -> np.ndarray:
+    """L-BFGS with backtracking, for a strictly convex function that also returns its gradient."""
+    value, slope = loss(point)
+    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=20)
+    for _ in range(iterations):
+        if np.linalg.norm(slope) < 1e-3:
+            break
+        step, shares = -slope, []
+        for moved, bent in reversed(history):
+            shares.append(moved @ step / (moved @ bent))
+            step = step - shares[-1] * bent
+        step = step * (np.dot(*history[-1]) / np.sum(history[-1][1] ** 2) if history else 1e-4)
+        for (moved, bent), share in zip(history, reversed(shares), strict=True):
+            step = step + moved * (share - bent @ step / (moved @ bent))
+        while (tried := loss(point + step))[0] > value + 1e-4 * (slope @ step):
+            step = step / 2
+        history.append((step, tried[1] - slope))
+        point, (value, slope) = point + step, tried
+    return point

@@ -50,6 +50,7 @@ def test_decoding_and_marginals_equal_an_enumeration_of_all_labellings():
     assert model.viterbi(chains).tolist() == labellings[scores.argmax()].tolist()
     assert model.marginals(chains)[0] == pytest.approx(chances @ labellings)
     assert model.marginals(chains)[1] == pytest.approx(expected)
+    assert model.marginals(chains)[2] == pytest.approx(np.logaddexp.reduce(scores))
 
 
 def test_transitions_carry_a_label_to_items_without_features():
