@@ -31,11 +31,9 @@ _SAMPLES_PER_RANGE = 16
 _RANK_BYTES = 3
 RANGE_KEYS = 256**_RANK_BYTES // 32
 
-_NAMED = np.dtype([("start", "i4"), ("name", "i8")])
-
 
 class Text(NamedTuple):
-    """Rows of ``block``, packed 64-bit ``symbols`` and the packed 32-bit ``starts`` to sort."""
+    """Rows of ``block``, big-endian ``symbols`` and the packed 32-bit ``starts`` to sort."""
 
     blocks: DataFrame
     symbol_bytes: int
@@ -71,8 +69,7 @@ class _PlainOrder:
         return self.depth * self.symbol_bytes
 
     def keys(self, block: dict, starts: np.ndarray) -> np.ndarray:
-        symbols = _big_endian(unpack(block["symbols"], np.int64), self.symbol_bytes)
-        return _substrings(symbols, starts, self.depth)
+        return _substrings(_symbols(block, self.symbol_bytes), starts, self.depth)
 
     def class_of(self, keys: np.ndarray) -> np.ndarray:
         return np.zeros(len(keys), np.uint8)
@@ -101,11 +98,10 @@ class _CoverOrder:
         return (2 + self.tail) * self.symbol_bytes + 2 * self.name_bytes + 1
 
     def keys(self, block: dict, starts: np.ndarray) -> np.ndarray:
-        symbols = _big_endian(unpack(block["symbols"], np.int64), self.symbol_bytes)
-        ranks, samples = _names_by_start(block["replies"]), _next_samples(starts, len(symbols))
+        symbols, ranks = _symbols(block, self.symbol_bytes), _names_by_start(block, self.name_bytes)
         parts = [
             _substrings(symbols, starts, 2),
-            *(_big_endian(ranks[at], self.name_bytes) for at in samples),
+            *(ranks.take(at, axis=0) for at in _next_samples(starts, len(symbols))),
             _substrings(symbols, starts + self.depth - self.tail, self.tail),
             (starts % 3).astype(np.uint8)[:, None],
         ]
@@ -136,29 +132,29 @@ def _suffix_order(text: Text, depth: int, range_keys: int) -> tuple[DataFrame, _
 def _reduced(text: Text, range_keys: int) -> Text:
     """The names of the sampled triples, with the suffixes of them whose ranks the text needs."""
     schema = "block long, symbols binary, starts binary"
-    symbol_bits, width = 8 * text.symbol_bytes, 3 * text.symbol_bytes
-    # A triple that fits into an integer is its own name. Wider ones have to be sorted.
-    self_named = width < 8
+    symbol_bytes, width = text.symbol_bytes, 3 * text.symbol_bytes
+    # A triple that is shorter than any name is its own name. Wider ones have to be sorted.
+    self_named = width <= _RANK_BYTES
 
     def sample(block: dict) -> Iterator[tuple]:
-        starts = np.sort(_sampled(len(unpack(block["symbols"], np.int64))))
+        starts = np.sort(_sampled(len(block["symbols"]) // symbol_bytes))
         yield block["block"], block["symbols"], pack(starts.astype(np.int32))
 
     def reduce(block: dict) -> Iterator[tuple]:
-        symbols = unpack(block["symbols"], np.int64)
+        symbols = _symbols(block, symbol_bytes)
         at = _sampled(len(symbols))
         if self_named:
-            names = (symbols[at] << symbol_bits | symbols[at + 1]) << symbol_bits | symbols[at + 2]
+            names = _substrings(symbols, at, 3)
         else:
-            names = _names_by_start(block["replies"])[at]
+            names = _names_by_start(block, width).take(at, axis=0)
         needed = np.zeros(len(at), bool)
         for samples in _next_samples(unpack(block["starts"], np.int32), len(symbols)):
             needed[samples] = True
-        yield block["block"], pack(names), pack(np.flatnonzero(needed).astype(np.int32))
+        yield block["block"], names.tobytes(), pack(np.flatnonzero(needed).astype(np.int32))
 
     blocks = text.blocks
     if not self_named:
-        triples = Text(settle(flat_map(blocks, sample, schema)), text.symbol_bytes)
+        triples = Text(settle(flat_map(blocks, sample, schema)), symbol_bytes)
         names, width = _names(triples, 3, range_keys)
         blocks = blocks.join(names, "block")
     return Text(settle(flat_map(blocks, reduce, schema)), width)
@@ -168,16 +164,15 @@ def _names(text: Text, depth: int, range_keys: int) -> tuple[DataFrame, int]:
     """Integers that compare as the suffixes' prefixes do, and the bytes that such a name takes."""
     blocks, order = _suffix_order(text, depth, range_keys)
     splitters = _splitters(blocks, order, range_keys)
+    width = ((2 * len(splitters)).bit_length() + 7) // 8 + _RANK_BYTES
 
     def report(range_no: int, starts: np.ndarray, ranks: np.ndarray, bounds: np.ndarray):
         if ranks.max() >= 256**_RANK_BYTES:
             raise OverflowError("A range holds too many keys to name them; lower range_keys")
-        named = np.empty(len(starts), _NAMED)
-        named["start"], named["name"] = starts, range_no * 256**_RANK_BYTES + ranks
-        return np.split(named, bounds[1:-1])
+        names = (range_no * 256**_RANK_BYTES + ranks).astype(">i8").view(np.uint8).reshape(-1, 8)
+        return np.split(_records(starts, names[:, -width:]), bounds[1:-1])
 
-    range_bytes = ((2 * len(splitters)).bit_length() + 7) // 8
-    return _sample_sort(blocks, order, splitters, report), range_bytes + _RANK_BYTES
+    return _sample_sort(blocks, order, splitters, report), width
 
 
 def _splitters(blocks: DataFrame, order: _Order, range_keys: int) -> np.ndarray:
@@ -201,13 +196,11 @@ def _sample_sort(
     A very common key is bound to be a splitter. The keys equal to a splitter form a range of their
     own, to which each block sends only its first; the block's others are ranked apart.
     """
-    record = np.dtype([("start", "i4"), ("key", "u1", (order.key_bytes,))])
 
     def ask(block: dict) -> Iterator[tuple]:
         starts = unpack(block["starts"], np.int32)
         keys = order.keys(block, starts)
-        records = np.empty(len(starts), record)
-        records["start"], records["key"] = starts, keys
+        records = _records(starts, keys)
         for range_no, chosen in groups(_range_of(order, keys, splitters)):
             crowded = range_no % 2 == 1 and len(chosen) > 1
             yield range_no, crowded, pack(records.take(chosen))
@@ -215,7 +208,7 @@ def _sample_sort(
                 yield range_no, False, pack(records.take(chosen[:1]))
 
     def answer(range_no: int, questions: list[bytes]) -> Iterator[bytes]:
-        parts = [unpack(question, record) for question in questions]
+        parts = [unpack(question, _record(order.key_bytes)) for question in questions]
         records, bounds = np.concatenate(parts), offsets_of([len(part) for part in parts])
         return map(pack, report(range_no, records["start"], _ranks(order, records["key"]), bounds))
 
@@ -271,21 +264,31 @@ def _next_samples(starts: np.ndarray, length: int) -> Iterator[np.ndarray]:
         yield at // 3 + (at % 3 == 2) * ((length - 1) // 3)
 
 
-def _names_by_start(replies: list[bytes]) -> np.ndarray:
-    named = unpack_all(replies, _NAMED)
-    names = np.zeros(named["start"].max() + 1, np.int64)
-    names[named["start"]] = named["name"]
-    return names
+def _record(key_bytes: int) -> np.dtype:
+    return np.dtype([("start", "i4"), ("key", "u1", (key_bytes,))])
+
+
+def _records(starts: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    records = np.empty(len(starts), _record(keys.shape[1]))
+    records["start"], records["key"] = starts, keys
+    return records
+
+
+def _symbols(block: dict, width: int) -> np.ndarray:
+    return np.frombuffer(block["symbols"], np.uint8).reshape(-1, width)
 
 
-def _big_endian(values: np.ndarray, width: int) -> np.ndarray:
-    return values.astype(">i8").view(np.uint8).reshape(-1, 8)[:, 8 - width :].copy()
+def _names_by_start(block: dict, width: int) -> np.ndarray:
+    named = unpack_all(block["replies"], _record(width))
+    names = np.zeros(named["start"].max() + 1, f"S{width}")
+    names[named["start"]] = _strings(named["key"])
+    return names.view(np.uint8).reshape(-1, width)
 
 
 def _substrings(symbols: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    width = symbols.shape[1]
-    windows = np.lib.stride_tricks.sliding_window_view(symbols.ravel(), length * width)
-    return windows[::width][starts]
+    count, width = symbols.shape
+    windows = np.ndarray(count - length + 1, f"S{length * width}", symbols, strides=(width,))
+    return windows[starts].view(np.uint8).reshape(-1, length * width)
 
 
 def _strings(keys: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ into a task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -24,16 +25,28 @@ BUCKET_RECORDS = 1 << 19
 
 _BATCH_ROWS = 4096
 _BATCH_BYTES = 8 << 20
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def settle(frame: DataFrame) -> DataFrame:
     """Keep a result in the shared folder, and free the shuffle files that led to it."""
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    with setting(frame.sparkSession, cleanup, "true"):
+    with setting(frame.sparkSession, _FREE_SHUFFLES, "true"):
         # A DataFrame reads this setting when it is made.
         return materialize(frame.select("*"))
 
 
+@contextmanager
+def staging() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like :func:`settle` for large results, which last only as long as the block."""
+    with ExitStack() as tables:
+
+        def stage(frame: DataFrame) -> DataFrame:
+            with setting(frame.sparkSession, _FREE_SHUFFLES, "true"):
+                return tables.enter_context(scratch_table(frame, "staged"))
+
+        yield stage
+
+
 def total(frame: DataFrame, amount: Column | str) -> int:
     return frame.agg(F.sum(amount)).first()[0] or 0
 

@@ -1,13 +1,14 @@
 """Removing every long byte string that the corpus has already shown, by suffix sorting.
 
-Sorting all suffixes would shuffle some sixty bytes for each byte of text. Two lossless steps
-therefore come first. Equal windows have the same minimizer, so a window whose minimizer occurs
-nowhere else stays out of the sort. And of identical documents or passages, only the first enters.
+Sorting all suffixes would shuffle some fifty bytes for each byte of text, so the text is first
+reduced without loss. It is cut into passages, each a run of windows with the same minimizer. Of
+identical documents or passages, only the first enters the sort. And since equal windows have the
+same minimizer, a passage that shares its minimizer with no other one stays out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -19,15 +20,15 @@ from flowwarden.llm.arrays import (
     GOLDEN,
     changes,
     flatten,
-    groups,
     merge_spans,
+    offsets_of,
     pack,
     ranges,
     text_slices,
     unpack_all,
 )
 from flowwarden.llm.difference_cover import RANGE_KEYS, Text, repeated_prefixes
-from flowwarden.llm.exchange import flat_map, recurring, settle, total
+from flowwarden.llm.exchange import flat_map, lookup, recurring, settle, staging, total
 
 # Windows that are hashed at a time, few enough to stay in the processor's cache.
 _STRETCH = 30_000
@@ -39,7 +40,7 @@ _RUN = np.dtype([("key", "i8"), ("digest", "i8"), ("start", "i4"), ("windows", "
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = 100,
-    block_bytes: int = RANGE_KEYS,
+    block_bytes: int = 2 << 20,
     windows_per_sort: int = 1 << 35,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` bytes which also starts earlier.
@@ -64,35 +65,51 @@ def remove_repeats(
         F.col("doc_id").cast("long"), F.xxhash64(data).alias("digest"), data.alias("data")
     )
     comparable = rows.where(F.col("doc_id").isNotNull() & (F.length("data") >= min_bytes))
-    originals, copies = _first_and_later(
-        settle(
-            comparable.selectExpr(
-                *_DOCUMENT, "0 AS start", "length(data) AS end", "unhex(sha2(data, 256)) AS data"
-            )
+    with staging() as stage:
+        digested = comparable.selectExpr(
+            *_DOCUMENT, "0 AS start", "length(data) AS end", "unhex(sha2(data, 256)) AS data"
         )
-    )
+        originals, copies = _first_and_later(stage(digested), stage)
+        passages = stage(_shared_passages(comparable, originals, min_bytes))
+        first, later = _first_and_later(passages, stage)
+        spans = [settle(_merged(copies.union(later)).selectExpr(*_DOCUMENT, "inline(removed)"))]
+
+        contested = first.groupBy("key").count().where("count > 1").select("key")
+        unsorted = stage(lookup(first, contested, ["key"]))
+        shards = -(-total(unsorted, F.length("data") - min_bytes + 1) // windows_per_sort)
+        shard_of = F.pmod(F.xxhash64("key"), F.lit(shards))
+        texts = [
+            _blocks(unsorted.where(shard_of == shard), min_bytes, block_bytes)
+            for shard in range(shards)
+        ]
+    spans += (_sorted_repeats(blocks, min_bytes, block_bytes) for blocks in texts)
+    return _cut(rows, _merged(reduce(DataFrame.unionByName, spans)))
+
+
+def _first_and_later(pieces: DataFrame, stage: Callable) -> tuple[DataFrame, DataFrame]:
+    """The first of the pieces that are equal but for their place, and the places of the others."""
+    place = [*_DOCUMENT, "start", "end"]
+    content = [name for name in pieces.columns if name not in place]
+    first = pieces.groupBy(content).agg(F.min(F.struct(*place)).alias("first"))
+    first = stage(first.select("first.*", *content))
+    return first, pieces.select(place).join(first.select(place), place, "anti")
+
+
+def _shared_passages(rows: DataFrame, originals: DataFrame, window: int) -> DataFrame:
+    """The passages of the originals whose minimizer, their ``key``, occurs more than once."""
     runs = recurring(
-        comparable.select("digest", "data"),
-        partial(_minimizer_runs, window=min_bytes),
+        rows.select("digest", "data"),
+        partial(_minimizer_runs, window=window),
         _RUN,
-        expected_records=4 * total(originals, "end") // min_bytes,
+        expected_records=4 * total(originals, "end") // window,
+    )
+    run = F.struct("key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
+    by_text = runs.groupBy("digest").agg(F.collect_list(run).alias("runs"))
+    return (
+        rows.join(originals.select(_DOCUMENT).join(by_text, "digest"), _DOCUMENT)
+        .selectExpr(*_DOCUMENT, "data", "inline(runs)")
+        .withColumn("data", F.expr("substring(data, start + 1, end - start)"))
     )
-    shards = -(-total(runs, "windows") // windows_per_sort)
-    passages = _passages(comparable, originals, runs, max(shards, 1), min_bytes, block_bytes)
-
-    spans = [copies]
-    for shard in range(shards):
-        first, later = _first_and_later(passages.where(F.col("shard") == shard))
-        spans += [later, _sorted_repeats(first, min_bytes, block_bytes)]
-    return _cut(rows, reduce(DataFrame.unionByName, spans))
-
-
-def _first_and_later(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first piece with each ``data``, and the spans of all the others."""
-    place = [*_DOCUMENT, "start", "end"]
-    first = pieces.groupBy("data").agg(F.min(F.struct(*place)).alias("first"))
-    first = settle(first.select("first.*", "data"))
-    return first, pieces.select(place).join(first.select(place), place, "anti")
 
 
 def _minimizer_runs(batch: pa.RecordBatch, window: int) -> np.ndarray:
@@ -146,41 +163,37 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def _passages(
-    rows: DataFrame, originals: DataFrame, runs: DataFrame, shards: int, window: int, longest: int
-) -> DataFrame:
-    """The bytes under each series of adjacent runs. Every candidate window lies in one passage."""
-    run = F.array("start", "windows", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
-    by_text = runs.groupBy("digest").agg(F.collect_list(run).alias("runs"))
-    wanted = settle(originals.select(_DOCUMENT).join(by_text, "digest"))
-
-    def extract(row: dict) -> Iterator[tuple]:
-        starts, windows, shard_of = np.array(row["runs"]).T
-        for shard, at in groups(shard_of):
-            for low, high in zip(*merge_spans(starts[at], starts[at] + windows[at]), strict=True):
-                for start in range(low, high, longest):
-                    end = min(start + longest, high) + window - 1
-                    yield row["doc_id"], row["digest"], start, end, row["data"][start:end], shard
+def _blocks(passages: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """The passages in corpus order, with neighbours joined again, as blocks for the suffix sort."""
+    order = [*_DOCUMENT, "start"]
 
-    schema = "doc_id long, digest long, start int, end int, data binary, shard int"
-    return settle(flat_map(rows.join(wanted, _DOCUMENT), extract, schema))
+    def fill(own: pa.RecordBatch) -> pa.RecordBatch:
+        doc_ids, digests, starts, ends = (own[name].to_numpy() for name in (*order, "end"))
+        opens = changes(doc_ids) | changes(digests) | (starts != np.roll(ends, 1) - window + 1)
+        data, offsets = flatten(own["data"])
+        new_bytes = np.diff(offsets) - (window - 1) * ~opens
+        bounds = offsets_of(new_bytes)[np.append(opens, True)]
+        block = {
+            "symbols": data[ranges(offsets[1:] - new_bytes, new_bytes)].tobytes(),
+            "starts": pack(ranges(bounds[:-1], np.diff(bounds) - window + 1).astype(np.int32)),
+            "places": [bounds, *np.array([doc_ids, digests, starts])[:, opens]],
+        }
+        return pa.RecordBatch.from_pylist([block])
+
+    def fill_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (fill(batch[part]) for part in text_slices(batch["data"], block_bytes))
 
+    return settle(
+        passages.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(fill_all, "symbols binary, starts binary, places array<array<long>>")
+        .withColumn("block", F.monotonically_increasing_id())
+    )
 
-def _sorted_repeats(passages: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """The spans of the passages that are covered by windows with an earlier equal."""
-    order = [*_DOCUMENT, "start"]
 
-    def fill_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["data"], block_bytes):
-                data, offsets = flatten(batch["data"][part])
-                starts = ranges(offsets[:-1], np.diff(offsets) - window + 1)
-                block = {
-                    "symbols": pack(data.astype(np.int64)),
-                    "starts": pack(starts.astype(np.int32)),
-                    "places": [offsets.tolist(), *(batch[name][part].tolist() for name in order)],
-                }
-                yield pa.RecordBatch.from_pylist([block])
+def _sorted_repeats(blocks: DataFrame, window: int, block_bytes: int) -> DataFrame:
+    """The spans of the blocks' passages that are covered by windows with an earlier equal."""
 
     def locate(block: dict) -> Iterator[tuple]:
         offsets, doc_ids, digests, starts = map(np.array, block["places"])
@@ -192,39 +205,33 @@ def _sorted_repeats(passages: DataFrame, window: int, block_bytes: int) -> DataF
         bounds = np.repeat([low, high], last - first + 1, axis=1).clip(offsets[at], offsets[at + 1])
         return zip(doc_ids[at], digests[at], *(bounds - offsets[at] + starts[at]), strict=True)
 
-    blocks = settle(
-        passages.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(fill_blocks, "symbols binary, starts binary, places array<array<long>>")
-        .withColumn("block", F.monotonically_increasing_id())
-    )
-    repeats = repeated_prefixes(Text(blocks.drop("places"), 1), window, block_bytes)
+    text = Text(blocks.drop("places"), symbol_bytes=1)
+    repeats = repeated_prefixes(text, window, range_keys=min(block_bytes, RANGE_KEYS))
     located = blocks.select("block", "places").join(repeats, "block")
     return settle(flat_map(located, locate, "doc_id long, digest long, start int, end int"))
 
 
-def _cut(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """Merge each document's spans, and take them out of its bytes."""
+def _merged(spans: DataFrame) -> DataFrame:
+    """Each document's maximal ``removed`` runs, in order."""
     edges = spans.groupBy(_DOCUMENT).agg(
         F.sort_array(F.collect_list("start")).alias("starts"),
         F.sort_array(F.collect_list("end")).alias("ends"),
     )
-    merged = edges.selectExpr(
-        *_DOCUMENT,
-        "filter(starts, (at, i) -> i = 0 OR at > get(ends, i - 1)) AS start",
-        "filter(ends, (at, i) -> i = size(ends) - 1 OR at < get(starts, i + 1)) AS end",
-    )
-    cuts = rows.join(merged, _DOCUMENT, "left").withColumns(
-        {edge: F.coalesce(edge, F.array()) for edge in ("start", "end")}
-    )
+    starts = F.expr("filter(starts, (at, i) -> i = 0 OR at > get(ends, i - 1))").alias("start")
+    ends = F.expr("filter(ends, (at, i) -> i = size(ends) - 1 OR at < get(starts, i + 1))")
+    return edges.select(*_DOCUMENT, F.arrays_zip(starts, ends.alias("end")).alias("removed"))
+
+
+def _cut(rows: DataFrame, removals: DataFrame) -> DataFrame:
+    removed = F.coalesce("removed", F.array())
     between = F.zip_with(
-        F.array_prepend("end", 0),
-        F.array_append("start", F.length("data")),
+        F.array_prepend(removed.end, 0),
+        F.array_append(removed.start, F.length("data")),
         lambda low, high: F.col("data").substr(low + 1, high - low).cast("string"),
     )
-    return cuts.select(
+    return rows.join(removals, _DOCUMENT, "left").select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
-        F.arrays_zip("start", "end").alias("removed"),
+        removed.alias("removed"),
         F.array_join(between, "").cast("binary").alias("kept"),
     )
