@@ -1,7 +1,8 @@
 """From raw documents to a packing plan for training sequences, in five stages.
 
 Each stage takes the documents that the one before it kept. All but the last return their input's
-columns, whatever these are called; an empty table stays empty throughout.
+columns, whatever these are called. Texts of any length are read whole, ties go to the smaller id,
+and an empty table stays empty throughout.
 """
 
 from __future__ import annotations
