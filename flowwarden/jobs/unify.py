@@ -87,15 +87,15 @@ class MergedTable:
     folder: str
 
     def flows(self) -> DataFrame:
-        """The merged flows. A feature is a bigint unless some delivery has needed a double."""
+        """The merged flows. Whole-numbered features are bigints until a delivery needs more."""
         location = f"{self.folder}/flows"
         if not storage.last_name(self.spark, location, "file_key=*"):
             columns = ", ".join(f"{field.column} {field.sql_type}" for field in FLOW_FIELDS)
             return read_output(self.spark, location, f"flow_id bigint, {columns}")
         stored = self.spark.read.parquet(location).drop("file_key")
         doubles = {row.feature for row in self._doubles().collect()}
-        whole = [name for name in feature_columns(stored.schema) if name not in doubles]
-        return _cast(stored, whole, "bigint")
+        whole = {field.column for field in FLOW_FIELDS if field.sql_type == "bigint"} - doubles
+        return _cast(stored, [name for name in stored.columns if name in whole], "bigint")
 
     def is_started(self) -> bool:
         return storage.is_written(self.spark, f"{self.folder}/loads")
