@@ -104,8 +104,13 @@ class ItemIndex:
 
     def _verified(self, item: str, text: str, starts: np.ndarray) -> int | None:
         edits = self._search.allowed_edits(len(item))
-        stretches = np.transpose(merge_spans(starts - 2 * edits, starts + len(item) + 2 * edits))
-        least = min(infix_distance(item, text[low:high]) for low, high in stretches.clip(0))
+        spans = np.transpose(merge_spans(starts - 2 * edits, starts + len(item) + 2 * edits))
+        stretches = (text[low:high] for low, high in spans.clip(0))
+        # Of more pieces than edits, a match has one intact. A chance collision hardly ever does.
+        size = len(item) // (edits + 1)
+        pieces = [item[at : at + size] for at in range(0, size * (edits + 1), size)]
+        possible = (own for own in stretches if any(piece in own for piece in pieces))
+        least = min((infix_distance(item, own) for own in possible), default=edits + 1)
         return least if least <= edits else None
 
 
