@@ -9,6 +9,7 @@ distance becomes a small Hamming distance, which sampled bits can find.
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -17,6 +18,7 @@ import numpy as np
 
 from flowwarden.llm.arrays import (
     GOLDEN,
+    changes,
     distinct,
     eight_bytes,
     groups,
@@ -35,7 +37,7 @@ _CLASS_RATIO = 1.3
 _MAX_BITS = 32
 _TRIALS = 400
 _FILTER_BITS = 22
-_SCANNED_AT_ONCE = 1 << 17
+_SCANNED_AT_ONCE = 1 << 15
 _CELLS_AT_ONCE = 1 << 22
 
 
@@ -73,10 +75,9 @@ class ItemIndex:
             for start, end in pairwise(_even_bounds(len(item)))
         ]
         self._item_of, self._part_starts, ends = np.array(cuts).T
-        self._lengths = ends - self._part_starts
         parts = [items[number][start:end] for number, start, end in cuts]
         self._screen = _Screen(parts, search)
-        self._class_of = (np.log(self._lengths) / np.log(_CLASS_RATIO)).astype(int)
+        self._class_of = (np.log(ends - self._part_starts) / np.log(_CLASS_RATIO)).astype(int)
         self._tables = {
             size_class: _Tables([parts[at] for at in members], members, search)
             for size_class, members in groups(self._class_of)
@@ -84,19 +85,17 @@ class ItemIndex:
 
     def matches(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int]]:
         """Each (text, item, least edit distance to a stretch of the text) that is allowed."""
-        characters, offsets = _code_points(texts)
-        starts, seeds, parts = self._screen.windows(characters)
-        text_of = np.searchsorted(offsets, seeds, "right") - 1
-        windows = np.column_stack([self._class_of[parts], self._lengths[parts], text_of, starts])
-        classes, lengths, text_of, starts = np.unique(windows, axis=0).T
-
-        places: dict[tuple[int, int], list[int]] = {}
-        for size_class, own in groups(classes):
-            tables = self._tables[size_class]
-            for at, part in tables.collisions(characters, starts[own], lengths[own]):
-                text = text_of[own[at]]
-                start = starts[own[at]] - offsets[text] - self._part_starts[part]
-                places.setdefault((int(text), int(self._item_of[part])), []).append(start)
+        # Equal windows, which repetitive texts are full of, are embedded only once.
+        windows = defaultdict(lambda: defaultdict(set))
+        for part, text, start, window in self._screen.windows(texts):
+            windows[self._class_of[part]][window].add((text, start))
+
+        places = defaultdict(list)
+        for size_class, own in windows.items():
+            occurrences = list(own.values())
+            for window, part in self._tables[size_class].collisions(list(own)):
+                for text, start in occurrences[window]:
+                    places[text, int(self._item_of[part])].append(start - self._part_starts[part])
         for (text, item), found in sorted(places.items()):
             distance = self._verified(self._items[item], texts[text], np.array(found))
             if distance is not None:
@@ -144,7 +143,7 @@ class _Screen:
 
     def __init__(self, parts: Sequence[str], search: EditSearch) -> None:
         characters, offsets = _code_points(parts)
-        lengths = np.diff(offsets)
+        lengths = self._lengths = np.diff(offsets)
         self._edits = search.allowed_edits(lengths)
         # Seeds are as long as they can be while three of them are sure to survive.
         sizes = (lengths // (self._edits + 3)).clip(1, 8)
@@ -160,23 +159,32 @@ class _Screen:
             self._seeds[size] = keys[order], part[order], place[order]
             self._filter[keys >> (64 - _FILTER_BITS)] = True
 
-    def windows(self, characters: np.ndarray) -> np.ndarray:
-        """The start of each possible window, the position of a seed in it, and its part."""
+    def windows(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, str]]:
+        """Each part with a text, start and window that it may match. A window may jut out."""
+        characters, offsets = _code_points(texts)
         lanes = eight_bytes(characters.astype(np.uint8))
-        found = [np.empty((3, 0), int)]
         for first in range(0, len(lanes), _SCANNED_AT_ONCE):
-            hits = self._hits(lanes[first : first + _SCANNED_AT_ONCE + 2 * _PART_LENGTH].copy())
-            diagonals = hits[2] * 4 * _SCANNED_AT_ONCE + hits[0]
-            order = np.argsort(diagonals)
-            diagonals, parts = diagonals[order], hits[2][order]
-            lasts = np.arange(len(order)) + self._needed[parts] - 1
-            close = diagonals.take(lasts, mode="clip") - diagonals <= self._edits[parts]
-            opening = np.flatnonzero(close & (lasts < len(order)))
-            lows, highs = merge_spans(opening, lasts[opening] + 1)
-            found.append(hits[:, order[ranges(lows, highs - lows)]] + [[first], [first], [0]])
-        return np.hstack(found)
+            scanned = lanes[first : first + _SCANNED_AT_ONCE + 2 * _PART_LENGTH].copy()
+            starts, seeds, parts = self._clustered(self._hits(scanned))
+            text_of = np.searchsorted(offsets, first + seeds, "right") - 1
+            found = np.array([parts, text_of, first + starts - offsets[text_of]])
+            for part, text, start in found.T[np.any(list(map(changes, found)), axis=0)].tolist():
+                inside = texts[text][max(start, 0) : start + self._lengths[part]]
+                yield part, text, start, " " * -start + inside
+
+    def _clustered(self, hits: np.ndarray) -> np.ndarray:
+        """The hits that have enough others of their part nearby, ordered by part and diagonal."""
+        diagonals = hits[2] * 4 * _SCANNED_AT_ONCE + hits[0]
+        order = np.argsort(diagonals)
+        diagonals, parts = diagonals[order], hits[2][order]
+        lasts = np.arange(len(order)) + self._needed[parts] - 1
+        close = diagonals.take(lasts, mode="clip") - diagonals <= self._edits[parts]
+        opening = np.flatnonzero(close & (lasts < len(order)))
+        lows, highs = merge_spans(opening, lasts[opening] + 1)
+        return hits[:, order[ranges(lows, highs - lows)]]
 
     def _hits(self, lanes: np.ndarray) -> np.ndarray:
+        """For each occurrence of a seed: where its part would start, where it is, and the part."""
         found = []
         for size, (known, parts, places) in self._seeds.items():
             keys = _seed_keys(lanes, size)
@@ -190,27 +198,24 @@ class _Tables:
     """The hash tables of the parts of one size class."""
 
     def __init__(self, parts: Sequence[str], numbers: np.ndarray, search: EditSearch) -> None:
-        characters, offsets = _code_points(parts)
         generator = np.random.default_rng(search.seed)
         # A walk takes two steps for a character on average; after that, it writes padding.
-        steps = 2 * len(characters) // len(parts)
+        steps = 2 * sum(map(len, parts)) // len(parts)
         samples = (search.walks, search.tables, _MAX_BITS)
         self._coins = generator.integers(2**32, size=(steps, search.walks, 1), dtype="u4") | 1
         self._sampled_steps = generator.integers(steps, size=samples)
         self._sampled_bits = generator.integers(32, size=samples, dtype="u4")
 
-        sampled = self._sample(characters, offsets[:-1], np.diff(offsets))
+        sampled = self._sample(parts)
         self.bits = self._most_bits(parts, sampled, search)
         keys = self._keys(sampled)
         order = np.argsort(keys, axis=None)
         self._known, self._parts = keys.ravel()[order], numbers[order // keys.shape[1]]
 
-    def collisions(
-        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> Iterator[tuple[int, int]]:
+    def collisions(self, windows: Sequence[str]) -> Iterator[tuple[int, int]]:
         """The (window, part) that agree on all sampled bits of some table."""
-        for lot in self._lots(len(starts)):
-            keys = self._keys(self._sample(characters, starts[lot], lengths[lot]))
+        for lot in self._lots(len(windows)):
+            keys = self._keys(self._sample(windows[lot]))
             at, entry = _equal_keys(keys.ravel(), self._known)
             pairs = distinct((lot.start + at // keys.shape[1]) << 32 | self._parts[entry])
             yield from zip(*np.divmod(pairs, 1 << 32), strict=True)
@@ -219,29 +224,26 @@ class _Tables:
         cells = max(self._coins.size, self._sampled_steps.size)
         return slices(np.full(windows, cells), _CELLS_AT_ONCE)
 
-    def _sample(
-        self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
-    ) -> np.ndarray:
+    def _sample(self, windows: Sequence[str]) -> np.ndarray:
         """For each window and table, all sampled bits of the embedding as one integer."""
         walks, tables, _ = self._sampled_steps.shape
-        sampled = np.zeros((walks, tables, len(starts)), np.uint32)
-        for lot in self._lots(len(starts)):
-            embedded = self._embed(characters, starts[lot], lengths[lot])
+        sampled = np.zeros((walks, tables, len(windows)), np.uint32)
+        for lot in self._lots(len(windows)):
+            embedded = self._embed(windows[lot])
             for bit in range(_MAX_BITS):
                 symbols = embedded[self._sampled_steps[..., bit], np.arange(walks)[:, None]]
                 sampled[..., lot] |= (symbols >> self._sampled_bits[..., bit, None] & 1) << bit
         return sampled.reshape(walks * tables, -1).T
 
-    def _embed(self, characters: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _embed(self, windows: Sequence[str]) -> np.ndarray:
         """What each walk writes at each step over each window. Characters become random codes."""
         steps, walks, _ = self._coins.shape
-        places = np.arange(steps)
-        windows = characters.take(starts[:, None] + places, mode="clip") + 1
-        windows = mix(windows * (places < lengths[:, None]) + GOLDEN).astype(np.uint32).ravel()
-        cursors = np.tile(np.arange(len(starts)) * steps, (walks, 1))
+        characters, offsets = _code_points([window.ljust(steps, "\0") for window in windows])
+        codes = mix(characters + GOLDEN).astype(np.uint32)
+        cursors = np.tile(offsets[:-1], (walks, 1))
         embedded = np.empty((steps, *cursors.shape), np.uint32)
         for written, coins in zip(embedded, self._coins, strict=True):
-            windows.take(cursors, out=written, mode="clip")
+            codes.take(cursors, out=written, mode="clip")
             cursors += written * coins >> 31
         return embedded
 
@@ -252,16 +254,13 @@ class _Tables:
         """With these, randomly edited parts are missed at most half as often as is allowed."""
         generator = random.Random(search.seed)
         tried = generator.choices(range(len(parts)), k=_TRIALS)
-        characters, offsets = _code_points([_edited(parts[at], search, generator) for at in tried])
-        originals, original_of = np.unique(tried, return_inverse=True)
-        starts, seeds, found = _Screen([parts[at] for at in originals], search).windows(characters)
-        trials = np.searchsorted(offsets, seeds, "right") - 1
-        rightful = original_of[trials] == found
-        trials, starts = np.unique([trials[rightful], starts[rightful]], axis=1)
-
-        own = originals[original_of[trials]]
-        lengths = np.array([len(parts[at]) for at in own])
-        wrong = self._sample(characters, starts, lengths) ^ sampled[own]
+        edited = [_edited(parts[at], search, generator) for at in tried]
+        originals = sorted(set(tried))
+        screened = _Screen([parts[at] for at in originals], search).windows(edited)
+        own = [(at, window) for part, at, _, window in screened if originals[part] == tried[at]]
+        trials, windows = map(list, zip(*own, strict=True))
+
+        wrong = self._sample(windows) ^ sampled[np.take(tried, trials)]
         agreeing = np.zeros(_TRIALS, int)
         np.maximum.at(agreeing, trials, np.bitwise_count(~wrong & (wrong - 1)).max(axis=1))
         return int(np.quantile(agreeing, (1 - search.target_recall) / 2, method="lower"))

@@ -51,6 +51,15 @@ def test_items_with_all_allowed_edits_are_found_with_the_target_recall(words):
         assert found[at, item] == plain_distance(items[item], texts[at]) <= len(items[item]) // 10
 
 
+def test_repetitive_and_very_long_items():
+    rng = random.Random(3)
+    long = prose(rng, 3000)
+    index = ItemIndex(["la " * 60, "a", long], EditSearch())
+    texts = ["la " * 30_000, long[:9000].replace("a", "b") + long[9000:]]
+    expected = [(0, 0, 0), (0, 1, 0), (1, 1, 0), (1, 2, long[:9000].count("a"))]
+    assert list(index.matches(texts)) == expected
+
+
 @pytest.mark.parametrize("index_chars", [2_000_000, 400])
 def test_awkward_documents_and_items(spark, index_chars):
     rng = random.Random(2)
