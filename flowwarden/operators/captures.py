@@ -80,8 +80,13 @@ class Captures:
 
     @cached_property
     def lines_with_layout(self) -> DataFrame:
-        """The lines of the known files, each with its file's layout."""
-        return attach(self.lines, broadcast_if_small(self.layouts.drop("names")), "file_id")
+        """The lines of the known files, each with its file's layout.
+
+        In a line's ``cells``, every comma separates two fields.
+        """
+        lines = attach(self.lines, broadcast_if_small(self.layouts.drop("names")), "file_id")
+        cells = self._cuttable(F.col("line_text"))
+        return lines.withColumn("cells", once(cells) if self.quoting else cells)
 
     def with_own_features(self) -> Captures:
         """The captures of another meter: its features are those in the first file's header."""
@@ -93,14 +98,9 @@ class Captures:
         return replace(self, features=tuple(map(feature_named, names)))
 
     def records(self) -> DataFrame:
-        """The data lines of the regular files. The methods below give columns of these.
-
-        In a line's ``cells``, every comma separates two fields.
-        """
+        """The data lines of the regular files. The methods below give columns of these."""
         records = self.lines_with_layout.where(F.col("regular_file") & is_record())
-        kept = ("file_id", "source_file", "slots", "in_order", "line_no", "line_text")
-        cells = self._cuttable(F.col("line_text"))
-        return records.select(*kept, (once(cells) if self.quoting else cells).alias("cells"))
+        return records.drop("header_text", "arrived_at", "regular_file")
 
     def labelled_records(self) -> DataFrame:
         """The records that cleaning keeps, with their ``raw_label``."""
