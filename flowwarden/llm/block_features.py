@@ -26,7 +26,11 @@ _PART_OF = {name: part for part, names in _PART_NAMES.items() for name in names.
 _STORY_NAMES = frozenset(["article", "entry", "post", "story"])
 _FURNITURE_TAGS = ("aside", "footer", "header", "nav")
 _NOTICE = re.compile(r"©|cookie|rights reserved|privacy|advertis|sponsored|subscribe|sign in")
-_AFTERWORD = re.compile(r"\W*\d*\s*(reader )?(comments?|responses|related|leave a|more from)\b")
+# Headings after which an article is usually over.
+_AFTERWORD = re.compile(
+    r"[\W\d]*+((reader )?comments?|responses|leave a (comment|reply)|more from .*"
+    r"|related( articles| links| posts| stories)?)[\W\d]*+"
+)
 
 _LENGTH_STEPS = (12, 40, 100, 250)
 _LINK_STEPS = (0, 0.3, 0.6)
@@ -65,7 +69,7 @@ def describe(elements: list[Element], blocks: list[Block]) -> list[int]:
         bits = inherited[element] | zones[element] | _text_features(block)
         if block is title:
             bits, passed = bits | BIT["title"], 0
-        elif element.tag in HEADINGS and _AFTERWORD.match(block.text.lower()):
+        elif element.tag in HEADINGS and _AFTERWORD.fullmatch(block.text.lower()):
             passed |= BIT["after_afterword"] * (not bits & BIT["furniture"])
         if bits & BIT["in_story"]:
             side = BIT["after_story"]
@@ -106,8 +110,8 @@ def _ancestry(elements: list[Element], blocks: list[Block]) -> dict[Element | No
     for element in elements:
         above, tag = inherited[element.parent], element.tag
         parts = {_PART_OF[name] for name in (tag, *element.names) if name in _PART_OF}
-        share = chars[element] / (chars[None] or 1)
-        wraps = share > 0.5 or tag == "article" if element in headed else share > 0.95
+        is_dominant = 2 * chars[element] > chars[None] or tag == "article"
+        wraps = chars[element] == chars[None] or (is_dominant and element in headed)
         if tag == "body":
             parts = set()
         elif wraps and tag not in _FURNITURE_TAGS:
