@@ -10,7 +10,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ENGLISH = "byte_bpe_50k.tiktoken"
@@ -38,15 +38,16 @@ def token_count(text: Column | str, vocabulary: str = ENGLISH) -> Column:
     A run of white space is tokenised in stretches of 100,000 characters.
     """
     ranks = read_ranks(vocabulary)
+    # A worker builds a broadcast value once, but anything else anew for each of its tasks.
+    tokenizer = SparkSession.active().sparkContext.broadcast(
+        tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    )
 
     @F.arrow_udf("long")
-    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = tiktoken.Encoding(
-            vocabulary, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_to_numpy
-        for texts in batches:
-            parts = (_stretches(text.as_py() or "") for text in texts)
-            yield pa.array([sum(len(encode(part)) for part in own) for own in parts], pa.int64())
+    def count(texts: pa.Array) -> pa.Array:
+        encode = tokenizer.value.encode_to_numpy
+        parts = (_stretches(text.as_py() or "") for text in texts)
+        return pa.array([sum(len(encode(part)) for part in own) for own in parts], pa.int64())
 
     return count(F.make_valid_utf8(text))
 
