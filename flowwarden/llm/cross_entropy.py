@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import (
@@ -29,7 +29,15 @@ from flowwarden.llm.arrays import (
     unpack_all,
     word_hashes,
 )
-from flowwarden.llm.exchange import bucket_count, bucket_of, flat_map, round_trip, settle, total
+from flowwarden.llm.exchange import (
+    bucket_count,
+    bucket_of,
+    flat_map,
+    lookup,
+    round_trip,
+    settle,
+    total,
+)
 
 _START, _END, _UNKNOWN = mix(np.arange(1, 4, dtype=np.uint64))
 _SLICE_BYTES = 1 << 19
@@ -42,7 +50,7 @@ _MEMBERSHIP = np.dtype([("known", "?"), ("first_asked", "?")])
 
 def cross_entropy_difference(
     docs: DataFrame,
-    in_target: Column,
+    target: DataFrame,
     order: int = 2,
     min_count: int = 2,
     prior_weight: float = 100.0,
@@ -50,7 +58,7 @@ def cross_entropy_difference(
 ) -> DataFrame:
     """Score each document by how much better a model of the target explains it than one of all.
 
-    The target model counts the rows for which ``in_target`` is true, and the background model all
+    The target model counts the rows whose ``doc_id`` is in ``target``, and the background model all
     rows. They share their vocabulary: the words that the target uses ``min_count`` times, one token
     for all others, and one for the end. Both fall back on shorter n-grams with a Dirichlet prior of
     ``prior_weight``, and background counts are scaled to the target's size so that this smoothing
@@ -59,14 +67,15 @@ def cross_entropy_difference(
     Returns a row for each input row: ``doc_id``, ``in_target``, ``n_tokens`` (its words and the
     end), ``target_loss`` and ``background_loss`` in bits per token, and their difference ``score``.
     Lower is more like the target. A null or blank text has no tokens and null losses, and long ones
-    are scored whole. With an empty target all scores are 0. Ids are only passed on, repeated rows
-    count again and tie, other columns are ignored, and an empty table gives an empty one.
+    are scored whole. With an empty target all scores are 0. A null id is in no target. Repeated
+    rows count again and tie, other columns are ignored, and an empty table gives an empty one.
     """
     if order < 1 or min_count < 1 or prior_weight <= 0:
         raise ValueError("order, min_count and prior_weight must be positive")
-    flag = F.coalesce(in_target, F.lit(False)).alias("in_target")
-    blocks = _blocks(docs.select(F.col("doc_id").cast("long"), "text", flag), block_bytes)
-    tokens, documents = _corpus_sizes(blocks)
+    blocks = _blocks(docs.select(F.col("doc_id").cast("long"), "text"), block_bytes)
+    flags = _target_flags(blocks, target)
+    tokens, documents = _corpus_sizes(flags)
+    blocks = blocks.drop("lengths").join(flags, "block")
 
     def summed(asking: DataFrame, length: int, reply: Callable) -> DataFrame:
         ask = partial(_ask, length=length, buckets=bucket_count(int(tokens[1])))
@@ -142,13 +151,12 @@ def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
                 hashed = (word_hashes(texts[few]) for few in text_slices(texts, _SLICE_BYTES))
                 hashes, counts = map(np.concatenate, zip(*hashed, strict=True))
                 words, tokens = _numbered(np.insert(hashes, np.cumsum(counts)[counts > 0], _END))
-                lists = [batch["doc_id"][part], batch["in_target"][part], counts + (counts > 0)]
+                lists = [batch["doc_id"][part], counts + (counts > 0)]
                 columns = [pa.ListArray.from_arrays([0, len(texts)], values) for values in lists]
                 yield pa.record_batch([*columns, [pack(words)], [pack(tokens)]], list(types))
 
     types = {
         "doc_ids": "array<long>",
-        "in_target": "array<boolean>",
         "lengths": "array<long>",
         "words": "binary",
         "tokens": "binary",
@@ -157,6 +165,16 @@ def _blocks(rows: DataFrame, block_bytes: int) -> DataFrame:
     return settle(blocks.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _target_flags(blocks: DataFrame, target: DataFrame) -> DataFrame:
+    """Which of each block's documents are ``in_target``. Only ids are joined, never texts."""
+    chosen = target.select(F.col("doc_id").cast("long"), F.lit(True).alias("in_target")).dropna()
+    members = blocks.selectExpr("*", "posexplode(doc_ids) AS (at, doc_id)")
+    members = members.selectExpr("block", "at", "doc_id", "lengths[at] AS lengths")
+    flagged = lookup(members, chosen.distinct(), ["doc_id"], "left").fillna(False, "in_target")
+    own = F.sort_array(F.collect_list(F.struct("at", "in_target", "lengths"))).alias("own")
+    return settle(flagged.groupBy("block").agg(own).select("block", "own.in_target", "own.lengths"))
+
+
 def _corpus_sizes(blocks: DataFrame) -> np.ndarray:
     """The tokens and the non-empty documents that each of the two models counts."""
     documents = blocks.select(F.inline(F.arrays_zip("in_target", "lengths"))).where("lengths > 0")

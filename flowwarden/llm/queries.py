@@ -92,9 +92,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each document reads like those that are labelled as good and not toxic."""
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND NOT toxic <=> 1")
-    good = good.select("doc_id", F.lit(True).alias("good")).distinct()
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return cross_entropy_difference(docs.join(good, "doc_id", "left"), F.col("good"))
+    return cross_entropy_difference(read_table(spark, data_dir, "documents"), good)
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

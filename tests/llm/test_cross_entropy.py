@@ -4,7 +4,6 @@ from collections import Counter
 from itertools import compress
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowwarden.llm import exchange, queries
 from flowwarden.llm.cross_entropy import cross_entropy_difference
@@ -56,14 +55,14 @@ def test_losses_equal_brute_force(spark, monkeypatch, order, block_bytes):
     texts = [" ".join(rng.choices(words, k=count)) for count in [*range(1, 25), 4000]]
     rows = list(enumerate([None, *texts, "", " \n", "a" * 5000]))
     rows += [rows[7], rows[20], (None, "the w1")]
-    docs, in_target = documents(spark, rows), F.col("doc_id") < 15
-    found = cross_entropy_difference(docs, in_target, order, block_bytes=block_bytes)
+    docs, target = documents(spark, rows), documents(spark, rows[:15] * 2 + rows[-1:])
+    found = cross_entropy_difference(docs, target, order, block_bytes=block_bytes)
     assert_rows(found, list(brute_force(rows, order, range(15))))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a b"), (2, "a b c")]])
 def test_without_a_target_nothing_stands_out(spark, rows):
-    scored = cross_entropy_difference(documents(spark, rows), F.lit(False))
+    scored = cross_entropy_difference(documents(spark, rows), documents(spark, []))
     assert_rows(scored.select("doc_id", "score"), [(doc_id, 0.0) for doc_id, _ in rows])
 
 
