@@ -142,7 +142,7 @@ class _Screen:
     """
 
     def __init__(self, parts: Sequence[str], search: EditSearch) -> None:
-        characters, offsets = _code_points(parts)
+        lanes, offsets = _lanes(parts)
         lengths = self._lengths = np.diff(offsets)
         self._edits = search.allowed_edits(lengths)
         # Seeds are as long as they can be while three of them are sure to survive.
@@ -150,7 +150,6 @@ class _Screen:
         self._needed = lengths // sizes - self._edits
         self._seeds = {}
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        lanes = eight_bytes(characters.astype(np.uint8))
         for size, members in groups(sizes):
             counts = lengths[members] // size
             part, place = np.repeat(members, counts), size * ranges(0, counts)
@@ -161,8 +160,7 @@ class _Screen:
 
     def windows(self, texts: Sequence[str]) -> Iterator[tuple[int, int, int, str]]:
         """Each part with a text, start and window that it may match. A window may jut out."""
-        characters, offsets = _code_points(texts)
-        lanes = eight_bytes(characters.astype(np.uint8))
+        lanes, offsets = _lanes(texts)
         for first in range(0, len(lanes), _SCANNED_AT_ONCE):
             scanned = lanes[first : first + _SCANNED_AT_ONCE + 2 * _PART_LENGTH].copy()
             starts, seeds, parts = self._clustered(self._hits(scanned))
@@ -285,6 +283,12 @@ def _code_points(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return characters, offsets_of([len(text) for text in texts])
 
 
+def _lanes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The low bytes of the eight characters from each position on, and the texts' bounds."""
+    low_bytes = np.frombuffer(b"".join(text.encode("utf-32-le")[::4] for text in texts), np.uint8)
+    return eight_bytes(low_bytes), offsets_of([len(text) for text in texts])
+
+
 def _seed_keys(lanes: np.ndarray, size: int) -> np.ndarray:
     """A hash of the first ``size`` of eight bytes; the others overflow."""
     return lanes * (GOLDEN << np.uint64(64 - 8 * size))

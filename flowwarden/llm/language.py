@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 # The model goes to every task, with a probability for each language and piece.
 MAX_LANGUAGES = 256
 
+_SLICE_BYTES = 8 << 20
 # Bytes of distinct words, times languages, that one lattice holds.
 _LATTICE_CELLS = 1 << 18
 # The share of each language's probability that is spread evenly, for pieces it has never shown.
@@ -52,7 +53,8 @@ class LanguageModel:
         def classify(texts: pa.Array) -> pa.Array:
             best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
             if self.languages:
-                evidence, lettered = self.log_likelihoods(texts)
+                parts = map(self.log_likelihoods, _in_slices(texts))
+                evidence, lettered = map(np.concatenate, zip(*parts, strict=True))
                 joint = evidence[lettered] + self.log_priors
                 best[lettered] = joint.argmax(axis=1)
                 scores[lettered] = 1 / np.exp(joint - joint.max(axis=1)[:, None]).sum(axis=1)
@@ -96,6 +98,12 @@ def fit_languages(
     return LanguageModel(languages, np.log(documents / documents.sum()), log_pieces, trie)
 
 
+def _in_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Words take several times the memory of their texts, which an idle worker would hold on to."""
+    yield from (texts[part] for part in text_slices(texts, _SLICE_BYTES))
+    pa.default_memory_pool().release_unused()
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words that have a letter, and the word and the text of each occurrence.
 
@@ -117,9 +125,9 @@ def _word_counts(labelled: DataFrame, languages: list[str]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language, rows in groups(batch["language"].to_numpy()):
-                words, word_of, _ = _words(batch["text"].take(rows))
-                columns = [np.full(len(words), language), words, np.bincount(word_of)]
-                yield pa.record_batch(columns, ["language", "word", "uses"])
+                for words, word_of, _ in map(_words, _in_slices(batch["text"].take(rows))):
+                    columns = [np.full(len(words), language), words, np.bincount(word_of)]
+                    yield pa.record_batch(columns, ["language", "word", "uses"])
 
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
     return (
