@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,26 +34,23 @@ def probe(spark: SparkSession, topic: Topic, shown: int = 3) -> DataFrame:
 
     One pass over the topic counts its offsets by block. Only the first blocks are then fetched.
     """
-    blocks = (
+    parts = (
         topic.read(spark)
         .groupBy("partition_no", block_of("offset_no"))
         .agg(
-            F.count("*").alias("messages"),
-            F.min("offset_no").alias("low"),
-            F.max("offset_no").alias("high"),
+            F.count("*").alias("size"),
+            F.expr("array(struct(min(offset_no), max(offset_no), count(*))) AS blocks"),
         )
     )
-    counted = with_running(
-        materialize(blocks),
-        ["_block"],
-        ["partition_no"],
-        earlier=Running("sum", "messages", "before"),
-        size=Running("sum", "messages", "all"),
-    )
-    opening = counted.where(F.zeroifnull("earlier") < shown).groupBy("partition_no", "size")
-    partitions = opening.agg(F.min("low"), F.max("high")).collect()
-
-    ranges = {partition: (low, high) for partition, _, low, high in partitions}
+    # Merging in two steps keeps the lists short even for a partition of countless blocks.
+    for keys in (["partition_no", block_of("_block")], ["partition_no"]):
+        first_blocks = F.slice(F.sort_array(F.flatten(F.collect_list("blocks"))), 1, shown)
+        parts = parts.groupBy(*keys).agg(F.sum("size").alias("size"), first_blocks.alias("blocks"))
+
+    partitions, ranges = parts.collect(), {}
+    for partition, _, blocks in partitions:
+        lows, highs, counts = zip(*blocks, strict=True)
+        ranges[partition] = lows[0], highs[sum(own < shown for own in accumulate(counts[:-1]))]
     early = topic.read_offsets(spark, ranges) if ranges else from_rows(spark, [], LOG_SCHEMA)
     sizes = from_rows(spark, [row[:2] for row in partitions], "partition_no long, size long")
     heads = top(early, shown, ["offset_no"], ["partition_no"]).join(sizes, "partition_no")
