@@ -21,7 +21,6 @@ from flowwarden.schema import (
     fields_of,
     flow_fields_like,
 )
-from flowwarden.sources.storage import materialize
 from flowwarden.sources.tables import from_rows
 from flowwarden.sources.topics import LOG_SCHEMA, Topic
 
