@@ -13,9 +13,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowwarden.functions.binding import let
 from flowwarden.llm.arrays import (
     GOLDEN,
     changes,
@@ -105,11 +106,12 @@ def _shared_passages(rows: DataFrame, originals: DataFrame, window: int) -> Data
     )
     run = F.struct("key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
     by_text = runs.groupBy("digest").agg(F.collect_list(run).alias("runs"))
-    return (
-        rows.join(originals.select(_DOCUMENT).join(by_text, "digest"), _DOCUMENT)
-        .selectExpr(*_DOCUMENT, "data", "inline(runs)")
-        .withColumn("data", F.expr("substring(data, start + 1, end - start)"))
-    )
+
+    def passages(data: Column) -> Column:
+        return F.transform("runs", lambda at: at.withField("data", _part(data, at.start, at.end)))
+
+    wanted = rows.join(originals.select(_DOCUMENT).join(by_text, "digest"), _DOCUMENT)
+    return wanted.select(*_DOCUMENT, F.inline(let(F.col("data"), passages)))
 
 
 def _minimizer_runs(batch: pa.RecordBatch, window: int) -> np.ndarray:
@@ -224,14 +226,22 @@ def _merged(spans: DataFrame) -> DataFrame:
 
 def _cut(rows: DataFrame, removals: DataFrame) -> DataFrame:
     removed = F.coalesce("removed", F.array())
-    between = F.zip_with(
-        F.array_prepend(removed.end, 0),
-        F.array_append(removed.start, F.length("data")),
-        lambda low, high: F.col("data").substr(low + 1, high - low).cast("string"),
-    )
+
+    def between(data: Column) -> Column:
+        return F.zip_with(
+            F.array_prepend(removed.end, 0),
+            F.array_append(removed.start, F.length(data)),
+            lambda start, end: _part(data, start, end).cast("string"),
+        )
+
     return rows.join(removals, _DOCUMENT, "left").select(
         "doc_id",
         F.length("data").cast("long").alias("n_bytes"),
         removed.alias("removed"),
-        F.array_join(between, "").cast("binary").alias("kept"),
+        F.array_join(let(F.col("data"), between), "").cast("binary").alias("kept"),
     )
+
+
+def _part(data: Column, start: Column, end: Column) -> Column:
+    """Some bytes of a bound value. A binary column would be copied whole for every part."""
+    return data.substr(start + 1, end - start)
