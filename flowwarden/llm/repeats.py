@@ -105,7 +105,8 @@ def _shared_passages(rows: DataFrame, originals: DataFrame, window: int) -> Data
         expected_records=4 * total(originals, "end") // window,
     )
     run = F.struct("key", "start", (F.col("start") + F.col("windows") + window - 1).alias("end"))
-    by_text = runs.groupBy("digest").agg(F.collect_list(run).alias("runs"))
+    # Every copy of a text reports the same runs, which must not pile up in one list.
+    by_text = runs.distinct().groupBy("digest").agg(F.collect_list(run).alias("runs"))
 
     def passages(data: Column) -> Column:
         return F.transform("runs", lambda at: at.withField("data", _part(data, at.start, at.end)))
