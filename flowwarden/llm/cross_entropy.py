@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import (
     GOLDEN,
+    changes,
     groups,
     mix,
     offsets_of,
@@ -186,8 +187,10 @@ def _corpus_sizes(blocks: DataFrame) -> np.ndarray:
 
 def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct hashes in ascending order, and the number of each hash among them."""
-    numbers, keys = pd.factorize(hashes, sort=True)
-    return keys, numbers.astype(np.int32)
+    order = np.argsort(hashes).astype(np.int32)
+    is_new, numbers = changes(hashes[order]), np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return hashes[order[is_new]], numbers
 
 
 def _grams(block: dict, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
