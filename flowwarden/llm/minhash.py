@@ -192,12 +192,12 @@ def _leader_tiles(entries: DataFrame) -> DataFrame:
     shared = lookup(entries, leaders, ["key"]).where("node != leader").groupBy("node", "leader")
     best_first = Window.partitionBy("node").orderBy(F.desc("keys"), "leader")
     return (
-        shared.agg(F.count("*").alias("keys"), F.min("probe").alias("probe"))
+        shared.agg(F.count("*").alias("keys"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= _LEADERS_TRIED)
-        .select(
-            F.struct("leader", "node", "probe", F.lit(0).alias("row"), F.lit(1).alias("column")),
-            F.posexplode(F.array("leader", "node")),
+        .selectExpr(
+            "struct(leader, node, 0 AS probe, 0 AS row, 1 AS column)",
+            "posexplode(array(leader, node))",
         )
         .toDF("tile", "block", "node")
         .withColumn("component_id", F.col("node"))
