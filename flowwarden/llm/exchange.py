@@ -86,6 +86,7 @@ def flat_map(frame: DataFrame, expand: Callable[[dict], Iterable[tuple]], schema
                         pending, size = [], 0
         if pending:
             yield _batch(pending, layout)
+        _release_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -147,6 +148,7 @@ def recurring(
             parcels = dict(groups(bucket_of(mix(keys + salt * GOLDEN), buckets)))
             packed = [pack(mail.take(chosen)) for chosen in parcels.values()]
             yield pa.record_batch({"bucket": list(parcels), "records": packed})
+        _release_memory()
 
     def sift(parcels: pa.Table) -> pa.Table:
         mail = _mark_recurring(unpack_all(parcels["records"].to_pylist(), marked))
@@ -168,5 +170,11 @@ def _mark_recurring(mail: np.ndarray) -> np.ndarray:
     return mail
 
 
+def _release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would hold on to it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _batch(rows: list[tuple], layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch(list(map(list, zip(*rows, strict=True))), schema=layout)
