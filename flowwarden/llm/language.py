@@ -30,11 +30,17 @@ _SLICE_BYTES = 8 << 20
 _LATTICE_CELLS = 1 << 18
 # The share of each language's probability that is spread evenly, for pieces it has never shown.
 _SMOOTHING = 0.01
+# The same share for a language that was not learnt. Being far below 1, it wins only where most of a
+# text's pieces are new, not where a learnt language has some rare words.
+_FOREIGN_SHARE = 0.1
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities of the languages, and of each piece (row) in each language (column)."""
+    """Log probabilities of the languages, and of each piece (row) in each language (column).
+
+    One more column, the last, stands for any language that was not learnt.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
@@ -44,30 +50,37 @@ class LanguageModel:
     def predict(self, text: Column | str) -> Column:
         """The likeliest ``lang`` of a whole text of any length, with its posterior as ``score``.
 
+        The score only weighs the learnt languages against each other. ``familiarity``, from 0 to 1,
+        weighs them together against a language that was not learnt, such as one in another script.
+
         Case is ignored, and so are words without a letter. A text that is null or has no letter is
-        ``und`` with score 0, as is every text if no language was learnt. Of equally likely
+        ``und`` with both figures 0, as is every text if no language was learnt. Of equally likely
         languages, the first by name wins.
         """
 
-        @F.arrow_udf("lang string, score double")
+        @F.arrow_udf("lang string, score double, familiarity double")
         def classify(texts: pa.Array) -> pa.Array:
-            best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
+            best = np.full(len(texts), len(self.languages))
+            scores, familiarity = np.zeros((2, len(texts)))
             if self.languages:
                 parts = map(self.log_likelihoods, _in_slices(texts))
                 evidence, lettered = map(np.concatenate, zip(*parts, strict=True))
-                joint = evidence[lettered] + self.log_priors
+                joint, foreign = evidence[lettered, :-1] + self.log_priors, evidence[lettered, -1]
                 best[lettered] = joint.argmax(axis=1)
                 scores[lettered] = 1 / np.exp(joint - joint.max(axis=1)[:, None]).sum(axis=1)
+                learnt = np.logaddexp.reduce(joint, axis=1)
+                familiarity[lettered] = np.exp(learnt - np.logaddexp(learnt, foreign))
             names = pa.array([*self.languages, UNDETERMINED]).take(best)
-            return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
+            columns = [names, pa.array(scores), pa.array(familiarity)]
+            return pa.StructArray.from_arrays(columns, ["lang", "score", "familiarity"])
 
         return classify(F.make_valid_utf8(text))
 
     def log_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's log likelihood in each language, and whether it has a letter."""
+        """Each text's log likelihoods, a foreign language's last, and whether it has a letter."""
         words, word_of, text_of = _words(texts)
-        by_word = np.empty((len(self.languages), len(words)))
-        for part in text_slices(words, _LATTICE_CELLS // len(self.languages)):
+        by_word = np.empty((self.log_pieces.shape[1], len(words)))
+        for part in text_slices(words, _LATTICE_CELLS // len(by_word)):
             lattice = Lattice(self.trie, words[part])
             weights = self.log_pieces.take(lattice.pieces, axis=0)
             by_word[:, part] = lattice.log_likelihoods(weights).T
@@ -95,6 +108,8 @@ def fit_languages(
         counts = settle(_word_counts(labelled, languages))
         for _ in range(iterations):
             log_pieces = _smoothed(_expected_pieces(counts, trie, log_pieces))
+    foreign = np.full(trie.size, np.log(_FOREIGN_SHARE / trie.size), log_pieces.dtype)
+    log_pieces = np.column_stack([log_pieces, foreign])
     return LanguageModel(languages, np.log(documents / documents.sum()), log_pieces, trie)
 
 

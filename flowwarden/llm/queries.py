@@ -76,12 +76,17 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every document, by a model that has not seen the held-out third of them."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    """The language of every document, by a model that has not seen the held-out third of them.
+
+    That third is chosen by a checksum of the id, so a row without one is never held out.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = read_table(spark, data_dir, "documents")
     best = fit_languages(docs.where(~held_out)).predict("text")
     predicted = docs.select("doc_id", held_out.alias("held_out"), best.alias("best"))
-    return predicted.selectExpr("doc_id", "held_out", "best.lang AS lang_pred", "best.score")
+    return predicted.selectExpr(
+        "doc_id", "held_out", "best.lang AS lang_pred", "best.score", "best.familiarity"
+    )
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,17 @@ def test_held_out_labels_are_never_learnt(spark, tmp_path):
     assert all(row.score == 0 if row.lang_pred == "und" else 0.9 < row.score <= 1 for row in found)
 
 
+def test_rows_without_an_id_are_learnt_and_another_script_is_unfamiliar(spark, tmp_path):
+    rng = random.Random(3)
+    rows = [(None, prose(rng, 200), "en"), (1, prose(rng, 20), None)]
+    rows += [(2, prose(rng, 20, "el"), None), (3, None, None)]
+    from_rows(spark, rows, LABELLED).write.parquet(f"{tmp_path}/documents.parquet")
+    found = {row.doc_id: row for row in queries.predicted_languages(spark, str(tmp_path)).collect()}
+    assert found[None].held_out is False
+    assert [found[doc_id].lang_pred for doc_id in (1, 2, 3)] == ["en", "en", "und"]
+    assert [found[doc_id].familiarity for doc_id in (1, 2, 3)] == pytest.approx([1, 0, 0])
+
+
 def test_ties_go_to_the_first_language(spark):
     docs = from_rows(spark, [(1, "a", "yy"), (None, "a", "xx")], LABELLED)
     best = fit_languages(docs, iterations=1).predict("text")
