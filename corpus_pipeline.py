@@ -24,10 +24,12 @@ MIN_LANGUAGE_SCORE = 0.65
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the languages learnt from their ``lang``.
 
-    Null, empty and letterless texts go. A row with a null ``lang`` is judged like any other, but if
-    no row has one, there is no language to keep. Repeated rows share their fate.
+    Null, empty and letterless texts go, as do those unlike every learnt language. A row with a null
+    ``lang`` is judged like any other, but if no row has one, there is no language to keep. Repeated
+    rows share their fate.
     """
-    return docs.where(fit_languages(docs).predict("text").score >= MIN_LANGUAGE_SCORE)
+    best = fit_languages(docs).predict("text")
+    return docs.where(best.score * best.familiarity >= MIN_LANGUAGE_SCORE)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
