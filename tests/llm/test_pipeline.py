@@ -55,6 +55,18 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
     assert {row.doc_id for row in pieces if row.bin_id is not None} == alive
 
 
+def test_a_language_that_was_not_learnt_goes(spark, tmp_path):
+    rng = random.Random(2)
+    labelled = [(prose(rng, 40, lang), lang) for lang in ["en"] * 9 + ["de"]]
+    quoting = [f"{prose(rng, 40)} {prose(rng, 10, 'el')}", prose(rng, 2, "de")]
+    foreign = [prose(rng, 40, "el"), f"{prose(rng, 60, 'el')} {prose(rng, 2)}"]
+    texts = labelled + [(text, None) for text in quoting + foreign]
+    rows = [(doc_id, text, lang, "web", len(text)) for doc_id, (text, lang) in enumerate(texts)]
+    docs = from_rows(spark, rows, DOCUMENTS)
+    kept = corpus_pipeline.identify_language(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect())) == rows[: -len(foreign)]
+
+
 def test_later_stages_pass_null_and_empty_texts_on(spark, tmp_path):
     rows = [(1, None, None, None, None), (2, "", None, None, 5), (3, "", None, None, 0)]
     write_corpus(spark, tmp_path, rows, [(1, "an item")])
