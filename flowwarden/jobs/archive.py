@@ -12,6 +12,8 @@ from flowwarden.sources.tables import overwrite, read_flows
 
 # Shuffled bytes that go into one file. As Parquet they take up about half as much.
 FILE_SIZE = "512m"
+# Days that a task writes side by side. Each open file buffers at most one Parquet row group.
+_OPEN_FILES = 8
 
 
 def archive_store(
@@ -20,11 +22,15 @@ def archive_store(
     """Overwrite the archive with the store's rows, partitioned by day; verify it and return it.
 
     Rebalancing merges the many small batches of a day into files of about ``file_size``, and splits
-    a very large day among tasks.
+    a very large day among tasks. A task streams its rows into their files; it sorts them by day
+    only if it gets more small days than it may keep files open.
     """
     storage.require_apart(spark, store_location, location)
     store = read_flows(spark, store_location).withColumn("stored_day", utc_date("processing_ts"))
-    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", file_size):
+    with (
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", file_size),
+        setting(spark, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_FILES)),
+    ):
         overwrite(store.hint("rebalance", "stored_day"), location, "stored_day")
 
     expected = store.count()

@@ -59,6 +59,33 @@ def test_archive_is_compact_whole_and_repeatable(spark, awkward, tmp_path):
     assert {file: file.read_bytes() for file in store.iterdir()} == before
 
 
+def test_archiving_does_not_hold_a_day_in_a_sort(spark, awkward_dir, tmp_path, monkeypatch):
+    plans = []
+
+    def explained_overwrite(frame, location, day):
+        layout = f"({frame.schema.toDDL()}) USING parquet PARTITIONED BY ({day})"
+        spark.sql(f"CREATE TABLE planned {layout} LOCATION '{tmp_path}/planned'")
+        plans.append(spark.sql("EXPLAIN INSERT INTO planned TABLE {rows}", rows=frame).first().plan)
+        spark.sql("DROP TABLE planned")
+        overwrite(frame, location, day)
+
+    monkeypatch.setattr("flowwarden.jobs.archive.overwrite", explained_overwrite)
+    archive_store(spark, f"{awkward_dir}/flow_store.parquet", f"{tmp_path}/archive")
+    (plan,) = plans
+    assert "WriteFiles" in plan and "REBALANCE" in plan
+    assert "Sort" not in plan
+
+
+def test_archive_of_many_small_days_has_one_file_for_each(spark, tmp_path):
+    stored_at = "timestamp_seconds(id % 30 * 86400) AS processing_ts"
+    store = spark.range(300).selectExpr("id AS record_id", stored_at)
+    store.write.parquet(f"{tmp_path}/store")
+    archive = archive_store(spark, f"{tmp_path}/store", f"{tmp_path}/archive")
+    assert_rows(archive.drop("stored_day"), store, 0)
+    days = [file.parent.name for file in (tmp_path / "archive").rglob("*.parquet")]
+    assert len(days) == len(set(days)) == 30
+
+
 def test_flows_without_ids_are_numbered_in_file_order(spark, tmp_path):
     ports = spark.range(50, numPartitions=4).selectExpr("7 * id AS `Destination Port`")
     ports.write.parquet(f"{tmp_path}/flows")
