@@ -59,7 +59,7 @@ def recursive_feature_elimination(spark: SparkSession, data_dir: str) -> DataFra
 
 def unseen_attack_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the detector catches each major attack type without having seen it."""
-    return studies.hold_out_attacks(_examples(spark, data_dir))
+    return studies.hold_out_attacks(_examples(spark, data_dir, vectors=True))
 
 
 def benign_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

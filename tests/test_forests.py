@@ -184,6 +184,7 @@ def test_stored_vectors_give_the_same_forest_as_arrays(spark, tmp_path, fit_inpu
     [
         (forests.forest_cross_validation, 12),
         (forests.recursive_feature_elimination, 4),
+        (forests.unseen_attack_holdout, len(tables.ATTACKS)),
     ],
 )
 def test_no_fit_converts_the_features_again(spark, awkward_dir, fit_inputs, query, count):
