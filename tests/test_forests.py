@@ -189,6 +189,7 @@ def test_stored_vectors_give_the_same_forest_as_arrays(spark, tmp_path, fit_inpu
         (forests.train_binary_forest, 1),
         (forests.trained_forest_importance_top15, 1),
         (train_reload_score_stream, 1),
+        (forests.scalability_experiment, 3),
     ],
 )
 def test_no_fit_converts_the_features_again(spark, awkward_dir, fit_inputs, query, count):
