@@ -204,6 +204,11 @@ def test_every_batch_is_reported_despite_stops_around_its_commit(spark, tmp_path
         return report.read()
 
     def stop(*arguments):
+        # A stop while Spark is choosing a batch's files makes it join two files on the restart.
+        last_plan, deadline = tmp_path / "checkpoint/offsets/2", time.monotonic() + 60
+        while step == "complete" and not last_plan.exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.01)
         raise InterruptedError
 
     for step, failure in (("record", StreamingQueryException), ("complete", InterruptedError)):
