Join the suffix sort's ranks to their blocks as they arrive

Symptom: deduplicated_substrings shuffled about twelve times its input, half of it in the suffix sort.
Evidence: Ranks already grouped by block were stored, then shuffled again with the blocks for the splitters and once more for the keys. These joins wrote 198 of 1194 MB on 0.10 GB.
Fix: round_trip joins the replies to their blocks in the exchange that brings them back, and the joined rows are stored. Symbols that are only needed for their length stay behind.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1237 -> 824 s, shuffle 10.10 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 3.99 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 12160 -> 6500 s, shuffle 119.77 -> 64.56 GB, spill 0.00 -> 0.00 GB, read 44.16 -> 41.51 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 543 -> 493 s, shuffle 2.81 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flowwarden.llm.arrays import changes, groups, offsets_of, pack, unpack, unpack_all
 from flowwarden.llm.exchange import flat_map, round_trip, settle
@@ -39,11 +40,13 @@ class Text(NamedTuple):
     symbol_bytes: int
 
 
-def repeated_prefixes(text: Text, depth: int, range_keys: int = RANGE_KEYS) -> DataFrame:
+def repeated_prefixes(
+    text: Text, depth: int, range_keys: int = RANGE_KEYS, onto: DataFrame | None = None
+) -> DataFrame:
     """The suffixes whose first ``depth`` symbols equal those of their predecessor in sorted order.
 
     Ties are in the order of block and start, so these are all occurrences but the first. Returns
-    ``block`` and ``replies``, a list of packed 32-bit starts.
+    ``block`` and ``replies``, a list of packed 32-bit starts, joined to the block's row in ``onto``.
     """
     blocks, order = _suffix_order(text, depth, range_keys)
 
@@ -53,7 +56,7 @@ def repeated_prefixes(text: Text, depth: int, range_keys: int = RANGE_KEYS) -> D
         repeated[suffix_array] = ~changes(ranks[suffix_array])
         return (starts[low:high][repeated[low:high]] for low, high in pairwise(bounds))
 
-    return _sample_sort(blocks, order, _splitters(blocks, order, range_keys), report)
+    return _sample_sort(blocks, order, _splitters(blocks, order, range_keys), report, onto)
 
 
 @dataclass(frozen=True)
@@ -125,8 +128,9 @@ def _suffix_order(text: Text, depth: int, range_keys: int) -> tuple[DataFrame, _
     """The blocks, with all that they need to build keys that order their suffixes."""
     if depth <= _PLAIN_DEPTH:
         return text.blocks, _PlainOrder(depth, text.symbol_bytes)
-    ranks, width = _names(_reduced(text, range_keys), _reduced_depth(depth), range_keys)
-    return text.blocks.join(ranks, "block"), _CoverOrder(depth, text.symbol_bytes, width)
+    reduced = _reduced(text, range_keys)
+    ranked, width = _names(reduced, _reduced_depth(depth), range_keys, onto=text.blocks)
+    return ranked, _CoverOrder(depth, text.symbol_bytes, width)
 
 
 def _reduced(text: Text, range_keys: int) -> Text:
@@ -141,27 +145,29 @@ def _reduced(text: Text, range_keys: int) -> Text:
         yield block["block"], block["symbols"], pack(starts.astype(np.int32))
 
     def reduce(block: dict) -> Iterator[tuple]:
-        symbols = _symbols(block, symbol_bytes)
-        at = _sampled(len(symbols))
+        length = block["n_bytes"] // symbol_bytes
+        at = _sampled(length)
         if self_named:
-            names = _substrings(symbols, at, 3)
+            names = _substrings(_symbols(block, symbol_bytes), at, 3)
         else:
             names = _names_by_start(block, width).take(at, axis=0)
         needed = np.zeros(len(at), bool)
-        for samples in _next_samples(unpack(block["starts"], np.int32), len(symbols)):
+        for samples in _next_samples(unpack(block["starts"], np.int32), length):
             needed[samples] = True
         yield block["block"], names.tobytes(), pack(np.flatnonzero(needed).astype(np.int32))
 
-    blocks = text.blocks
+    blocks = text.blocks.withColumn("n_bytes", F.length("symbols"))
     if not self_named:
-        triples = Text(settle(flat_map(blocks, sample, schema)), symbol_bytes)
-        names, width = _names(triples, 3, range_keys)
-        blocks = blocks.join(names, "block")
+        triples = Text(settle(flat_map(text.blocks, sample, schema)), symbol_bytes)
+        blocks, width = _names(triples, 3, range_keys, onto=blocks.drop("symbols"))
     return Text(settle(flat_map(blocks, reduce, schema)), width)
 
 
-def _names(text: Text, depth: int, range_keys: int) -> tuple[DataFrame, int]:
-    """Integers that compare as the suffixes' prefixes do, and the bytes that such a name takes."""
+def _names(text: Text, depth: int, range_keys: int, onto: DataFrame) -> tuple[DataFrame, int]:
+    """Integers that compare as the suffixes' prefixes do, and the bytes that such a name takes.
+
+    The names come as ``replies`` beside each block's row in ``onto``.
+    """
     blocks, order = _suffix_order(text, depth, range_keys)
     splitters = _splitters(blocks, order, range_keys)
     width = ((2 * len(splitters)).bit_length() + 7) // 8 + _RANK_BYTES
@@ -172,7 +178,7 @@ def _names(text: Text, depth: int, range_keys: int) -> tuple[DataFrame, int]:
         names = (range_no * 256**_RANK_BYTES + ranks).astype(">i8").view(np.uint8).reshape(-1, 8)
         return np.split(_records(starts, names[:, -width:]), bounds[1:-1])
 
-    return _sample_sort(blocks, order, splitters, report), width
+    return _sample_sort(blocks, order, splitters, report, onto), width
 
 
 def _splitters(blocks: DataFrame, order: _Order, range_keys: int) -> np.ndarray:
@@ -189,7 +195,11 @@ def _splitters(blocks: DataFrame, order: _Order, range_keys: int) -> np.ndarray:
 
 
 def _sample_sort(
-    blocks: DataFrame, order: _Order, splitters: np.ndarray, report: Callable
+    blocks: DataFrame,
+    order: _Order,
+    splitters: np.ndarray,
+    report: Callable,
+    onto: DataFrame | None,
 ) -> DataFrame:
     """Rank every key within its range, and send what ``report`` makes of that back to the blocks.
 
@@ -212,7 +222,7 @@ def _sample_sort(
         records, bounds = np.concatenate(parts), offsets_of([len(part) for part in parts])
         return map(pack, report(range_no, records["start"], _ranks(order, records["key"]), bounds))
 
-    return round_trip(blocks, ask, answer)
+    return round_trip(blocks, ask, answer, onto)
 
 
 def _range_of(order: _Order, keys: np.ndarray, splitters: np.ndarray) -> np.ndarray:

@@ -95,12 +95,16 @@ def round_trip(
     blocks: DataFrame,
     ask: Callable[[dict], Iterable[tuple[int, bool, bytes]]],
     answer: Callable[[int, list[bytes]], Iterable[bytes]],
+    onto: DataFrame | None = None,
 ) -> DataFrame:
     """Let blocks put questions to buckets. Returns each ``block`` with its list of ``replies``.
 
     ``ask`` turns a block's row into (bucket, private, question). ``answer`` gets a bucket with its
     questions in the order of their blocks, and gives a reply to each. A private question is
     answered by itself, which keeps it from crowding its bucket. Replies come in bucket order.
+
+    ``onto`` has a row for each ``block``, to which its replies are joined as they arrive. A join
+    with the settled result would shuffle them again, every time that it is read.
     """
 
     def send(row: dict) -> Iterator[tuple]:
@@ -112,13 +116,14 @@ def round_trip(
         replies = answer(mail["bucket"][0].as_py(), mail["question"].to_pylist())
         return mail.select(["block", "bucket"]).append_column("reply", pa.array(list(replies)))
 
-    return settle(
+    replies = (
         flat_map(blocks, send, "bucket long, owner long, block long, question binary")
         .groupBy("bucket", "owner")
         .applyInArrow(serve, "block long, bucket long, reply binary")
         .groupBy("block")
         .agg(F.sort_array(F.collect_list(F.struct("bucket", "reply"))).reply.alias("replies"))
     )
+    return settle(replies if onto is None else onto.join(replies, "block"))
 
 
 def recurring(

@@ -209,8 +209,8 @@ def _sorted_repeats(blocks: DataFrame, window: int, block_bytes: int) -> DataFra
         return zip(doc_ids[at], digests[at], *(bounds - offsets[at] + starts[at]), strict=True)
 
     text = Text(blocks.drop("places"), symbol_bytes=1)
-    repeats = repeated_prefixes(text, window, range_keys=min(block_bytes, RANGE_KEYS))
-    located = blocks.select("block", "places").join(repeats, "block")
+    places = blocks.select("block", "places")
+    located = repeated_prefixes(text, window, min(block_bytes, RANGE_KEYS), onto=places)
     return settle(flat_map(located, locate, "doc_id long, digest long, start int, end int"))
 
 

@@ -5,12 +5,12 @@ from itertools import groupby
 import numpy as np
 import pytest
 
-from flowwarden.llm import queries
+from flowwarden.llm import difference_cover, exchange, queries, repeats
 from flowwarden.llm.arrays import pack, unpack_all
 from flowwarden.llm.difference_cover import Text, repeated_prefixes
 from flowwarden.llm.repeats import remove_repeats
 from flowwarden.sources.tables import from_rows, read_table
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpus import documents, prose
 
 
@@ -66,6 +66,23 @@ def test_nothing_to_remove(spark, rows):
     assert_equals_brute_force(remove_repeats(documents(spark, rows)).collect(), rows, 100)
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_blocks_are_read_with_their_replies_without_another_shuffle(spark, monkeypatch):
+    plans, flat_map = [], exchange.flat_map
+
+    def watched(frame, *args):
+        if "replies" in frame.columns:
+            plans.append(plan_of(frame))
+        return flat_map(frame, *args)
+
+    for module in (difference_cover, exchange, repeats):
+        monkeypatch.setattr(module, "flat_map", watched)
+    passage = prose(random.Random(5), 40)
+    rows = [(0, None), (1, ""), *((at, f"{at}{passage[at:]}") for at in (2, 3, 3, 4))]
+    assert_equals_brute_force(remove_repeats(documents(spark, rows)).collect(), rows, 100)
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 def test_deep_recursion_tells_prefixes_apart_by_any_single_symbol(spark):
     depth, rng = 120, np.random.default_rng(4)
     blocks = np.tile(rng.integers(250, 256, 7, np.uint8), (4, 100))
