Keep passage ends that cannot match out of the suffix sort

Symptom: deduplicated_substrings still shuffled ten times its input, with the suffix sort as the largest part.
Evidence: A passage entered the sort whole once it shared a 50-byte minimizer with another, though a repeat needs 100 bytes. The sort wrote about 420 of 1034 MB on 0.10 GB.
Fix: Where the existing join puts a minimizer's passages side by side, drop leading and trailing windows that have a half seen nowhere else among them. Keys that span batches stay whole, and the sort still decides every repeat that it did before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1237 -> 824 s, shuffle 10.10 -> 5.80 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 3.99 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 12160 -> 6500 s, shuffle 119.77 -> 64.56 GB, spill 0.00 -> 0.00 GB, read 44.16 -> 41.51 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 0.6 GB of input CPU 543 -> 493 s, shuffle 2.81 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.20 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -46,7 +46,7 @@ def repeated_prefixes(
     """The suffixes whose first ``depth`` symbols equal those of their predecessor in sorted order.
 
     Ties are in the order of block and start, so these are all occurrences but the first. Returns
-    ``block`` and ``replies``, a list of packed 32-bit starts, joined to the block's row in ``onto``.
+    ``block`` and ``replies``, a list of packed 32-bit starts, beside the block's row in ``onto``.
     """
     blocks, order = _suffix_order(text, depth, range_keys)
 

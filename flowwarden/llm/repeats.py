@@ -3,7 +3,8 @@
 Sorting all suffixes would shuffle some fifty bytes for each byte of text, so the text is first
 reduced without loss. It is cut into passages, each a run of windows with the same minimizer. Of
 identical documents or passages, only the first enters the sort. And since equal windows have the
-same minimizer, a passage that shares its minimizer with no other one stays out.
+same minimizer, a passage that shares its minimizer with no other one stays out. Those that do
+share it lose the ends that cannot match.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from flowwarden.llm.exchange import flat_map, lookup, recurring, settle, staging
 
 # Windows that are hashed at a time, few enough to stay in the processor's cache.
 _STRETCH = 30_000
+# Bytes of passages that are trimmed at a time. Their hashes take some thirty times as much.
+_TRIM_BYTES = 1 << 18
 _DOCUMENT = ["doc_id", "digest"]
 # Consecutive windows of the text with this digest, whose minimizer is the key.
 _RUN = np.dtype([("key", "i8"), ("digest", "i8"), ("start", "i4"), ("windows", "i2")])
@@ -75,8 +78,10 @@ def remove_repeats(
         first, later = _first_and_later(passages, stage)
         spans = [settle(_merged(copies.union(later)).selectExpr(*_DOCUMENT, "inline(removed)"))]
 
-        contested = first.groupBy("key").count().where("count > 1").select("key")
-        unsorted = stage(lookup(first, contested, ["key"]))
+        contested = first.groupBy("key").count().where("count > 1")
+        # A merge join leaves the passages of a key side by side, where they can be trimmed.
+        by_key = lookup(first, contested.hint("merge"), ["key"])
+        unsorted = stage(_trimmed(by_key, min_bytes))
         shards = -(-total(unsorted, F.length("data") - min_bytes + 1) // windows_per_sort)
         shard_of = F.pmod(F.xxhash64("key"), F.lit(shards))
         texts = [
@@ -166,6 +171,51 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
+def _trimmed(passages: DataFrame, window: int) -> DataFrame:
+    """The passages without the leading and trailing windows that cannot have an equal.
+
+    A window can only have one if each of its halves recurs among the windows of its ``key``. That
+    is known where all ``count`` passages of the key lie in one part of a batch. Those of any other
+    key stay whole, so a very common key never has to be gathered in one task.
+    """
+    half = (window + 1) // 2
+
+    def trim(own: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = flatten(own["data"])
+        hashes, windows = _substring_hashes(data, half), np.diff(offsets) - window + 1
+        starts = ranges(offsets[:-1], windows)
+        left, right = (_occurrences(hashes[starts + shift]) > 1 for shift in (0, window - half))
+        incomplete = _occurrences(own["key"].to_numpy()) < own["count"].to_numpy()
+        candidates = starts[(left & right) | np.repeat(incomplete, windows)]
+
+        bounds = np.searchsorted(candidates, offsets)
+        kept = np.flatnonzero(np.diff(bounds))
+        low, high = candidates[bounds[kept]], candidates[bounds[kept + 1] - 1] + window
+        to_document = own["start"].to_numpy()[kept] - offsets[kept]
+        parts = [data[start:end].tobytes() for start, end in zip(low, high, strict=True)]
+        return pa.record_batch(
+            {
+                **{name: own[name].take(kept) for name in (*_DOCUMENT, "key")},
+                "start": (low + to_document).astype(np.int32),
+                "end": (high + to_document).astype(np.int32),
+                "data": pa.array(parts, pa.binary()),
+            }
+        )
+
+    def trim_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (trim(batch[part]) for part in text_slices(batch["data"], _TRIM_BYTES))
+
+    schema = "doc_id long, digest long, key long, start int, end int, data binary"
+    return passages.mapInArrow(trim_all, schema)
+
+
+def _occurrences(values: np.ndarray) -> np.ndarray:
+    """For each value, the number of times that it occurs."""
+    _, which, counts = np.unique(values, return_inverse=True, return_counts=True)
+    return counts[which]
+
+
 def _blocks(passages: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """The passages in corpus order, with neighbours joined again, as blocks for the suffix sort."""
     order = [*_DOCUMENT, "start"]

@@ -9,6 +9,7 @@ from flowwarden.llm import difference_cover, exchange, queries, repeats
 from flowwarden.llm.arrays import pack, unpack_all
 from flowwarden.llm.difference_cover import Text, repeated_prefixes
 from flowwarden.llm.repeats import remove_repeats
+from flowwarden.session import setting
 from flowwarden.sources.tables import from_rows, read_table
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.corpus import documents, prose
@@ -83,6 +84,42 @@ def test_blocks_are_read_with_their_replies_without_another_shuffle(spark, monke
     assert plans and not any("Exchange" in plan for plan in plans)
 
 
+def test_ends_that_cannot_match_stay_out_of_the_sort(spark, monkeypatch):
+    entered, blocks = [], repeats._blocks
+
+    def watched(passages, *args):
+        entered.extend(row.data for row in passages.collect())
+        return blocks(passages, *args)
+
+    monkeypatch.setattr(repeats, "_blocks", watched)
+    rng = random.Random(6)
+    long, short = prose(rng, 40)[:130], prose(rng, 40)[:99]
+    rows = [
+        (at, f"{prose(rng, 20)}{at}{shared}{at}{prose(rng, 20)}")
+        for at, shared in enumerate([long, short] * 3)
+    ]
+    assert_equals_brute_force(remove_repeats(documents(spark, rows)).collect(), rows, 100)
+    assert entered and all(data in long.encode() for data in entered)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_keys_that_span_batches_lose_no_repeat_among_odd_rows(spark):
+    rng = random.Random(7)
+    rows = [(at, prose(rng, 12)) for at in range(60)]
+    rows += [(60, None), (61, ""), (62, "ab" * 50), *rows[:3]]
+    twins = [(70, "A0123456789B"), (70, "C0123456789D")]
+    docs = documents(spark, [*rows, *twins, (None, rows[0][1])])
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "5"):
+        result = remove_repeats(docs, 9)
+    assert_equals_brute_force(result.where("doc_id < 70").collect(), rows, 9)
+    assert [row.kept for row in result.where("doc_id IS NULL").collect()] == [rows[0][1].encode()]
+
+    hashed = docs.where("doc_id = 70").selectExpr("xxhash64(text)", "text")
+    first, second = (text.encode() for _, text in sorted(hashed.collect()))
+    kept = {row.kept for row in result.where("doc_id = 70").collect()}
+    assert kept == {first, second[:1] + second[-1:]}
+
+
 def test_deep_recursion_tells_prefixes_apart_by_any_single_symbol(spark):
     depth, rng = 120, np.random.default_rng(4)
     blocks = np.tile(rng.integers(250, 256, 7, np.uint8), (4, 100))
